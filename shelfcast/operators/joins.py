@@ -1,0 +1,38 @@
+"""A join that holds up when one key has a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 1_000
+
+
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Join `facts` (inner, left, semi or anti) to a `lookup` that has one row per key.
+
+    Facts of the busiest keys stay where they are and meet a broadcast of their lookup rows,
+    `MAX_HOT_KEYS` rows at most. The others are joined as usual; none of their keys holds more than
+    `hot_key_rows` rows or one part in `MAX_HOT_KEYS` of the facts. Spark's own skew handling
+    cannot do this when the lookup comes straight out of an aggregation on the same keys.
+    """
+    keys = list(keys)
+    hot_keys = F.broadcast(
+        facts.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > hot_key_rows)
+        .orderBy(F.desc("_rows"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .drop("_rows")
+    )
+    hot_lookup = F.broadcast(lookup.join(hot_keys, keys))
+    busy = facts.join(hot_keys, keys, "left_semi").join(hot_lookup, keys, how)
+    ordinary = facts.join(hot_keys, keys, "left_anti").join(lookup, keys, how)
+    return ordinary.unionByName(busy)
