@@ -30,14 +30,6 @@ def build_daily_history(spark: SparkSession, reports: str, output: str) -> DataF
     return days
 
 
-def stored_history(spark: SparkSession, history: str, output: str) -> Table:
-    """The table `days` under `output`, which is filled from `history` the first time."""
-    table = Table(spark, f"{output}/days")
-    if not table.exists():
-        table.replace(load_days(spark, history))
-    return table
-
-
 def upsert_changes(table: Table, changes: DataFrame, batch_id: int | None = None) -> None:
     """Write winning changes to a stored history, without rewriting the days they don't touch."""
     rows = changes.withColumnRenamed("is_delete", DELETED)
@@ -49,11 +41,14 @@ def merge_corrections(
 ) -> DataFrame:
     """Apply a change feed to the table `days`; changes without a key go to `rejected_changes`.
 
-    Each returned day has the `action` that it underwent compared with `history`.
+    The table is filled from `history` the first time. Each returned day has the `action` that it
+    underwent compared with `history`.
     """
     feed = read_input(spark, corrections, schemas.CORRECTIONS)
     original = load_days(spark, history)
-    table = stored_history(spark, history, output)
+    table = Table(spark, f"{output}/days")
+    if not table.exists():
+        original = table.replace(original)
     Table(spark, f"{output}/rejected_changes").replace(feed.where(~has_day_key()).distinct())
     upsert_changes(table, with_actions(winning_changes(feed), original))
     return table.read().fillna("kept", ["action"])

@@ -18,9 +18,9 @@ def ingest_uploads(spark: SparkSession, uploads: str, output: str) -> DataFrame:
     """
     history, quarantine = Table(spark, f"{output}/history"), Table(spark, f"{output}/quarantine")
     lines = read_input(spark, uploads, schemas.UPLOAD_LINES)
-    parsed = materialize(parse_lines(_not_yet_in(history, lines, "upload_id")))
+    parsed = materialize(parse_lines(_of_new_files(lines, history)))
     # The history is written last, so a file found there is known to be loaded in full.
-    quarantine.append(_not_yet_in(quarantine, rejected_lines(parsed), "upload_id"))
+    quarantine.append(_of_new_files(rejected_lines(parsed), quarantine))
     history.append(accepted_lines(parsed))
     return history.read().unionByName(quarantine.read(), allowMissingColumns=True)
 
@@ -31,17 +31,17 @@ def ingest_requests(spark: SparkSession, bodies: str, output: str) -> DataFrame:
     Returns the rows of both.
     """
     requests, quarantine = Table(spark, f"{output}/requests"), Table(spark, f"{output}/quarantine")
-    calls = read_input(spark, bodies, schemas.REQUEST_BODIES)
-    for table in (requests, quarantine):
-        calls = _not_yet_in(table, calls, "request_id")
+    calls = read_input(spark, bodies, schemas.REQUEST_BODIES).distinct()
+    for table in filter(Table.exists, [requests, quarantine]):
+        calls = calls.join(table.read(), "request_id", "left_anti")
     decoded = materialize(decode_requests(calls))
     quarantine.append(decoded.where("reject_reason IS NOT NULL").drop("forecast_days", "items"))
     requests.append(decoded.where("reject_reason IS NULL").drop("body", "reject_reason"))
     return requests.read().unionByName(quarantine.read(), allowMissingColumns=True)
 
 
-def _not_yet_in(table: Table, rows: DataFrame, key: str) -> DataFrame:
+def _of_new_files(lines: DataFrame, table: Table) -> DataFrame:
     if not table.exists():
-        return rows
-    loaded = table.read().select(key).distinct()
-    return lookup_join(rows, loaded, [key], "left_anti")
+        return lines
+    loaded = table.read().select("upload_id").distinct()
+    return lookup_join(lines, loaded, ["upload_id"], "line_no", "left_anti")

@@ -22,13 +22,16 @@ class Model(ABC):
         self.metadata = {**(metadata or {}), "feature_cols": self.feature_cols}
 
     @abstractmethod
-    def score(self, rows: DataFrame, inputs: list[Column]) -> DataFrame:
-        """Add the model's raw output for `inputs` as `predicted_sales`."""
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the model's raw output for its `inputs` as `predicted_sales`."""
+
+    def inputs(self) -> list[Column]:
+        """The model's inputs as doubles, in its own order. Missing values count as 0."""
+        return [F.expr(f"coalesce(CAST({name} AS DOUBLE), 0D)") for name in self.feature_cols]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `predicted_sales`, which is never negative. Missing inputs count as 0."""
-        inputs = [F.expr(f"coalesce(CAST({name} AS DOUBLE), 0D)") for name in self.feature_cols]
-        scored = self.score(rows, inputs)
+        """Add `predicted_sales`, which is never negative."""
+        scored = self.score(rows)
         return scored.withColumn("predicted_sales", not_negative(F.col("predicted_sales")))
 
     def stated_mape(self) -> Column:

@@ -33,9 +33,9 @@ class TreeEnsemble(Model):
             raise ModelError("The model has no trees")
         if size > MAX_NODES:
             raise ModelError(f"The model has {size} nodes; at most {MAX_NODES} are supported")
-        listed = rows.select("tree_id", "nodes").toArrow().sort_by("tree_id")["nodes"].to_pylist()
+        listed = rows.select("tree_id", "nodes").toArrow().sort_by("tree_id")["nodes"]
         feature_cols = metadata["feature_cols"]
-        return cls(feature_cols, [_as_tree(nodes, len(feature_cols)) for nodes in listed], metadata)
+        return cls(feature_cols, _as_trees(listed.combine_chunks(), len(feature_cols)), metadata)
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
         """One row per tree, in the form that `from_rows` takes."""
@@ -50,15 +50,18 @@ class TreeEnsemble(Model):
         table = pa.table({"tree_id": np.arange(len(self.trees)), "nodes": lists})
         return spark.createDataFrame(table, f"tree_id bigint, {TREE_NODES}")
 
-    def score(self, rows: DataFrame, inputs: list[Column]) -> DataFrame:
-        """Score Arrow batches. As nested CASE expressions even 40 trees outgrow the JIT compiler."""
+    def score(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("predicted_sales", self.leaf_sum())
+
+    def leaf_sum(self) -> Column:
+        """The raw score, on Arrow batches: as CASE expressions, trees outgrow the JIT compiler."""
         trees = self.trees
 
         @F.arrow_udf("double")
         def tree_score(*columns: pa.Array) -> pa.Array:
             return pa.array(total_score(trees, [c.to_numpy() for c in columns], len(columns[0])))
 
-        return rows.withColumn("predicted_sales", tree_score(*inputs or [F.lit(0.0)]))
+        return tree_score(*(self.inputs() or [F.lit(0.0)]))
 
     def split_counts(self) -> list[tuple[str, int]]:
         """How often the trees split on each input, most used first and then by name."""
@@ -67,21 +70,24 @@ class TreeEnsemble(Model):
         return sorted(zip(self.feature_cols, counts.tolist()), key=lambda pair: (-pair[1], pair[0]))
 
 
-def _as_tree(nodes: list[dict], features: int) -> np.ndarray:
-    """The nodes as an array, refusing anything that scoring could not walk to a leaf."""
-    checked, parents = [], {0}
-    for node in nodes:
-        feature, threshold, left, right, value = ((node or {}).get(name) for name in NODE.names)
-        if feature is None and value is not None:
-            checked.append(leaf(value))
-            continue
-        if None in (feature, threshold, left, right):
-            raise ModelError(f"A tree node is neither a leaf nor a split: {node}")
-        if not 0 <= feature < features:
-            raise ModelError(f"A tree splits on input {feature}, but the model has {features}")
-        for child in (left, right):
-            if child in parents or not 0 <= child < len(nodes):
-                raise ModelError(f"The nodes don't form a tree at {node}")
-            parents.add(child)
-        checked.append((feature, threshold, left, right, 0.0))
-    return np.array(checked or [leaf()], NODE)
+def _as_trees(listed: pa.ListArray, features: int) -> list[np.ndarray]:
+    """The trees as arrays, refusing anything that scoring could not walk down to a leaf."""
+    fields = dict(zip(NODE.names, listed.flatten().flatten()))
+    feature, threshold, left, right, value = (
+        field.is_valid().to_numpy(zero_copy_only=False) for field in fields.values()
+    )
+    if not np.where(feature, threshold & left & right, value).all():
+        raise ModelError("A tree node is neither a leaf nor a split")
+    nodes = np.zeros(len(feature), NODE)
+    for (name, field), blank in zip(fields.items(), leaf()):
+        nodes[name] = field.fill_null(blank).to_numpy()
+    if not np.isin(nodes["feature_ix"][feature], range(features)).all():
+        raise ModelError(f"A tree splits on an input beyond the model's {features}")
+
+    trees = np.split(nodes, np.cumsum(listed.value_lengths().to_numpy())[:-1])
+    for tree in trees:
+        splits = tree[tree["feature_ix"] != LEAF]
+        children = [*splits["left_ix"].tolist(), *splits["right_ix"].tolist()]
+        if not len(tree) or len(children) != len(set(children) & set(range(1, len(tree)))):
+            raise ModelError("Some nodes don't form a tree")
+    return trees

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.demand import not_negative
-from shelfcast.models.boosting import Settings, fit, pack
-from shelfcast.models.training import QUICK_SETTINGS
+from shelfcast.models.learner import Settings
+from shelfcast.models.training import QUICK_SETTINGS, learner_for
 from shelfcast.operators.splits import train_and_test
 from shelfcast.session import materialize
 
@@ -24,7 +24,7 @@ def prediction_intervals(
     """
     train, test = train_and_test(matrix)
     calibrates = F.pmod(F.xxhash64("sku", "date"), CALIBRATE_ONE_IN) == 0
-    model = fit(pack(train.where(~calibrates), settings.seed), settings)
+    model = learner_for(train.where(~calibrates), settings).fit(settings)
 
     forecast = F.col("predicted_sales")
     scale = forecast + 1

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import ModelError
 from shelfcast.functions.dates import calendar_features
-from shelfcast.session import materialize
+from shelfcast.session import materialize, small_frame
 
 FACTORS = {"month": range(1, 13), "is_weekend": range(2), "is_promo": range(2)}
 
@@ -42,7 +42,8 @@ def fit_multipliers(days: DataFrame) -> tuple[DataFrame, DataFrame]:
     level_days, level_units = by_cell.T @ _IN_LEVEL
 
     multipliers = _solve(skus, level_units)
-    report = days.sparkSession.createDataFrame(
+    report = small_frame(
+        days.sparkSession,
         [
             (*level, int(count), int(units), float(multiplier))
             for level, count, units, multiplier in zip(_LEVELS, level_days, level_units, multipliers)

@@ -16,7 +16,7 @@ def with_actuals(archive: DataFrame, days: DataFrame, how: str = "inner") -> Dat
     Forecasts of days without known sales are kept only if `how` is "left".
     """
     actuals = days.where("sales IS NOT NULL").select(*DAY_KEY, "sales")
-    scored = lookup_join(archive.distinct(), actuals, DAY_KEY, how)
+    scored = lookup_join(archive.distinct(), actuals, DAY_KEY, "forecast_id", how, census=archive)
     return scored.withColumn("lead_days", F.datediff("date", F.to_date("issued_at")))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_features
 from shelfcast.functions.series import count_before
+from shelfcast.models.base import Model
 from shelfcast.operators.features import (
     LOOKBACK_ROWS,
     MODEL_INPUTS,
@@ -13,10 +14,14 @@ from shelfcast.operators.features import (
     SALES_STEPS_BACK,
     with_sales_features,
 )
-from shelfcast.operators.forecasts import INPUTS_SERVED_AS_ZERO
+from shelfcast.operators.forecasts import (
+    INPUTS_SERVED_AS_ZERO,
+    item_forecasts,
+    predict_rounded,
+    profiled_schedules,
+)
 from shelfcast.operators.history import sku_series
-from shelfcast.operators.joins import lookup_join
-from shelfcast.operators.requests import horizon_days, per_item, promo_schedules
+from shelfcast.operators.requests import horizon_days, per_item
 from shelfcast.operators.serving import with_serving_features
 from shelfcast.operators.splits import UNSEEN_SKU
 
@@ -81,7 +86,7 @@ def consistent_inputs(requests: DataFrame, days: DataFrame, codes: DataFrame) ->
         .join(codes, "sku", "left")
     )
     past = F.slice("series", 1, count_before(F.col("series"), F.col("first_day")))
-    schedules = summarize_past(lookup_join(promo_schedules(requests), histories, ["sku"]), past)
+    schedules = summarize_past(profiled_schedules(requests, histories), past)
     future = horizon_days(schedules).withColumn("is_promo", F.col("is_promo").cast("int"))
     earlier_sales = {
         steps: F.expr(f"get(recent_sales, {steps - 1} - datediff(date, first_day))")
@@ -92,6 +97,13 @@ def consistent_inputs(requests: DataFrame, days: DataFrame, codes: DataFrame) ->
     return inputs.fillna(0, SALES_FEATURES).fillna(UNSEEN_SKU, ["sku_encoded"])
 
 
+def consistent_forecasts(
+    requests: DataFrame, days: DataFrame, codes: DataFrame, model: Model
+) -> DataFrame:
+    """Daily forecasts for every item from `consistent_inputs`."""
+    return item_forecasts(predict_rounded(consistent_inputs(requests, days, codes), model))
+
+
 def serving_skew(requests: DataFrame, days: DataFrame, codes: DataFrame) -> DataFrame:
     """For each input that serving computes its own way, how far it is from the training rules."""
     served = {name: F.zeroifnull(f"served.{name}") for name in SALES_FEATURES}

@@ -93,5 +93,11 @@ def add_features(days: DataFrame) -> DataFrame:
             in_lookback("_flag_count") == LOOKBACK_ROWS, in_lookback("_flag_sum") / LOOKBACK_ROWS
         ),
     }
-    dated = days.withColumns(calendar_features("date") | counters)
-    return with_lagged_sales(dated).withColumns(promo_features).drop(*counters).fillna(0)
+    calendar = calendar_features("date")
+    return (
+        with_lagged_sales(days.withColumns(counters))
+        .withColumns(promo_features)
+        .withColumns(calendar)
+        .select(*days.columns, *calendar, *SALES_FEATURES, *promo_features)
+        .fillna(0)
+    )

@@ -8,6 +8,7 @@ from shelfcast.functions.demand import discount_lift, not_negative, season_facto
 from shelfcast.models.base import Model
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.requests import horizon_days, per_item, promo_schedules
+from shelfcast.operators.serving import features_as_received
 
 # Inputs that ordinary forecasts don't compute. The `continuation` module does.
 INPUTS_SERVED_AS_ZERO = ["is_holiday", "days_since_promo", "promo_freq_28", "sku_encoded"]
@@ -30,7 +31,7 @@ def profiled_schedules(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     The join comes before the forecast days are unfolded, so it shuffles each SKU of a request
     once and not once per day.
     """
-    return lookup_join(promo_schedules(requests), profiles, ["sku"])
+    return lookup_join(promo_schedules(requests), profiles, ["sku"], "request_id")
 
 
 def item_forecasts(predicted: DataFrame) -> DataFrame:
@@ -45,6 +46,12 @@ def daily_forecasts(requests: DataFrame, profiles: DataFrame, model: Model) -> D
     return item_forecasts(predict_served(future, model))
 
 
+def replayed_forecasts(requests: DataFrame, reports: DataFrame, model: Model) -> DataFrame:
+    """The daily forecasts that each request would have got from the sales known on its arrival."""
+    schedules = features_as_received(promo_schedules(requests), reports)
+    return item_forecasts(predict_served(horizon_days(schedules), model))
+
+
 def rule_forecasts(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """Forecasts that need no model: the sales of seven days back times the rules of thumb."""
     bases = profiles.selectExpr("sku", "try_element_at(series, -7).sales AS base_sales")

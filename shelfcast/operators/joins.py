@@ -1,38 +1,70 @@
-"""A join that holds up when one key has a large share of the rows."""
+"""Spreading work evenly when one key has a large share of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Keys with fewer rows than this are never worth splitting.
 HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 1_000
+
+# Pieces much smaller than a partition even out when they are hashed.
+_PIECES_PER_PARTITION = 32
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal `rows` by `keys` over all shuffle partitions, ahead of a step that multiplies them.
+
+    Left to itself Spark sizes partitions by their bytes, which says nothing of the work to come.
+    """
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
+    identity: str,
     how: str = "left",
-    hot_key_rows: int = HOT_KEY_ROWS,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts` (inner, left, semi or anti) to a `lookup` that has one row per key.
 
-    Facts of the busiest keys stay where they are and meet a broadcast of their lookup rows,
-    `MAX_HOT_KEYS` rows at most. The others are joined as usual; none of their keys holds more than
-    `hot_key_rows` rows or one part in `MAX_HOT_KEYS` of the facts. Spark's own skew handling
-    cannot do this when the lookup comes straight out of an aggregation on the same keys.
+    The facts are counted by key first. Those of a hot key are split into pieces by their
+    `identity` column, and only that key's lookup row is copied, once per piece. Spark's own skew
+    handling doesn't apply when the lookup comes straight out of an aggregation.
+
+    `census` is counted in place of facts that are costly to compute; it affects only the speed.
     """
     keys = list(keys)
-    hot_keys = F.broadcast(
-        facts.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > hot_key_rows)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .drop("_rows")
-    )
-    hot_lookup = F.broadcast(lookup.join(hot_keys, keys))
-    busy = facts.join(hot_keys, keys, "left_semi").join(hot_lookup, keys, how)
-    ordinary = facts.join(hot_keys, keys, "left_anti").join(lookup, keys, how)
-    return ordinary.unionByName(busy)
+    hot_keys = _hot_keys_by_pieces(facts if census is None else census, keys)
+    if not hot_keys:
+        return facts.join(lookup, keys, how)
+    key = F.xxhash64(*keys)
+    pieces = [F.when(key.isin(hashes), count) for count, hashes in hot_keys.items()]
+    salts = F.coalesce(*pieces, F.lit(1))
+    salted_facts = facts.withColumn("_salt", F.pmod(F.hash(identity), salts))
+    copied_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_facts.join(copied_lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys_by_pieces(facts: DataFrame, keys: list[str]) -> dict[int, list[int]]:
+    """The hashes of the hot keys, listed under the power of two that they are to be split by.
+
+    A key is hot if it would fill half a partition, so there are under two per partition.
+    """
+    partitions = _shuffle_partitions(facts)
+    counts = facts.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    busiest = dict(counts.orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
+    fair_share = busiest.pop(None, 0) / partitions
+    hot_keys = defaultdict(list)
+    for key, rows in busiest.items():
+        if rows > max(HOT_KEY_ROWS, fair_share / 2):
+            hot_keys[2 ** round(math.log2(_PIECES_PER_PARTITION * rows / fair_share))].append(key)
+    return hot_keys
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

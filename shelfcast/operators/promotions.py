@@ -129,7 +129,7 @@ def planned_vs_actual(items: DataFrame, days: DataFrame) -> DataFrame:
         .otherwise("partly_run")
     )
     return (
-        lookup_join(items, histories, ["sku"])
+        lookup_join(items, histories, ["sku"], "request_id")
         .withColumn("period", F.coalesce(period, F.array()))
         .select(
             "request_id",

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_iso_date
+from shelfcast.operators.joins import spread
 
 DEFAULT_FORECAST_DAYS = 14
 
@@ -145,7 +146,8 @@ def horizon_days(schedules: DataFrame, keep_empty: bool = False) -> DataFrame:
     dates = F.when(F.col("forecast_days") > 0, F.sequence("first_day", last_day))
     covering = F.filter("promos", lambda p: F.col("date").between(p.promo_start, p.promo_end))
     return (
-        schedules.withColumn("date", F.explode_outer(dates) if keep_empty else F.explode(dates))
+        spread(schedules, "request_id", "sku")
+        .withColumn("date", F.explode_outer(dates) if keep_empty else F.explode(dates))
         .withColumn("in_force", F.get(covering, 0))
         .withColumns(
             {

@@ -61,8 +61,9 @@ def features_as_received(asks: DataFrame, reports: DataFrame) -> DataFrame:
     )
     moment = F.col("received_at")
     known = F.coalesce(F.filter("series", lambda day: day.opened_at <= moment), F.array())
+    histories = sku_series(days, ["sales", "opened_at", "closed_at"])
     views = materialize(
-        lookup_join(asks, sku_series(days, ["sales", "opened_at", "closed_at"]), ["sku"])
+        lookup_join(asks, histories, ["sku"], "request_id")
         .withColumn("known", known)
         .select(
             *asks.columns,
@@ -82,8 +83,8 @@ def features_as_received(asks: DataFrame, reports: DataFrame) -> DataFrame:
         lambda day: F.struct(day.date, day.sales),
     )
     series = F.sort_array(F.concat(complete, F.coalesce("partial", F.array())))
-    as_known = lookup_join(views, partial_days, ["sku", "received_at"]).withColumn("series", series)
-    return with_serving_features(as_known).select(
+    as_known = lookup_join(views, partial_days, ["sku", "received_at"], "request_id")
+    return with_serving_features(as_known.withColumn("series", series)).select(
         *asks.columns,
         "history_days",
         "last_date",
@@ -97,8 +98,12 @@ def _sales_loaded_by(moments: DataFrame, reports: DataFrame) -> DataFrame:
 
     One day may hold a large share of all reports, so its running total is cut up by the minute.
     """
-    wanted = lookup_join(reports, moments.select(*DAY_KEY).distinct(), DAY_KEY, "left_semi")
-    arrivals = distinct_reports(wanted).select(*DAY_KEY, F.col("loaded_at").alias("at"), "sales")
+    open_days = moments.select(*DAY_KEY).distinct()
+    recent = reports.where(F.col("date") >= moments.agg(F.min("date")).first()[0])
+    wanted = lookup_join(
+        distinct_reports(recent), open_days, DAY_KEY, "record_id", "left_semi", census=recent
+    )
+    arrivals = wanted.select(*DAY_KEY, F.col("loaded_at").alias("at"), "sales")
     probes = moments.select(*DAY_KEY, F.col("received_at").alias("at"), F.lit(True).alias("asked"))
     timeline = materialize(
         arrivals.unionByName(probes, allowMissingColumns=True)

@@ -49,8 +49,8 @@ def _typed_values(text: Column) -> dict[str, Column]:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each data line with its six typed values, or with nulls and the first `reject_reason`.
 
-    Lines are parsed wherever they lie. Only a file's small layout travels to them, so one huge
-    file is still read by many tasks.
+    Each line is parsed on its own, given the small layout of its file, so one huge file is still
+    read by many tasks.
     """
     text = F.col("text")
     picked = [F.try_element_at("fields", f"place.{name}").alias(name) for name in DAY_COLUMNS]
@@ -63,8 +63,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(bad_number, "bad_number")
     )
     accepted = [F.when(F.isnull("reject_reason"), F.col(name)).alias(name) for name in DAY_COLUMNS]
+    data_lines = lines.where("line_no > 1 AND line <> ''")
     return (
-        lookup_join(lines.where("line_no > 1 AND line <> ''"), _layouts(lines), ["upload_id"])
+        lookup_join(data_lines, _layouts(lines), ["upload_id"], "line_no")
         .withColumn("fields", csv_fields(F.col("line")))
         .withColumn("text", F.struct(*picked))
         .withColumns(_typed_values(text))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import forecasting as jobs
+from shelfcast.jobs.ingest import ingest_requests
 from shelfcast.models import recursive
-from shelfcast.operators import forecasts, orders
+from shelfcast.operators import continuation, forecasts, orders
+from shelfcast.operators.splits import train_sku_codes
 from shelfcast.plans.shop import Shop
 from shelfcast.session import new_work_folder
 
@@ -21,6 +23,27 @@ def request_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.answer_requests(spark, **inputs, output=new_work_folder(spark))
 
 
+def request_body_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored answer to each raw JSON call that can be decoded: JSON in, JSON out."""
+    shop, work = Shop(spark, data_dir), new_work_folder(spark)
+    ingest_requests(spark, shop.location("request_bodies"), work)
+    inputs = shop.serving_inputs() | {"requests": f"{work}/requests"}
+    return jobs.answer_requests(spark, **inputs, output=work)
+
+
+def consistent_daily_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily forecasts from inputs that are built by the same rules as in training."""
+    shop = Shop(spark, data_dir)
+    days, model = shop.days(), shop.model()
+    return continuation.consistent_forecasts(shop.requests(), days, train_sku_codes(days), model)
+
+
+def point_in_time_daily_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily forecasts that each request would have got on the day it arrived."""
+    shop = Shop(spark, data_dir)
+    return forecasts.replayed_forecasts(shop.requests(), shop.read("sales_history"), shop.model())
+
+
 def forecast_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily forecasts as read back from their CSV export."""
     work = new_work_folder(spark)

@@ -1,19 +1,30 @@
 """The results of the forecast queries, stated in DuckDB SQL."""
 
-from shelfcast.plans.requests_sql import STOCK_BEFORE_PROMO
-from shelfcast.plans.shop_sql import DAYS, HORIZON, SERVING, scores_of, served_inputs
+from shelfcast.plans.requests_sql import (
+    CONSISTENT_SERVING_FEATURES,
+    POINT_IN_TIME_SERVING_FEATURES,
+    STOCK_BEFORE_PROMO,
+)
+from shelfcast.plans.shop_sql import (
+    DAYS,
+    HORIZON,
+    INPUTS_BUT_SKU,
+    SERVING,
+    scores_of,
+    served_inputs,
+)
 
 _ACTIVE_MODEL = "SELECT * FROM supplied_models ORDER BY model_id DESC LIMIT 1"
 
-_FORECASTS = f"""{DAYS}, {HORIZON}, {SERVING},
-served AS ({served_inputs("horizon")}),
-{scores_of("served", _ACTIVE_MODEL)},
+_SCORED = f"""{scores_of("served", _ACTIVE_MODEL)},
 forecasts AS (
     SELECT request_id, item_ix, date, sku, round_even(score, 2) AS predicted_sales, is_promo,
            discount
     FROM served JOIN scores USING (inputs)
 )"""
 
+_FORECASTS = f"{DAYS}, {HORIZON}, {SERVING}, served AS ({served_inputs('horizon')}), {_SCORED}"
+
 ANSWERS = f"""{_FORECASTS},
 stocks AS (
     SELECT request_id, arg_max(coalesce(stock, 0), item_ix) AS stock
@@ -36,6 +47,21 @@ REQUEST_DAILY_FORECASTS = f"WITH RECURSIVE {_FORECASTS} SELECT * FROM forecasts"
 
 FORECAST_CSV_EXPORT = REQUEST_DAILY_FORECASTS
 
+CONSISTENT_DAILY_FORECASTS = f"""
+WITH RECURSIVE served AS (
+    SELECT request_id, item_ix, date, sku, c.is_promo = 1 AS is_promo, discount,
+           [{INPUTS_BUT_SKU}, sku_encoded]::DOUBLE[] AS inputs
+    FROM ({CONSISTENT_SERVING_FEATURES}) c
+), {_SCORED}
+SELECT * FROM forecasts
+"""
+
+POINT_IN_TIME_DAILY_FORECASTS = f"""
+WITH RECURSIVE {HORIZON}, serving AS ({POINT_IN_TIME_SERVING_FEATURES}),
+served AS ({served_inputs("horizon", "request_id, sku")}), {_SCORED}
+SELECT * FROM forecasts
+"""
+
 # The time of the run cannot be stated.
 UNDATED_RESPONSES = f"WITH RECURSIVE {ANSWERS} SELECT * EXCLUDE (horizon_total) FROM answers"
 

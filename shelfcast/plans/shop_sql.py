@@ -151,7 +151,7 @@ serving AS (
 )"""
 
 
-def served_inputs(source: str) -> str:
+def served_inputs(source: str, keys: str = "sku") -> str:
     """The rows of `source` with the `inputs` that forecasts are made from, as a list."""
     return f"""
     SELECT s.*, list_transform(
@@ -159,7 +159,7 @@ def served_inputs(source: str) -> str:
          {SALES_FEATURES}, 0, 0, 0]::DOUBLE[],
         lambda value: coalesce(value, 0)
     ) AS inputs
-    FROM {source} s LEFT JOIN serving USING (sku)"""
+    FROM {source} s LEFT JOIN serving USING ({keys})"""
 
 
 def scores_of(source: str, models: str) -> str:

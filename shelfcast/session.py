@@ -5,8 +5,11 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfcast.errors import SetupError
 
@@ -51,6 +54,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_work_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: for wide rows that are read often and only in part."""
+    folder = new_work_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few result rows as a frame that can be read without starting Python workers."""
+    layout = StructType.fromDDL(schema)
+    named = [dict(zip(layout.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(layout)), layout)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:

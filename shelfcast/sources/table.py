@@ -77,14 +77,20 @@ class Table:
         return current
 
     def _merged(self, current: list[Version], notes: dict) -> DataFrame:
+        """The newest row of each key. Only keys that changed since the base are ranked."""
         reader = self.spark.read.format(notes["format"])
+        load = reader.schema(StructType.fromJson(notes["schema"])).load
         folders = [self.versions.folder(version) for version in current]
-        rows = reader.schema(StructType.fromJson(notes["schema"])).load(folders)
-        if "keys" not in notes or len(current) == 1:
-            return rows
-        newest_first = Window.partitionBy(*notes["keys"]).orderBy(*map(F.desc, notes["newest_by"]))
-        ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
-        return ranked.where("_rank = 1").drop("_rank")
+        if "keys" not in notes or len(folders) == 1:
+            return load(folders)
+        base, changes, keys = load(folders[0]), load(folders[1:]), notes["keys"]
+        rivals = changes
+        if self.versions.notes(current[0]).get("newest_by", [_VERSION]) != [_VERSION]:
+            rivals = rivals.unionByName(base.join(changes, keys, "left_semi"))
+        newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, notes["newest_by"]))
+        ranked = rivals.withColumn("_rank", F.row_number().over(newest_first))
+        newest = ranked.where("_rank = 1").drop("_rank")
+        return newest.unionByName(base.join(changes, keys, "left_anti"))
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None = None, **merging) -> None:
         label = "run" if batch_id is None else f"batch{batch_id}"

@@ -49,7 +49,7 @@ def follow_forecast_errors(
         weeks, earliest = batch.agg(F.collect_set(week), F.min(week)).first()
         touched = (F.col("date") >= earliest) & week.isin(weeks)
         actuals = daily_sales(sales.read().where(touched))
-        scored = lookup_join(forecasts.read().where(touched), actuals, DAY_KEY, "inner")
+        scored = lookup_join(forecasts.read().where(touched), actuals, DAY_KEY, "id", "inner")
         errors.upsert(weekly_errors(scored), ["model_tag", "week_start"], batch_id=batch_id)
 
-    return start(events.dropDuplicates(["is_forecast", "id"]).drop("id"), store, output, pace)
+    return start(events.dropDuplicates(["is_forecast", "id"]), store, output, pace)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.jobs.history import stored_history, upsert_changes
+from shelfcast.jobs.history import upsert_changes
+from shelfcast.jobs.loading import load_days
 from shelfcast.operators.corrections import winning_changes
 from shelfcast.operators.features import LOOKBACK_ROWS
 from shelfcast.operators.history import day_totals, has_day_key, newest_per_day, sku_series
@@ -64,8 +65,9 @@ def follow_corrections(
 ) -> StreamingQuery:
     """Apply a change feed to `days` as it arrives; keyless changes go to `rejected_changes`."""
     feed = read_stream(spark, corrections, schemas.CORRECTIONS, pace)
-    days = stored_history(spark, history, output)
-    rejected = Table(spark, f"{output}/rejected_changes")
+    days, rejected = Table(spark, f"{output}/days"), Table(spark, f"{output}/rejected_changes")
+    if not days.exists():
+        days.replace(load_days(spark, history))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         rejected.upsert(batch.where(~has_day_key()).distinct(), ["change_id"], batch_id=batch_id)
