@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import InputError, ShelfcastError
-from shelfcast.jobs import features, forecasting, history, ingest, startup, training
+from shelfcast.jobs import features, forecasting, history, ingest, startup, tables, training
 from shelfcast.plans.catalog import named_queries
 from shelfcast.session import build_session
 from shelfcast.sources.table import Table
@@ -36,6 +36,7 @@ COMMANDS = [
     history.complete_history,
     history.check_readiness,
     history.list_violations,
+    history.show_history,
     features.build_features,
     features.refresh_features,
     features.write_training_sets,
@@ -58,6 +59,9 @@ COMMANDS = [
     request_streams.follow_requests,
     request_streams.follow_request_traffic,
     accuracy_streams.follow_forecast_errors,
+    tables.show_table,
+    tables.export_table,
+    tables.compact_table,
     query,
 ]
 

@@ -1,15 +1,14 @@
 """Storing the feature table and the training sets that are cut from it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import InputError
-from shelfcast.jobs.loading import load_days
+from shelfcast.jobs.loading import load_day_keys, load_days
 from shelfcast.operators import splits
 from shelfcast.operators.corrections import feature_changes, winning_changes
 from shelfcast.operators.features import add_features
-from shelfcast.session import materialize, run_together
+from shelfcast.operators.history import latest_date
+from shelfcast.session import materialize
 from shelfcast.sources import schemas
 from shelfcast.sources.inputs import read_input
 from shelfcast.sources.table import DELETED, Table
@@ -39,23 +38,28 @@ def refresh_features(
 def load_matrix(spark: SparkSession, features: str) -> tuple[DataFrame, DataFrame]:
     """The model matrix of a stored feature table, and the SKU codes that it uses."""
     rows = read_input(spark, features, schemas.FEATURES)
-    codes = materialize(splits.train_sku_codes(rows))
-    return splits.model_matrix(rows, codes), codes
+    return _matrix_and_codes(rows, rows)
+
+
+def derive_matrix(spark: SparkSession, history: str) -> tuple[DataFrame, DataFrame]:
+    """Like `load_matrix`, but straight from a history whose features are not stored."""
+    return _matrix_and_codes(add_features(load_days(spark, history)), load_day_keys(spark, history))
+
+
+def _matrix_and_codes(features: DataFrame, day_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    last_day = latest_date(day_keys)
+    codes = materialize(splits.train_sku_codes(day_keys, last_day))
+    return splits.model_matrix(features, codes, last_day), codes
 
 
 def write_training_sets(spark: SparkSession, history: str, output: str) -> DataFrame:
-    """Store the tables `train`, `test` and `sku_codes`, and return the first two as one."""
-    features = materialize(add_features(load_days(spark, history)))
-    codes = splits.train_sku_codes(features)
-    matrix = splits.model_matrix(features, codes)
-    parts = zip(["train", "test", "sku_codes"], [*splits.train_and_test(matrix), codes])
-    train, test, _ = run_together(
-        spark, [partial(Table(spark, f"{output}/{name}").replace, rows) for name, rows in parts]
-    )
-    return train.union(test)
+    """Store the `sku_codes` and the `matrix`, whose train and test sets have a folder each."""
+    matrix, codes = derive_matrix(spark, history)
+    Table(spark, f"{output}/sku_codes").replace(codes)
+    return Table(spark, f"{output}/matrix").replace(matrix, partition_by=["split"])
 
 
 def assign_date_folds(spark: SparkSession, history: str, output: str) -> DataFrame:
     """Store the cross-validation fold of every train row, cut by date, and describe the folds."""
-    train, _ = splits.split_by_time(load_days(spark, history).select(*schemas.DAY_KEY))
+    train, _ = splits.split_by_time(load_day_keys(spark, history))
     return splits.describe_folds(Table(spark, output).replace(splits.folds_by_date(train)))

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.jobs.loading import load_days
 from shelfcast.operators import quality
@@ -69,3 +70,8 @@ def list_violations(spark: SparkSession, reports: str, output: str) -> DataFrame
     """Store every sales report that breaks an input rule, once per rule."""
     raw = read_input(spark, reports, schemas.SALES_REPORTS)
     return Table(spark, output).replace(quality.value_violations(raw))
+
+
+def show_history(spark: SparkSession, history: str, sku: str) -> DataFrame:
+    """Give one SKU's days in order, reading no more of the history than that takes."""
+    return load_days(spark, history, F.col("sku") == sku).orderBy("date")

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.joins import lookup_join
+from shelfcast.jobs.loading import load_request_bodies, load_upload_lines
 from shelfcast.operators.request_json import decode_requests
+from shelfcast.operators.skew import lookup_join
 from shelfcast.operators.uploads import accepted_lines, parse_lines, rejected_lines
 from shelfcast.session import materialize
-from shelfcast.sources import schemas
-from shelfcast.sources.inputs import read_input
 from shelfcast.sources.table import Table
 
 
@@ -17,7 +16,7 @@ def ingest_uploads(spark: SparkSession, uploads: str, output: str) -> DataFrame:
     Returns the rows of both.
     """
     history, quarantine = Table(spark, f"{output}/history"), Table(spark, f"{output}/quarantine")
-    lines = read_input(spark, uploads, schemas.UPLOAD_LINES)
+    lines = load_upload_lines(spark, uploads)
     parsed = materialize(parse_lines(_of_new_files(lines, history)))
     # The history is written last, so a file found there is known to be loaded in full.
     quarantine.append(_of_new_files(rejected_lines(parsed), quarantine))
@@ -31,7 +30,7 @@ def ingest_requests(spark: SparkSession, bodies: str, output: str) -> DataFrame:
     Returns the rows of both.
     """
     requests, quarantine = Table(spark, f"{output}/requests"), Table(spark, f"{output}/quarantine")
-    calls = read_input(spark, bodies, schemas.REQUEST_BODIES).distinct()
+    calls = load_request_bodies(spark, bodies).distinct()
     for table in filter(Table.exists, [requests, quarantine]):
         calls = calls.join(table.read(), "request_id", "left_anti")
     decoded = materialize(decode_requests(calls))

@@ -1,8 +1,9 @@
 """The inputs that most jobs share, each accepted in every form that it occurs in."""
 
 import posixpath
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,39 +12,73 @@ from shelfcast.models.base import Model
 from shelfcast.models.foreign import load_foreign
 from shelfcast.models.store import ModelStore
 from shelfcast.models.supplied import active_model
-from shelfcast.operators.history import daily_history, merge_days, newest_per_day
+from shelfcast.operators.history import (
+    daily_history,
+    has_day_key,
+    latest_date,
+    merge_days,
+    newest_per_day,
+)
+from shelfcast.operators.splits import train_sku_codes
 from shelfcast.operators.uploads import UPLOAD_ORDER
-from shelfcast.sources import files, schemas
-from shelfcast.sources.csv_files import read_csv
-from shelfcast.sources.inputs import open_input, read_input, require_columns
+from shelfcast.session import run_together
+from shelfcast.sources import files, raw_files, schemas
+from shelfcast.sources.inputs import open_input, read_input
 from shelfcast.sources.table import Table
 
 
-def load_days(spark: SparkSession, location: str) -> DataFrame:
+def load_days(spark: SparkSession, location: str, only: Column | None = None) -> DataFrame:
     """The daily history from raw reports, ingested uploads, a stored history or plain rows.
 
-    Plain rows have the six history columns, in Parquet or under a name ending in `.csv`.
+    Plain rows have the six history columns, and those of one SKU and date are added up. `only` is
+    a condition on `sku` and `date` that is applied before anything is merged.
     """
-    if location.rstrip("/").endswith(".csv"):
-        return merge_days(read_csv(spark, location, schemas.DAYS)).select(*schemas.DAY_COLUMNS)
-    rows = open_input(spark, location)
-    days = require_columns(rows, schemas.DAYS, location)
+    rows = _history_rows(spark, location)
+    if only is not None:
+        rows = rows.where(only)
     if "record_id" in rows.columns:
-        days = daily_history(rows.select("record_id", *days.columns))
+        rows = daily_history(rows)
     elif set(UPLOAD_ORDER) <= set(rows.columns):
-        days = newest_per_day(rows, UPLOAD_ORDER)
+        rows = newest_per_day(rows, UPLOAD_ORDER)
     elif not Table(spark, location).exists():
-        days = merge_days(days)
-    return days.select(*schemas.DAY_COLUMNS)
+        rows = merge_days(rows)
+    return rows.select(*schemas.DAY_COLUMNS)
+
+
+def load_day_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Just the `sku` and `date` of the days of `load_days`, which takes no merging of values."""
+    return _history_rows(spark, location).select(*schemas.DAY_KEY).distinct()
+
+
+def _history_rows(spark: SparkSession, location: str) -> DataFrame:
+    rows = open_input(spark, location, schemas.DAYS)
+    schemas.require_columns(rows, schemas.DAYS, location)
+    return rows.where(has_day_key())
+
+
+def load_upload_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The lines of uploads, from a table of them or from files such as `uploads/*.csv`."""
+    if not files.has_suffix(location, ".csv"):
+        return read_input(spark, location, schemas.UPLOAD_LINES)
+    files.require(spark, location)
+    return raw_files.number_lines(raw_files.scan_lines(spark.read, location))
+
+
+def load_request_bodies(spark: SparkSession, location: str) -> DataFrame:
+    """Undecoded forecast calls, from a table of them or from files such as `calls/*.json`."""
+    if not files.has_suffix(location, ".json"):
+        return read_input(spark, location, schemas.REQUEST_BODIES)
+    files.require(spark, location)
+    return raw_files.read_bodies(spark, location)
 
 
 def load_request_log(spark: SparkSession, location: str) -> DataFrame:
     """Forecast requests as logged, or as the JSON ingest stored them with their dates typed."""
-    rows = open_input(spark, location)
+    rows = open_input(spark, location, schemas.REQUEST_LOG)
     if "promo_start:date" in dict(rows.dtypes).get("items", ""):
         as_logged = StructType.fromDDL(schemas.REQUEST_LOG)["items"].dataType
         rows = rows.withColumn("items", F.col("items").cast(as_logged))
-    return require_columns(rows, schemas.REQUEST_LOG, location)
+    return schemas.require_columns(rows, schemas.REQUEST_LOG, location)
 
 
 def load_supplied(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -63,9 +98,26 @@ def load_model(spark: SparkSession, location: str) -> Model:
     location = location.rstrip("/")
     if not files.exists(spark, location):
         raise ModelError(f"Model not found: {location}")
-    if files.is_folder(spark, location) and not files.exists(spark, f"{location}/metadata"):
-        if files.exists(spark, f"{location}/supplied_models.parquet"):
-            return active_model(*load_supplied(spark, location))
-        return ModelStore(spark, location).load()
-    metadata_file = f"{posixpath.splitext(location)[0]}.json"
-    return load_foreign(spark, location, metadata_file if files.exists(spark, metadata_file) else None)
+    is_spark_ml = files.exists(spark, f"{location}/metadata")
+    if is_spark_ml or files.is_file(spark, location):
+        metadata = f"{posixpath.splitext(location)[0]}.json"
+        return load_foreign(spark, location, metadata if files.exists(spark, metadata) else None)
+    if files.exists(spark, f"{location}/supplied_models.parquet"):
+        return active_model(*load_supplied(spark, location))
+    return ModelStore(spark, location).load()
+
+
+def load_model_and_days(spark: SparkSession, model: str, history: str) -> tuple[Model, DataFrame]:
+    """The two things that answering requests needs, opened side by side."""
+    loads = [partial(load_model, spark, model), partial(load_days, spark, history)]
+    return tuple(run_together(spark, loads))
+
+
+def load_sku_codes(spark: SparkSession, model: str, history: str) -> DataFrame:
+    """The SKU codes that a model was trained with, or else those that `history` would give."""
+    store = ModelStore(spark, model)
+    own_codes = store.sku_codes() if store.in_service() else None
+    if own_codes is not None:
+        return own_codes
+    keys = load_day_keys(spark, history)
+    return train_sku_codes(keys, latest_date(keys))

@@ -42,13 +42,10 @@ def fit_multipliers(days: DataFrame) -> tuple[DataFrame, DataFrame]:
     level_days, level_units = by_cell.T @ _IN_LEVEL
 
     multipliers = _solve(skus, level_units)
+    lines = zip(_LEVELS, level_days.tolist(), level_units.tolist(), multipliers.tolist())
     report = small_frame(
         days.sparkSession,
-        [
-            (*level, int(count), int(units), float(multiplier))
-            for level, count, units, multiplier in zip(_LEVELS, level_days, level_units, multipliers)
-            if count
-        ],
+        [(*level, count, units, multiplier) for level, count, units, multiplier in lines if count],
         "factor string, level int, days bigint, total_sales bigint, multiplier double",
     )
     weights = F.lit(_cell_weights(multipliers).tolist())

@@ -47,13 +47,11 @@ def smoothing_baseline(days: DataFrame) -> DataFrame:
                 (state.squares + error * error).alias("squares"),
             )
 
+        def finish(state: Column) -> Column:
+            return F.struct(alpha.alias("alpha"), (state.squares / later).alias("mse"), state.level)
+
         start = F.expr("named_struct('level', CAST(sales[0] AS DOUBLE), 'squares', 0D)")
-        return F.aggregate(
-            "sales",
-            start,
-            step,
-            lambda end: F.struct(alpha.alias("alpha"), (end.squares / later).alias("mse"), end.level),
-        )
+        return F.aggregate("sales", start, step, finish)
 
     good_enough = F.array_min("fits.mse") * (1 + _NEGLIGIBLE)
     return (

@@ -1,5 +1,7 @@
 """Forecasts that feed each day's prediction into the lags of the next."""
 
+import datetime
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,24 +12,25 @@ from shelfcast.models.ensemble import TreeEnsemble
 from shelfcast.models.trees import total_score
 from shelfcast.operators.continuation import continue_promo_features, summarize_past
 from shelfcast.operators.features import LAGS, LOOKBACK_ROWS, MODEL_INPUTS, SALES_FEATURES
-from shelfcast.operators.history import latest_date, sku_series
+from shelfcast.operators.history import sku_series
 from shelfcast.operators.requests import DEFAULT_FORECAST_DAYS
 
 
 def recursive_forecast(
     days: DataFrame,
     model: TreeEnsemble,
+    last_day: datetime.date,
     steps: int = DEFAULT_FORECAST_DAYS,
     promo_discount: float = 20.0,
 ) -> DataFrame:
-    """Forecast every SKU for the days after the history ends, following the promotion calendar.
+    """Forecast every SKU for the days after `last_day`, following the promotion calendar.
 
     Spark derives all inputs that don't depend on predictions. The steps then run over whole
     batches of SKUs at once, so the history is read once and not once per step.
     """
     future = (
         summarize_past(sku_series(days, ["sales", "is_promo"]), F.col("series"))
-        .withColumn("first_day", F.date_add(latest_date(days), 1))
+        .withColumn("first_day", F.date_add(F.lit(last_day), 1))
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
         .withColumn("date", F.date_add("first_day", F.col("step") - 1))
         .withColumn("is_promo", is_scheduled_promo("date").cast("int"))

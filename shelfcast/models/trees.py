@@ -50,7 +50,7 @@ def total_score(trees: list[np.ndarray], inputs, rows: int) -> np.ndarray:
 
 
 def take_step(tree: np.ndarray, inputs, residual: np.ndarray, rate: float):
-    """Take `rate` times each leaf's mean off `residual`; return its rows and sum per node before."""
+    """Take `rate` times each leaf's mean off `residual`; return each node's rows and old sum."""
     leaves = reached_leaves(tree, inputs, len(residual))
     counts = np.bincount(leaves, minlength=len(tree))
     sums = np.bincount(leaves, residual, minlength=len(tree))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import TARGET_MAPE, absolute_error, error_measures
-from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.skew import lookup_join
 from shelfcast.sources.schemas import DAY_KEY
 
 _TIE = 1e-9

@@ -1,4 +1,4 @@
-"""Features of future days by the same rules as in training, and how far serving strays from them."""
+"""Features of future days by the training rules, and how far serving strays from them."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -1,6 +1,6 @@
 """The calendar, lag, rolling and promotion features that the demand model learns from."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_features
@@ -75,28 +75,23 @@ def add_features(days: DataFrame) -> DataFrame:
     `days_since_promo` counts the regular days so far, modulo `PROMO_CYCLE`, and a promotion does
     not reset it. Every value that is still null at the end becomes 0.
     """
-    in_order = by_date()
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    counters = {
-        "_regular_days": F.count_if(F.col("is_promo") == 0).over(so_far),
-        "_flag_sum": F.sum("is_promo").over(before),
-        "_flag_count": F.count("is_promo").over(before),
-    }
 
-    def in_lookback(counter: str) -> Column:
-        return F.col(counter) - F.zeroifnull(F.lag(counter, LOOKBACK_ROWS).over(in_order))
+    def up_to(offset: int) -> WindowSpec:
+        return by_date().rowsBetween(Window.unboundedPreceding, offset)
+
+    def in_lookback(total: Column) -> Column:
+        # Spark extends a growing frame by a row at a time, but adds a sliding one up afresh.
+        return total.over(up_to(-1)) - F.zeroifnull(total.over(up_to(-1 - LOOKBACK_ROWS)))
 
+    regular_days = F.count_if(F.col("is_promo") == 0).over(up_to(Window.currentRow))
+    has_all_flags = in_lookback(F.count("is_promo")) == LOOKBACK_ROWS
     promo_features = {
-        "days_since_promo": (F.col("_regular_days") % PROMO_CYCLE).cast("int"),
-        "promo_freq_28": F.when(
-            in_lookback("_flag_count") == LOOKBACK_ROWS, in_lookback("_flag_sum") / LOOKBACK_ROWS
-        ),
+        "days_since_promo": (regular_days % PROMO_CYCLE).cast("int"),
+        "promo_freq_28": F.when(has_all_flags, in_lookback(F.sum("is_promo")) / LOOKBACK_ROWS),
     }
     calendar = calendar_features("date")
     return (
-        with_lagged_sales(days.withColumns(counters))
-        .withColumns(promo_features)
+        with_lagged_sales(days.withColumns(promo_features))
         .withColumns(calendar)
         .select(*days.columns, *calendar, *SALES_FEATURES, *promo_features)
         .fillna(0)

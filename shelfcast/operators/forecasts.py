@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import calendar_features
 from shelfcast.functions.demand import discount_lift, not_negative, season_factor, weekend_factor
 from shelfcast.models.base import Model
-from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.requests import horizon_days, per_item, promo_schedules
 from shelfcast.operators.serving import features_as_received
+from shelfcast.operators.skew import lookup_join
 
 # Inputs that ordinary forecasts don't compute. The `continuation` module does.
 INPUTS_SERVED_AS_ZERO = ["is_holiday", "days_since_promo", "promo_freq_28", "sku_encoded"]

@@ -1,9 +1,17 @@
 """From raw sales reports to the daily history, and views of that history."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.sources.schemas import DAY_KEY, DAY_VALUES
+from shelfcast.operators.skew import has_hot_key
+from shelfcast.sources.schemas import DAY_COLUMNS, DAY_KEY, DAY_VALUES
+
+# One task sorts this many reports in a moment, so a SKU with fewer is never treated as hot.
+HOT_SKU_REPORTS = 100_000
+
+_LARGEST_STANDS = ["is_promo", "discount", "price"]
 
 
 def has_day_key() -> Column:
@@ -30,9 +38,9 @@ def over_calendar_days(aggregate: str, first: int, last: int) -> Column:
     return F.expr(f"{aggregate} OVER (PARTITION BY sku ORDER BY date {frame})")
 
 
-def latest_date(days: DataFrame) -> Column:
-    """The latest date of any SKU, as a scalar subquery."""
-    return days.select(F.max("date")).scalar()
+def latest_date(rows: DataFrame) -> datetime.date | None:
+    """The latest date of any SKU; None without rows."""
+    return rows.agg(F.max("date")).first()[0]
 
 
 def distinct_reports(reports: DataFrame) -> DataFrame:
@@ -50,7 +58,7 @@ def day_totals() -> list[Column]:
     """How the reports of one day combine: sales add up, and the largest other values stand."""
     return [
         F.sum("sales").alias("sales"),
-        *[F.max(name).alias(name) for name in ("is_promo", "discount", "price")],
+        *[F.max(name).alias(name) for name in _LARGEST_STANDS],
         F.count("*").alias("reports"),
     ]
 
@@ -61,8 +69,30 @@ def merge_days(rows: DataFrame) -> DataFrame:
 
 
 def daily_history(reports: DataFrame) -> DataFrame:
-    """The days that raw reports add up to, whatever their order, lateness or redelivery."""
-    return merge_days(distinct_reports(reports))
+    """The days that raw reports add up to, whatever their order, lateness or redelivery.
+
+    Reports are shuffled once, by SKU, and sorted once, which brings copies and days together.
+    Later windows and aggregates per SKU reuse both. Hot SKUs are merged beforehand by spread-out
+    aggregates, and so enter that shuffle with one row per day.
+    """
+    keyed = reports.where(has_day_key()).select("record_id", *DAY_COLUMNS)
+    is_hot = has_hot_key(keyed, ["sku"], HOT_SKU_REPORTS)
+    hot_days = merge_days(distinct_reports(keyed.where(is_hot)))
+    day = Window.partitionBy(*DAY_KEY)
+    is_new = F.expr("(previous_id = record_id) IS NOT TRUE")
+    return (
+        keyed.where(~is_hot)
+        .withColumn("reports", F.lit(1))
+        .unionByName(hot_days, allowMissingColumns=True)
+        .repartition("sku")
+        .withColumn("previous_id", F.lag("record_id").over(day.orderBy("record_id")))
+        .withColumns(
+            {name: F.sum(F.when(is_new, F.col(name))).over(day) for name in ("sales", "reports")}
+            | {name: F.max(name).over(day) for name in _LARGEST_STANDS}
+        )
+        .where("previous_id IS NULL")
+        .select(*DAY_COLUMNS, "reports")
+    )
 
 
 def complete_days(days: DataFrame) -> DataFrame:

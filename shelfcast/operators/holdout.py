@@ -1,5 +1,7 @@
 """What the held-out window says about simple predictors, ready-made models and the data itself."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,10 @@ NAIVE_PREDICTORS = ["lag_1", "lag_7", "lag_14", "lag_28", "rolling_mean_7", "rol
 DRIFT_FEATURES = ["sales", *(name for name in MODEL_INPUTS if name != "sku_encoded")]
 
 
-def naive_scores(features: DataFrame) -> DataFrame:
+def naive_scores(features: DataFrame, last_day: datetime.date) -> DataFrame:
     """Per SKU, the errors of predicting sales by a single feature: the bar for any model."""
     return (
-        features.where(is_held_out(features))
+        features.where(is_held_out(last_day))
         .unpivot(["sku", "sales"], NAIVE_PREDICTORS, "predictor", "value")
         .withColumn("predicted_sales", not_negative(F.col("value")))
         .groupBy("sku", "predictor")
@@ -47,7 +49,7 @@ def model_scores(test: DataFrame, models: dict[int, Model]) -> DataFrame:
     )
 
 
-def feature_drift(features: DataFrame) -> DataFrame:
+def feature_drift(features: DataFrame, last_day: datetime.date) -> DataFrame:
     """Mean, deviation and exact Kolmogorov-Smirnov distance of each feature, train against test.
 
     Everything comes from the counts of distinct values. Those may be nearly as many as the rows,
@@ -58,7 +60,7 @@ def feature_drift(features: DataFrame) -> DataFrame:
         "CAST(id AS INT) AS feature_ix", "0D AS value", "0L AS train", "0L AS test"
     )
     counts = in_sorted_blocks(
-        features.withColumn("is_test", is_held_out(features))
+        features.withColumn("is_test", is_held_out(last_day))
         .select("is_test", F.posexplode(values).alias("feature_ix", "value"))
         .groupBy("feature_ix", "value")
         .agg(F.count_if(~F.col("is_test")).alias("train"), F.count_if("is_test").alias("test"))

@@ -13,8 +13,8 @@ from shelfcast.operators.history import (
     over_calendar_days,
     sku_series,
 )
-from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.quality import MAX_DISCOUNT
+from shelfcast.operators.skew import lookup_join
 
 DISCOUNT_BAND_WIDTH = 5
 

@@ -1,16 +1,11 @@
 """Checks of the sales history against what training and forecasting need."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.history import (
-    by_date,
-    day_totals,
-    distinct_reports,
-    has_day_key,
-    latest_date,
-    on_promo,
-)
+from shelfcast.operators.history import by_date, day_totals, distinct_reports, has_day_key, on_promo
 from shelfcast.sources.schemas import DAY_KEY
 
 # What a history must offer: months per SKU, SKUs, and the deepest plausible discount in percent.
@@ -94,8 +89,8 @@ def readiness_report(reports: DataFrame) -> DataFrame:
     return report.withColumn("passed", F.col("failed") == 0)
 
 
-def coverage_by_sku(days: DataFrame) -> DataFrame:
-    """How long, complete and fresh each SKU's history is."""
+def coverage_by_sku(days: DataFrame, last_day: datetime.date) -> DataFrame:
+    """How long and complete each SKU's history is, and how far it ends before `last_day`."""
     return (
         days.groupBy("sku")
         .agg(
@@ -107,7 +102,7 @@ def coverage_by_sku(days: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "missing_days": _missing_days(),
-                "stale_days": F.datediff(latest_date(days), "last_date"),
+                "stale_days": F.datediff(F.lit(last_day), "last_date"),
                 "has_six_months": _is_long_enough(),
                 "is_ready": _is_long_enough() & (_missing_days() == 0),
             }

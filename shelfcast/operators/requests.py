@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_iso_date
-from shelfcast.operators.joins import spread
+from shelfcast.operators.skew import spread
 
 DEFAULT_FORECAST_DAYS = 14
 

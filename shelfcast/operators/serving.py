@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.series import array_mean, array_std, last_day
 from shelfcast.operators.features import LAGS, LOOKBACK_ROWS, SALES_FEATURES
 from shelfcast.operators.history import distinct_reports, has_day_key, sku_series
-from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.ordering import BLOCK, running_totals
+from shelfcast.operators.skew import lookup_join
 from shelfcast.session import materialize
 from shelfcast.sources.schemas import DAY_KEY
 
@@ -39,8 +39,8 @@ def with_serving_features(rows: DataFrame) -> DataFrame:
 
 def sku_profiles(days: DataFrame) -> DataFrame:
     """One row per SKU with all that answering needs: its sales `series` and serving features."""
-    histories = sku_series(days, ["sales"])
-    return with_serving_features(histories.withColumn("history_days", F.size("series").cast("long")))
+    length = F.size("series").cast("long")
+    return with_serving_features(sku_series(days, ["sales"]).withColumn("history_days", length))
 
 
 def features_as_received(asks: DataFrame, reports: DataFrame) -> DataFrame:
@@ -108,11 +108,15 @@ def _sales_loaded_by(moments: DataFrame, reports: DataFrame) -> DataFrame:
     timeline = materialize(
         arrivals.unionByName(probes, allowMissingColumns=True)
         .groupBy(*DAY_KEY, "at")
-        .agg(F.sum("sales").alias("units"), F.count("sales").alias("n"), F.max("asked").alias("asked"))
+        .agg(
+            F.sum("sales").alias("units"),
+            F.count("sales").alias("known"),
+            F.max("asked").alias("asked"),
+        )
         .withColumn(BLOCK, F.expr("timestampdiff(MINUTE, CAST(date AS TIMESTAMP_NTZ), at)"))
     )
     return (
-        running_totals(timeline, ["at"], {"total": "units", "figures": "n"}, group_by=DAY_KEY)
+        running_totals(timeline, ["at"], {"total": "units", "figures": "known"}, group_by=DAY_KEY)
         .where("asked")
         .selectExpr(*DAY_KEY, "at AS received_at", "if(figures > 0, total, NULL) AS sales")
     )

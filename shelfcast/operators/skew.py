@@ -4,12 +4,15 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys with fewer rows than this are never worth splitting.
+# Keys with fewer rows than this are never worth splitting in a join.
 HOT_KEY_ROWS = 10_000
 
+# A key is hot if it would fill more than one part in so many of a shuffle partition.
+_PARTS_PER_PARTITION = 4
+
 # Pieces much smaller than a partition even out when they are hashed.
 _PIECES_PER_PARTITION = 32
 
@@ -22,6 +25,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str], min_rows: int) -> Column:
+    """Count `rows` by key, and return the condition that holds for the rows of the hot keys."""
+    return F.xxhash64(*keys).isin(list(_hot_keys(rows, keys, min_rows)))
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -38,32 +46,31 @@ def lookup_join(
 
     `census` is counted in place of facts that are costly to compute; it affects only the speed.
     """
-    keys = list(keys)
-    hot_keys = _hot_keys_by_pieces(facts if census is None else census, keys)
-    if not hot_keys:
-        return facts.join(lookup, keys, how)
-    key = F.xxhash64(*keys)
-    pieces = [F.when(key.isin(hashes), count) for count, hashes in hot_keys.items()]
-    salts = F.coalesce(*pieces, F.lit(1))
-    salted_facts = facts.withColumn("_salt", F.pmod(F.hash(identity), salts))
-    copied_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    by_pieces = defaultdict(list)
+    for key, load in _hot_keys(facts if census is None else census, keys, HOT_KEY_ROWS).items():
+        by_pieces[2 ** round(math.log2(_PIECES_PER_PARTITION * load))].append(key)
+    if not by_pieces:
+        return facts.join(lookup, list(keys), how)
+    pieces = F.coalesce(
+        *[F.when(F.xxhash64(*keys).isin(hashes), count) for count, hashes in by_pieces.items()],
+        F.lit(1),
+    )
+    salted_facts = facts.withColumn("_salt", F.pmod(F.hash(identity), pieces))
+    copied_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted_facts.join(copied_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys_by_pieces(facts: DataFrame, keys: list[str]) -> dict[int, list[int]]:
-    """The hashes of the hot keys, listed under the power of two that they are to be split by.
+def _hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> dict[int, float]:
+    """The hash of each hot key, with the number of shuffle partitions that its rows would fill.
 
-    A key is hot if it would fill half a partition, so there are under two per partition.
+    By their definition there are fewer than `_PARTS_PER_PARTITION` of them per partition.
     """
-    partitions = _shuffle_partitions(facts)
-    counts = facts.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    busiest = dict(counts.orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
+    partitions = _shuffle_partitions(rows)
+    counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    busiest = dict(counts.orderBy(F.desc("count")).take(_PARTS_PER_PARTITION * partitions + 1))
     fair_share = busiest.pop(None, 0) / partitions
-    hot_keys = defaultdict(list)
-    for key, rows in busiest.items():
-        if rows > max(HOT_KEY_ROWS, fair_share / 2):
-            hot_keys[2 ** round(math.log2(_PIECES_PER_PARTITION * rows / fair_share))].append(key)
-    return hot_keys
+    threshold = max(min_rows, fair_share / _PARTS_PER_PARTITION)
+    return {key: count / fair_share for key, count in busiest.items() if count > threshold}
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -1,5 +1,7 @@
 """Splitting the feature table for training, testing and cross-validation."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +15,15 @@ FOLDS = 3
 UNSEEN_SKU = -1
 
 
-def is_held_out(rows: DataFrame) -> Column:
-    """True for those of `rows` that lie in their last 61 calendar days."""
-    return F.col("date") >= F.date_sub(latest_date(rows), HOLDOUT_DAYS_BACK)
+def is_held_out(last_day: datetime.date) -> Column:
+    """True in the 61 calendar days that end on `last_day`."""
+    return F.col("date") >= F.date_sub(F.lit(last_day), HOLDOUT_DAYS_BACK)
 
 
 def split_by_time(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows to learn from, and the later ones that are held out."""
-    return rows.where(~is_held_out(rows)), rows.where(is_held_out(rows))
+    held_out = is_held_out(latest_date(rows))
+    return rows.where(~held_out), rows.where(held_out)
 
 
 def sku_codes(rows: DataFrame) -> DataFrame:
@@ -35,14 +38,14 @@ def encode_skus(rows: DataFrame, codes: DataFrame) -> DataFrame:
     return rows.join(codes, "sku", "left").fillna(UNSEEN_SKU, ["sku_encoded"])
 
 
-def train_sku_codes(rows: DataFrame) -> DataFrame:
+def train_sku_codes(rows: DataFrame, last_day: datetime.date) -> DataFrame:
     """The codes of the SKUs that have rows before the held-out window."""
-    return sku_codes(split_by_time(rows)[0])
+    return sku_codes(rows.where(~is_held_out(last_day)))
 
 
-def model_matrix(features: DataFrame, codes: DataFrame) -> DataFrame:
+def model_matrix(features: DataFrame, codes: DataFrame, last_day: datetime.date) -> DataFrame:
     """The label and the model's inputs of every row, with its `split`: 'train' or 'test'."""
-    split = F.when(is_held_out(features), "test").otherwise("train")
+    split = F.when(is_held_out(last_day), "test").otherwise("train")
     encoded = encode_skus(features.withColumn("split", split), codes)
     return encoded.select("sku", "date", "split", "sales", *MODEL_INPUTS)
 

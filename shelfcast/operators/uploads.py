@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_iso_date
 from shelfcast.functions.text import csv_fields, parse_plain_decimal, parse_whole_number
-from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.skew import lookup_join
 from shelfcast.sources.schemas import DAY_COLUMNS, DAY_VALUES
 
 # Of several uploaded lines for one SKU and day, the last in this order stands.

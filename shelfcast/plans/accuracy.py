@@ -31,23 +31,19 @@ def supplied_model_holdout_scores(spark: SparkSession, data_dir: str) -> DataFra
 
 def forecast_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issued forecasts against actual sales, by model, days ahead and promotion."""
-    shop = Shop(spark, data_dir)
-    return accuracy.accuracy_by_lead(shop.read("forecast_archive"), shop.days())
+    return accuracy.accuracy_by_lead(*Shop(spark, data_dir).archive_and_days())
 
 
 def best_model_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each SKU, the model whose issued forecasts had the lowest percentage error."""
-    shop = Shop(spark, data_dir)
-    return accuracy.best_model_per_sku(shop.read("forecast_archive"), shop.days())
+    return accuracy.best_model_per_sku(*Shop(spark, data_dir).archive_and_days())
 
 
 def worst_forecast_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten SKUs with the largest total forecast error."""
-    shop = Shop(spark, data_dir)
-    return accuracy.worst_skus(shop.read("forecast_archive"), shop.days())
+    return accuracy.worst_skus(*Shop(spark, data_dir).archive_and_days())
 
 
 def approx_forecast_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how far actual sales fall from issued forecasts, to size safety stock."""
-    shop = Shop(spark, data_dir)
-    return accuracy.error_bands(shop.read("forecast_archive"), shop.days())
+    return accuracy.error_bands(*Shop(spark, data_dir).archive_and_days())

@@ -69,7 +69,8 @@ FROM days d LEFT JOIN numbered p ON p.sku = d.sku GROUP BY d.sku, d.date
 PLANNED_VS_ACTUAL_PROMOS = f"""
 WITH {DAYS}, {REQUESTS},
 counted AS (
-    SELECT request_id, item_ix, p.sku, greatest(promo_end - promo_start + 1, 0)::INT AS planned_days,
+    SELECT request_id, item_ix, p.sku,
+           greatest(promo_end - promo_start + 1, 0)::INT AS planned_days,
            count(date)::INT AS recorded_days, (count(*) FILTER (is_promo = 1))::INT AS promo_days,
            (count(*) FILTER (is_promo = 1 AND d.discount = p.discount))::INT AS same_discount_days,
            sum(sales)::BIGINT AS actual_sales

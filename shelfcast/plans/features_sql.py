@@ -15,6 +15,8 @@ FEATURE_TABLE_BUILD = f"WITH {DAYS} {features_of('days')}"
 
 FEATURE_TABLE_REFRESH = f"WITH {CORRECTED_DAYS} {features_of('corrected')}"
 
+FEATURE_CSV_EXPORT = FEATURE_TABLE_BUILD
+
 GAP_FILLED_FEATURES = features_of(f"({HISTORY_DATE_SPINE})", kept="is_filled,")
 
 TRAIN_TEST_MATRIX = f"WITH {MATRIX} SELECT * FROM matrix"

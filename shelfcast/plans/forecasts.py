@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.jobs import forecasting as jobs
 from shelfcast.jobs.ingest import ingest_requests
 from shelfcast.models import recursive
-from shelfcast.operators import continuation, forecasts, orders
-from shelfcast.operators.splits import train_sku_codes
+from shelfcast.operators import forecasts, orders
 from shelfcast.plans.shop import Shop
 from shelfcast.session import new_work_folder
 
@@ -23,6 +22,13 @@ def request_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.answer_requests(spark, **inputs, output=new_work_folder(spark))
 
 
+def pooled_stock_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's order when the stock of all its SKUs counts, and not only the last one's."""
+    inputs = Shop(spark, data_dir).serving_inputs()
+    answers = jobs.answer_requests(spark, **inputs, output=new_work_folder(spark), pool_stock=True)
+    return answers.select("request_id", "total_forecast", "actual_stock", "order_quantity")
+
+
 def request_body_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored answer to each raw JSON call that can be decoded: JSON in, JSON out."""
     shop, work = Shop(spark, data_dir), new_work_folder(spark)
@@ -33,9 +39,8 @@ def request_body_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consistent_daily_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily forecasts from inputs that are built by the same rules as in training."""
-    shop = Shop(spark, data_dir)
-    days, model = shop.days(), shop.model()
-    return continuation.consistent_forecasts(shop.requests(), days, train_sku_codes(days), model)
+    inputs, work = Shop(spark, data_dir).serving_inputs(), new_work_folder(spark)
+    return jobs.forecast_requests(spark, **inputs, output=work, consistent_features=True)
 
 
 def point_in_time_daily_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +84,10 @@ def rule_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a two-week promotion of each SKU would sell, and need in orders, at each discount."""
     shop = Shop(spark, data_dir)
-    return orders.discount_scenarios(shop.days(), shop.model())
+    return orders.discount_scenarios(shop.profiles(), shop.model(), shop.last_day())
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two weeks ahead for every SKU, each day's prediction feeding the next day's lags."""
     shop = Shop(spark, data_dir)
-    return recursive.recursive_forecast(shop.days(), shop.model())
+    return recursive.recursive_forecast(shop.days(), shop.model(), shop.last_day())

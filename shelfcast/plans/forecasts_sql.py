@@ -65,6 +65,17 @@ SELECT * FROM forecasts
 # The time of the run cannot be stated.
 UNDATED_RESPONSES = f"WITH RECURSIVE {ANSWERS} SELECT * EXCLUDE (horizon_total) FROM answers"
 
+POOLED_STOCK_ORDERS = f"""
+WITH RECURSIVE {ANSWERS},
+sku_stocks AS (
+    SELECT request_id, arg_max(coalesce(stock, 0), item_ix) AS stock
+    FROM ({STOCK_BEFORE_PROMO}) GROUP BY request_id, sku
+)
+SELECT request_id, total_forecast, coalesce(sum(stock), 0)::DOUBLE AS actual_stock,
+       round(greatest(total_forecast - coalesce(sum(stock), 0), 0), 2) AS order_quantity
+FROM answers LEFT JOIN sku_stocks USING (request_id) GROUP BY request_id, total_forecast
+"""
+
 FORECAST_KPI_CARDS = f"""
 WITH RECURSIVE {ANSWERS}
 SELECT request_id, total_forecast, actual_stock, order_quantity,

@@ -45,12 +45,13 @@ def history_readiness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_coverage_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each SKU's history is long, complete and fresh enough to forecast from."""
-    return quality.coverage_by_sku(Shop(spark, data_dir).days())
+    shop = Shop(spark, data_dir)
+    return quality.coverage_by_sku(shop.days(), shop.last_day())
 
 
 def history_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges missing from each SKU's history, to be requested again."""
-    return quality.gap_ranges(Shop(spark, data_dir).days())
+    return quality.gap_ranges(Shop(spark, data_dir).day_keys())
 
 
 def history_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:

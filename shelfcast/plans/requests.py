@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.jobs.forecasting import check_requests
 from shelfcast.operators import continuation, orders, requests, serving
 from shelfcast.operators.features import MODEL_INPUTS
-from shelfcast.operators.splits import train_sku_codes
 from shelfcast.plans.shop import Shop
 from shelfcast.session import new_work_folder
 
@@ -58,13 +57,11 @@ def point_in_time_serving_features(spark: SparkSession, data_dir: str) -> DataFr
 def consistent_serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs of every item and forecast day, built by the same rules as in training."""
     shop = Shop(spark, data_dir)
-    days = shop.days()
-    inputs = continuation.consistent_inputs(shop.requests(), days, train_sku_codes(days))
+    inputs = continuation.consistent_inputs(shop.requests(), shop.days(), shop.sku_codes())
     return requests.per_item(inputs, *MODEL_INPUTS)
 
 
 def train_serve_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the inputs used for forecasting stray from those of the training rules."""
     shop = Shop(spark, data_dir)
-    days = shop.days()
-    return continuation.serving_skew(shop.requests(), days, train_sku_codes(days))
+    return continuation.serving_skew(shop.requests(), shop.days(), shop.sku_codes())

@@ -1,15 +1,19 @@
 """A folder of shop tables, and the frames that many queries start from."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.jobs.features import build_features
-from shelfcast.jobs.loading import load_days, load_supplied
+from shelfcast.jobs.features import build_features, derive_matrix
+from shelfcast.jobs.loading import load_day_keys, load_days, load_supplied
 from shelfcast.models.ensemble import TreeEnsemble
 from shelfcast.models.supplied import active_model
 from shelfcast.operators.features import add_features
+from shelfcast.operators.history import latest_date
 from shelfcast.operators.requests import valid_requests
 from shelfcast.operators.serving import sku_profiles
-from shelfcast.operators.splits import model_matrix, train_sku_codes
+from shelfcast.operators.splits import train_sku_codes
 from shelfcast.session import new_work_folder
 from shelfcast.sources import schemas
 from shelfcast.sources.inputs import read_input
@@ -46,6 +50,24 @@ class Shop:
         """The daily history."""
         return load_days(self.spark, self.location("sales_history"))
 
+    def day_keys(self) -> DataFrame:
+        """The SKU and date of every day."""
+        return load_day_keys(self.spark, self.location("sales_history"))
+
+    def last_day(self) -> datetime.date | None:
+        """The date on which the history ends."""
+        return latest_date(self.day_keys())
+
+    def sku_codes(self) -> DataFrame:
+        """The code of each SKU that has train rows."""
+        return train_sku_codes(self.day_keys(), self.last_day())
+
+    def archive_and_days(self) -> tuple[DataFrame, DataFrame]:
+        """The issued forecasts, and just the stretch of the history that they cover."""
+        archive = self.read("forecast_archive")
+        covered = F.col("date").between(*archive.agg(F.min("date"), F.max("date")).first())
+        return archive, load_days(self.spark, self.location("sales_history"), covered)
+
     def profiles(self) -> DataFrame:
         """Each SKU's sales series and serving features."""
         return sku_profiles(self.days())
@@ -62,8 +84,7 @@ class Shop:
 
     def matrix(self) -> DataFrame:
         """The label, model inputs and split of every SKU and day."""
-        days = self.days()
-        return model_matrix(add_features(days), train_sku_codes(days))
+        return derive_matrix(self.spark, self.location("sales_history"))[0]
 
     def requests(self) -> DataFrame:
         """The valid forecast requests."""

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.errors import InputError
-from shelfcast.sources import files
-from shelfcast.sources.inputs import require_columns
+from shelfcast.sources.schemas import require_columns
 from shelfcast.sources.versions import FULL, Versions
 
 MIN_SKU_BUCKETS = 16
@@ -30,8 +29,6 @@ def read_csv(spark: SparkSession, location: str, schema: str) -> DataFrame:
     A value that cannot be read fails the job. Files of doubtful quality belong in the upload
     ingest, which sets such lines aside.
     """
-    if not files.exists(spark, location):
-        raise InputError(f"Input not found: {location}")
     types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
     header = spark.read.options(**_DIALECT).csv(location).columns
     layout = StructType([StructField(name, types.get(name, StringType())) for name in header])
@@ -73,7 +70,7 @@ def read_export(spark: SparkSession, location: str, sku: str | None = None) -> D
     reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n")
     rows = reader.schema(StructType.fromJson(notes["schema"])).csv(versions.folder(current[-1]))
     # An exported SKU is never null, so a null read back is the empty text.
-    rows = rows.fillna("", ["sku"])
+    rows = rows.fillna("", [name for name in rows.columns if name == "sku"])
     if sku is not None:
         rows = rows.where(F.col("sku") == sku)
         if "sku_bucket" in rows.columns:

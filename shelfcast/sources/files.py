@@ -1,9 +1,12 @@
 """Small files and folder listings on any file system that Spark can read."""
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
 
+from shelfcast.errors import InputError
+
 
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -16,10 +19,22 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def is_folder(spark: SparkSession, location: str) -> bool:
-    """Whether an existing location is a folder."""
+def require(spark: SparkSession, location: str) -> None:
+    """Fail unless there is a file or folder at `location`, which may be a pattern."""
+    system, path = _resolve(spark, location)
+    if not system.globStatus(path):
+        raise InputError(f"Input not found: {location}")
+
+
+def has_suffix(location: str, suffix: str) -> bool:
+    """Whether the name of a file, folder or pattern ends in `suffix`."""
+    return location.rstrip("/").lower().endswith(suffix)
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a single file at `location`."""
     system, path = _resolve(spark, location)
-    return system.getFileStatus(path).isDirectory()
+    return system.exists(path) and system.getFileStatus(path).isFile()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -50,7 +65,7 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
 def publish(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a new file that readers see either whole or not at all."""
     system, path = _resolve(spark, location)
-    _, draft = _resolve(spark, f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    _, draft = _resolve(spark, posixpath.join(posixpath.dirname(location), f".{uuid.uuid4().hex}"))
     stream = system.create(draft, False)
     try:
         stream.write(bytearray(content))

@@ -1,35 +1,32 @@
 """Opening inputs, with a clear failure when one is missing or has the wrong columns."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from shelfcast.errors import InputError
 from shelfcast.sources import files
+from shelfcast.sources.csv_files import read_csv
+from shelfcast.sources.schemas import require_columns
 from shelfcast.sources.table import Table
 
 
-def open_input(spark: SparkSession, location: str) -> DataFrame:
-    """Open a table stored by one of the jobs, or a plain Parquet file or folder."""
-    if not files.exists(spark, location):
-        raise InputError(f"Input not found: {location}")
-    table = Table(spark, location)
-    return table.read() if table.exists() else spark.read.parquet(location)
-
+def open_input(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """Open a table that a job stored, CSV under a name ending in `.csv`, or else Parquet.
 
-def require_columns(rows: DataFrame, schema: str, source: str) -> DataFrame:
-    """The columns of `schema`, after checking that each is there with its type."""
-    found = dict(rows.dtypes)
-    wanted = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-    faults = [
-        f"{name} should be {kind} but is {found.get(name, 'missing')}"
-        for name, kind in wanted.items()
-        if found.get(name) != kind
-    ]
-    if faults:
-        raise InputError(f"Wrong columns in {source}: {'; '.join(faults)}")
-    return rows.select(*wanted)
+    `schema` types the columns of CSV. The other kinds come with all the columns that they have.
+    """
+    files.require(spark, location)
+    table = Table(spark, location)
+    if table.exists():
+        return table.read()
+    if files.has_suffix(location, ".csv"):
+        return read_csv(spark, location, schema)
+    try:
+        return spark.read.parquet(location)
+    except AnalysisException as fault:
+        raise InputError(f"No complete table at {location}: {fault.getCondition()}") from fault
 
 
 def read_input(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Open an input and check it against its declared schema."""
-    return require_columns(open_input(spark, location), schema, location)
+    return require_columns(open_input(spark, location, schema), schema, location)

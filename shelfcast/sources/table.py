@@ -34,14 +34,18 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned frame."""
         current = self._current()
-        rows = self._merged(current, self.versions.notes(current[-1]))
+        notes = self.versions.notes(current[-1])
+        rows = self._merged(current, notes).select(*StructType.fromJson(notes["schema"]).names)
         if DELETED in rows.columns:
             rows = rows.where(f"{DELETED} IS NOT TRUE")
         return rows.drop(DELETED, _VERSION)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        self._write(rows, FULL)
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored.
+
+        A table with folders by `partition_by` takes no appends or upserts.
+        """
+        self._write(rows, FULL, partition_by=list(partition_by))
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -92,13 +96,13 @@ class Table:
         newest = ranked.where("_rank = 1").drop("_rank")
         return newest.unionByName(base.join(changes, keys, "left_anti"))
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int | None = None, **merging) -> None:
+    def _write(self, rows: DataFrame, kind: str, batch_id: int | None = None, **layout) -> None:
         label = "run" if batch_id is None else f"batch{batch_id}"
         if batch_id is not None and any(v.label == label for v in self.versions.committed()):
             return
-        notes = {"format": self.file_format, "schema": rows.schema.jsonValue(), **merging}
+        notes = {"format": self.file_format, "schema": rows.schema.jsonValue(), **layout}
         with self.versions.writing(kind, notes, label) as folder:
-            rows.write.format(self.file_format).save(folder)
+            rows.write.save(folder, self.file_format, partitionBy=layout.get("partition_by"))
         if kind == CHANGES and self._changes_outweigh_base():
             self.compact()
 

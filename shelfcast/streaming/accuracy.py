@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.operators.accuracy import weekly_errors
 from shelfcast.operators.history import has_day_key
-from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.skew import lookup_join
 from shelfcast.sources import schemas
 from shelfcast.sources.schemas import DAY_KEY
 from shelfcast.sources.table import Table

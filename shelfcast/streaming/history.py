@@ -11,10 +11,10 @@ from shelfcast.operators.features import LOOKBACK_ROWS
 from shelfcast.operators.history import day_totals, has_day_key, newest_per_day, sku_series
 from shelfcast.operators.serving import with_serving_features
 from shelfcast.operators.uploads import UPLOAD_ORDER, accepted_lines, parse_lines, rejected_lines
-from shelfcast.sources import schemas
+from shelfcast.sources import files, raw_files, schemas
 from shelfcast.sources.schemas import DAY_KEY
 from shelfcast.sources.table import Table
-from shelfcast.streaming.runner import Pace, read_stream, start
+from shelfcast.streaming.runner import Pace, paced_reader, read_stream, start
 
 
 def follow_reports(
@@ -44,12 +44,18 @@ def follow_uploads(
 ) -> StreamingQuery:
     """Keep the newest uploaded line of every SKU day in `days`; bad lines go to `quarantine`.
 
-    All lines of an upload must arrive in the same batch.
+    `uploads` is a pattern such as `uploads/*.csv`, or a folder of Parquet files of lines in which
+    each upload arrives whole.
     """
     days, quarantine = Table(spark, f"{output}/days"), Table(spark, f"{output}/quarantine")
+    are_raw = files.has_suffix(uploads, ".csv")
+    if are_raw:
+        lines = raw_files.scan_lines(paced_reader(spark, pace), uploads)
+    else:
+        lines = read_stream(spark, uploads, schemas.UPLOAD_LINES, pace)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch).persist()
+        parsed = parse_lines(raw_files.number_lines(batch) if are_raw else batch).persist()
         try:
             quarantine.append(rejected_lines(parsed), batch_id)
             newest = newest_per_day(accepted_lines(parsed), UPLOAD_ORDER)
@@ -57,7 +63,7 @@ def follow_uploads(
         finally:
             parsed.unpersist()
 
-    return start(read_stream(spark, uploads, schemas.UPLOAD_LINES, pace), store, output, pace)
+    return start(lines, store, output, pace)
 
 
 def follow_corrections(

@@ -4,9 +4,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from shelfcast.errors import InputError
 from shelfcast.sources import files
 
 # State grows with every id ever seen, so it is kept on disk unless the session says otherwise.
@@ -31,18 +30,20 @@ class Pace:
     files_per_batch: int | None = None
 
 
+def paced_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    """A reader of file streams that keeps to the batch size of `pace`."""
+    limits = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
+    return spark.readStream.options(**limits)
+
+
 def read_stream(spark: SparkSession, location: str, schema: str, pace: Pace) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, as a stream."""
-    if not files.exists(spark, location):
-        raise InputError(f"Input not found: {location}")
-    if not files.is_folder(spark, location):
+    files.require(spark, location)
+    if files.is_file(spark, location):
         # Spark streams from a single file only if it is named by a pattern.
         folder, slash, name = location.rpartition("/")
         location = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(location)
+    return paced_reader(spark, pace).schema(schema).parquet(location)
 
 
 def start(
