@@ -33,8 +33,13 @@ def parse_whole_number(text: Column, kind: str) -> Column:
 
 def parse_plain_decimal(text: Column) -> Column:
     """A whole number with an optional point and digits as a finite double; otherwise null."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_PLAIN_DECIMAL) & (F.abs(value) < float("inf")), value)
+    return F.when(text.rlike(_PLAIN_DECIMAL), finite_double(text))
+
+
+def finite_double(value: Column) -> Column:
+    """The value as a double; null if it is no number or too large for one."""
+    number = value.try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def units_label(value: Column | str) -> Column:
@@ -44,4 +49,4 @@ def units_label(value: Column | str) -> Column:
 
 def percent_label(value: Column | str) -> Column:
     """A percentage rounded half-even to two decimals: '7.50%'."""
-    return F.format_string("%.2f%%", F.bround(value, 2))
+    return F.when(F.isnotnull(value), F.format_string("%.2f%%", F.bround(value, 2)))

@@ -59,7 +59,7 @@ class TreeEnsemble(Model):
 
         @F.arrow_udf("double")
         def tree_score(*columns: pa.Array) -> pa.Array:
-            return pa.array(total_score(trees, [c.to_numpy() for c in columns], len(columns[0])))
+            return pa.array(total_score(trees, [column.to_numpy() for column in columns]))
 
         return tree_score(*(self.inputs() or [F.lit(0.0)]))
 

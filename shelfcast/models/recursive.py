@@ -64,8 +64,8 @@ def _stepwise_predictor(model: TreeEnsemble, known_ahead: list[str], steps: int)
             features["rolling_mean_7"] = sales[:7].mean(axis=0)
             features["rolling_mean_14"] = sales[:14].mean(axis=0)
             features["rolling_std_7"] = sales[:7].std(axis=0, ddof=1)
-            inputs = [np.nan_to_num(features[name]) for name in feature_cols]
-            sales = np.vstack([total_score(trees, inputs, skus).clip(min=0), sales])
+            inputs = [np.nan_to_num(features[name].astype(float)) for name in feature_cols]
+            sales = np.vstack([total_score(trees, inputs or [sales[0]]).clip(min=0), sales])
         starts = np.arange(skus + 1, dtype=np.int32) * steps
         return pa.ListArray.from_arrays(starts, sales[steps - 1 :: -1].T.ravel())
 

@@ -4,6 +4,7 @@ A tree is an array of `NODE`s with the root first. `inputs` has one line per fea
 """
 
 import heapq
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -17,7 +18,7 @@ NODE = np.dtype(
         ("leaf_value", "f8"),
     ]
 )
-BINS = 128
+BINS = 255
 
 
 def leaf(value: float = 0.0) -> tuple:
@@ -25,86 +26,91 @@ def leaf(value: float = 0.0) -> tuple:
     return LEAF, 0.0, LEAF, LEAF, value
 
 
-def reached_leaves(tree: np.ndarray, inputs, rows: int) -> np.ndarray:
+def reached_leaves(tree: np.ndarray, inputs: Sequence[np.ndarray]) -> np.ndarray:
     """The leaf that each row ends in, going left where its value is at most the threshold."""
     nodes = tree.tolist()
-    as_index = np.min_scalar_type(len(nodes)).type
-
-    def descend(node: int):
+    as_index, as_input = np.min_scalar_type(len(nodes)).type, inputs[0].dtype.type
+    top_down, pending, endings = [], [0], {}
+    while pending:
+        top_down.append(pending.pop())
+        feature, _, left, right, _ = nodes[top_down[-1]]
+        if feature != LEAF:
+            pending += [left, right]
+    for node in reversed(top_down):
         feature, threshold, left, right, _ = nodes[node]
         if feature == LEAF:
-            return as_index(node)
-        on_left, on_right = descend(left), descend(right)
-        # Selecting by bit arithmetic avoids a branch per row, unlike `np.where`.
-        return on_right ^ ((on_left ^ on_right) * (inputs[feature] <= threshold).view(np.uint8))
-
-    return np.broadcast_to(descend(0), rows).astype(np.intp)
+            endings[node] = as_index(node)
+        else:
+            on_left, on_right = endings.pop(left), endings.pop(right)
+            goes_left = (inputs[feature] <= as_input(threshold)).view(np.uint8)
+            # Selecting by bit arithmetic avoids a branch per row, unlike `np.where`.
+            endings[node] = on_right ^ ((on_left ^ on_right) * goes_left)
+    return np.broadcast_to(endings[0], len(inputs[0])).astype(np.intp)
 
 
-def total_score(trees: list[np.ndarray], inputs, rows: int) -> np.ndarray:
+def total_score(trees: Sequence[np.ndarray], inputs: Sequence[np.ndarray]) -> np.ndarray:
     """The sum of the leaf values that each row reaches."""
-    total = np.zeros(rows)
+    total = np.zeros(len(inputs[0]))
     for tree in trees:
-        total += tree["leaf_value"].take(reached_leaves(tree, inputs, rows))
+        total += tree["leaf_value"].take(reached_leaves(tree, inputs))
     return total
 
 
-def take_step(tree: np.ndarray, inputs, residual: np.ndarray, rate: float):
+def take_step(tree: np.ndarray, inputs: np.ndarray, residual: np.ndarray, rate: float) -> tuple:
     """Take `rate` times each leaf's mean off `residual`; return each node's rows and old sum."""
-    leaves = reached_leaves(tree, inputs, len(residual))
+    leaves = reached_leaves(tree, inputs)
     counts = np.bincount(leaves, minlength=len(tree))
     sums = np.bincount(leaves, residual, minlength=len(tree))
     residual -= (rate * sums / np.maximum(counts, 1)).take(leaves)
     return counts, sums
 
 
-def quantize(inputs: np.ndarray):
-    """Candidate thresholds of each feature, and each row's histogram cell for each feature."""
-    thresholds, cells = [], []
-    for feature, values in enumerate(inputs):
-        ordered = np.sort(values)
-        edges = np.unique(ordered)
-        if len(edges) >= BINS:
-            edges = np.unique(ordered[np.arange(1, BINS) * len(ordered) // BINS])
-        thresholds.append(edges)
-        cells.append(feature * BINS + np.searchsorted(edges, values))
-    return thresholds, np.stack(cells, axis=1)
+def bin_edges(values: np.ndarray) -> np.ndarray:
+    """The upper ends of `BINS` bins that share the values evenly; unused ones are infinite."""
+    edges = np.unique(values)
+    if len(edges) >= BINS:
+        edges = np.unique(np.quantile(values, np.arange(1, BINS) / BINS, method="lower"))
+    return np.append(edges, [np.inf] * (BINS - len(edges)))
 
 
-def grow(thresholds, cells, residual, max_depth: int, max_leaves: int, min_leaf_rows: int):
-    """The splits that lower the squared error most, best first. All leaf values are left at 0."""
-    width = cells.shape[1]
+def grow(
+    bins: np.ndarray, residual: np.ndarray, max_depth: int, max_leaves: int, min_leaf_rows: int
+) -> np.ndarray:
+    """The splits between bin numbers that lower the squared error most. Leaf values are left 0."""
+    widths = bins.max(axis=1).astype(int) + 1
+    feature_of = np.repeat(np.arange(len(bins)), widths)
+    bin_of = np.concatenate([np.arange(width) for width in widths])
+    # Any sum of these weights tells both the rows, as its nearest whole number, and their residual.
+    weights = 1 + residual / (4 * np.abs(residual).sum() + 1e-300)
     nodes, candidates = [leaf()], []
 
-    def histogram(rows: np.ndarray) -> np.ndarray:
-        hits = cells[rows].ravel()
-        counts = np.bincount(hits, minlength=width * BINS)
-        sums = np.bincount(hits, residual[rows].repeat(width), minlength=width * BINS)
-        return np.stack([counts, sums]).reshape(2, width, BINS).cumsum(axis=2)
+    def weights_up_to_each_bin(rows: np.ndarray) -> np.ndarray:
+        chosen = weights.take(rows)
+        per_bin = [np.bincount(line, chosen, n) for line, n in zip(bins.take(rows, axis=1), widths)]
+        return np.concatenate(per_bin).cumsum() - feature_of * chosen.sum()
 
-    def consider(node: int, depth: int, rows: np.ndarray, cumulative: np.ndarray) -> None:
+    def consider(node: int, depth: int, rows: np.ndarray, left: np.ndarray) -> None:
         if depth >= max_depth or len(rows) < 2 * min_leaf_rows:
             return
-        left_rows, left_sum = cumulative
-        right_rows = len(rows) - left_rows
-        surplus = left_sum - left_rows * (left_sum[0, -1] / len(rows))
-        allowed = np.minimum(left_rows, right_rows) >= min_leaf_rows
-        gains = allowed * surplus**2 * len(rows) / np.maximum(left_rows * right_rows, 1)
-        cell = int(gains.argmax())
-        if gains.flat[cell] > 0:
-            heapq.heappush(candidates, (-gains.flat[cell], node, depth, cell, rows, cumulative))
+        left_rows = np.rint(left)
+        surplus = left - left_rows * (left[-1] / len(rows))
+        balance = left_rows * (len(rows) - left_rows)
+        least_balance = min_leaf_rows * (len(rows) - min_leaf_rows)
+        gains = (balance >= least_balance) * surplus**2 / np.maximum(balance, 1)
+        cut = int(gains.argmax())
+        if gains[cut] > 0:
+            heapq.heappush(candidates, (-gains[cut] * len(rows), node, depth, cut, rows, left))
 
     everything = np.arange(len(residual))
-    consider(0, 0, everything, histogram(everything))
+    consider(0, 0, everything, weights_up_to_each_bin(everything))
     while candidates and len(nodes) < 2 * max_leaves - 1:
-        _, node, depth, cell, rows, cumulative = heapq.heappop(candidates)
-        feature, edge = divmod(cell, BINS)
-        goes_left = cells[rows, feature] <= cell
-        sides = [(len(nodes), rows[goes_left]), (len(nodes) + 1, rows[~goes_left])]
-        nodes[node] = feature, thresholds[feature][edge], len(nodes), len(nodes) + 1, 0.0
+        _, node, depth, cut, rows, of_parent = heapq.heappop(candidates)
+        goes_left = bins[feature_of[cut]].take(rows) <= bin_of[cut]
+        sides = enumerate([rows.compress(goes_left), rows.compress(~goes_left)], len(nodes))
+        nodes[node] = feature_of[cut], bin_of[cut], len(nodes), len(nodes) + 1, 0.0
         nodes += [leaf(), leaf()]
         (small, small_rows), (large, large_rows) = sorted(sides, key=lambda side: len(side[1]))
-        counted = histogram(small_rows)
-        consider(small, depth + 1, small_rows, counted)
-        consider(large, depth + 1, large_rows, cumulative - counted)
+        of_small = weights_up_to_each_bin(small_rows)
+        consider(small, depth + 1, small_rows, of_small)
+        consider(large, depth + 1, large_rows, of_parent - of_small)
     return np.array(nodes, NODE)

@@ -1,6 +1,8 @@
 """Opening file streams and running them batch by batch."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -71,12 +75,19 @@ def start(
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)
     )
-    conf = rows.sparkSession.conf
-    borrowed = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-    try:
-        for key in borrowed:
-            conf.set(key, _STATE_SETTINGS[key])
+    with _state_on_disk(rows.sparkSession):
         return writer.start()
-    finally:
-        for key in borrowed:
-            conf.unset(key)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend `_STATE_SETTINGS` to the session while a stream starts and takes its copy of them."""
+    with _starting:
+        lent = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in lent:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)
