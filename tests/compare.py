@@ -25,6 +25,11 @@ def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def columns_of(rows: list[dict], *names: str) -> list[dict]:
+    """The rows with just the named columns, in that order."""
+    return [{name: row[name] for name in names} for row in rows]
+
+
 def is_close(actual, expected) -> bool:
     """Equality of nested values, allowing doubles to differ in their last digits."""
     if isinstance(actual, float) and isinstance(expected, (int, float)):
@@ -36,14 +41,13 @@ def is_close(actual, expected) -> bool:
     return type(actual) is type(expected) and actual == expected
 
 
-def assert_same_rows(frame: DataFrame, expected: list[dict]) -> None:
-    """The frame has exactly the expected rows, with the same columns in the same order."""
+def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> None:
+    """There are exactly the expected rows, with the same columns in the same order."""
+    rows = records(actual) if isinstance(actual, DataFrame) else actual
+    assert len(rows) == len(expected), f"{len(rows)} rows instead of {len(expected)}"
+    for got, wanted in zip(sorted(rows, key=_sort_key), sorted(expected, key=_sort_key)):
+        assert is_close(got, wanted), f"\n   got {got}\nwanted {wanted}"
 
-    def identity(row: dict) -> str:
-        return repr([row.get(name) for name in exact])
 
-    exact = [name for name, kind in frame.dtypes if "double" not in kind]
-    actual = sorted(records(frame), key=identity)
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(actual, sorted(expected, key=identity)):
-        assert is_close(got, wanted), f"\n   got {got}\nwanted {wanted}"
+def _sort_key(row: dict) -> str:
+    return repr([value for value in row.values() if not isinstance(value, (float, list))])
