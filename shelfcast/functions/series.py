@@ -1,4 +1,6 @@
-"""Looking into a *series*: an array of one SKU's days as structs, ordered by their `date`."""
+"""Searching and summing the arrays of a series: one SKU's dates and values, oldest first."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,36 +9,32 @@ from pyspark.sql import functions as F
 _STRIDES = f"array({', '.join(str(2**power) for power in range(21, -1, -1))})"
 
 
-def count_before(series: Column, date: Column) -> Column:
-    """How many days of the series lie strictly before `date`, by binary search."""
-    return F.aggregate(
-        F.expr(_STRIDES),
-        F.lit(0),
-        lambda seen, stride: F.when(
-            F.get(series, seen + stride - 1).date < date, seen + stride
-        ).otherwise(seen),
-    )
+def count_before(ordered: Column | str, limit: Column) -> Column:
+    """How many of the sorted values lie strictly below `limit`; 0 for a null array."""
+    return _bisect(ordered, lambda value: value < limit)
+
 
+def count_through(ordered: Column | str, limit: Column) -> Column:
+    """How many of the sorted values are at most `limit`; 0 for a null array."""
+    return _bisect(ordered, lambda value: value <= limit)
 
-def day_before(series: Column, date: Column) -> Column:
-    """The latest day strictly before `date`; null if there is none."""
-    return F.get(series, count_before(series, date) - 1)
 
+def _bisect(ordered: Column | str, is_early: Callable[[Column], Column]) -> Column:
+    def advance(seen: Column, stride: Column) -> Column:
+        return F.when(is_early(F.get(ordered, seen + stride - 1)), seen + stride).otherwise(seen)
 
-def day_on(series: Column, date: Column) -> Column:
-    """The day dated `date`; null if there is none."""
-    return F.get(days_between(series, date, date), 0)
+    return F.aggregate(F.expr(_STRIDES), F.lit(0), advance)
 
 
-def last_day(series: Column) -> Column:
-    """The latest day of all; null if there is none."""
-    return F.try_element_at(series, F.lit(-1))
+def stretch(values: Column | str, start: Column, end: Column) -> Column:
+    """The values from place `start`, counted from 0, up to but not including `end`; never null."""
+    start = F.greatest(start, F.lit(0))
+    return F.coalesce(F.slice(values, start + 1, F.greatest(end - start, F.lit(0))), F.array())
 
 
-def days_between(series: Column, first: Column, last: Column) -> Column:
-    """The days from `first` to `last`, both included; none if `last` comes first."""
-    up_to_last = F.slice(series, 1, count_before(series, F.date_add(last, 1)))
-    return F.slice(up_to_last, count_before(series, first) + 1, F.array_size(series))
+def count_equal(values: Column | str, wanted: Column | int) -> Column:
+    """How many of the values equal `wanted`."""
+    return F.array_size(values) - F.array_size(F.array_remove(values, wanted))
 
 
 def array_sum(values: Column) -> Column:

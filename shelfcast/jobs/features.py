@@ -30,7 +30,7 @@ def refresh_features(
     if not table.exists():
         raise InputError(f"There is no feature table to refresh at {features}")
     changes = materialize(winning_changes(read_input(spark, corrections, schemas.CORRECTIONS)))
-    rows = feature_changes(load_days(spark, history), changes)
+    rows = feature_changes(load_days(spark, history, skus=changes), changes)
     table.upsert(rows.withColumnRenamed("is_delete", DELETED), schemas.DAY_KEY)
     return table.read()
 

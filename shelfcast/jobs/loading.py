@@ -19,6 +19,7 @@ from shelfcast.operators.history import (
     merge_days,
     newest_per_day,
 )
+from shelfcast.operators.skew import among_keys
 from shelfcast.operators.splits import train_sku_codes
 from shelfcast.operators.uploads import UPLOAD_ORDER
 from shelfcast.session import run_together
@@ -27,15 +28,20 @@ from shelfcast.sources.inputs import open_input, read_input
 from shelfcast.sources.table import Table
 
 
-def load_days(spark: SparkSession, location: str, only: Column | None = None) -> DataFrame:
+def load_days(
+    spark: SparkSession, location: str, only: Column | None = None, skus: DataFrame | None = None
+) -> DataFrame:
     """The daily history from raw reports, ingested uploads, a stored history or plain rows.
 
-    Plain rows have the six history columns, and those of one SKU and date are added up. `only` is
-    a condition on `sku` and `date` that is applied before anything is merged.
+    Plain rows have the six history columns, and those of one SKU and date are added up. Before
+    anything is merged, the rows are narrowed by `only`, a condition on `sku` and `date`. Given
+    `skus`, the days of other SKUs may be left out.
     """
     rows = _history_rows(spark, location)
     if only is not None:
         rows = rows.where(only)
+    if skus is not None:
+        rows = among_keys(rows, skus, "sku")
     if "record_id" in rows.columns:
         rows = daily_history(rows)
     elif set(UPLOAD_ORDER) <= set(rows.columns):

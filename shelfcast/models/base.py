@@ -25,9 +25,12 @@ class Model(ABC):
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the model's raw output for its `inputs` as `predicted_sales`."""
 
-    def inputs(self) -> list[Column]:
-        """The model's inputs as doubles, in its own order. Missing values count as 0."""
-        return [F.expr(f"coalesce(CAST({name} AS DOUBLE), 0D)") for name in self.feature_cols]
+    def inputs(self) -> dict[str, Column]:
+        """The model's inputs as doubles under spare names, in its own order. Null counts as 0."""
+        return {
+            f"_input_{place}": F.expr(f"coalesce(CAST({name} AS DOUBLE), 0D)")
+            for place, name in enumerate(self.feature_cols)
+        }
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_sales`, which is never negative."""

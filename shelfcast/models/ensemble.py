@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ModelError
@@ -15,6 +15,15 @@ from shelfcast.sources.schemas import TREE_NODES
 # Every task gets the whole model. This many nodes take 56 MB; a trained model has under 100,000.
 MAX_NODES = 2_000_000
 
+# A model with at most so many trees, of at most so many nodes each, is scored as plain SQL.
+# Larger ones would take Spark longer to plan and compile than Python takes to apply them.
+MAX_SQL_TREES = 64
+MAX_SQL_TREE_NODES = 63
+
+# Zero, with a lambda that keeps the sum out of whole-stage code generation. That would make one
+# method too long for the JIT compiler; this way Spark makes many short ones, ten times as fast.
+_SQL_ZERO = "aggregate(array(), 0D, (total, nothing) -> total)"
+
 
 class TreeEnsemble(Model):
     """A model whose score is the sum of the leaves reached in its `trees`."""
@@ -51,17 +60,25 @@ class TreeEnsemble(Model):
         return spark.createDataFrame(table, f"tree_id bigint, {TREE_NODES}")
 
     def score(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("predicted_sales", self.leaf_sum())
+        is_small = all(len(tree) <= MAX_SQL_TREE_NODES for tree in self.trees)
+        if is_small and len(self.trees) <= MAX_SQL_TREES:
+            return self._score_as_sql(rows)
+        return self._score_on_arrays(rows)
+
+    def _score_as_sql(self, rows: DataFrame) -> DataFrame:
+        inputs = self.inputs()
+        total = " + ".join([_SQL_ZERO, *[_as_sql(tree, list(inputs)) for tree in self.trees]])
+        return rows.withColumns(inputs).withColumn("predicted_sales", F.expr(total)).drop(*inputs)
 
-    def leaf_sum(self) -> Column:
-        """The raw score, on Arrow batches: as CASE expressions, trees outgrow the JIT compiler."""
+    def _score_on_arrays(self, rows: DataFrame) -> DataFrame:
         trees = self.trees
 
         @F.arrow_udf("double")
         def tree_score(*columns: pa.Array) -> pa.Array:
             return pa.array(total_score(trees, [column.to_numpy() for column in columns]))
 
-        return tree_score(*(self.inputs() or [F.lit(0.0)]))
+        inputs = self.inputs().values() or [F.lit(0.0)]
+        return rows.withColumn("predicted_sales", tree_score(*inputs))
 
     def split_counts(self) -> list[tuple[str, int]]:
         """How often the trees split on each input, most used first and then by name."""
@@ -70,6 +87,15 @@ class TreeEnsemble(Model):
         return sorted(zip(self.feature_cols, counts.tolist()), key=lambda pair: (-pair[1], pair[0]))
 
 
+def _as_sql(tree: np.ndarray, inputs: list[str], node: int = 0) -> str:
+    """The value of the leaf that a row reaches from `node`, as nested conditions."""
+    feature, threshold, left, right, value = tree[node].tolist()
+    if feature == LEAF:
+        return f"{value}D"
+    on_left, on_right = _as_sql(tree, inputs, left), _as_sql(tree, inputs, right)
+    return f"if({inputs[feature]} <= {threshold}D, {on_left}, {on_right})"
+
+
 def _as_trees(listed: pa.ListArray, features: int) -> list[np.ndarray]:
     """The trees as arrays, refusing anything that scoring could not walk down to a leaf."""
     fields = dict(zip(NODE.names, listed.flatten().flatten()))
@@ -81,6 +107,8 @@ def _as_trees(listed: pa.ListArray, features: int) -> list[np.ndarray]:
     nodes = np.zeros(len(feature), NODE)
     for (name, field), blank in zip(fields.items(), leaf()):
         nodes[name] = field.fill_null(blank).to_numpy()
+    if not np.isfinite([nodes["threshold"], nodes["leaf_value"]]).all():
+        raise ModelError("A tree holds a number that is not finite")
     if not np.isin(nodes["feature_ix"][feature], range(features)).all():
         raise ModelError(f"A tree splits on an input beyond the model's {features}")
 

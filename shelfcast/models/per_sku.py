@@ -56,7 +56,7 @@ def smoothing_baseline(days: DataFrame) -> DataFrame:
     good_enough = F.array_min("fits.mse") * (1 + _NEGLIGIBLE)
     return (
         sku_series(days.where("is_promo = 0 AND sales IS NOT NULL"), ["sales"])
-        .selectExpr("sku", "series.sales AS sales", "CAST(size(series) AS BIGINT) AS days")
+        .selectExpr("sku", "series.sales AS sales", "CAST(size(series.date) AS BIGINT) AS days")
         .where(later > 0)
         .withColumn("fits", F.transform(F.lit(SMOOTHING_ALPHAS), smoothed))
         .withColumn("best", F.get(F.filter("fits", lambda fit: fit.mse <= good_enough), 0))

@@ -29,7 +29,7 @@ def recursive_forecast(
     batches of SKUs at once, so the history is read once and not once per step.
     """
     future = (
-        summarize_past(sku_series(days, ["sales", "is_promo"]), F.col("series"))
+        summarize_past(sku_series(days, ["sales", "is_promo"]), F.size("series.date"))
         .withColumn("first_day", F.date_add(F.lit(last_day), 1))
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
         .withColumn("date", F.date_add("first_day", F.col("step") - 1))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_features
-from shelfcast.functions.series import count_before
+from shelfcast.functions.series import count_before, count_equal, stretch
 from shelfcast.models.base import Model
 from shelfcast.operators.features import (
     LOOKBACK_ROWS,
@@ -28,29 +28,18 @@ from shelfcast.operators.splits import UNSEEN_SKU
 _SKEW_TOLERANCE = 1e-6
 
 
-def summarize_past(rows: DataFrame, past: Column) -> DataFrame:
-    """Replace `series` by the little that later features need to know of the days in `past`.
+def summarize_past(rows: DataFrame, past_days: Column) -> DataFrame:
+    """Replace `series` by the little that later features need to know of its first `past_days`.
 
-    `recent_sales` runs from the latest day back. `flag_sums[n]` adds up the latest n promotion
-    flags, and is null if one of them is.
+    `recent_sales` and `recent_flags` run from the latest of those days back.
     """
-
-    def flag_sum(length: Column) -> Column:
-        return F.aggregate(F.slice("flags", 1, length), F.lit(0.0), lambda total, f: total + f)
-
-    return (
-        rows.withColumn("past", F.coalesce(past, F.array()))
-        .withColumn("recent", F.slice(F.reverse("past"), 1, LOOKBACK_ROWS))
-        .withColumn("flags", F.col("recent.is_promo"))
-        .withColumns(
-            {
-                "recent_sales": F.col("recent.sales"),
-                "flag_sums": F.transform(F.sequence(F.lit(0), F.size("flags")), flag_sum),
-                "regular_days": F.size(F.filter("past", lambda day: day.is_promo == 0)),
-            }
-        )
-        .drop("series", "past", "recent", "flags")
-    )
+    end = F.col("past_days")
+    summary = {
+        "recent_sales": F.reverse(stretch("series.sales", end - LOOKBACK_ROWS, end)),
+        "recent_flags": F.reverse(stretch("series.is_promo", end - LOOKBACK_ROWS, end)),
+        "regular_days": count_equal(stretch("series.is_promo", F.lit(0), end), 0),
+    }
+    return rows.withColumn("past_days", past_days).withColumns(summary).drop("series", "past_days")
 
 
 def continue_promo_features(future: DataFrame, series_key: list[str]) -> DataFrame:
@@ -58,8 +47,11 @@ def continue_promo_features(future: DataFrame, series_key: list[str]) -> DataFra
 
     Each row has a `date`, the `first_day` of its series and `is_promo` as 0 or 1.
     """
-    elapsed = F.datediff("date", "first_day")
-    past_flags = F.get("flag_sums", F.greatest(LOOKBACK_ROWS - elapsed, F.lit(0)))
+    # Null unless all past flags that are still in the window are known.
+    past_flags = " + ".join(
+        f"if(datediff(date, first_day) < {LOOKBACK_ROWS - back}, get(recent_flags, {back}), 0L)"
+        for back in range(LOOKBACK_ROWS)
+    )
     in_order = Window.partitionBy(*series_key).orderBy("date")
     regular_days = F.col("regular_days") + F.count_if(F.col("is_promo") == 0).over(in_order)
     future_flags = F.zeroifnull(F.sum("is_promo").over(in_order.rowsBetween(-LOOKBACK_ROWS, -1)))
@@ -68,9 +60,9 @@ def continue_promo_features(future: DataFrame, series_key: list[str]) -> DataFra
         "promo_freq_28": F.zeroifnull((F.col("past_flags") + future_flags) / LOOKBACK_ROWS),
     }
     return (
-        future.withColumn("past_flags", past_flags)
+        future.withColumn("past_flags", F.expr(past_flags))
         .withColumns(promo_features | calendar_features("date"))
-        .drop("past_flags", "flag_sums", "regular_days")
+        .drop("past_flags", "recent_flags", "regular_days")
     )
 
 
@@ -85,8 +77,8 @@ def consistent_inputs(requests: DataFrame, days: DataFrame, codes: DataFrame) ->
         .select("sku", "series", F.struct(*SALES_FEATURES).alias("served"))
         .join(codes, "sku", "left")
     )
-    past = F.slice("series", 1, count_before(F.col("series"), F.col("first_day")))
-    schedules = summarize_past(profiled_schedules(requests, histories), past)
+    past_days = count_before("series.date", F.col("first_day"))
+    schedules = summarize_past(profiled_schedules(requests, histories), past_days)
     future = horizon_days(schedules).withColumn("is_promo", F.col("is_promo").cast("int"))
     earlier_sales = {
         steps: F.expr(f"get(recent_sales, {steps - 1} - datediff(date, first_day))")

@@ -1,10 +1,10 @@
 """Changes that restate, add or remove one SKU's whole day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.features import add_features
-from shelfcast.operators.history import has_day_key, newest_per_day
+from shelfcast.operators.history import by_date, has_day_key, newest_per_day
 from shelfcast.sources.schemas import DAY_COLUMNS, DAY_KEY
 
 # Of several changes to one day, the last in this order stands.
@@ -25,21 +25,21 @@ def with_actions(changes: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(days: DataFrame, changes: DataFrame) -> DataFrame:
-    """The days after the winning changes. Applying them again alters nothing."""
-    untouched = days.join(changes, DAY_KEY, "left_anti").select(*DAY_COLUMNS)
-    return untouched.union(changes.where("NOT is_delete").select(*DAY_COLUMNS))
-
-
 def feature_changes(days: DataFrame, changes: DataFrame) -> DataFrame:
     """The feature rows that the winning changes affect, and the keys of the rows they delete.
 
-    Only SKUs with a change are recomputed. Features look only backwards, so rows before a SKU's
-    first change stay as they are and aren't returned.
+    `days` need only be those of the SKUs with a change. Features look only backwards, so rows
+    before a SKU's first change stay as they are and aren't returned.
     """
-    touched = changes.groupBy("sku").agg(F.min("date").alias("first_change"))
-    corrected = apply_changes(days.join(touched, "sku", "left_semi"), changes)
-    features = add_features(corrected)
-    affected = features.join(touched, "sku").where("date >= first_change").select(*features.columns)
+    changes_that_day = F.count("is_delete").over(Window.partitionBy(*DAY_KEY))
+    corrected = (
+        days.unionByName(changes.select(*DAY_COLUMNS, "is_delete"), allowMissingColumns=True)
+        .repartition("sku")
+        .withColumn("stands", F.coalesce(~F.col("is_delete"), changes_that_day == 0))
+        .withColumn("is_affected", F.count("is_delete").over(by_date()) > 0)
+        .where("stands")
+        .drop("stands")
+    )
+    affected = add_features(corrected).where("is_affected").drop("is_affected")
     deleted = changes.where("is_delete").select(*DAY_KEY, "is_delete")
     return affected.unionByName(deleted, allowMissingColumns=True)

@@ -54,7 +54,7 @@ def replayed_forecasts(requests: DataFrame, reports: DataFrame, model: Model) ->
 
 def rule_forecasts(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """Forecasts that need no model: the sales of seven days back times the rules of thumb."""
-    bases = profiles.selectExpr("sku", "try_element_at(series, -7).sales AS base_sales")
+    bases = profiles.selectExpr("sku", "try_element_at(series.sales, -7) AS base_sales")
     lift = discount_lift(F.col("discount"))
     expected = F.col("base_sales") * season_factor("date") * weekend_factor("date") * lift
     future = (

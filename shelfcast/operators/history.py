@@ -1,17 +1,19 @@
 """From raw sales reports to the daily history, and views of that history."""
 
 import datetime
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.operators.skew import has_hot_key
-from shelfcast.sources.schemas import DAY_COLUMNS, DAY_KEY, DAY_VALUES
+from shelfcast.sources.schemas import DAY_KEY, DAY_VALUES
 
 # One task sorts this many reports in a moment, so a SKU with fewer is never treated as hot.
 HOT_SKU_REPORTS = 100_000
 
-_LARGEST_STANDS = ["is_promo", "discount", "price"]
+# For each value but sales, the aggregate that picks it from the reports of a day.
+_LARGEST_STANDS = {"is_promo": F.max, "discount": F.max, "price": F.max}
 
 
 def has_day_key() -> Column:
@@ -54,11 +56,11 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
     return reports.groupBy(*identity).agg(F.count("*").alias("deliveries"), *values)
 
 
-def day_totals() -> list[Column]:
-    """How the reports of one day combine: sales add up, and the largest other values stand."""
+def day_totals(picks: Mapping[str, Callable] = _LARGEST_STANDS) -> list[Column]:
+    """How the reports of one day combine: sales add up, and `picks` settle the other values."""
     return [
         F.sum("sales").alias("sales"),
-        *[F.max(name).alias(name) for name in _LARGEST_STANDS],
+        *[pick(name).alias(name) for name, pick in picks.items()],
         F.count("*").alias("reports"),
     ]
 
@@ -68,16 +70,16 @@ def merge_days(rows: DataFrame) -> DataFrame:
     return rows.where(has_day_key()).groupBy("date", "sku").agg(*day_totals())
 
 
-def daily_history(reports: DataFrame) -> DataFrame:
+def daily_history(reports: DataFrame, picks: Mapping[str, Callable] = _LARGEST_STANDS) -> DataFrame:
     """The days that raw reports add up to, whatever their order, lateness or redelivery.
 
     Reports are shuffled once, by SKU, and sorted once, which brings copies and days together.
     Later windows and aggregates per SKU reuse both. Hot SKUs are merged beforehand by spread-out
     aggregates, and so enter that shuffle with one row per day.
     """
-    keyed = reports.where(has_day_key()).select("record_id", *DAY_COLUMNS)
+    keyed = reports.where(has_day_key()).select("record_id", *DAY_KEY, "sales", *picks)
     is_hot = has_hot_key(keyed, ["sku"], HOT_SKU_REPORTS)
-    hot_days = merge_days(distinct_reports(keyed.where(is_hot)))
+    hot_days = distinct_reports(keyed.where(is_hot)).groupBy(*DAY_KEY).agg(*day_totals(picks))
     day = Window.partitionBy(*DAY_KEY)
     is_new = F.expr("(previous_id = record_id) IS NOT TRUE")
     return (
@@ -88,10 +90,10 @@ def daily_history(reports: DataFrame) -> DataFrame:
         .withColumn("previous_id", F.lag("record_id").over(day.orderBy("record_id")))
         .withColumns(
             {name: F.sum(F.when(is_new, F.col(name))).over(day) for name in ("sales", "reports")}
-            | {name: F.max(name).over(day) for name in _LARGEST_STANDS}
+            | {name: pick(name).over(day) for name, pick in picks.items()}
         )
         .where("previous_id IS NULL")
-        .select(*DAY_COLUMNS, "reports")
+        .select("date", "sku", "sales", *picks, "reports")
     )
 
 
@@ -117,23 +119,29 @@ def complete_days(days: DataFrame) -> DataFrame:
     )
 
 
+def days_in_order(values: list[str]) -> Column:
+    """The aggregate that lists the date and `values` of one SKU's days, oldest first."""
+    return F.sort_array(F.collect_list(F.struct("date", *values)))
+
+
 def sku_series(days: DataFrame, values: list[str]) -> DataFrame:
-    """One row per SKU whose `series` lists the date and `values` of its days, oldest first.
+    """One row per SKU, whose `series` has an array for the `date` and for each of the `values`.
 
     Joining this one row and searching it replaces as-of and range joins, which would pair every
     request for a SKU with every day of that SKU.
     """
-    series = F.sort_array(F.collect_list(F.struct("date", *values)))
-    return days.groupBy("sku").agg(series.alias("series"))
+    arrays = [F.col(f"listed.{name}").alias(name) for name in ["date", *values]]
+    listed = days.groupBy("sku").agg(days_in_order(values).alias("listed"))
+    return listed.select("sku", F.struct(*arrays).alias("series"))
 
 
 def history_view(days: DataFrame, skus: DataFrame) -> DataFrame:
     """The whole ordered history of each SKU named in `skus`; empty for one that never sold."""
-    history = F.coalesce("series", F.array())
+    history = F.coalesce("listed", F.array())
     return (
         skus.select("sku")
         .distinct()
-        .join(sku_series(days, DAY_VALUES), "sku", "left")
+        .join(days.groupBy("sku").agg(days_in_order(DAY_VALUES).alias("listed")), "sku", "left")
         .select("sku", F.size(history).cast("long").alias("days"), history.alias("history"))
     )
 

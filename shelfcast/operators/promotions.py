@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import is_scheduled_promo
 from shelfcast.functions.demand import discount_lift
-from shelfcast.functions.series import array_sum, days_between
+from shelfcast.functions.series import array_sum, count_before, count_equal, count_through, stretch
 from shelfcast.operators.history import (
     by_date,
     number_runs,
@@ -118,10 +118,13 @@ def promo_recency(days: DataFrame) -> DataFrame:
 
 def planned_vs_actual(items: DataFrame, days: DataFrame) -> DataFrame:
     """For each requested promotion, whether it ran on its dates and what they sold."""
-    histories = sku_series(days, ["sales", "is_promo", "discount"])
-    period = days_between(F.col("series"), F.col("promo_start"), F.col("promo_end"))
-    promoted = F.filter("period", lambda day: day.is_promo == 1)
-    as_planned = F.filter(promoted, lambda day: day.discount == F.col("discount"))
+    values = ["sales", "is_promo", "promo_discount"]
+    promo_discount = F.when(on_promo(), F.col("discount"))
+    histories = sku_series(days.withColumn("promo_discount", promo_discount), values)
+    bounds = {
+        "start": count_before("series.date", F.col("promo_start")),
+        "end": count_through("series.date", F.col("promo_end")),
+    }
     outcome = (
         F.when(F.col("recorded_days") == 0, "no_data")
         .when(F.col("promo_days") == 0, "not_run")
@@ -130,16 +133,17 @@ def planned_vs_actual(items: DataFrame, days: DataFrame) -> DataFrame:
     )
     return (
         lookup_join(items, histories, ["sku"], "request_id")
-        .withColumn("period", F.coalesce(period, F.array()))
+        .withColumns(bounds)
+        .withColumns({name: stretch(f"series.{name}", *map(F.col, bounds)) for name in values})
         .select(
             "request_id",
             "item_ix",
             "sku",
             F.greatest(F.datediff("promo_end", "promo_start") + 1, F.lit(0)).alias("planned_days"),
-            F.size("period").alias("recorded_days"),
-            F.size(promoted).alias("promo_days"),
-            F.size(as_planned).alias("same_discount_days"),
-            array_sum(F.col("period.sales")).alias("actual_sales"),
+            F.size("sales").alias("recorded_days"),
+            count_equal("is_promo", 1).alias("promo_days"),
+            count_equal("promo_discount", F.col("discount")).alias("same_discount_days"),
+            array_sum(F.col("sales")).alias("actual_sales"),
         )
         .withColumn("outcome", outcome)
     )

@@ -30,8 +30,9 @@ def value_rules() -> dict[str, Column]:
 
 def value_violations(reports: DataFrame) -> DataFrame:
     """Each distinct report once for every `rule` that it breaks. Clean ones are never shuffled."""
-    broken = F.array_compact(F.array(*[F.when(c, rule) for rule, c in value_rules().items()]))
-    return reports.withColumn("rule", F.explode(broken)).distinct()
+    broken = [F.when(condition, rule) for rule, condition in value_rules().items()]
+    offenders = reports.where(F.coalesce(*broken).isNotNull())
+    return offenders.withColumn("rule", F.explode(F.array_compact(F.array(*broken)))).distinct()
 
 
 def _is_long_enough() -> Column:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.series import array_mean, array_std, last_day
+from shelfcast.functions.series import array_mean, array_std, count_through, stretch
 from shelfcast.operators.features import LAGS, LOOKBACK_ROWS, SALES_FEATURES
-from shelfcast.operators.history import distinct_reports, has_day_key, sku_series
+from shelfcast.operators.history import daily_history, distinct_reports, has_day_key, sku_series
 from shelfcast.operators.ordering import BLOCK, running_totals
 from shelfcast.operators.skew import lookup_join
 from shelfcast.session import materialize
@@ -25,7 +25,7 @@ def with_serving_features(rows: DataFrame) -> DataFrame:
         rows.withColumn("recent", F.reverse("series.sales"))
         .withColumns(
             {
-                "last_date": last_day(F.col("series")).date,
+                "last_date": F.try_element_at("series.date", F.lit(-1)),
                 **{f"lag_{steps}": F.get("recent", steps - 1).cast("double") for steps in LAGS},
                 "rolling_mean_7": array_mean(week),
                 "rolling_mean_14": array_mean(fortnight),
@@ -39,7 +39,7 @@ def with_serving_features(rows: DataFrame) -> DataFrame:
 
 def sku_profiles(days: DataFrame) -> DataFrame:
     """One row per SKU with all that answering needs: its sales `series` and serving features."""
-    length = F.size("series").cast("long")
+    length = F.size("series.date").cast("long")
     return with_serving_features(sku_series(days, ["sales"]).withColumn("history_days", length))
 
 
@@ -50,25 +50,26 @@ def features_as_received(asks: DataFrame, reports: DataFrame) -> DataFrame:
     that were still being reported are summed again from their reports.
     """
     reports = reports.where(has_day_key())
-    days = (
-        distinct_reports(reports)
-        .groupBy(*DAY_KEY)
-        .agg(
-            F.sum("sales").alias("sales"),
-            F.min("loaded_at").alias("opened_at"),
-            F.max("loaded_at").alias("closed_at"),
-        )
-    )
+    arrivals = {"opened_at": F.min, "closed_at": F.max}
+    days = daily_history(reports.withColumns(dict.fromkeys(arrivals, F.col("loaded_at"))), arrivals)
+    openings = F.sort_array("series.opened_at")
+    histories = sku_series(days, ["sales", *arrivals]).withColumn("openings", openings)
+
     moment = F.col("received_at")
-    known = F.coalesce(F.filter("series", lambda day: day.opened_at <= moment), F.array())
-    histories = sku_series(days, ["sales", "opened_at", "closed_at"])
+    # With n days known, the latest 28 of them cannot be among the first n - 28 of the series.
+    tail = F.col("history_days") - LOOKBACK_ROWS, F.size("series.date")
+    candidates = F.arrays_zip(
+        *[stretch(f"series.{name}", *tail).alias(name) for name in ["date", "sales", *arrivals]]
+    )
+    known = F.filter("candidates", lambda day: day.opened_at <= moment)
     views = materialize(
         lookup_join(asks, histories, ["sku"], "request_id")
-        .withColumn("known", known)
+        .withColumn("history_days", count_through("openings", moment))
+        .withColumn("candidates", candidates)
         .select(
             *asks.columns,
-            F.size("known").cast("long").alias("history_days"),
-            F.slice(F.reverse("known"), 1, LOOKBACK_ROWS).alias("latest"),
+            F.col("history_days").cast("long"),
+            F.slice(F.reverse(known), 1, LOOKBACK_ROWS).alias("latest"),
         )
     )
     still_open = F.filter("latest", lambda day: day.closed_at > moment)

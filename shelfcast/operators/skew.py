@@ -1,4 +1,7 @@
-"""Spreading work evenly when one key has a large share of the rows."""
+"""Spreading work evenly when one key has a large share of the rows.
+
+Which keys count as hot decides only where their rows are processed, never what the result is.
+"""
 
 import math
 from collections import defaultdict
@@ -10,15 +13,21 @@ from pyspark.sql import functions as F
 # Keys with fewer rows than this are never worth splitting in a join.
 HOT_KEY_ROWS = 10_000
 
+# The hashes of this many keys take a few tens of megabytes on an executor.
+MAX_BROADCAST_KEYS = 1_000_000
+
 # A key is hot if it would fill more than one part in so many of a shuffle partition.
 _PARTS_PER_PARTITION = 4
 
+# Hot keys are spotted among so few of the rows that the least of them shows up about this often.
+_SIGHTINGS = 200
+
 # Pieces much smaller than a partition even out when they are hashed.
 _PIECES_PER_PARTITION = 32
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal `rows` by `keys` over all shuffle partitions, ahead of a step that multiplies them.
+    """Deal `rows` by `keys` over all shuffle partitions, ahead of much work per row.
 
     Left to itself Spark sizes partitions by their bytes, which says nothing of the work to come.
     """
@@ -26,10 +35,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str], min_rows: int) -> Column:
-    """Count `rows` by key, and return the condition that holds for the rows of the hot keys."""
+    """Look for hot keys in `rows`, and return the condition that holds for their rows."""
     return F.xxhash64(*keys).isin(list(_hot_keys(rows, keys, min_rows)))
 
 
+def among_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, rows whose `key` is not `wanted`; keep all if too many keys are."""
+    hashes = wanted.select(F.xxhash64(key).alias("_wanted")).distinct()
+    if hashes.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -40,24 +57,24 @@ def lookup_join(
 ) -> DataFrame:
     """Join `facts` (inner, left, semi or anti) to a `lookup` that has one row per key.
 
-    The facts are counted by key first. Those of a hot key are split into pieces by their
-    `identity` column, and only that key's lookup row is copied, once per piece. Spark's own skew
-    handling doesn't apply when the lookup comes straight out of an aggregation.
+    The facts of a hot key are split into pieces by their `identity` column, and only that key's
+    lookup row is copied, once per piece. Spark's own skew handling doesn't apply when the lookup
+    comes straight out of an aggregation.
 
-    `census` is counted in place of facts that are costly to compute; it affects only the speed.
+    Hot keys are looked for in `census`, if the facts themselves are costly to compute.
     """
     by_pieces = defaultdict(list)
     for key, load in _hot_keys(facts if census is None else census, keys, HOT_KEY_ROWS).items():
         by_pieces[2 ** round(math.log2(_PIECES_PER_PARTITION * load))].append(key)
     if not by_pieces:
-        return facts.join(lookup, list(keys), how)
+        return spread(facts, *keys).join(lookup, list(keys), how)
     pieces = F.coalesce(
         *[F.when(F.xxhash64(*keys).isin(hashes), count) for count, hashes in by_pieces.items()],
         F.lit(1),
     )
-    salted_facts = facts.withColumn("_salt", F.pmod(F.hash(identity), pieces))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(identity), pieces))
     copied_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted_facts.join(copied_lookup, [*keys, "_salt"], how).drop("_salt")
+    return spread(salted, *keys, "_salt").join(copied_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> dict[int, float]:
@@ -66,10 +83,11 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> dict[int,
     By their definition there are fewer than `_PARTS_PER_PARTITION` of them per partition.
     """
     partitions = _shuffle_partitions(rows)
-    counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    seen = _SIGHTINGS / max(min_rows, _SIGHTINGS)
+    counts = rows.sample(seen, seed=0).select(F.xxhash64(*keys).alias("key")).rollup("key").count()
     busiest = dict(counts.orderBy(F.desc("count")).take(_PARTS_PER_PARTITION * partitions + 1))
     fair_share = busiest.pop(None, 0) / partitions
-    threshold = max(min_rows, fair_share / _PARTS_PER_PARTITION)
+    threshold = max(min_rows * seen, fair_share / _PARTS_PER_PARTITION)
     return {key: count / fair_share for key, count in busiest.items() if count > threshold}
 
 

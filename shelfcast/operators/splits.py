@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.features import MODEL_INPUTS
 from shelfcast.operators.history import by_date, latest_date
 from shelfcast.operators.ordering import in_sorted_blocks, running_totals
+from shelfcast.sources.schemas import DAY_KEY
 
 # The held-out window: the latest date and so many days before it.
 HOLDOUT_DAYS_BACK = 60
@@ -61,33 +62,57 @@ def _fold_starts(length: int) -> list[int]:
     return [length - remaining * step for remaining in range(FOLDS, 0, -1)] if step else []
 
 
-def _fold(place: str, starts: list) -> Column:
-    return sum(((F.col(place) >= start).cast("int") for start in starts), F.lit(0))
+def _fold(place: Column, starts: list) -> Column:
+    """Fold k is fitted on the rows of all lower folds; fold 0 is never validated."""
+    return sum(((place >= start).cast("int") for start in starts), F.lit(0))
 
 
-def folds_by_position(rows: DataFrame) -> DataFrame:
+def _sku_offsets(rows: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Each SKU's `days` and the `offset` of its first among all rows, and where the folds start."""
+    skus = in_sorted_blocks(rows.groupBy("sku").agg(F.count("*").alias("days")), ["sku"])
+    offsets = running_totals(skus, ["sku"], {"through": "days"})
+    length = skus.agg(F.sum("days")).first()[0] or 0
+    return offsets.selectExpr("sku", "days", "through - days AS offset"), _fold_starts(length)
+
+
+def _with_positions(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    within_sku = rows.withColumn("position", F.row_number().over(by_date()) - 1)
+    joined = within_sku.join(offsets, "sku", "left")
+    return joined.selectExpr(*rows.columns, "offset + position AS position")
+
+
+def positions_and_folds(rows: DataFrame) -> DataFrame:
     """Add each row's `position` in SKU and date order, and the `validation_fold` it falls in.
 
-    Fold k is fitted on the rows of all lower folds; fold 0 is never validated. A position is the
-    number of rows of earlier SKUs plus the row's place within its own, so only SKUs are sorted.
+    A position is the number of rows of earlier SKUs plus the row's place within its own, so only
+    the SKUs are sorted as a whole.
     """
-    skus = in_sorted_blocks(rows.groupBy("sku").agg(F.count("*").alias("days")), ["sku"])
-    length = skus.agg(F.sum("days")).first()[0] or 0
-    offsets = running_totals(skus, ["sku"], {"through": "days"}).selectExpr(
-        "sku", "through - days AS position"
-    )
-    return (
-        rows.join(offsets, "sku")
-        .withColumn("position", F.col("position") + F.row_number().over(by_date()) - 1)
-        .withColumn("validation_fold", _fold("position", _fold_starts(length)))
-    )
+    offsets, starts = _sku_offsets(rows)
+    fold = _fold(F.col("position"), starts)
+    return _with_positions(rows, offsets).withColumn("validation_fold", fold)
+
+
+def folds_by_position(rows: DataFrame) -> DataFrame:
+    """Add the `validation_fold` of `positions_and_folds` without shuffling the rows.
+
+    Only the SKUs in which a fold starts are numbered. Rows are then compared with those starts.
+    """
+    offsets, starts = _sku_offsets(rows)
+    holds_start = _fold(F.expr("offset + days - 1"), starts) > _fold(F.expr("offset - 1"), starts)
+    skus = [row.sku for row in offsets.where(holds_start).collect()]
+    numbered = _with_positions(rows.where(F.col("sku").isin(skus)).select(*DAY_KEY), offsets)
+    first_keys = [
+        F.struct(F.lit(row.sku).alias("sku"), F.lit(row.date).alias("date"))
+        for row in numbered.where(F.col("position").isin(starts)).collect()
+    ]
+    return rows.withColumn("validation_fold", _fold(F.struct(*DAY_KEY), first_keys))
 
 
 def folds_by_date(rows: DataFrame) -> DataFrame:
     """Add a `validation_fold` cut along the distinct dates, so no fold is fitted on its future."""
     calendar = rows.agg(F.sort_array(F.collect_set("date"))).first()[0]
     starts = [calendar[place] for place in _fold_starts(len(calendar))]
-    return rows.withColumn("validation_fold", _fold("date", starts))
+    return rows.withColumn("validation_fold", _fold(F.col("date"), starts))
 
 
 def describe_folds(folds: DataFrame) -> DataFrame:

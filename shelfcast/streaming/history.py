@@ -8,7 +8,7 @@ from shelfcast.jobs.history import upsert_changes
 from shelfcast.jobs.loading import load_days
 from shelfcast.operators.corrections import winning_changes
 from shelfcast.operators.features import LOOKBACK_ROWS
-from shelfcast.operators.history import day_totals, has_day_key, newest_per_day, sku_series
+from shelfcast.operators.history import day_totals, days_in_order, has_day_key, newest_per_day
 from shelfcast.operators.serving import with_serving_features
 from shelfcast.operators.uploads import UPLOAD_ORDER, accepted_lines, parse_lines, rejected_lines
 from shelfcast.sources import files, raw_files, schemas
@@ -105,8 +105,8 @@ def follow_serving_features(
             touched = table.read().join(batch.select("sku").distinct(), "sku", "left_semi")
             sales = sales.unionByName(touched.select("sku", F.inline("series")))
         days = sales.groupBy(*DAY_KEY).agg(F.sum("sales").alias("sales"))
-        latest = F.reverse(F.slice(F.reverse("series"), 1, LOOKBACK_ROWS))
-        tails = sku_series(days, ["sales"]).withColumn("series", latest)
+        latest = F.reverse(F.slice(F.reverse(days_in_order(["sales"])), 1, LOOKBACK_ROWS))
+        tails = days.groupBy("sku").agg(latest.alias("series"))
         table.upsert(with_serving_features(tails), ["sku"], batch_id=batch_id)
 
     return start(new_reports, store, output, pace)

@@ -111,6 +111,15 @@ def test_the_last_61_days_are_held_out_and_new_skus_have_no_code(spark):
     ]
 
 
+@pytest.mark.parametrize("lengths", [[1, 2], [4], [5, 5, 5, 5], [1, 30, 1, 2, 1]])
+def test_folds_found_from_their_first_rows_are_those_of_full_numbering(spark, lengths):
+    skus = ["", "B", "a", "\uff21", "\U0001f95b"]
+    rows = [day for sku, length in zip(skus, lengths) for day in counting_up(sku, length)]
+    days = small_frame(spark, rows, schemas.DAYS)
+    numbered = splits.positions_and_folds(days).drop("position")
+    assert_same_rows(splits.folds_by_position(days), records(numbered))
+
+
 def test_features_do_not_depend_on_partitions_or_the_time_zone(spark, odd_shop):
     expected = records(Shop(spark, odd_shop).features())
     elsewhere = {

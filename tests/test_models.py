@@ -39,6 +39,7 @@ def shop_with_tree(folder, nodes: list[dict] | None, inputs=("lag_1",)) -> str:
         ([LEAF], ["weather"], "features that don't exist"),
         ([SPLIT | {"feature_ix": 1}, LEAF, LEAF], ["lag_1"], "input beyond"),
         ([SPLIT, LEAF, {}], ["lag_1"], "neither a leaf nor a split"),
+        ([{"leaf_value": float("nan")}], ["lag_1"], "not finite"),
         ([SPLIT, LEAF], ["lag_1"], "don't form a tree"),
         ([SPLIT, SPLIT, LEAF], ["lag_1"], "don't form a tree"),
     ],
@@ -54,6 +55,13 @@ def test_a_model_too_large_to_ship_is_refused(spark, odd_shop, monkeypatch):
         load_model(spark, odd_shop)
 
 
+def test_trees_score_the_same_as_sql_and_on_arrays(spark, any_shop, monkeypatch):
+    model, rows = load_model(spark, any_shop), Shop(spark, any_shop).matrix().orderBy("sku", "date")
+    as_sql = model.score(rows).collect()
+    monkeypatch.setattr(ensemble, "MAX_SQL_TREES", 0)
+    assert model.score(rows).collect() == as_sql
+
+
 def test_a_very_deep_tree_goes_left_up_to_and_including_each_threshold(spark, tmp_path):
     nodes = []
     for level in range(1500):
