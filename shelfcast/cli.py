@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +66,29 @@ COMMANDS = [
     query,
 ]
 
+# What an option means, in whichever command takes it.
+OPTION_HELP = {
+    "archive": "forecasts that were once issued",
+    "bodies": "undecoded forecast calls: a table, or files such as 'calls/*.json'",
+    "corrections": "feed of restated, added and deleted days",
+    "cv_trees": "trees in each cross-validation fold",
+    "data_dir": "folder that holds each input table as NAME.parquet",
+    "features": "feature table",
+    "forecasts": "stored daily forecasts",
+    "history": "sales history: CSV, Parquet or a stored table",
+    "learner": "'sharded' or 'spark_ml'",
+    "max_trees": "largest number of trees to try",
+    "model": "model store, folder of supplied models, or your own regressor",
+    "output": "where to store the results",
+    "reports": "raw sales reports",
+    "requests": "forecast requests, as logged or as ingested",
+    "stock": "stock counts",
+    "store": "model store",
+    "supplied": "folder with supplied_models.parquet and model_trees.parquet",
+    "table": "table that another command stored",
+    "uploads": "uploaded sales: a table of lines, or files such as 'uploads/*.csv'",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print the first rows of its result and return the exit status."""
@@ -99,12 +123,13 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     _, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:
         option = f"--{parameter.name.replace('_', '-')}"
+        add = partial(parser.add_argument, option, help=OPTION_HELP.get(parameter.name))
         if parameter.annotation is Pace:
             parser.add_argument("--interval", help='keep running, with a batch every "1 minute"')
-            parser.add_argument("--files-per-batch", type=int)
+            parser.add_argument("--files-per-batch", type=int, help="largest size of a batch")
         elif parameter.annotation is bool:
-            parser.add_argument(option, action="store_true")
+            add(action="store_true")
         elif parameter.default is parameter.empty:
-            parser.add_argument(option, required=True)
+            add(required=True)
         else:
-            parser.add_argument(option, type=parameter.annotation, default=parameter.default)
+            add(type=parameter.annotation, default=parameter.default)

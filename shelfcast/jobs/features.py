@@ -1,5 +1,7 @@
 """Storing the feature table and the training sets that are cut from it."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import InputError
@@ -8,7 +10,7 @@ from shelfcast.operators import splits
 from shelfcast.operators.corrections import feature_changes, winning_changes
 from shelfcast.operators.features import add_features
 from shelfcast.operators.history import latest_date
-from shelfcast.session import materialize
+from shelfcast.session import materialize, run_together
 from shelfcast.sources import schemas
 from shelfcast.sources.inputs import read_input
 from shelfcast.sources.table import DELETED, Table
@@ -38,18 +40,25 @@ def refresh_features(
 def load_matrix(spark: SparkSession, features: str) -> tuple[DataFrame, DataFrame]:
     """The model matrix of a stored feature table, and the SKU codes that it uses."""
     rows = read_input(spark, features, schemas.FEATURES)
-    return _matrix_and_codes(rows, rows)
+    codes, last_day = _codes_and_last_day(rows)
+    return splits.model_matrix(rows, codes, last_day), codes
 
 
 def derive_matrix(spark: SparkSession, history: str) -> tuple[DataFrame, DataFrame]:
     """Like `load_matrix`, but straight from a history whose features are not stored."""
-    return _matrix_and_codes(add_features(load_days(spark, history)), load_day_keys(spark, history))
-
-
-def _matrix_and_codes(features: DataFrame, day_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    last_day = latest_date(day_keys)
-    codes = materialize(splits.train_sku_codes(day_keys, last_day))
-    return splits.model_matrix(features, codes, last_day), codes
+    rows, (codes, last_day) = run_together(
+        spark,
+        [
+            lambda: add_features(load_days(spark, history)),
+            lambda: _codes_and_last_day(load_day_keys(spark, history)),
+        ],
+    )
+    return splits.model_matrix(rows, codes, last_day), codes
+
+
+def _codes_and_last_day(rows: DataFrame) -> tuple[DataFrame, datetime.date | None]:
+    last_day = latest_date(rows)
+    return materialize(splits.train_sku_codes(rows, last_day)), last_day
 
 
 def write_training_sets(spark: SparkSession, history: str, output: str) -> DataFrame:

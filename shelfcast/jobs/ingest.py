@@ -43,4 +43,4 @@ def _of_new_files(lines: DataFrame, table: Table) -> DataFrame:
     if not table.exists():
         return lines
     loaded = table.read().select("upload_id").distinct()
-    return lookup_join(lines, loaded, ["upload_id"], "line_no", "left_anti")
+    return lookup_join(lines, loaded, ["upload_id"], "line_no", "left_anti", census=lines)

@@ -19,6 +19,7 @@ from shelfcast.operators.history import (
     merge_days,
     newest_per_day,
 )
+from shelfcast.operators.requests import named_skus
 from shelfcast.operators.skew import among_keys
 from shelfcast.operators.splits import train_sku_codes
 from shelfcast.operators.uploads import UPLOAD_ORDER
@@ -113,10 +114,17 @@ def load_model(spark: SparkSession, location: str) -> Model:
     return ModelStore(spark, location).load()
 
 
-def load_model_and_days(spark: SparkSession, model: str, history: str) -> tuple[Model, DataFrame]:
-    """The two things that answering requests needs, opened side by side."""
-    loads = [partial(load_model, spark, model), partial(load_days, spark, history)]
-    return tuple(run_together(spark, loads))
+def load_for_serving(
+    spark: SparkSession, requests: str, history: str, model: str
+) -> tuple[DataFrame, DataFrame, Model]:
+    """The request log, the days of the SKUs that it asks about, and the model."""
+
+    def log_and_days() -> tuple[DataFrame, DataFrame]:
+        log = load_request_log(spark, requests)
+        return log, load_days(spark, history, skus=named_skus(log))
+
+    regressor, (log, days) = run_together(spark, [partial(load_model, spark, model), log_and_days])
+    return log, days, regressor
 
 
 def load_sku_codes(spark: SparkSession, model: str, history: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Sums of regression trees: the form of both the trained and the supplied models."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ MAX_SQL_TREE_NODES = 63
 # method too long for the JIT compiler; this way Spark makes many short ones, ten times as fast.
 _SQL_ZERO = "aggregate(array(), 0D, (total, nothing) -> total)"
 
+# Walking a tree has a fixed cost that a single Arrow batch is too small to repay.
+_BATCHES_AT_ONCE = 8
+
 
 class TreeEnsemble(Model):
     """A model whose score is the sum of the leaves reached in its `trees`."""
@@ -74,11 +78,13 @@ class TreeEnsemble(Model):
         trees = self.trees
 
         @F.arrow_udf("double")
-        def tree_score(*columns: pa.Array) -> pa.Array:
-            return pa.array(total_score(trees, [column.to_numpy() for column in columns]))
+        def tree_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            while joined := list(islice(batches, _BATCHES_AT_ONCE)):
+                columns = pa.concat_arrays(joined).flatten()
+                yield pa.array(total_score(trees, [column.to_numpy() for column in columns]))
 
         inputs = self.inputs().values() or [F.lit(0.0)]
-        return rows.withColumn("predicted_sales", tree_score(*inputs))
+        return rows.withColumn("predicted_sales", tree_score(F.struct(*inputs)))
 
     def split_counts(self) -> list[tuple[str, int]]:
         """How often the trees split on each input, most used first and then by name."""

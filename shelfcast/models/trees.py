@@ -65,12 +65,15 @@ def take_step(tree: np.ndarray, inputs: np.ndarray, residual: np.ndarray, rate:
     return counts, sums
 
 
-def bin_edges(values: np.ndarray) -> np.ndarray:
-    """The upper ends of `BINS` bins that share the values evenly; unused ones are infinite."""
-    edges = np.unique(values)
-    if len(edges) >= BINS:
-        edges = np.unique(np.quantile(values, np.arange(1, BINS) / BINS, method="lower"))
-    return np.append(edges, [np.inf] * (BINS - len(edges)))
+def bin_edges(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The upper ends of `BINS` evenly filled bins, given sorted values and the rows of each.
+
+    Bins that aren't needed end at infinity.
+    """
+    if len(values) > BINS:
+        quantile = (rows.cumsum() * BINS - 1) // rows.sum()
+        values = values[np.diff(quantile, append=BINS) > 0]
+    return np.append(values, [np.inf] * (BINS - len(values)))
 
 
 def grow(

@@ -47,10 +47,11 @@ def continue_promo_features(future: DataFrame, series_key: list[str]) -> DataFra
 
     Each row has a `date`, the `first_day` of its series and `is_promo` as 0 or 1.
     """
-    # Null unless all past flags that are still in the window are known.
-    past_flags = " + ".join(
-        f"if(datediff(date, first_day) < {LOOKBACK_ROWS - back}, get(recent_flags, {back}), 0L)"
-        for back in range(LOOKBACK_ROWS)
+    reach = F.greatest(LOOKBACK_ROWS - F.datediff("date", "first_day"), F.lit(0))
+    # Null unless all past flags that are still within reach exist and are known.
+    past_flags = F.when(
+        F.size("recent_flags") >= reach,
+        F.aggregate(F.slice("recent_flags", 1, reach), F.lit(0.0), lambda total, f: total + f),
     )
     in_order = Window.partitionBy(*series_key).orderBy("date")
     regular_days = F.col("regular_days") + F.count_if(F.col("is_promo") == 0).over(in_order)
@@ -60,7 +61,7 @@ def continue_promo_features(future: DataFrame, series_key: list[str]) -> DataFra
         "promo_freq_28": F.zeroifnull((F.col("past_flags") + future_flags) / LOOKBACK_ROWS),
     }
     return (
-        future.withColumn("past_flags", F.expr(past_flags))
+        future.withColumn("past_flags", past_flags)
         .withColumns(promo_features | calendar_features("date"))
         .drop("past_flags", "recent_flags", "regular_days")
     )

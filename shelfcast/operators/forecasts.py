@@ -25,13 +25,15 @@ def predict_served(future: DataFrame, model: Model) -> DataFrame:
     return predict_rounded(future.withColumns(calendar_features("date") | zeros), model)
 
 
-def profiled_schedules(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+def profiled_schedules(
+    requests: DataFrame, profiles: DataFrame, keep_empty: bool = False
+) -> DataFrame:
     """One row per request and SKU, with the SKU's profile if it has one.
 
     The join comes before the forecast days are unfolded, so it shuffles each SKU of a request
     once and not once per day.
     """
-    return lookup_join(promo_schedules(requests), profiles, ["sku"], "request_id")
+    return lookup_join(promo_schedules(requests, keep_empty), profiles, ["sku"], "request_id")
 
 
 def item_forecasts(predicted: DataFrame) -> DataFrame:

@@ -46,10 +46,12 @@ def invalid_requests(log: DataFrame) -> DataFrame:
 
 
 def valid_requests(log: DataFrame) -> DataFrame:
-    """Each answerable request, once: its `first_day`, `forecast_days` and typed, numbered `items`.
+    """Each request that can be answered, once and as `typed_requests` gives it."""
+    return typed_requests(log).dropDuplicates(["request_id"])
 
-    Works on streams too.
-    """
+
+def typed_requests(log: DataFrame) -> DataFrame:
+    """The answerable rows with their `first_day`, `forecast_days` and typed, numbered `items`."""
 
     def typed(item: Column, place: Column) -> Column:
         return F.struct(
@@ -60,16 +62,12 @@ def valid_requests(log: DataFrame) -> DataFrame:
             item.discount.alias("discount"),
         )
 
-    return (
-        log.where(reject_reason().isNull())
-        .select(
-            "request_id",
-            "received_at",
-            F.to_date("received_at").alias("first_day"),
-            _forecast_days().alias("forecast_days"),
-            F.transform("items", typed).alias("items"),
-        )
-        .dropDuplicates(["request_id"])
+    return log.where(reject_reason().isNull()).select(
+        "request_id",
+        "received_at",
+        F.to_date("received_at").alias("first_day"),
+        _forecast_days().alias("forecast_days"),
+        F.transform("items", typed).alias("items"),
     )
 
 
@@ -95,21 +93,27 @@ def check_bounds(log: DataFrame) -> DataFrame:
     )
 
 
+def named_skus(log: DataFrame) -> DataFrame:
+    """The `sku` of every logged item, valid or not, which takes reading that one field only."""
+    return log.select(F.explode("items.sku").alias("sku"))
+
+
 def request_items(requests: DataFrame) -> DataFrame:
     """One row per item, with the columns of its request."""
     return requests.select("*", F.inline("items")).drop("items")
 
 
-def promo_schedules(requests: DataFrame) -> DataFrame:
+def promo_schedules(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per request and SKU, whose `promos` are that SKU's items in request order.
 
-    A list is never longer than the one that came in the request's own row.
+    A list is never longer than the one that came in the request's own row. With `keep_empty`, a
+    request without items stays as one row with a null SKU.
     """
-    promos = F.collect_list(F.struct("item_ix", "promo_start", "promo_end", "discount"))
+    promo = F.when(F.isnotnull("sku"), F.struct("item_ix", "promo_start", "promo_end", "discount"))
     return (
-        request_items(requests)
+        requests.select("*", F.inline_outer("items") if keep_empty else F.inline("items"))
         .groupBy("request_id", "sku", "received_at", "first_day", "forecast_days")
-        .agg(F.sort_array(promos).alias("promos"))
+        .agg(F.sort_array(F.collect_list(promo)).alias("promos"))
     )
 
 
@@ -143,7 +147,8 @@ def horizon_days(schedules: DataFrame, keep_empty: bool = False) -> DataFrame:
     With `keep_empty`, a schedule without forecast days stays as one row with a null date.
     """
     last_day = F.date_add("first_day", F.col("forecast_days") - 1)
-    dates = F.when(F.col("forecast_days") > 0, F.sequence("first_day", last_day))
+    has_days = F.isnotnull("sku") & (F.col("forecast_days") > 0)
+    dates = F.when(has_days, F.sequence("first_day", last_day))
     covering = F.filter("promos", lambda p: F.col("date").between(p.promo_start, p.promo_end))
     return (
         spread(schedules, "request_id", "sku")

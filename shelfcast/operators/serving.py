@@ -84,7 +84,7 @@ def features_as_received(asks: DataFrame, reports: DataFrame) -> DataFrame:
         lambda day: F.struct(day.date, day.sales),
     )
     series = F.sort_array(F.concat(complete, F.coalesce("partial", F.array())))
-    as_known = lookup_join(views, partial_days, ["sku", "received_at"], "request_id")
+    as_known = lookup_join(views, partial_days, ["sku", "received_at"], "request_id", census=views)
     return with_serving_features(as_known.withColumn("series", series)).select(
         *asks.columns,
         "history_days",

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.session import materialize
+
 # Keys with fewer rows than this are never worth splitting in a join.
 HOT_KEY_ROWS = 10_000
 
@@ -42,9 +44,11 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str], min_rows: int) -> Column:
 def among_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop, without a shuffle, rows whose `key` is not `wanted`; keep all if too many keys are."""
     hashes = wanted.select(F.xxhash64(key).alias("_wanted")).distinct()
-    if hashes.count() > MAX_BROADCAST_KEYS:
+    fetched = hashes.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if len(fetched) > MAX_BROADCAST_KEYS:
         return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    listed = F.broadcast(rows.sparkSession.createDataFrame(fetched))
+    return rows.join(listed, F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
 def lookup_join(
@@ -61,10 +65,13 @@ def lookup_join(
     lookup row is copied, once per piece. Spark's own skew handling doesn't apply when the lookup
     comes straight out of an aggregation.
 
-    Hot keys are looked for in `census`, if the facts themselves are costly to compute.
+    Hot keys are looked for in `census`: rows that are cheap to read and have about the keys of the
+    facts. Without it the facts themselves are used, and stored so as not to compute them twice.
     """
+    if census is None:
+        facts = census = materialize(facts)
     by_pieces = defaultdict(list)
-    for key, load in _hot_keys(facts if census is None else census, keys, HOT_KEY_ROWS).items():
+    for key, load in _hot_keys(census, keys, HOT_KEY_ROWS).items():
         by_pieces[2 ** round(math.log2(_PIECES_PER_PARTITION * load))].append(key)
     if not by_pieces:
         return spread(facts, *keys).join(lookup, list(keys), how)

@@ -65,7 +65,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     accepted = [F.when(F.isnull("reject_reason"), F.col(name)).alias(name) for name in DAY_COLUMNS]
     data_lines = lines.where("line_no > 1 AND line <> ''")
     return (
-        lookup_join(data_lines, _layouts(lines), ["upload_id"], "line_no")
+        lookup_join(data_lines, _layouts(lines), ["upload_id"], "line_no", census=lines)
         .withColumn("fields", csv_fields(F.col("line")))
         .withColumn("text", F.struct(*picked))
         .withColumns(_typed_values(text))

@@ -32,8 +32,8 @@ def promo_recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def planned_vs_actual_promos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each requested promotion really ran, and what it sold."""
-    shop = Shop(spark, data_dir)
-    return promotions.planned_vs_actual(request_items(shop.requests()), shop.days())
+    requests, days = Shop(spark, data_dir).gather(Shop.requests, Shop.requested_days)
+    return promotions.planned_vs_actual(request_items(requests), days)
 
 
 def calendar_demand_indices(spark: SparkSession, data_dir: str) -> DataFrame:

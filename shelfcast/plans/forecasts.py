@@ -58,8 +58,8 @@ def forecast_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planner's headline figures for each request, as numbers and as display text."""
-    shop = Shop(spark, data_dir)
-    return orders.kpi_cards(shop.requests(), shop.profiles(), shop.model())
+    inputs = Shop(spark, data_dir).gather(Shop.requests, Shop.requested_profiles, Shop.model)
+    return orders.kpi_cards(*inputs)
 
 
 def order_plan_from_stock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,23 +71,23 @@ def order_plan_from_stock_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def order_outcome_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stock plus each recommended order would have covered the real sales."""
-    shop = Shop(spark, data_dir)
-    return orders.review_outcomes(shop.requests(), shop.profiles(), shop.model())
+    inputs = Shop(spark, data_dir).gather(Shop.requests, Shop.requested_profiles, Shop.model)
+    return orders.review_outcomes(*inputs)
 
 
 def rule_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts without a model, from recent sales and fixed multipliers."""
-    shop = Shop(spark, data_dir)
-    return forecasts.rule_forecasts(shop.requests(), shop.profiles())
+    inputs = Shop(spark, data_dir).gather(Shop.requests, Shop.requested_profiles)
+    return forecasts.rule_forecasts(*inputs)
 
 
 def discount_scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a two-week promotion of each SKU would sell, and need in orders, at each discount."""
-    shop = Shop(spark, data_dir)
-    return orders.discount_scenarios(shop.profiles(), shop.model(), shop.last_day())
+    inputs = Shop(spark, data_dir).gather(Shop.profiles, Shop.model, Shop.last_day)
+    return orders.discount_scenarios(*inputs)
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two weeks ahead for every SKU, each day's prediction feeding the next day's lags."""
-    shop = Shop(spark, data_dir)
-    return recursive.recursive_forecast(shop.days(), shop.model(), shop.last_day())
+    inputs = Shop(spark, data_dir).gather(Shop.days, Shop.model, Shop.last_day)
+    return recursive.recursive_forecast(*inputs)

@@ -33,8 +33,8 @@ def history_date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_history_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered history of every SKU that planners ask about, ready for a chart."""
-    shop = Shop(spark, data_dir)
-    return history_view(shop.days(), request_items(shop.requests()))
+    requests, days = Shop(spark, data_dir).gather(Shop.requests, Shop.requested_days)
+    return history_view(days, request_items(requests))
 
 
 def history_readiness_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +45,8 @@ def history_readiness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_coverage_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each SKU's history is long, complete and fresh enough to forecast from."""
-    shop = Shop(spark, data_dir)
-    return quality.coverage_by_sku(shop.days(), shop.last_day())
+    inputs = Shop(spark, data_dir).gather(Shop.days, Shop.last_day)
+    return quality.coverage_by_sku(*inputs)
 
 
 def history_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

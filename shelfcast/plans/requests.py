@@ -43,8 +43,8 @@ def serving_features_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_before_promo(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested promotion, the last sales figure before it: the stand-in for stock."""
-    shop = Shop(spark, data_dir)
-    return orders.stock_before_promo(shop.requests(), shop.profiles())
+    inputs = Shop(spark, data_dir).gather(Shop.requests, Shop.requested_profiles)
+    return orders.stock_before_promo(*inputs)
 
 
 def point_in_time_serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +56,11 @@ def point_in_time_serving_features(spark: SparkSession, data_dir: str) -> DataFr
 
 def consistent_serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs of every item and forecast day, built by the same rules as in training."""
-    shop = Shop(spark, data_dir)
-    inputs = continuation.consistent_inputs(shop.requests(), shop.days(), shop.sku_codes())
-    return requests.per_item(inputs, *MODEL_INPUTS)
+    inputs = Shop(spark, data_dir).gather(Shop.requests, Shop.requested_days, Shop.sku_codes)
+    return requests.per_item(continuation.consistent_inputs(*inputs), *MODEL_INPUTS)
 
 
 def train_serve_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the inputs used for forecasting stray from those of the training rules."""
-    shop = Shop(spark, data_dir)
-    return continuation.serving_skew(shop.requests(), shop.days(), shop.sku_codes())
+    inputs = Shop(spark, data_dir).gather(Shop.requests, Shop.requested_days, Shop.sku_codes)
+    return continuation.serving_skew(*inputs)

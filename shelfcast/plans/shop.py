@@ -1,6 +1,8 @@
 """A folder of shop tables, and the frames that many queries start from."""
 
 import datetime
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,10 @@ from shelfcast.models.ensemble import TreeEnsemble
 from shelfcast.models.supplied import active_model
 from shelfcast.operators.features import add_features
 from shelfcast.operators.history import latest_date
-from shelfcast.operators.requests import valid_requests
+from shelfcast.operators.requests import named_skus, valid_requests
 from shelfcast.operators.serving import sku_profiles
 from shelfcast.operators.splits import train_sku_codes
-from shelfcast.session import new_work_folder
+from shelfcast.session import new_work_folder, run_together
 from shelfcast.sources import schemas
 from shelfcast.sources.inputs import read_input
 
@@ -46,10 +48,19 @@ class Shop:
         """A table, checked against its schema."""
         return read_input(self.spark, self.location(table), TABLES[table])
 
+    def gather(self, *parts: Callable[["Shop"], object]) -> list:
+        """The results of several methods, such as `Shop.model`, prepared side by side."""
+        return run_together(self.spark, [partial(part, self) for part in parts])
+
     def days(self) -> DataFrame:
         """The daily history."""
         return load_days(self.spark, self.location("sales_history"))
 
+    def requested_days(self) -> DataFrame:
+        """The daily history of at least those SKUs that requests ask about."""
+        skus = named_skus(self.read("forecast_requests"))
+        return load_days(self.spark, self.location("sales_history"), skus=skus)
+
     def day_keys(self) -> DataFrame:
         """The SKU and date of every day."""
         return load_day_keys(self.spark, self.location("sales_history"))
@@ -72,6 +83,10 @@ class Shop:
         """Each SKU's sales series and serving features."""
         return sku_profiles(self.days())
 
+    def requested_profiles(self) -> DataFrame:
+        """The profiles of at least those SKUs that requests ask about."""
+        return sku_profiles(self.requested_days())
+
     def features(self) -> DataFrame:
         """The features of every SKU and day."""
         return add_features(self.days())

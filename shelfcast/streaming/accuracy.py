@@ -10,7 +10,7 @@ from shelfcast.operators.skew import lookup_join
 from shelfcast.sources import schemas
 from shelfcast.sources.schemas import DAY_KEY
 from shelfcast.sources.table import Table
-from shelfcast.streaming.runner import Pace, read_stream, start
+from shelfcast.streaming.runner import Pace, drop_copies, read_stream, start
 
 
 def follow_forecast_errors(
@@ -33,7 +33,9 @@ def follow_forecast_errors(
         .where(has_day_key() & F.isnotnull("sales"))
         .selectExpr("false AS is_forecast", "record_id AS id", *DAY_KEY, "sales")
     )
-    events = issued.unionByName(sold, allowMissingColumns=True)
+    events = drop_copies(issued, "id").unionByName(
+        drop_copies(sold, "id"), allowMissingColumns=True
+    )
 
     def daily_sales(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*DAY_KEY).agg(F.sum("sales").alias("sales"))
@@ -49,7 +51,8 @@ def follow_forecast_errors(
         weeks, earliest = batch.agg(F.collect_set(week), F.min(week)).first()
         touched = (F.col("date") >= earliest) & week.isin(weeks)
         actuals = daily_sales(sales.read().where(touched))
-        scored = lookup_join(forecasts.read().where(touched), actuals, DAY_KEY, "id", "inner")
+        due = forecasts.read().where(touched)
+        scored = lookup_join(due, actuals, DAY_KEY, "id", "inner", census=due)
         errors.upsert(weekly_errors(scored), ["model_tag", "week_start"], batch_id=batch_id)
 
-    return start(events.dropDuplicates(["is_forecast", "id"]), store, output, pace)
+    return start(events, store, output, pace)

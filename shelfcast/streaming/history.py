@@ -14,7 +14,7 @@ from shelfcast.operators.uploads import UPLOAD_ORDER, accepted_lines, parse_line
 from shelfcast.sources import files, raw_files, schemas
 from shelfcast.sources.schemas import DAY_KEY
 from shelfcast.sources.table import Table
-from shelfcast.streaming.runner import Pace, paced_reader, read_stream, start
+from shelfcast.streaming.runner import Pace, drop_copies, paced_reader, read_stream, start
 
 
 def follow_reports(
@@ -25,8 +25,7 @@ def follow_reports(
     # A report without a key forms a group of its own, so one query serves both tables.
     keyless_id = F.when(~has_day_key(), F.col("record_id")).alias("record_id")
     changed = (
-        read_stream(spark, reports, schemas.SALES_REPORTS, pace)
-        .dropDuplicates(["record_id"])
+        drop_copies(read_stream(spark, reports, schemas.SALES_REPORTS, pace), "record_id")
         .groupBy(keyless_id, "date", "sku")
         .agg(*day_totals(), F.max("loaded_at").alias("last_loaded_at"))
     )
@@ -91,16 +90,11 @@ def follow_serving_features(
     so they and the new reports are all that a batch needs.
     """
     table = Table(spark, f"{output}/serving_features")
-    new_reports = (
-        read_stream(spark, reports, schemas.SALES_REPORTS, pace)
-        .where(has_day_key())
-        .select("record_id", *DAY_KEY, "sales")
-        .dropDuplicates(["record_id"])
-        .drop("record_id")
-    )
+    keyed = read_stream(spark, reports, schemas.SALES_REPORTS, pace).where(has_day_key())
+    new_reports = drop_copies(keyed.select("record_id", *DAY_KEY, "sales"), "record_id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        sales = batch
+        sales = batch.drop("record_id")
         if table.exists():
             touched = table.read().join(batch.select("sku").distinct(), "sku", "left_semi")
             sales = sales.unionByName(touched.select("sku", F.inline("series")))

@@ -7,15 +7,16 @@ from shelfcast.jobs.loading import load_days, load_model
 from shelfcast.operators.orders import responses
 from shelfcast.operators.requests import (
     invalid_requests,
-    request_items,
+    named_skus,
     request_traffic,
-    valid_requests,
+    typed_requests,
 )
 from shelfcast.operators.serving import sku_profiles
+from shelfcast.operators.skew import among_keys
 from shelfcast.session import new_work_folder
 from shelfcast.sources import schemas
 from shelfcast.sources.table import Table
-from shelfcast.streaming.runner import Pace, read_stream, start
+from shelfcast.streaming.runner import Pace, drop_copies, read_stream, start
 
 
 def follow_requests(
@@ -31,12 +32,11 @@ def follow_requests(
     answers, quarantine = Table(spark, f"{output}/responses"), Table(spark, f"{output}/quarantine")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        asked = valid_requests(batch)
-        needed = profiles.join(request_items(batch).select("sku").distinct(), "sku", "left_semi")
+        needed = among_keys(profiles, named_skus(batch), "sku")
         quarantine.append(invalid_requests(batch), batch_id)
-        answers.append(responses(asked, needed, regressor), batch_id)
+        answers.append(responses(typed_requests(batch), needed, regressor), batch_id)
 
-    return start(log.dropDuplicates(["request_id"]), store, output, pace)
+    return start(drop_copies(log, "request_id"), store, output, pace)
 
 
 def follow_request_traffic(
@@ -44,9 +44,9 @@ def follow_request_traffic(
 ) -> StreamingQuery:
     """Keep the requests and items per SKU and sliding week current in `traffic`."""
     traffic = Table(spark, f"{output}/traffic")
-    log = read_stream(spark, requests, schemas.REQUEST_LOG, pace)
+    log = drop_copies(read_stream(spark, requests, schemas.REQUEST_LOG, pace), "request_id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         traffic.upsert(batch, ["window_start", "sku"], batch_id=batch_id)
 
-    return start(request_traffic(valid_requests(log)), store, output, pace, mode="update")
+    return start(request_traffic(typed_requests(log)), store, output, pace, mode="update")
