@@ -51,6 +51,7 @@ COMMANDS = [
     forecasting.check_requests,
     forecasting.forecast_requests,
     forecasting.answer_requests,
+    forecasting.try_promotion,
     forecasting.export_forecasts,
     forecasting.plan_orders,
     history_streams.follow_reports,
@@ -80,7 +81,7 @@ OPTION_HELP = {
     "max_trees": "largest number of trees to try",
     "model": "model store, folder of supplied models, or your own regressor",
     "output": "where to store the results",
-    "reports": "raw sales reports",
+    "reports": "sales rows as they were delivered",
     "requests": "forecast requests, as logged or as ingested",
     "stock": "stock counts",
     "store": "model store",

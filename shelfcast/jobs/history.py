@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.jobs.loading import load_days
+from shelfcast.jobs.loading import load_days, load_reports
 from shelfcast.operators import quality
 from shelfcast.operators.corrections import CHANGE_ORDER, winning_changes, with_actions
 from shelfcast.operators.history import complete_days, daily_history, has_day_key
@@ -18,7 +18,7 @@ from shelfcast.sources.table import DELETED, Table
 
 def build_daily_history(spark: SparkSession, reports: str, output: str) -> DataFrame:
     """Merge raw sales reports into the table `days`, with a `quarantine` and an export `csv`."""
-    raw = read_input(spark, reports, schemas.SALES_REPORTS)
+    raw = load_reports(spark, reports)
     keyless = raw.where(~has_day_key()).distinct()
     days, _ = run_together(
         spark,
@@ -62,13 +62,13 @@ def complete_history(spark: SparkSession, history: str, output: str) -> DataFram
 
 def check_readiness(spark: SparkSession, reports: str, output: str) -> DataFrame:
     """Store a report on whether the sales reports are fit to train on."""
-    raw = read_input(spark, reports, schemas.SALES_REPORTS)
+    raw = load_reports(spark, reports)
     return Table(spark, output).replace(quality.readiness_report(raw))
 
 
 def list_violations(spark: SparkSession, reports: str, output: str) -> DataFrame:
     """Store every sales report that breaks an input rule, once per rule."""
-    raw = read_input(spark, reports, schemas.SALES_REPORTS)
+    raw = load_reports(spark, reports)
     return Table(spark, output).replace(quality.value_violations(raw))
 
 

@@ -29,6 +29,14 @@ from shelfcast.sources.inputs import open_input, read_input
 from shelfcast.sources.table import Table
 
 
+def load_reports(spark: SparkSession, location: str) -> DataFrame:
+    """Sales rows as they were delivered. If they have no `record_id`, each gets one of its own."""
+    rows = _history_rows(spark, location)
+    if "record_id" in rows.columns:
+        return rows
+    return rows.withColumn("record_id", F.monotonically_increasing_id())
+
+
 def load_days(
     spark: SparkSession, location: str, only: Column | None = None, skus: DataFrame | None = None
 ) -> DataFrame:
@@ -38,7 +46,7 @@ def load_days(
     anything is merged, the rows are narrowed by `only`, a condition on `sku` and `date`. Given
     `skus`, the days of other SKUs may be left out.
     """
-    rows = _history_rows(spark, location)
+    rows = _history_rows(spark, location).where(has_day_key())
     if only is not None:
         rows = rows.where(only)
     if skus is not None:
@@ -54,13 +62,13 @@ def load_days(
 
 def load_day_keys(spark: SparkSession, location: str) -> DataFrame:
     """Just the `sku` and `date` of the days of `load_days`, which takes no merging of values."""
-    return _history_rows(spark, location).select(*schemas.DAY_KEY).distinct()
+    return _history_rows(spark, location).where(has_day_key()).select(*schemas.DAY_KEY).distinct()
 
 
 def _history_rows(spark: SparkSession, location: str) -> DataFrame:
     rows = open_input(spark, location, schemas.DAYS)
     schemas.require_columns(rows, schemas.DAYS, location)
-    return rows.where(has_day_key())
+    return rows
 
 
 def load_upload_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -86,6 +86,11 @@ class TreeEnsemble(Model):
         inputs = self.inputs().values() or [F.lit(0.0)]
         return rows.withColumn("predicted_sales", tree_score(F.struct(*inputs)))
 
+    def scores_like(self, other: "TreeEnsemble") -> bool:
+        """Whether the other model has the same inputs, in the same order, and the same trees."""
+        alike = self.feature_cols == other.feature_cols and len(self.trees) == len(other.trees)
+        return alike and all(map(np.array_equal, self.trees, other.trees))
+
     def split_counts(self) -> list[tuple[str, int]]:
         """How often the trees split on each input, most used first and then by name."""
         features = np.concatenate(self.trees)["feature_ix"]
@@ -105,17 +110,16 @@ def _as_sql(tree: np.ndarray, inputs: list[str], node: int = 0) -> str:
 def _as_trees(listed: pa.ListArray, features: int) -> list[np.ndarray]:
     """The trees as arrays, refusing anything that scoring could not walk down to a leaf."""
     fields = dict(zip(NODE.names, listed.flatten().flatten()))
-    feature, threshold, left, right, value = (
-        field.is_valid().to_numpy(zero_copy_only=False) for field in fields.values()
-    )
-    if not np.where(feature, threshold & left & right, value).all():
-        raise ModelError("A tree node is neither a leaf nor a split")
-    nodes = np.zeros(len(feature), NODE)
-    for (name, field), blank in zip(fields.items(), leaf()):
-        nodes[name] = field.fill_null(blank).to_numpy()
+    is_split = fields["feature_ix"].is_valid().to_numpy(zero_copy_only=False)
+    nodes = np.array([leaf()], NODE).repeat(len(is_split))
+    for name, field in fields.items():
+        needs_it = ~is_split if name == "leaf_value" else is_split
+        if field.filter(needs_it).null_count:
+            raise ModelError("A tree node is neither a leaf nor a split")
+        nodes[name][needs_it] = field.filter(needs_it).to_numpy()
     if not np.isfinite([nodes["threshold"], nodes["leaf_value"]]).all():
         raise ModelError("A tree holds a number that is not finite")
-    if not np.isin(nodes["feature_ix"][feature], range(features)).all():
+    if not np.isin(nodes["feature_ix"][is_split], range(features)).all():
         raise ModelError(f"A tree splits on an input beyond the model's {features}")
 
     trees = np.split(nodes, np.cumsum(listed.value_lengths().to_numpy())[:-1])

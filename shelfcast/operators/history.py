@@ -12,8 +12,8 @@ from shelfcast.sources.schemas import DAY_KEY, DAY_VALUES
 # One task sorts this many reports in a moment, so a SKU with fewer is never treated as hot.
 HOT_SKU_REPORTS = 100_000
 
-# For each value but sales, the aggregate that picks it from the reports of a day.
-_LARGEST_STANDS = {"is_promo": F.max, "discount": F.max, "price": F.max}
+# Picks name, for each column but sales, the aggregate over all of a day's rows, copies included.
+LARGEST_STANDS = {"is_promo": F.max, "discount": F.max, "price": F.max}
 
 
 def has_day_key() -> Column:
@@ -45,18 +45,17 @@ def latest_date(rows: DataFrame) -> datetime.date | None:
     return rows.agg(F.max("date")).first()[0]
 
 
-def distinct_reports(reports: DataFrame) -> DataFrame:
-    """Each report once, with the number of its `deliveries`.
+def distinct_reports(reports: DataFrame, picks: Mapping[str, Callable]) -> DataFrame:
+    """Each report once, with its sales and with the `picks` over its deliveries.
 
     Copies are folded before the shuffle, which spreads by `record_id`, so neither a busy SKU nor
-    a report delivered very often crowds a task. Values that nobody uses are never read.
+    a report delivered very often crowds a task.
     """
-    identity = ["record_id", "date", "sku"]
-    values = [F.max(name).alias(name) for name in reports.columns if name not in identity]
-    return reports.groupBy(*identity).agg(F.count("*").alias("deliveries"), *values)
+    values = [pick(name).alias(name) for name, pick in {"sales": F.max, **picks}.items()]
+    return reports.groupBy("record_id", *DAY_KEY).agg(*values)
 
 
-def day_totals(picks: Mapping[str, Callable] = _LARGEST_STANDS) -> list[Column]:
+def day_totals(picks: Mapping[str, Callable] = LARGEST_STANDS) -> list[Column]:
     """How the reports of one day combine: sales add up, and `picks` settle the other values."""
     return [
         F.sum("sales").alias("sales"),
@@ -65,12 +64,12 @@ def day_totals(picks: Mapping[str, Callable] = _LARGEST_STANDS) -> list[Column]:
     ]
 
 
-def merge_days(rows: DataFrame) -> DataFrame:
+def merge_days(rows: DataFrame, picks: Mapping[str, Callable] = LARGEST_STANDS) -> DataFrame:
     """One row per SKU and date from rows that each count once. Rows without either are left out."""
-    return rows.where(has_day_key()).groupBy("date", "sku").agg(*day_totals())
+    return rows.where(has_day_key()).groupBy("date", "sku").agg(*day_totals(picks))
 
 
-def daily_history(reports: DataFrame, picks: Mapping[str, Callable] = _LARGEST_STANDS) -> DataFrame:
+def daily_history(reports: DataFrame, picks: Mapping[str, Callable] = LARGEST_STANDS) -> DataFrame:
     """The days that raw reports add up to, whatever their order, lateness or redelivery.
 
     Reports are shuffled once, by SKU, and sorted once, which brings copies and days together.
@@ -79,7 +78,7 @@ def daily_history(reports: DataFrame, picks: Mapping[str, Callable] = _LARGEST_S
     """
     keyed = reports.where(has_day_key()).select("record_id", *DAY_KEY, "sales", *picks)
     is_hot = has_hot_key(keyed, ["sku"], HOT_SKU_REPORTS)
-    hot_days = distinct_reports(keyed.where(is_hot)).groupBy(*DAY_KEY).agg(*day_totals(picks))
+    hot_days = merge_days(distinct_reports(keyed.where(is_hot), picks), picks)
     day = Window.partitionBy(*DAY_KEY)
     is_new = F.expr("(previous_id = record_id) IS NOT TRUE")
     return (

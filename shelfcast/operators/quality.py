@@ -5,7 +5,14 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.history import by_date, day_totals, distinct_reports, has_day_key, on_promo
+from shelfcast.operators.history import (
+    LARGEST_STANDS,
+    by_date,
+    daily_history,
+    distinct_reports,
+    has_day_key,
+    on_promo,
+)
 from shelfcast.sources.schemas import DAY_KEY
 
 # What a history must offer: months per SKU, SKUs, and the deepest plausible discount in percent.
@@ -59,28 +66,24 @@ def readiness_report(reports: DataFrame) -> DataFrame:
         "discount_range": rules["bad_discount"],
         "unmarked_promo": rules["unmarked_promo"],
     }
-    is_day = has_day_key()
+    deliveries = reports.withColumn("deliveries", F.lit(1))
     skus = (
-        distinct_reports(reports)
-        .groupBy(*DAY_KEY)
-        .agg(F.sum("deliveries").alias("deliveries"), *day_totals())
+        daily_history(deliveries, LARGEST_STANDS | {"deliveries": F.sum})
         .groupBy("sku")
         .agg(
             *_span(),
-            F.count_if(is_day).alias("days"),
+            F.count("*").alias("days"),
             F.sum("reports").alias("reports"),
-            F.sum(F.when(~is_day, F.col("reports"))).alias("keyless"),
-            *[F.count_if(is_day & fails).alias(name) for name, fails in day_checks.items()],
+            *[F.count_if(fails).alias(name) for name, fails in day_checks.items()],
         )
     )
-    has_days = F.col("days") > 0
-    sku_count = F.count_if(has_days)
+    keyless = reports.where(~has_day_key()).select("record_id").distinct().count()
     checks = {
-        "missing_key": (F.sum("reports"), F.sum("keyless")),
+        "missing_key": (F.zeroifnull(F.sum("reports")) + keyless, F.lit(keyless)),
         **{name: (F.sum("days"), F.sum(name)) for name in day_checks},
-        "short_history": (sku_count, F.count_if(has_days & ~_is_long_enough())),
-        "gaps": (sku_count, F.count_if(has_days & (_missing_days() > 0))),
-        "few_skus": (F.lit(1), (sku_count < MIN_SKUS).cast("long")),
+        "short_history": (F.count("*"), F.count_if(~_is_long_enough())),
+        "gaps": (F.count("*"), F.count_if(_missing_days() > 0)),
+        "few_skus": (F.lit(1), (F.count("*") < MIN_SKUS).cast("long")),
     }
     lines = [
         F.struct(F.lit(name).alias("check_name"), checked.alias("checked"), failed.alias("failed"))
@@ -126,18 +129,16 @@ def gap_ranges(days: DataFrame) -> DataFrame:
 
 def repeated_days(reports: DataFrame) -> DataFrame:
     """Days delivered in more than one row, telling redeliveries from partial reports."""
-    differs = [F.min(name) < F.max(name) for name in ("is_promo", "discount", "price")]
+    lowest = {f"lowest_{name}": F.col(name) for name in LARGEST_STANDS}
+    raw = {"raw_rows": F.lit(1), "raw_sales": F.col("sales")}
+    picks = LARGEST_STANDS | dict.fromkeys(lowest, F.min) | dict.fromkeys(raw, F.sum)
+    differs = [F.col(low) < largest for low, largest in lowest.items()]
     return (
-        distinct_reports(reports.where(has_day_key()))
-        .groupBy(*DAY_KEY)
-        .agg(
-            F.sum("deliveries").alias("raw_rows"),
-            F.count("*").alias("reports"),
-            F.sum(F.col("sales") * F.col("deliveries")).alias("raw_sales"),
-            F.sum("sales").alias("merged_sales"),
-            F.greatest(*differs, F.lit(False)).alias("has_conflict"),
-        )
+        daily_history(reports.withColumns(lowest | raw), picks)
         .where("raw_rows > 1")
+        .withColumnRenamed("sales", "merged_sales")
+        .withColumn("has_conflict", F.greatest(*differs, F.lit(False)))
+        .select(*DAY_KEY, "raw_rows", "reports", "raw_sales", "merged_sales", "has_conflict")
     )
 
 
@@ -145,7 +146,7 @@ def late_arrival_profile(reports: DataFrame) -> DataFrame:
     """For each date, how late its reports came and what was known after one day and seven."""
     delay = F.datediff(F.to_date("loaded_at"), "date")
     return (
-        distinct_reports(reports.where(has_day_key()))
+        distinct_reports(reports.where(has_day_key()), {"loaded_at": F.min})
         .groupBy("date")
         .agg(
             F.count("*").alias("reports"),

@@ -7,7 +7,7 @@ from shelfcast.functions.series import array_mean, array_std, count_through, str
 from shelfcast.operators.features import LAGS, LOOKBACK_ROWS, SALES_FEATURES
 from shelfcast.operators.history import daily_history, distinct_reports, has_day_key, sku_series
 from shelfcast.operators.ordering import BLOCK, running_totals
-from shelfcast.operators.skew import lookup_join
+from shelfcast.operators.skew import among_keys, lookup_join
 from shelfcast.session import materialize
 from shelfcast.sources.schemas import DAY_KEY
 
@@ -49,7 +49,8 @@ def features_as_received(asks: DataFrame, reports: DataFrame) -> DataFrame:
     Most days were complete by then, and their totals are read from the SKU's series. Only days
     that were still being reported are summed again from their reports.
     """
-    reports = reports.where(has_day_key())
+    asks = materialize(asks)
+    reports = among_keys(reports.where(has_day_key()), asks, "sku")
     arrivals = {"opened_at": F.min, "closed_at": F.max}
     days = daily_history(reports.withColumns(dict.fromkeys(arrivals, F.col("loaded_at"))), arrivals)
     openings = F.sort_array("series.opened_at")
@@ -63,7 +64,7 @@ def features_as_received(asks: DataFrame, reports: DataFrame) -> DataFrame:
     )
     known = F.filter("candidates", lambda day: day.opened_at <= moment)
     views = materialize(
-        lookup_join(asks, histories, ["sku"], "request_id")
+        lookup_join(asks, histories, ["sku"], "request_id", census=asks)
         .withColumn("history_days", count_through("openings", moment))
         .withColumn("candidates", candidates)
         .select(
@@ -101,9 +102,8 @@ def _sales_loaded_by(moments: DataFrame, reports: DataFrame) -> DataFrame:
     """
     open_days = moments.select(*DAY_KEY).distinct()
     recent = reports.where(F.col("date") >= moments.agg(F.min("date")).first()[0])
-    wanted = lookup_join(
-        distinct_reports(recent), open_days, DAY_KEY, "record_id", "left_semi", census=recent
-    )
+    distinct = distinct_reports(recent, {"loaded_at": F.min})
+    wanted = lookup_join(distinct, open_days, DAY_KEY, "record_id", "left_semi", census=recent)
     arrivals = wanted.select(*DAY_KEY, F.col("loaded_at").alias("at"), "sales")
     probes = moments.select(*DAY_KEY, F.col("received_at").alias("at"), F.lit(True).alias("asked"))
     timeline = materialize(

@@ -1,9 +1,11 @@
 """The Spark session, its shared working folder and jobs that run side by side."""
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -20,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ACTIONS_AT_ONCE = 8
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle sizes are left to `spark-submit`."""
@@ -54,6 +58,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def iterating(checkpoint_every: int = 5) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that keeps each new state of a frame which is updated step by step.
+
+    States are cached until the next but one, and every few are materialized, which bounds both the
+    plan and the work that a lost executor causes.
+    """
+    cached, steps = [], itertools.count(1)
+
+    def keep(state: DataFrame) -> DataFrame:
+        while len(cached) > 1:
+            cached.pop(0).unpersist()
+        if next(steps) % checkpoint_every == 0:
+            return materialize(state)
+        cached.append(state.persist())
+        return state
+
+    try:
+        yield keep
+    finally:
+        for leftover in reversed(cached):
+            leftover.unpersist()
+
+
 def as_work_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet: for wide rows that are read often and only in part."""
     folder = new_work_folder(rows.sparkSession)
@@ -70,6 +98,6 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

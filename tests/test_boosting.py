@@ -7,7 +7,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
-from shelfcast.models import trees
+from shelfcast.models import boosting, trees
 from shelfcast.models.boosting import ShardedLearner
 from shelfcast.models.learner import Settings
 from shelfcast.models.spark_ml import as_ensemble
@@ -74,6 +74,18 @@ def test_many_shards_learn_as_well_as_one(train_and_test):
     assert cut_up.mae < 0.6 * cut_up.baseline_mae
 
 
+def test_pools_that_must_take_turns_learn_as_well(train_and_test, monkeypatch):
+    train, test = train_and_test
+
+    def error() -> float:
+        return evaluate(ShardedLearner(train).fit(Settings(trees=300)).predict(test)).mae
+
+    all_at_once = error()
+    monkeypatch.setattr(boosting, "PROPOSERS", 2)
+    monkeypatch.setattr(boosting, "MAX_POOL_ROWS", boosting.MIN_POOL_ROWS)
+    assert all_at_once != error() < 1.03 * all_at_once
+
+
 def test_the_model_is_the_same_after_repartitioning_and_losing_cached_work(spark, train_and_test):
     train, _ = train_and_test
     expected = ShardedLearner(train).fit(Settings(trees=250))

@@ -1,5 +1,6 @@
 """What the batch jobs store, how they fail, and that they can be run again."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from shelfcast.sources.schemas import DAY_COLUMNS
 from shelfcast.sources.table import Table
 from tests.compare import assert_same_rows, columns_of, run_sql
 from tests.faults import Stopped, stop_at_commit
-from tests.shops import LAST_DAY, write_rows
+from tests.shops import HEADER, LAST_DAY, write_rows
 
 
 @pytest.fixture
@@ -67,6 +68,32 @@ def test_a_csv_history_is_read_by_column_name(spark, tmp_path):
     assert days.collect() == [(LAST_DAY, "007", 6, 1, 15.0, 85.0)]
 
 
+def test_a_plain_csv_history_can_be_checked(spark, tmp_path, out):
+    lines = [HEADER, *["2025-01-12,A,3,0,0,9"] * 2, "2025-01-10,A,3,2,0,9", *[",A,3,0,0,9"] * 2]
+    (tmp_path / "history.csv").write_text("\n".join(lines))
+    report = history.check_readiness(spark, f"{tmp_path}/history.csv", out)
+    assert sorted(report.where("NOT passed").drop("passed").collect()) == [
+        ("few_skus", 1, 1),
+        ("gaps", 1, 1),
+        ("missing_key", 5, 2),
+        ("promo_flag", 2, 1),
+        ("repeated_day", 2, 1),
+        ("short_history", 1, 1),
+    ]
+
+
+def test_one_promotion_is_tried_without_a_request_table(spark, odd_shop, reports, out):
+    what_if = partial(forecasting.try_promotion, spark, reports, odd_shop, out, "A", "2025-01-14")
+    (card,) = what_if("2025-01-15", forecast_days=7, first_day="2025-01-13").collect()
+    days = read_export(spark, out).collect()
+    assert [day.is_promo for day in days] == [False, True, True, False, False, False, False]
+    assert card.total_forecast == pytest.approx(days[1].predicted_sales + days[2].predicted_sales)
+    assert card.horizon_total == pytest.approx(sum(day.predicted_sales for day in days))
+    assert card.horizon_total > 0
+    with pytest.raises(InputError, match="yyyy-MM-dd"):
+        what_if("15.01.2025")
+
+
 def test_corrections_apply_wholly_or_not_at_all(spark, odd_shop, reports, corrections, out):
     def stated(sql: str) -> list[dict]:
         return columns_of(run_sql(sql, odd_shop), *DAY_COLUMNS)
