@@ -82,7 +82,7 @@ OPTION_HELP = {
     "model": "model store, folder of supplied models, or your own regressor",
     "output": "where to store the results",
     "reports": "sales rows as they were delivered",
-    "requests": "forecast requests, as logged or as ingested",
+    "requests": "forecast requests: a table, or files such as 'calls/*.json'",
     "stock": "stock counts",
     "store": "model store",
     "supplied": "folder with supplied_models.parquet and model_trees.parquet",

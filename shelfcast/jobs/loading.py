@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfcast.errors import ModelError
 from shelfcast.models.base import Model
@@ -19,11 +18,12 @@ from shelfcast.operators.history import (
     merge_days,
     newest_per_day,
 )
-from shelfcast.operators.requests import named_skus
+from shelfcast.operators.request_json import decode_requests
+from shelfcast.operators.requests import as_logged, named_skus
 from shelfcast.operators.skew import among_keys
 from shelfcast.operators.splits import train_sku_codes
 from shelfcast.operators.uploads import UPLOAD_ORDER
-from shelfcast.session import run_together
+from shelfcast.session import materialize, run_together
 from shelfcast.sources import files, raw_files, schemas
 from shelfcast.sources.inputs import open_input, read_input
 from shelfcast.sources.table import Table
@@ -84,15 +84,16 @@ def load_request_bodies(spark: SparkSession, location: str) -> DataFrame:
     if not files.has_suffix(location, ".json"):
         return read_input(spark, location, schemas.REQUEST_BODIES)
     files.require(spark, location)
-    return raw_files.read_bodies(spark, location)
+    return raw_files.scan_bodies(spark.read, location)
 
 
 def load_request_log(spark: SparkSession, location: str) -> DataFrame:
-    """Forecast requests as logged, or as the JSON ingest stored them with their dates typed."""
+    """Forecast requests from their log, from the JSON ingest or from files like `calls/*.json`."""
+    if files.has_suffix(location, ".json"):
+        return materialize(as_logged(decode_requests(load_request_bodies(spark, location))))
     rows = open_input(spark, location, schemas.REQUEST_LOG)
     if "promo_start:date" in dict(rows.dtypes).get("items", ""):
-        as_logged = StructType.fromDDL(schemas.REQUEST_LOG)["items"].dataType
-        rows = rows.withColumn("items", F.col("items").cast(as_logged))
+        rows = as_logged(rows)
     return schemas.require_columns(rows, schemas.REQUEST_LOG, location)
 
 

@@ -12,7 +12,7 @@ from shelfcast.sources.schemas import DAY_KEY, DAY_VALUES
 # One task sorts this many reports in a moment, so a SKU with fewer is never treated as hot.
 HOT_SKU_REPORTS = 100_000
 
-# Picks name, for each column but sales, the aggregate over all of a day's rows, copies included.
+# `picks` map each column other than sales to its aggregate over a day's rows, copies included.
 LARGEST_STANDS = {"is_promo": F.max, "discount": F.max, "price": F.max}
 
 

@@ -1,8 +1,9 @@
 """Running totals over sequences that are too long for one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.session import materialize
@@ -19,11 +20,21 @@ def in_sorted_blocks(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
 
 
+def with_offsets(rows: DataFrame, key: str, amount: Column) -> tuple[DataFrame, int]:
+    """Add `offset`, the sum of `amount` over the rows with a lower `key`, and give the whole sum.
+
+    Keys must be unique. Only one total per block, so per shuffle partition, is fetched.
+    """
+    blocks = in_sorted_blocks(rows, [key])
+    totals = dict(blocks.groupBy(BLOCK).agg(F.sum(amount)).collect())
+    starts = [0, *accumulate(totals.get(block, 0) for block in range(max(totals, default=0) + 1))]
+    through = F.sum(amount).over(Window.partitionBy(BLOCK).orderBy(key))
+    offset = F.get(F.lit(starts), BLOCK) + through - amount
+    return blocks.withColumn("offset", offset).drop(BLOCK), starts[-1]
+
+
 def running_totals(
-    blocks: DataFrame,
-    order_by: Sequence[str],
-    totals: dict[str, str],
-    group_by: Sequence[str] = (),
+    blocks: DataFrame, order_by: Sequence[str], totals: dict[str, str], group_by: Sequence[str]
 ) -> DataFrame:
     """Add, under each name in `totals`, the sum of its column up to the row, ties included.
 

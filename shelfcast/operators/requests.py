@@ -2,9 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.functions.dates import parse_iso_date
 from shelfcast.operators.skew import spread
+from shelfcast.sources.schemas import REQUEST_LOG
 
 DEFAULT_FORECAST_DAYS = 14
 
@@ -30,6 +32,12 @@ def _has_bad_date(item: Column) -> Column:
     return start_is_bad | end_is_bad
 
 
+def as_logged(decoded: DataFrame) -> DataFrame:
+    """Decoded JSON calls in the form of the request log, where promotion dates are text."""
+    logged_items = StructType.fromDDL(REQUEST_LOG)["items"].dataType
+    return decoded.withColumn("items", F.col("items").cast(logged_items))
+
+
 def reject_reason() -> Column:
     """Why a logged request cannot be answered; null if it can."""
     return (
@@ -41,8 +49,9 @@ def reject_reason() -> Column:
 
 def invalid_requests(log: DataFrame) -> DataFrame:
     """Each request that cannot be answered, once, as logged and with its `reject_reason`."""
-    judged = log.withColumn("reject_reason", reject_reason())
-    return judged.where("reject_reason IS NOT NULL").dropDuplicates(["request_id"])
+    from_decoding = [name for name in log.columns if name == "reject_reason"]
+    checked = log.withColumn("reject_reason", F.coalesce(*from_decoding, reject_reason()))
+    return checked.where("reject_reason IS NOT NULL").dropDuplicates(["request_id"])
 
 
 def valid_requests(log: DataFrame) -> DataFrame:

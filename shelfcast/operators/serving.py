@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.series import array_mean, array_std, count_through, stretch
 from shelfcast.operators.features import LAGS, LOOKBACK_ROWS, SALES_FEATURES
 from shelfcast.operators.history import daily_history, distinct_reports, has_day_key, sku_series
-from shelfcast.operators.ordering import BLOCK, running_totals
+from shelfcast.operators.ordering import in_sorted_blocks, running_totals
 from shelfcast.operators.skew import among_keys, lookup_join
 from shelfcast.session import materialize
 from shelfcast.sources.schemas import DAY_KEY
@@ -51,28 +51,8 @@ def features_as_received(asks: DataFrame, reports: DataFrame) -> DataFrame:
     """
     asks = materialize(asks)
     reports = among_keys(reports.where(has_day_key()), asks, "sku")
-    arrivals = {"opened_at": F.min, "closed_at": F.max}
-    days = daily_history(reports.withColumns(dict.fromkeys(arrivals, F.col("loaded_at"))), arrivals)
-    openings = F.sort_array("series.opened_at")
-    histories = sku_series(days, ["sales", *arrivals]).withColumn("openings", openings)
-
+    views = materialize(_with_known_days(asks, reports))
     moment = F.col("received_at")
-    # With n days known, the latest 28 of them cannot be among the first n - 28 of the series.
-    tail = F.col("history_days") - LOOKBACK_ROWS, F.size("series.date")
-    candidates = F.arrays_zip(
-        *[stretch(f"series.{name}", *tail).alias(name) for name in ["date", "sales", *arrivals]]
-    )
-    known = F.filter("candidates", lambda day: day.opened_at <= moment)
-    views = materialize(
-        lookup_join(asks, histories, ["sku"], "request_id", census=asks)
-        .withColumn("history_days", count_through("openings", moment))
-        .withColumn("candidates", candidates)
-        .select(
-            *asks.columns,
-            F.col("history_days").cast("long"),
-            F.slice(F.reverse(known), 1, LOOKBACK_ROWS).alias("latest"),
-        )
-    )
     still_open = F.filter("latest", lambda day: day.closed_at > moment)
     open_days = views.select("sku", "received_at", F.explode(still_open.date).alias("date"))
     partial_days = (
@@ -95,10 +75,37 @@ def features_as_received(asks: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def _with_known_days(asks: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add the number of `history_days` that had a report by `received_at`, and the `latest` 28.
+
+    Each of those has its final sales, and the arrival of its first and last report.
+    """
+    arrivals = {"opened_at": F.min, "closed_at": F.max}
+    days = daily_history(reports.withColumns(dict.fromkeys(arrivals, F.col("loaded_at"))), arrivals)
+    openings = F.sort_array("series.opened_at")
+    histories = sku_series(days, ["sales", *arrivals]).withColumn("openings", openings)
+    # With n days known, the latest 28 of them cannot be among the first n - 28 of the series.
+    tail = F.col("history_days") - LOOKBACK_ROWS, F.size("series.date")
+    candidates = F.arrays_zip(
+        *[stretch(f"series.{name}", *tail).alias(name) for name in ["date", "sales", *arrivals]]
+    )
+    known = F.filter("candidates", lambda day: day.opened_at <= F.col("received_at"))
+    return (
+        lookup_join(asks, histories, ["sku"], "request_id", census=asks)
+        .withColumn("history_days", count_through("openings", F.col("received_at")))
+        .withColumn("candidates", candidates)
+        .select(
+            *asks.columns,
+            F.col("history_days").cast("long"),
+            F.slice(F.reverse(known), 1, LOOKBACK_ROWS).alias("latest"),
+        )
+    )
+
+
 def _sales_loaded_by(moments: DataFrame, reports: DataFrame) -> DataFrame:
     """For each `sku`, `date` and `received_at`, the day's `sales` that were loaded by then.
 
-    One day may hold a large share of all reports, so its running total is cut up by the minute.
+    One day may hold a large share of all reports, so its running total is taken in blocks.
     """
     open_days = moments.select(*DAY_KEY).distinct()
     recent = reports.where(F.col("date") >= moments.agg(F.min("date")).first()[0])
@@ -106,7 +113,7 @@ def _sales_loaded_by(moments: DataFrame, reports: DataFrame) -> DataFrame:
     wanted = lookup_join(distinct, open_days, DAY_KEY, "record_id", "left_semi", census=recent)
     arrivals = wanted.select(*DAY_KEY, F.col("loaded_at").alias("at"), "sales")
     probes = moments.select(*DAY_KEY, F.col("received_at").alias("at"), F.lit(True).alias("asked"))
-    timeline = materialize(
+    timeline = (
         arrivals.unionByName(probes, allowMissingColumns=True)
         .groupBy(*DAY_KEY, "at")
         .agg(
@@ -114,10 +121,10 @@ def _sales_loaded_by(moments: DataFrame, reports: DataFrame) -> DataFrame:
             F.count("sales").alias("known"),
             F.max("asked").alias("asked"),
         )
-        .withColumn(BLOCK, F.expr("timestampdiff(MINUTE, CAST(date AS TIMESTAMP_NTZ), at)"))
     )
+    blocks = in_sorted_blocks(timeline, [*DAY_KEY, "at"])
     return (
-        running_totals(timeline, ["at"], {"total": "units", "figures": "known"}, group_by=DAY_KEY)
+        running_totals(blocks, ["at"], {"total": "units", "figures": "known"}, group_by=DAY_KEY)
         .where("asked")
         .selectExpr(*DAY_KEY, "at AS received_at", "if(figures > 0, total, NULL) AS sales")
     )

@@ -18,11 +18,11 @@ HOT_KEY_ROWS = 10_000
 # The hashes of this many keys take a few tens of megabytes on an executor.
 MAX_BROADCAST_KEYS = 1_000_000
 
-# A key is hot if it would fill more than one part in so many of a shuffle partition.
+# A key is hot if its rows would fill more than a quarter of an average shuffle partition.
 _PARTS_PER_PARTITION = 4
 
-# Hot keys are spotted among so few of the rows that the least of them shows up about this often.
-_SIGHTINGS = 200
+# Key sizes are estimated from a sample in which the smallest hot key has about this many rows.
+_SAMPLED_ROWS_PER_HOT_KEY = 200
 
 # Pieces much smaller than a partition even out when they are hashed.
 _PIECES_PER_PARTITION = 32
@@ -90,11 +90,12 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> dict[int,
     By their definition there are fewer than `_PARTS_PER_PARTITION` of them per partition.
     """
     partitions = _shuffle_partitions(rows)
-    seen = _SIGHTINGS / max(min_rows, _SIGHTINGS)
-    counts = rows.sample(seen, seed=0).select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    fraction = _SAMPLED_ROWS_PER_HOT_KEY / max(min_rows, _SAMPLED_ROWS_PER_HOT_KEY)
+    hashes = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
+    counts = hashes.rollup("key").count()
     busiest = dict(counts.orderBy(F.desc("count")).take(_PARTS_PER_PARTITION * partitions + 1))
     fair_share = busiest.pop(None, 0) / partitions
-    threshold = max(min_rows * seen, fair_share / _PARTS_PER_PARTITION)
+    threshold = max(min_rows * fraction, fair_share / _PARTS_PER_PARTITION)
     return {key: count / fair_share for key, count in busiest.items() if count > threshold}
 
 

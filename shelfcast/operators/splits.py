@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.features import MODEL_INPUTS
 from shelfcast.operators.history import by_date, latest_date
-from shelfcast.operators.ordering import in_sorted_blocks, running_totals
+from shelfcast.operators.ordering import with_offsets
 from shelfcast.sources.schemas import DAY_KEY
 
 # The held-out window: the latest date and so many days before it.
@@ -29,9 +29,8 @@ def split_by_time(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def sku_codes(rows: DataFrame) -> DataFrame:
     """Number the distinct SKUs from 0 in code point order, without sorting them in one task."""
-    skus = in_sorted_blocks(rows.select("sku").distinct().withColumn("one", F.lit(1)), ["sku"])
-    numbered = running_totals(skus, ["sku"], {"place": "one"})
-    return numbered.selectExpr("sku", "CAST(place - 1 AS INT) AS sku_encoded")
+    numbered, _ = with_offsets(rows.select("sku").distinct(), "sku", F.lit(1))
+    return numbered.selectExpr("sku", "CAST(offset AS INT) AS sku_encoded")
 
 
 def encode_skus(rows: DataFrame, codes: DataFrame) -> DataFrame:
@@ -69,10 +68,9 @@ def _fold(place: Column, starts: list) -> Column:
 
 def _sku_offsets(rows: DataFrame) -> tuple[DataFrame, list[int]]:
     """Each SKU's `days` and the `offset` of its first among all rows, and where the folds start."""
-    skus = in_sorted_blocks(rows.groupBy("sku").agg(F.count("*").alias("days")), ["sku"])
-    offsets = running_totals(skus, ["sku"], {"through": "days"})
-    length = skus.agg(F.sum("days")).first()[0] or 0
-    return offsets.selectExpr("sku", "days", "through - days AS offset"), _fold_starts(length)
+    skus = rows.groupBy("sku").agg(F.count("*").alias("days"))
+    offsets, length = with_offsets(skus, "sku", F.col("days"))
+    return offsets, _fold_starts(length)
 
 
 def _with_positions(rows: DataFrame, offsets: DataFrame) -> DataFrame:

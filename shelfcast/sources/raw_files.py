@@ -3,7 +3,7 @@
 A file is identified by its path and the time it was written, so a replaced file counts as new.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -28,9 +28,9 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return numbered.select("upload_id", F.col("line_no").cast("int"), "uploaded_at", "line")
 
 
-def read_bodies(spark: SparkSession, location: str) -> DataFrame:
+def scan_bodies(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
     """One undecoded forecast call per file, received when the file was written."""
-    return spark.read.text(location, wholetext=True).select(
+    return reader.text(location, wholetext=True).select(
         _file_id().alias("request_id"),
         _written_at().alias("received_at"),
         F.col("value").alias("body"),

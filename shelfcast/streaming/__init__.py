@@ -1,4 +1,4 @@
-"""Structured Streaming jobs that keep stored tables current as Parquet files arrive.
+"""Structured Streaming jobs that keep stored tables current as files arrive.
 
 None of them uses a watermark: no row is dropped for being late, and a copy is recognised however
 long after the original it comes. Each keeps its progress in `checkpoint` under its `output`, and

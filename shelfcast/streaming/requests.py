@@ -5,7 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.jobs.loading import load_days, load_model
 from shelfcast.operators.orders import responses
+from shelfcast.operators.request_json import decode_requests
 from shelfcast.operators.requests import (
+    as_logged,
     invalid_requests,
     named_skus,
     request_traffic,
@@ -14,9 +16,9 @@ from shelfcast.operators.requests import (
 from shelfcast.operators.serving import sku_profiles
 from shelfcast.operators.skew import among_keys
 from shelfcast.session import new_work_folder
-from shelfcast.sources import schemas
+from shelfcast.sources import files, raw_files, schemas
 from shelfcast.sources.table import Table
-from shelfcast.streaming.runner import Pace, drop_copies, read_stream, start
+from shelfcast.streaming.runner import Pace, drop_copies, paced_reader, read_stream, start
 
 
 def follow_requests(
@@ -27,7 +29,7 @@ def follow_requests(
     The model is loaded, and the history condensed to a row per SKU, once at the start.
     """
     regressor = load_model(spark, model)
-    log = read_stream(spark, requests, schemas.REQUEST_LOG, pace)
+    log = _new_requests(spark, requests, pace)
     profiles = Table(spark, new_work_folder(spark)).replace(sku_profiles(load_days(spark, history)))
     answers, quarantine = Table(spark, f"{output}/responses"), Table(spark, f"{output}/quarantine")
 
@@ -36,7 +38,7 @@ def follow_requests(
         quarantine.append(invalid_requests(batch), batch_id)
         answers.append(responses(typed_requests(batch), needed, regressor), batch_id)
 
-    return start(drop_copies(log, "request_id"), store, output, pace)
+    return start(log, store, output, pace)
 
 
 def follow_request_traffic(
@@ -44,9 +46,17 @@ def follow_request_traffic(
 ) -> StreamingQuery:
     """Keep the requests and items per SKU and sliding week current in `traffic`."""
     traffic = Table(spark, f"{output}/traffic")
-    log = drop_copies(read_stream(spark, requests, schemas.REQUEST_LOG, pace), "request_id")
+    log = _new_requests(spark, requests, pace)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         traffic.upsert(batch, ["window_start", "sku"], batch_id=batch_id)
 
     return start(request_traffic(typed_requests(log)), store, output, pace, mode="update")
+
+
+def _new_requests(spark: SparkSession, location: str, pace: Pace) -> DataFrame:
+    """Each request once, from Parquet files of the log or from files like `calls/*.json`."""
+    if files.has_suffix(location, ".json"):
+        bodies = raw_files.scan_bodies(paced_reader(spark, pace), location)
+        return as_logged(decode_requests(bodies))
+    return drop_copies(read_stream(spark, location, schemas.REQUEST_LOG, pace), "request_id")

@@ -1,5 +1,6 @@
 """Streams end with the same table however their input is ordered, cut up and interrupted."""
 
+import json
 import random
 from functools import partial
 
@@ -7,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.errors import InputError, ModelError
+from shelfcast.jobs.forecasting import answer_requests
 from shelfcast.plans import forecasts_sql, streams, streams_sql
 from shelfcast.plans.shop import TABLES, Shop
 from shelfcast.sources.table import Table
 from shelfcast.streaming import accuracy, history, requests
 from shelfcast.streaming.runner import Pace
 from tests import brute_force
-from tests.compare import assert_same_rows, columns_of, run_sql
+from tests.compare import assert_same_rows, columns_of, records, run_sql
 from tests.faults import stop_at_commit
 from tests.shops import HEADER, odd_tables, read_rows, write_rows
 
@@ -121,6 +123,19 @@ def test_requests(spark, odd_shop, inbox, out):
     assert Table(spark, f"{out}/quarantine").read().count() == 11
 
 
+def test_json_files_are_answered_alike_in_a_stream_and_in_a_batch(spark, odd_shop, inbox, out):
+    item = {"sku": "A", "promo_start": "2000-01-01", "promo_end": "2999-01-01", "discount": 30}
+    inbox.mkdir()
+    (inbox / "good.json").write_text(json.dumps({"items": [item]}, indent=2))
+    (inbox / "cut.json").write_text('{"items": [')
+    inputs = Shop(spark, odd_shop).serving_inputs() | {"requests": f"{inbox}/*.json"}
+    requests.follow_requests(spark, **inputs, output=out).awaitTermination()
+    (answer,) = records(answer_requests(spark, **inputs, output=f"{out}2").drop("generated_at"))
+    assert_table(spark, f"{out}/responses", [answer])
+    for side_table in (f"{out}/quarantine", f"{out}2/invalid_requests"):
+        assert_table(spark, side_table, [{"body": '{"items": [', "reject_reason": "bad_json"}])
+
+
 @pytest.mark.parametrize(("absent", "failure"), [("model", ModelError), ("history", InputError)])
 def test_requests_are_not_followed_without_model_and_history(spark, odd_shop, out, absent, failure):
     inputs = Shop(spark, odd_shop).serving_inputs() | {absent: f"{out}-nowhere"}
