@@ -10,7 +10,7 @@ from shelfcast.operators import splits
 from shelfcast.operators.corrections import feature_changes, winning_changes
 from shelfcast.operators.features import add_features
 from shelfcast.operators.history import latest_date
-from shelfcast.session import materialize, run_together
+from shelfcast.session import as_work_table, materialize, run_together
 from shelfcast.sources import schemas
 from shelfcast.sources.inputs import read_input
 from shelfcast.sources.table import DELETED, Table
@@ -38,14 +38,17 @@ def refresh_features(
 
 
 def load_matrix(spark: SparkSession, features: str) -> tuple[DataFrame, DataFrame]:
-    """The model matrix of a stored feature table, and the SKU codes that it uses."""
+    """The model matrix of a stored feature table, and the SKU codes that it uses.
+
+    The matrix is stored, so that the codes are joined once and not on every pass of training.
+    """
     rows = read_input(spark, features, schemas.FEATURES)
     codes, last_day = _codes_and_last_day(rows)
-    return splits.model_matrix(rows, codes, last_day), codes
+    return as_work_table(splits.model_matrix(rows, codes, last_day)), codes
 
 
 def derive_matrix(spark: SparkSession, history: str) -> tuple[DataFrame, DataFrame]:
-    """Like `load_matrix`, but straight from a history whose features are not stored."""
+    """The model matrix, not stored, and the SKU codes, straight from a history."""
     rows, (codes, last_day) = run_together(
         spark,
         [
@@ -58,7 +61,7 @@ def derive_matrix(spark: SparkSession, history: str) -> tuple[DataFrame, DataFra
 
 def _codes_and_last_day(rows: DataFrame) -> tuple[DataFrame, datetime.date | None]:
     last_day = latest_date(rows)
-    return materialize(splits.train_sku_codes(rows, last_day)), last_day
+    return as_work_table(splits.train_sku_codes(rows, last_day)), last_day
 
 
 def write_training_sets(spark: SparkSession, history: str, output: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import TARGET_MAPE, absolute_error, error_measures
 from shelfcast.operators.skew import lookup_join
+from shelfcast.session import materialize
 from shelfcast.sources.schemas import DAY_KEY
 
 _TIE = 1e-9
@@ -51,7 +52,7 @@ def worst_skus(archive: DataFrame, days: DataFrame, per_month: int = 10) -> Data
     The month's total comes from an aggregate and not from the window, which lets Spark cut each
     task's rows down to the top ones before they are ranked.
     """
-    errors = (
+    errors = materialize(
         with_actuals(archive, days)
         .groupBy(F.trunc("date", "month").alias("month_start"), "sku")
         .agg(F.count("*").alias("scored"), F.round(F.sum(absolute_error()), 2).alias("abs_error"))

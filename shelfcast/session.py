@@ -83,7 +83,7 @@ def iterating(checkpoint_every: int = 5) -> Iterator[Callable[[DataFrame], DataF
 
 
 def as_work_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: for wide rows that are read often and only in part."""
+    """Like `materialize`, but as Parquet, of which Spark knows the size and can read just parts."""
     folder = new_work_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
