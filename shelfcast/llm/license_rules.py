@@ -23,11 +23,11 @@ class Rule(NamedTuple):
     sentences: str
 
 
-# Every rule needs a sentence with one of these stems, so texts without any are passed over.
-NOTICE_STEMS = ["licen", "copyright", "permission", "redistribut", "rights", "domain", "commons"]
-
-# A sentence with one of these stems is legal text, known or not.
-LEGAL_STEMS = [*NOTICE_STEMS, "warrant", "liable", "under"]
+# Every known sentence has one of these stems, so all other text is passed over.
+LEGAL_STEMS = """
+    licen copyright permission redistribut rights domain endorse warrant liable under subject
+    governed
+""".split()
 
 _UNDER = (
     r"(?:(?<!not )(?:licen[cs]ed|released|distributed|published|available|provided|modify it) under"
@@ -35,7 +35,7 @@ _UNDER = (
     r"(?: the terms(?: and conditions)? of)?(?: the| an?)? "
 )
 _VERSION = r"(?: licen[cs]e)?(?: as published by the free software foundation)?(?: either)?"
-_VERSION += r"(?: version| v)? ?"
+_VERSION += r"(?: version| ?v)? ?"
 _CREATIVE_COMMONS = r"(?:cc by|creative commons attribution)"
 _NON_COMMERCIAL, _SHARE_ALIKE = r" (?:nc|non ?commercial)", r" (?:sa|share ?alike)"
 _NO_DERIVATIVES = r" (?:nd|no ?deriv(?:ative)?s)"

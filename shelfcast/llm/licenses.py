@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import texts
-from shelfcast.llm.license_rules import CATEGORIES, LEGAL_STEMS, NOTICE_STEMS, RULES, SENTENCES
+from shelfcast.llm.license_rules import CATEGORIES, LEGAL_STEMS, RULES, SENTENCES
 
 UNKNOWN = "unknown"
 
@@ -44,7 +44,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         texts(docs)
         .select("doc_id", F.lower("text").alias("lowered"))
         .withColumn(
-            "sentence_ids", F.when(_has_any(lowered, NOTICE_STEMS), identified).otherwise(F.array())
+            "sentence_ids", F.when(_has_any(lowered, LEGAL_STEMS), identified).otherwise(F.array())
         )
         .withColumn("matched", F.when(has_sentences, _matched_rules(sentence_ids)))
         .select(
