@@ -42,10 +42,20 @@ def rank(doc_id: int | None) -> float:
 
 def runs(marked: list[bool]) -> list[tuple[int, int]]:
     """The start and end of each longest run of true values."""
-    changes = [ix for ix, pair in enumerate(zip([False, *marked], [*marked, False])) if sum(pair) == 1]
+    neighbours = zip([False, *marked], [*marked, False])
+    changes = [ix for ix, (before, after) in enumerate(neighbours) if before != after]
     return list(zip(changes[::2], changes[1::2]))
 
 
+def components(pairs) -> dict:
+    """For each linked node but the smallest of its component, that smallest."""
+    groups = {}
+    for pair in pairs:
+        merged = set(pair).union(*[groups.get(node, ()) for node in pair])
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items() if node != min(group)}
+
+
 def overlapping_rows(seed: int = 0) -> list[tuple]:
     """Documents that share passages in many ways, and odd ones of every kind."""
     draw = random.Random(seed)
