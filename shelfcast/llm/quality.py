@@ -1,12 +1,12 @@
 """A quality classifier that asks which of two dictionaries compresses a text better.
 
 One zstandard dictionary is built from good texts and one from bad. The difference between a text's
-two compressed sizes, normalised, is turned into a probability by a logistic calibration on labelled
-texts that neither dictionary has seen.
+two compressed sizes, normalised by its size without a dictionary, is turned into a probability by a
+logistic calibration on labelled texts that neither dictionary has seen.
 
-A text that mostly repeats itself gains little from any dictionary, and a short one shows little
-either way. So the calibration reads the difference both per compressed and per raw byte, beside the
-ratio of those two sizes.
+A difference near zero means one thing for a short text, and another for one that repeats itself and
+gains nothing from any dictionary. So the calibration also allows for the text's length and for how
+well it compresses.
 """
 
 from collections.abc import Iterator, Sequence
@@ -46,14 +46,18 @@ class QualityModel:
 
     def measures(self, strings: pa.Array) -> np.ndarray:
         """The inputs of the calibration, one row per whole text. Null is the empty text."""
-        compressors = [_compressor(self.good), _compressor(self.bad)]
-        sizes = np.zeros((len(strings), 3))
+        compressors = [_compressor(dictionary) for dictionary in (b"", self.good, self.bad)]
+        sizes = np.zeros((len(strings), 4))
         for row, text in enumerate(strings.cast(pa.binary())):
-            if raw := text.as_py():
-                sizes[row] = len(raw), *(len(each.compress(raw)) for each in compressors)
-        raw, by_good, by_bad = sizes.T + _SMOOTHING_BYTES
-        difference, compressed = by_bad - by_good, (by_bad + by_good) / 2
-        columns = [difference / compressed, difference / raw, np.log(compressed / raw)]
+            if data := text.as_py():
+                sizes[row] = len(data), *(len(each.compress(data)) for each in compressors)
+        raw, plain, by_good, by_bad = sizes.T + _SMOOTHING_BYTES
+        columns = [
+            (by_bad - by_good) / plain,
+            (plain - by_good) / plain,
+            np.log((by_bad + by_good) / (2 * raw)),
+            np.log(raw / _SMOOTHING_BYTES),
+        ]
         return np.column_stack([np.ones(len(raw)), *columns])
 
     def score(self, text: Column) -> Column:
@@ -98,7 +102,8 @@ def train_quality_model(
             measures = pa.array(list(uncalibrated.measures(batch["text"])), pa.list_(pa.float64()))
             yield pa.record_batch({"label": batch["label"], "measures": measures})
 
-    measured = sample.where(~for_dictionary).mapInArrow(measure, "label int, measures array<double>")
+    unseen = sample.where(~for_dictionary)
+    measured = unseen.mapInArrow(measure, "label int, measures array<double>")
     cases = measured.orderBy(F.xxhash64("measures"), "label").limit(sample_rows).toArrow()
     width = uncalibrated.measures(pa.array([""])).shape[1]
     inputs = np.reshape(cases["measures"].to_pylist(), (-1, width))
