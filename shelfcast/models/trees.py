@@ -3,7 +3,6 @@
 A tree is an array of `NODE`s with the root first. `inputs` has one line per feature.
 """
 
-import heapq
 from collections.abc import Sequence
 
 import numpy as np
@@ -56,13 +55,14 @@ def total_score(trees: Sequence[np.ndarray], inputs: Sequence[np.ndarray]) -> np
     return total
 
 
-def take_step(tree: np.ndarray, inputs: np.ndarray, residual: np.ndarray, rate: float) -> tuple:
-    """Take `rate` times each leaf's mean off `residual`; return each node's rows and old sum."""
-    leaves = reached_leaves(tree, inputs)
-    counts = np.bincount(leaves, minlength=len(tree))
-    sums = np.bincount(leaves, residual, minlength=len(tree))
-    residual -= (rate * sums / np.maximum(counts, 1)).take(leaves)
-    return counts, sums
+def leaf_nodes(tree: np.ndarray) -> np.ndarray:
+    """The nodes that are leaves."""
+    return np.flatnonzero(tree["feature_ix"] == LEAF)
+
+
+def leaf_numbers(tree: np.ndarray, inputs: Sequence[np.ndarray]) -> np.ndarray:
+    """Which of the `leaf_nodes` each row ends in."""
+    return (np.cumsum(tree["feature_ix"] == LEAF) - 1).take(reached_leaves(tree, inputs))
 
 
 def bin_edges(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -76,44 +76,16 @@ def bin_edges(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.append(values, [np.inf] * (BINS - len(values)))
 
 
-def grow(
-    bins: np.ndarray, residual: np.ndarray, max_depth: int, max_leaves: int, min_leaf_rows: int
-) -> np.ndarray:
-    """The splits between bin numbers that lower the squared error most. Leaf values are left 0."""
-    widths = bins.max(axis=1).astype(int) + 1
-    feature_of = np.repeat(np.arange(len(bins)), widths)
-    bin_of = np.concatenate([np.arange(width) for width in widths])
-    # Any sum of these weights tells both the rows, as its nearest whole number, and their residual.
-    weights = 1 + residual / (4 * np.abs(residual).sum() + 1e-300)
-    nodes, candidates = [leaf()], []
-
-    def weights_up_to_each_bin(rows: np.ndarray) -> np.ndarray:
-        chosen = weights.take(rows)
-        per_bin = [np.bincount(line, chosen, n) for line, n in zip(bins.take(rows, axis=1), widths)]
-        return np.concatenate(per_bin).cumsum() - feature_of * chosen.sum()
-
-    def consider(node: int, depth: int, rows: np.ndarray, left: np.ndarray) -> None:
-        if depth >= max_depth or len(rows) < 2 * min_leaf_rows:
-            return
-        left_rows = np.rint(left)
-        surplus = left - left_rows * (left[-1] / len(rows))
-        balance = left_rows * (len(rows) - left_rows)
-        least_balance = min_leaf_rows * (len(rows) - min_leaf_rows)
-        gains = (balance >= least_balance) * surplus**2 / np.maximum(balance, 1)
-        cut = int(gains.argmax())
-        if gains[cut] > 0:
-            heapq.heappush(candidates, (-gains[cut] * len(rows), node, depth, cut, rows, left))
-
-    everything = np.arange(len(residual))
-    consider(0, 0, everything, weights_up_to_each_bin(everything))
-    while candidates and len(nodes) < 2 * max_leaves - 1:
-        _, node, depth, cut, rows, of_parent = heapq.heappop(candidates)
-        goes_left = bins[feature_of[cut]].take(rows) <= bin_of[cut]
-        sides = enumerate([rows.compress(goes_left), rows.compress(~goes_left)], len(nodes))
-        nodes[node] = feature_of[cut], bin_of[cut], len(nodes), len(nodes) + 1, 0.0
-        nodes += [leaf(), leaf()]
-        (small, small_rows), (large, large_rows) = sorted(sides, key=lambda side: len(side[1]))
-        of_small = weights_up_to_each_bin(small_rows)
-        consider(small, depth + 1, small_rows, of_small)
-        consider(large, depth + 1, large_rows, of_parent - of_small)
-    return np.array(nodes, NODE)
+def best_cuts(rows: np.ndarray, sums: np.ndarray, min_leaf_rows: int) -> np.ndarray:
+    """For each leaf, the largest fall in squared error, and the bin after which a cut gives it.
+
+    `rows` and `sums` of residuals have a line per leaf and a column per bin. The fall is 0 if no
+    cut leaves `min_leaf_rows` on both sides.
+    """
+    left_rows, left_sums = rows.cumsum(axis=1), sums.cumsum(axis=1)
+    all_rows = left_rows[:, -1:]
+    right_rows = all_rows - left_rows
+    surplus = left_sums - left_rows * left_sums[:, -1:] / all_rows
+    is_allowed = np.minimum(left_rows, right_rows) >= max(min_leaf_rows, 1)
+    gains = is_allowed * surplus**2 * all_rows / np.maximum(left_rows * right_rows, 1)
+    return np.stack([gains.max(axis=1), gains.argmax(axis=1)])

@@ -7,7 +7,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
-from shelfcast.models import boosting, trees
+from shelfcast.models import trees
 from shelfcast.models.boosting import ShardedLearner
 from shelfcast.models.learner import Settings
 from shelfcast.models.spark_ml import as_ensemble
@@ -31,37 +31,52 @@ def depth(tree: np.ndarray, node: int = 0) -> int:
     return 0 if feature == trees.LEAF else 1 + max(depth(tree, left), depth(tree, right))
 
 
-def test_the_first_split_is_the_best_of_all_possible_ones():
-    draw = np.random.default_rng(1)
-    inputs = draw.integers(0, 30, (4, 500), np.uint8)
-    residual = draw.normal(size=500) + (inputs[2] > 11)
+def as_arrays(rows) -> tuple[np.ndarray, np.ndarray]:
+    table = rows.toPandas()
+    return table[MODEL_INPUTS].to_numpy(float).T, table["sales"].to_numpy(float)
 
-    def squared_error(feature: int, threshold: float) -> float:
-        left = inputs[feature] <= threshold
-        return sum(side.var() * len(side) for side in (residual[left], residual[~left]))
 
-    cuts = [(feature, threshold) for feature in range(4) for threshold in range(29)]
-    root = trees.grow(inputs, residual, max_depth=1, max_leaves=2, min_leaf_rows=1)[0]
-    assert (root["feature_ix"], root["threshold"]) == min(cuts, key=lambda c: squared_error(*c))
+def test_the_first_split_is_the_best_over_all_shards(train_and_test):
+    train, _ = train_and_test
+    (inputs, sales), learner = as_arrays(train), ShardedLearner(train, shard_rows=400)
 
+    def squared_error(feature: int, threshold: float) -> float:
+        left = inputs[feature] <= threshold
+        return sum(side.var() * len(side) for side in (sales[left], sales[~left]) if len(side))
 
-@pytest.mark.parametrize(("max_depth", "max_leaves"), [(3, 31), (8, 5)])
-def test_trees_keep_to_their_limits(max_depth, max_leaves):
-    draw = np.random.default_rng(2)
-    inputs, residual = draw.integers(0, 255, (5, 3000), np.uint8), draw.normal(size=3000)
-    tree = trees.grow(inputs, residual, max_depth, max_leaves, 20)
-    _, leaf_rows = np.unique(trees.reached_leaves(tree, inputs), return_counts=True)
-    assert 1 < depth(tree) <= max_depth
-    assert len(leaf_rows) <= max_leaves
-    assert leaf_rows.min() >= 20
+    root = learner.fit(Settings(trees=1, max_depth=1, inputs_per_level=16)).trees[0][0]
+    least = min(squared_error(place, cut) for (place, _), cut in np.ndenumerate(learner.edges))
+    assert squared_error(root["feature_ix"], root["threshold"]) == pytest.approx(least)
 
 
-def test_leaf_values_come_from_all_rows_of_all_shards(train_and_test):
+@pytest.mark.parametrize(("max_depth", "max_leaves"), [(8, 31), (3, 31), (8, 5)])
+def test_every_leaf_is_the_rate_times_the_mean_residual_of_the_trees_before(
+    train_and_test, max_depth, max_leaves
+):
     train, _ = train_and_test
-    model = ShardedLearner(train, shard_rows=400).fit(Settings(trees=1, learning_rate=1.0))
-    leaves = model.predict(train).groupBy("predicted_sales").avg("sales").collect()
-    assert len(leaves) > 4
-    assert [mean for _, mean in leaves] == pytest.approx([value for value, _ in leaves])
+    settings = Settings(trees=24, max_depth=max_depth, max_leaves=max_leaves, trees_at_once=14)
+    model = ShardedLearner(train, shard_rows=400).fit(settings)
+    inputs, residual = as_arrays(train)
+    assert len(residual) > 8 * 400 and len(model.trees) == 24
+    start = residual.mean()
+    for tree in model.trees:
+        reached = trees.reached_leaves(tree, inputs)
+        assert 1 < depth(tree) <= max_depth and len(trees.leaf_nodes(tree)) <= max_leaves
+        for node in trees.leaf_nodes(tree):
+            own = residual[reached == node] - start
+            assert len(own) >= settings.min_leaf_rows
+            assert tree["leaf_value"][node] - start == pytest.approx(0.05 * own.mean(), abs=1e-9)
+        residual, start = residual - tree["leaf_value"][reached], 0
+
+
+def test_a_signal_that_lies_in_few_of_many_shards_is_learnt(spark):
+    rare = F.col("id") < 20
+    blank = dict.fromkeys(MODEL_INPUTS, F.lit(0.0)) | {"date": F.lit(LAST_DAY), "sku": F.col("id")}
+    signal = {"is_holiday": rare.cast("double"), "sales": F.when(rare, 500).otherwise(10)}
+    rows = spark.range(4000).withColumns(blank | signal)
+    model = ShardedLearner(rows, shard_rows=20).fit(Settings(12, learning_rate=0.5, max_depth=2))
+    for row in model.predict(rows).select("sales", "predicted_sales").distinct().collect():
+        assert row.predicted_sales == pytest.approx(row.sales, abs=0.2)
 
 
 def test_many_shards_learn_as_well_as_one(train_and_test):
@@ -74,18 +89,6 @@ def test_many_shards_learn_as_well_as_one(train_and_test):
     assert cut_up.mae < 0.6 * cut_up.baseline_mae
 
 
-def test_pools_that_must_take_turns_learn_as_well(train_and_test, monkeypatch):
-    train, test = train_and_test
-
-    def error() -> float:
-        return evaluate(ShardedLearner(train).fit(Settings(trees=300)).predict(test)).mae
-
-    all_at_once = error()
-    monkeypatch.setattr(boosting, "PROPOSERS", 2)
-    monkeypatch.setattr(boosting, "MAX_POOL_ROWS", boosting.MIN_POOL_ROWS)
-    assert all_at_once != error() < 1.03 * all_at_once
-
-
 def test_the_model_is_the_same_after_repartitioning_and_losing_cached_work(spark, train_and_test):
     train, _ = train_and_test
     expected = ShardedLearner(train).fit(Settings(trees=250))
