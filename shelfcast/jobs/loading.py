@@ -30,10 +30,15 @@ from shelfcast.sources.table import Table
 
 
 def load_reports(spark: SparkSession, location: str) -> DataFrame:
-    """Sales rows as they were delivered. If they have no `record_id`, each gets one of its own."""
+    """Sales rows as they were delivered. If they have no `record_id`, each gets one of its own.
+
+    An uploaded line restates its day, so of ingested uploads only each day's newest line counts.
+    """
     rows = _history_rows(spark, location)
     if "record_id" in rows.columns:
         return rows
+    if set(UPLOAD_ORDER) <= set(rows.columns):
+        return newest_per_day(rows, UPLOAD_ORDER).withColumn("record_id", F.xxhash64(*UPLOAD_ORDER))
     return rows.withColumn("record_id", F.monotonically_increasing_id())
 
 
@@ -105,26 +110,30 @@ def load_supplied(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
     )
 
 
-def load_model(spark: SparkSession, location: str) -> Model:
+def load_model(spark: SparkSession, location: str, metadata: str = "") -> Model:
     """The model to answer requests with.
 
-    `location` is a folder of supplied models, a model store, or a user's own regressor whose
-    optional metadata lies beside it under the same name with the ending `.json`.
+    `location` is a folder of supplied models, a model store, or a user's own regressor. The last
+    may have a `metadata` file; by default, one beside it of the same name that ends in `.json`.
     """
     location = location.rstrip("/")
     if not files.exists(spark, location):
         raise ModelError(f"Model not found: {location}")
     is_spark_ml = files.exists(spark, f"{location}/metadata")
     if is_spark_ml or files.is_file(spark, location):
-        metadata = f"{posixpath.splitext(location)[0]}.json"
-        return load_foreign(spark, location, metadata if files.exists(spark, metadata) else None)
+        beside = f"{posixpath.splitext(location)[0]}.json"
+        if not metadata and files.exists(spark, beside):
+            metadata = beside
+        return load_foreign(spark, location, metadata)
+    if metadata:
+        raise ModelError(f"The models in {location} have their own metadata and take no other")
     if files.exists(spark, f"{location}/supplied_models.parquet"):
         return active_model(*load_supplied(spark, location))
     return ModelStore(spark, location).load()
 
 
 def load_for_serving(
-    spark: SparkSession, requests: str, history: str, model: str
+    spark: SparkSession, requests: str, history: str, model: str, metadata: str = ""
 ) -> tuple[DataFrame, DataFrame, Model]:
     """The request log, the days of the SKUs that it asks about, and the model."""
 
@@ -132,7 +141,8 @@ def load_for_serving(
         log = load_request_log(spark, requests)
         return log, load_days(spark, history, skus=named_skus(log))
 
-    regressor, (log, days) = run_together(spark, [partial(load_model, spark, model), log_and_days])
+    loads = [partial(load_model, spark, model, metadata), log_and_days]
+    regressor, (log, days) = run_together(spark, loads)
     return log, days, regressor
 
 

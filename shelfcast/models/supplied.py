@@ -64,11 +64,20 @@ def usable(models: DataFrame, trees: DataFrame) -> list[Row]:
     return sorted(models.join(passed, "model_id").collect())
 
 
+def metadata_of(listing: Row) -> dict:
+    """A metadata row in the form in which it is saved."""
+    stated = {key: listing[key] for key in ("model_id", "feature_cols", "test_mape", "test_mae")}
+    return stated | {"supplied_at": listing.supplied_at.isoformat()}
+
+
+def trees_of(listing: Row, trees: DataFrame) -> DataFrame:
+    """The trees that belong to a metadata row."""
+    return trees.where(F.col("model_id") == listing.model_id)
+
+
 def load(listing: Row, trees: DataFrame) -> TreeEnsemble:
     """The model that a metadata row stands for."""
-    metadata = {key: listing[key] for key in ("model_id", "feature_cols", "test_mape", "test_mae")}
-    metadata["supplied_at"] = listing.supplied_at.isoformat()
     try:
-        return TreeEnsemble.from_rows(trees.where(F.col("model_id") == listing.model_id), metadata)
+        return TreeEnsemble.from_rows(trees_of(listing, trees), metadata_of(listing))
     except ModelError as fault:
         raise ModelError(f"Supplied model {listing.model_id} cannot serve. {fault}") from fault

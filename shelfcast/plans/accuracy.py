@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.jobs.loading import load_supplied
 from shelfcast.jobs.training import import_models
 from shelfcast.models import supplied
+from shelfcast.models.health import check_model_files
 from shelfcast.operators import accuracy, holdout
 from shelfcast.operators.splits import train_and_test
 from shelfcast.plans.shop import Shop
@@ -13,7 +14,12 @@ from shelfcast.session import new_work_folder
 
 def supplied_model_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Install the ready-made models, and tell of each whether it can serve."""
-    return import_models(spark, data_dir, new_work_folder(spark))
+    return import_models(spark, data_dir, new_work_folder(spark)).drop("held_back")
+
+
+def model_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model file loads and scores with its own metadata, and the error it states."""
+    return check_model_files(Shop(spark, data_dir).read("model_files"))
 
 
 def supplied_model_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ TABLES = {
     "forecast_archive": schemas.FORECAST_ARCHIVE,
     "supplied_models": schemas.SUPPLIED_MODELS,
     "model_trees": schemas.MODEL_TREES,
+    "model_files": schemas.MODEL_FILES,
 }
 
 

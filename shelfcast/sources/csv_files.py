@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.errors import InputError
 from shelfcast.sources.schemas import require_columns
-from shelfcast.sources.versions import FULL, Versions
+from shelfcast.sources.versions import Versions
 
 MIN_SKU_BUCKETS = 16
 ROWS_PER_SKU_BUCKET = 5_000_000
@@ -39,7 +39,7 @@ def read_csv(spark: SparkSession, location: str, schema: str) -> DataFrame:
 def export_csv(rows: DataFrame, location: str) -> None:
     """Replace the export at `location` by `rows`."""
     notes = {"schema": rows.schema.jsonValue()}
-    with Versions(rows.sparkSession, location).writing(FULL, notes) as folder:
+    with Versions(rows.sparkSession, location).writing(notes) as folder:
         rows.write.options(**_DIALECT).csv(folder)
 
 
@@ -56,19 +56,19 @@ def export_csv_by_sku(rows: DataFrame, location: str) -> None:
         .sortWithinPartitions("sku_bucket", "sku", *rows.drop("sku").columns)
     )
     notes = {"schema": rows.schema.jsonValue(), "sku_buckets": buckets}
-    with Versions(rows.sparkSession, location).writing(FULL, notes) as folder:
+    with Versions(rows.sparkSession, location).writing(notes) as folder:
         arranged.write.options(**_DIALECT).partitionBy("sku_bucket").csv(folder)
 
 
 def read_export(spark: SparkSession, location: str, sku: str | None = None) -> DataFrame:
     """Read the latest export back: all of it, or one SKU from its own folder alone."""
     versions = Versions(spark, location)
-    current = versions.current()
-    if not current:
+    latest = versions.latest()
+    if latest is None:
         raise InputError(f"Nothing has been exported to {location}")
-    notes = versions.notes(current[-1])
+    notes = latest.notes
     reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n")
-    rows = reader.schema(StructType.fromJson(notes["schema"])).csv(versions.folder(current[-1]))
+    rows = reader.schema(StructType.fromJson(notes["schema"])).csv(versions.folder(latest.name))
     # An exported SKU is never null, so a null read back is the empty text.
     rows = rows.fillna("", [name for name in rows.columns if name == "sku"])
     if sku is not None:

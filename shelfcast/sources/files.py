@@ -46,10 +46,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []
-    # Joined in the JVM: a stream commits every batch, and fetching entries one by one is slow.
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
-    lines = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
-    return sorted(name for name in map(posixpath.basename, lines) if not name.startswith("."))
+    names = [entry.getPath().getName() for entry in system.listStatus(path)]
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:

@@ -44,6 +44,7 @@ TREE_NODES = """
     >>
 """
 
+MODEL_FILES = "file_id bigint, model binary, metadata string"
 MODEL_TREES = f"tree_id bigint, model_id bigint, {TREE_NODES}"
 
 FEATURES = f"""

@@ -1,56 +1,81 @@
-"""Stored tables with all-or-nothing replace, append and upsert on plain Parquet or JSON files."""
+"""Stored tables with all-or-nothing replace, append and upsert on plain Parquet or JSON files.
 
+A table is a list of layers, one folder each. A write adds a layer, and the newest layers are merged
+once they outweigh the one below them. So their number, and how often a row is rewritten, grow only
+with the logarithm of the table's size, and small writes leave a large base alone.
+"""
+
+import math
+import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.errors import InputError
 from shelfcast.sources import files
-from shelfcast.sources.versions import CHANGES, FULL, Version, Versions
+from shelfcast.sources.versions import Versions
 
 DELETED = "_deleted"
-_VERSION = "_version"
-_WRITES_BETWEEN_SIZE_CHECKS = 8
+
+# What a lookup reads of a large layer for each key, at most and roughly.
+BUCKET_BYTES = 64 << 20
+
+_VERSION, _BUCKET = "_version", "_bucket"
+_LAYERS_PER_MERGE = 8
 
 
 class Table:
     """A table at `location`.
 
-    Appends and upserts write only the new rows. Given a `batch_id`, they take effect once however
-    often they are repeated, which makes them safe to call from a restarted stream.
+    Appends and upserts write only the new rows. Given a rising `batch_id`, they take effect once
+    however often they are repeated, which makes them safe to call from a restarted stream. With
+    `lookup_by`, large layers are written in buckets of these columns for `lookup`.
     """
 
-    def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        file_format: str = "parquet",
+        lookup_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.versions = Versions(spark, location)
         self.file_format = file_format
+        self.lookup_by = list(lookup_by)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self.versions.committed())
+        return self.versions.count() > 0
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned frame."""
-        current = self._current()
-        notes = self.versions.notes(current[-1])
-        rows = self._merged(current, notes).select(*StructType.fromJson(notes["schema"]).names)
-        if DELETED in rows.columns:
-            rows = rows.where(f"{DELETED} IS NOT TRUE")
-        return rows.drop(DELETED, _VERSION)
+        notes = self._notes()
+        return _visible(self._merged(notes["layers"], notes))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that equal one of `wanted` in `lookup_by`, read from their buckets alone."""
+        notes, keys = self._notes(), wanted.select(*self.lookup_by).distinct()
+        most = max(layer["buckets"] for layer in notes["layers"])
+        buckets = None
+        if most > 1:
+            buckets = [row[0] for row in keys.select(self._bucket(most)).distinct().collect()]
+        return _visible(self._merged(notes["layers"], notes, keys, buckets))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table, and return them as stored.
 
         A table with folders by `partition_by` takes no appends or upserts.
         """
-        self._write(rows, FULL, partition_by=list(partition_by))
+        notes = {"format": self.file_format, "partition_by": list(partition_by)}
+        self._add_layer(rows, notes, below=[])
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add `rows`."""
-        self._write(rows, CHANGES, batch_id)
+        self._change(rows, batch_id)
 
     def upsert(
         self,
@@ -64,52 +89,104 @@ class Table:
         Of the rows ever written for a key, the greatest in `newest_by` counts, then the one
         written last. Removals are remembered, so an older row cannot bring a key back.
         """
-        numbered = rows.withColumn(_VERSION, F.lit(self.versions.next_number()).cast("long"))
-        self._write(numbered, CHANGES, batch_id, keys=list(keys), newest_by=[*newest_by, _VERSION])
+        numbered = rows.withColumn(_VERSION, F.lit(self.versions.count() + 1).cast("long"))
+        self._change(numbered, batch_id, keys=list(keys), newest_by=[*newest_by, _VERSION])
 
     def compact(self) -> None:
-        """Fold the changes into one full version, so that reads need not merge them."""
-        current = self._current()
-        notes = self.versions.notes(current[-1])
-        with self.versions.writing(FULL, notes, "compaction", current[-1].number) as folder:
-            self._merged(current, notes).write.format(notes["format"]).save(folder)
-
-    def _current(self) -> list[Version]:
-        current = self.versions.current()
-        if not current:
+        """Fold all layers into one, so that reads need not merge them."""
+        self._merge_from(0, self._notes())
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that new readers no longer need, for a retention job to expire."""
+        *earlier, latest = self.versions.committed()
+        needed = {layer["name"] for layer in latest.notes["layers"]}
+        return [self.versions.folder(old.name) for old in earlier if old.name not in needed]
+
+    def _notes(self) -> dict:
+        latest = self.versions.latest()
+        if latest is None:
             raise InputError(f"No table has been stored at {self.versions.location}")
-        return current
-
-    def _merged(self, current: list[Version], notes: dict) -> DataFrame:
-        """The newest row of each key. Only keys that changed since the base are ranked."""
-        reader = self.spark.read.format(notes["format"])
-        load = reader.schema(StructType.fromJson(notes["schema"])).load
-        folders = [self.versions.folder(version) for version in current]
-        if "keys" not in notes or len(folders) == 1:
-            return load(folders)
-        base, changes, keys = load(folders[0]), load(folders[1:]), notes["keys"]
+        return latest.notes
+
+    def _change(self, rows: DataFrame, batch_id: int | None, **ranking) -> None:
+        notes = self._notes() if self.exists() else {"format": self.file_format, "layers": []}
+        if batch_id is not None:
+            if batch_id <= notes.get("last_batch", -1):
+                return
+            notes["last_batch"] = batch_id
+        notes = self._add_layer(rows, notes | ranking, notes["layers"])
+        sizes = [layer["bytes"] for layer in notes["layers"]]
+        candidates = range(len(sizes) - _LAYERS_PER_MERGE + 1)
+        outweighed = [first for first in candidates if sizes[first] <= sum(sizes[first + 1 :])]
+        if outweighed:
+            self._merge_from(outweighed[0], notes)
+        elif self.lookup_by and sizes[-1] > BUCKET_BYTES:
+            self._merge_from(len(sizes) - 1, notes)
+
+    def _merge_from(self, first: int, notes: dict) -> None:
+        below, merging = notes["layers"][:first], notes["layers"][first:]
+        fill = sum(layer["bytes"] for layer in merging) / BUCKET_BYTES
+        # With powers of two, a key's bucket in the largest layer tells it for all others.
+        buckets = 2 ** math.ceil(math.log2(fill)) if self.lookup_by and fill > 1 else 1
+        self._add_layer(self._merged(merging, notes), notes, below, buckets)
+
+    def _add_layer(self, rows: DataFrame, notes: dict, below: list, buckets: int = 1) -> dict:
+        notes = notes | {"schema": rows.schema.jsonValue()}
+        folders_by = notes.get("partition_by")
+        if buckets > 1:
+            rows = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+            folders_by = [_BUCKET]
+        with self.versions.writing(notes) as folder:
+            rows.write.save(folder, notes["format"], partitionBy=folders_by)
+            layer = {
+                "name": posixpath.basename(folder),
+                "bytes": files.size_in_bytes(self.spark, folder),
+                "buckets": buckets,
+                "may_be_newer": len(notes.get("newest_by", ())) > 1,
+            }
+            notes["layers"] = [*below, layer]
+        return notes
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.lookup_by), buckets)
+
+    def _folders(self, layer: dict, buckets: list[int] | None) -> list[str]:
+        folder = self.versions.folder(layer["name"])
+        if buckets is None or layer["buckets"] == 1:
+            return [folder]
+        wanted = {f"{folder}/{_BUCKET}={bucket % layer['buckets']}" for bucket in buckets}
+        return [location for location in sorted(wanted) if files.exists(self.spark, location)]
+
+    def _merged(
+        self,
+        layers: list[dict],
+        notes: dict,
+        wanted: DataFrame | None = None,
+        buckets: list[int] | None = None,
+    ) -> DataFrame:
+        """The newest row of each key. Only keys that changed since the lowest layer are ranked."""
+        schema = StructType.fromJson(notes["schema"])
+        reader = self.spark.read.format(notes["format"]).schema(schema)
+        reader.option("recursiveFileLookup", not notes.get("partition_by"))
+
+        def load(some: list[dict]) -> DataFrame:
+            rows = reader.load([each for layer in some for each in self._folders(layer, buckets)])
+            narrowed = rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
+            return narrowed.select(*schema.names)
+
+        if "keys" not in notes or len(layers) == 1:
+            return load(layers)
+        base, changes, keys = load(layers[:1]), load(layers[1:]), notes["keys"]
         rivals = changes
-        if self.versions.notes(current[0]).get("newest_by", [_VERSION]) != [_VERSION]:
+        if layers[0]["may_be_newer"]:
             rivals = rivals.unionByName(base.join(changes, keys, "left_semi"))
         newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, notes["newest_by"]))
         ranked = rivals.withColumn("_rank", F.row_number().over(newest_first))
         newest = ranked.where("_rank = 1").drop("_rank")
         return newest.unionByName(base.join(changes, keys, "left_anti"))
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int | None = None, **layout) -> None:
-        label = "run" if batch_id is None else f"batch{batch_id}"
-        if batch_id is not None and any(v.label == label for v in self.versions.committed()):
-            return
-        notes = {"format": self.file_format, "schema": rows.schema.jsonValue(), **layout}
-        with self.versions.writing(kind, notes, label) as folder:
-            rows.write.save(folder, self.file_format, partitionBy=layout.get("partition_by"))
-        if kind == CHANGES and self._changes_outweigh_base():
-            self.compact()
-
-    def _changes_outweigh_base(self) -> bool:
-        """Compacting only then keeps its total cost in proportion to the rows written."""
-        base, *changes = map(self.versions.folder, self._current())
-        if not changes or len(changes) % _WRITES_BETWEEN_SIZE_CHECKS:
-            return False
-        changed_bytes = sum(files.size_in_bytes(self.spark, folder) for folder in changes)
-        return changed_bytes >= files.size_in_bytes(self.spark, base)
+
+def _visible(rows: DataFrame) -> DataFrame:
+    if DELETED in rows.columns:
+        rows = rows.where(f"{DELETED} IS NOT TRUE")
+    return rows.drop(DELETED, _VERSION)

@@ -1,7 +1,8 @@
 """Numbered output folders that count only once they are complete.
 
 Nothing is overwritten in place. Each write goes to a new folder and ends by publishing a small
-marker under `_commits/`, so a stop at any moment leaves the earlier content whole. One
+marker under `_commits/`, so a stop at any moment leaves the earlier content whole. Markers are
+numbered without gaps, so the latest is found by a few probes and never by a listing. One
 application at a time may write to a location.
 """
 
@@ -15,21 +16,13 @@ from pyspark.sql import SparkSession
 
 from shelfcast.sources import files
 
-CHANGES = "changes"
-FULL = "full"
-
 
 class Version(NamedTuple):
-    """A `FULL` version replaces all before it; a version of `CHANGES` builds on them."""
+    """A write: its number from 1, the name of its folder, and what the writer recorded."""
 
     number: int
-    kind: str
-    label: str
-    attempt: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.label}-{self.attempt}"
+    name: str
+    notes: dict
 
 
 class Versions:
@@ -38,48 +31,50 @@ class Versions:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._seen = 0
+
+    def count(self) -> int:
+        """The number of complete versions."""
+        found, step = self._seen, 1
+        while step:
+            if files.exists(self.spark, self._marker(found + step)):
+                found, step = found + step, step * 2
+            else:
+                step //= 2
+        self._seen = found
+        return found
+
+    def latest(self) -> Version | None:
+        """The newest complete version, if there is any."""
+        number = self.count()
+        return self._read(number) if number else None
 
     def committed(self) -> list[Version]:
         """All complete versions, oldest first."""
-        names = files.list_names(self.spark, f"{self.location}/_commits")
-        return [Version(int(number), *rest) for number, *rest in (n.split("-") for n in names)]
-
-    def current(self) -> list[Version]:
-        """The latest full version, if any, and the changes after it."""
-        committed = self.committed()
-        full = [place for place, version in enumerate(committed) if version.kind == FULL]
-        return committed[max(full, default=0) :]
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer need, for a retention job to expire."""
-        committed, current = self.committed(), set(self.current())
-        return [self.folder(version) for version in committed if version not in current]
+        return [self._read(number + 1) for number in range(self.count())]
 
-    def next_number(self) -> int:
-        """The number that the next version will get."""
-        return 1 + max((version.number for version in self.committed()), default=0)
-
-    def folder(self, version: Version) -> str:
-        """Where a version's files lie."""
-        return f"{self.location}/{version.name}"
-
-    def notes(self, version: Version) -> dict:
-        """What the writer recorded about a version."""
-        return json.loads(files.read_bytes(self.spark, self._marker(version)))
+    def folder(self, name: str) -> str:
+        """Where the files of the version with this name lie."""
+        return f"{self.location}/{name}"
 
     @contextmanager
-    def writing(
-        self, kind: str, notes: dict, label: str = "run", number: int | None = None
-    ) -> Iterator[str]:
-        """Give a new folder to fill, and commit it if the block ends without an error."""
-        version = Version(number or self.next_number(), kind, label, uuid.uuid4().hex[:12])
-        yield self.folder(version)
-        files.publish(self.spark, self._marker(version), json.dumps(notes).encode())
+    def writing(self, notes: dict) -> Iterator[str]:
+        """Give a new folder to fill, and commit it if the block ends without an error.
+
+        The notes are recorded as they stand then.
+        """
+        number = self.count() + 1
+        version = Version(number, f"{number:010d}-{uuid.uuid4().hex[:12]}", notes)
+        yield self.folder(version.name)
+        files.publish(self.spark, self._marker(number), json.dumps(version._asdict()).encode())
 
     def record(self, notes: dict) -> None:
         """Commit a version that consists of its notes alone."""
-        with self.writing(FULL, notes):
+        with self.writing(notes):
             pass
 
-    def _marker(self, version: Version) -> str:
-        return f"{self.location}/_commits/{version.name}"
+    def _read(self, number: int) -> Version:
+        return Version(**json.loads(files.read_bytes(self.spark, self._marker(number))))
+
+    def _marker(self, number: int) -> str:
+        return f"{self.location}/_commits/{number:010d}"

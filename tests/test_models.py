@@ -2,6 +2,10 @@
 
 import json
 import struct
+import sys
+import zlib
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
@@ -15,9 +19,10 @@ from shelfcast.jobs.training import import_models, model_health
 from shelfcast.models import ensemble
 from shelfcast.models.store import ModelStore
 from shelfcast.operators.features import MODEL_INPUTS
-from shelfcast.plans import requests_sql
+from shelfcast.plans import accuracy, requests_sql
 from shelfcast.plans.shop import Shop
 from shelfcast.session import small_frame
+from shelfcast.streaming.requests import follow_requests
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import Stopped, stop_at_commit
 from tests.shops import LAST_DAY, at, write_shop
@@ -88,6 +93,16 @@ def test_import_installs_usable_models_once_and_unchanged(spark, odd_shop, tmp_p
     assert store.in_service() == "supplied-4"
 
 
+def test_a_model_too_large_to_serve_is_installed_and_reported(spark, odd_shop, out, monkeypatch):
+    monkeypatch.setattr(ensemble, "MAX_NODES", 10)
+    (held_back,) = import_models(spark, odd_shop, out).where("held_back IS NOT NULL").collect()
+    store = ModelStore(spark, out)
+    assert held_back.model_id == 9 and "at most 10" in held_back.held_back
+    assert (store.names(), store.in_service()) == (["supplied-4", "supplied-9"], None)
+    monkeypatch.undo()
+    assert store.load("supplied-9").scores_like(load_model(spark, odd_shop))
+
+
 def test_health_tells_the_stated_error_or_what_is_wrong(spark, odd_shop, tmp_path):
     assert model_health(spark, odd_shop).first() == ("ok", 16.5, None)
     verdict = model_health(spark, str(tmp_path)).first()
@@ -152,4 +167,60 @@ def test_requests_are_answered_by_a_users_own_regressor(spark, odd_shop, tmp_pat
 
 
 def test_a_regressor_without_metadata_takes_the_standard_inputs(spark, tmp_path):
-    assert load_model(spark, save_pickle(spark, tmp_path)).feature_cols == MODEL_INPUTS
+    regressor = SimpleNamespace(predict=lambda inputs: inputs["lag_7"])
+    (tmp_path / "own.pkl").write_bytes(cloudpickle.dumps(regressor))
+    assert load_model(spark, f"{tmp_path}/own.pkl").feature_cols == MODEL_INPUTS
+
+
+def test_metadata_may_lie_anywhere_and_must_fit_the_model(spark, tmp_path):
+    model, notes = str(Path(save_onnx(spark, tmp_path)).rename(tmp_path / "a")), tmp_path / "b"
+    notes.write_text(json.dumps({"feature_cols": ["lag_7", "discount"], "test_mape": 12}))
+    assert model_health(spark, model, str(notes)).first() == ("ok", 12.0, None)
+    assert model_health(spark, model).first().status == "error"
+    assert "not found" in model_health(spark, model, f"{notes}-nowhere").first().message
+
+
+@pytest.mark.parametrize("name", ["own.pkl", "own.onnx", "own/metadata/part-00000"])
+def test_a_corrupt_model_is_unhealthy_and_starts_no_stream(spark, odd_shop, tmp_path, out, name):
+    (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+    # Deliberately corrupt, for the test.
+    (tmp_path / name).write_text("not a model")
+    model = f"{tmp_path}/{name.partition('/')[0]}"
+    assert model_health(spark, model).first().status == "error"
+    inputs = Shop(spark, odd_shop).serving_inputs() | {"model": model}
+    with pytest.raises(ModelError):
+        follow_requests(spark, **inputs, output=out)
+
+
+def test_files_that_are_no_plain_pickle_go_to_joblib(spark, tmp_path, monkeypatch):
+    packed = tmp_path / "own.joblib"
+    packed.write_bytes(zlib.compress(cloudpickle.dumps(SimpleNamespace(predict=lambda _: [1.0]))))
+    monkeypatch.setitem(sys.modules, "joblib", None)
+    assert "shelfcast[joblib]" in model_health(spark, str(packed)).first().message
+    stand_in = SimpleNamespace(load=lambda file: cloudpickle.loads(zlib.decompress(file.read())))
+    monkeypatch.setitem(sys.modules, "joblib", stand_in)
+    assert model_health(spark, str(packed)).first().status == "ok"
+
+
+def test_each_model_file_gets_the_first_reason_that_applies(spark, tmp_path):
+    model = Path(save_onnx(spark, tmp_path)).read_bytes()
+
+    def notes(columns='["lag_7", "discount"]', mape="9", more=""):
+        return f'{{{more}"feature_cols": {columns}, "test_mape": {mape}}}'
+
+    bad_metadata = ["", "[]", "[" * 100_000, notes() + "x", notes().upper(), '{"test_mape": 1}']
+    bad_metadata += [notes(mape=text) for text in ("NaN", '"9"', "true", "null", "1e999")]
+    bad_metadata += [notes(columns=text) for text in ("[]", '"lag_7"', "[null]", '["x", 1]')]
+    cases = [
+        (model, notes(more='"test_mape": "overruled", "other": [], '), None),
+        *[(content, None, "no_model") for content in (None, b"")],
+        (model, None, "no_metadata"),
+        *[(b"x", text, "bad_metadata") for text in bad_metadata],
+        (b"x", notes('["Lag_7"]'), "bad_features"),
+        (model[:-9], notes(), "bad_model"),
+        (model, notes('["lag_7"]'), "bad_model"),
+    ]
+    files = [(file_id, *case[:2]) for file_id, case in enumerate(cases)]
+    report = accuracy.model_health_check(spark, write_shop(tmp_path, {"model_files": files}))
+    errors = [(ix, "error", case[2], None, None, None) for ix, case in enumerate(cases) if ix]
+    assert sorted(report.collect()) == [(0, "ok", None, ["lag_7", "discount"], 9.0, 0.0), *errors]

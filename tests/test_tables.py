@@ -1,12 +1,14 @@
 """Stored tables and CSV exports, also when a write is repeated or stopped."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from shelfcast.errors import InputError
 from shelfcast.jobs.tables import compact_table
 from shelfcast.session import small_frame
+from shelfcast.sources import files
 from shelfcast.sources.csv_files import export_csv_by_sku, read_export
 from shelfcast.sources.inputs import read_input
 from shelfcast.sources.table import DELETED, Table
@@ -89,10 +91,30 @@ def test_older_rows_lose_even_after_compaction(spark, table, changes, out):
 def test_many_small_writes_are_folded_together(table, rows):
     for number in range(10):
         table.upsert(rows(("abc"[number % 3], number)), ["key"], batch_id=number)
-    assert len(table.versions.current()) < 5
+    assert len(table.versions.latest().notes["layers"]) < 5
     assert content(table) == [("a", 9), ("b", 7), ("c", 8)]
 
 
+def test_small_batches_on_a_large_base_read_a_bounded_part_of_it(spark, rows, out, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.table.BUCKET_BYTES", 30_000)
+    table = Table(spark, out, lookup_by=["key"])
+    table.upsert(spark.range(200_000).selectExpr("string(id) AS key", "0 AS value"), ["key"])
+    base = set(table.read().inputFiles())
+    probe = mock.Mock(wraps=files.exists)
+    monkeypatch.setattr(files, "exists", probe)
+    monkeypatch.delattr(files, "list_names")
+    for batch_id in range(24):
+        probe.reset_mock()
+        restarted = Table(spark, out, lookup_by=["key"])
+        found = restarted.lookup(rows((str(batch_id % 12), None)))
+        ((key, value),) = found.collect()
+        restarted.upsert(rows((key, value + 1)), ["key"], batch_id=batch_id)
+        read = set(found.inputFiles())
+        assert len(read & base) == 1 and len(read) <= 12 and probe.call_count <= 25
+    assert len(base) >= 16 and base <= set(table.read().inputFiles())
+    assert dict(table.read().groupBy("value").count().collect()) == {0: 199_988, 2: 12}
+
+
 def test_one_sku_is_fetched_from_an_export_without_reading_the_other_folders(spark, out):
     skus = [*SPANS, "#comment", "tab\t", "return\r\nfeed", '"', '""', "\\", "\ufeffmark"]
     export_csv_by_sku(small_frame(spark, list(zip(skus, range(99))), "sku string, units int"), out)
