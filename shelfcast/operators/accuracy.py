@@ -3,11 +3,21 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.metrics import TARGET_MAPE, absolute_error, error_measures
+from shelfcast.functions.metrics import (
+    SMALLEST_DIVISOR,
+    TARGET_MAPE,
+    absolute_error,
+    error_measures,
+)
 from shelfcast.operators.skew import lookup_join
 from shelfcast.session import materialize
 from shelfcast.sources.schemas import DAY_KEY
 
+WEEK_KEY = ["model_tag", "week_start"]
+
+# What a week's error measures follow from, beside the number of forecasts `scored`.
+ERROR_SUMS = ["units", "error", "relative_error", "zero_day_error", "zero_day_misses"]
+
 _TIE = 1e-9
 
 
@@ -80,10 +90,38 @@ def error_bands(archive: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def weekly_errors(scored: DataFrame) -> DataFrame:
-    """Each model's errors by week, and whether they meet the target."""
-    return (
-        scored.groupBy("model_tag", F.trunc("date", "week").alias("week_start"))
-        .agg(F.count("*").alias("scored"), *error_measures())
-        .withColumn("on_target", F.round("mape", 6) <= TARGET_MAPE)
-    )
+def error_terms(scored: DataFrame) -> DataFrame:
+    """What each scored forecast adds to the sums of its week, or with a `sign` of -1 takes off.
+
+    Errors on days without sales weigh so much in a percentage error that taking one off again would
+    wipe out the precision of all others. They have a sum and a count of their own.
+    """
+    error, units = absolute_error(), F.abs("sales")
+    terms = {
+        "scored": F.lit(1),
+        "units": units,
+        "error": error,
+        "relative_error": F.zeroifnull(F.try_divide(error, units)),
+        "zero_day_error": F.when(units == 0, error).otherwise(0),
+        "zero_day_misses": ((units == 0) & (error > 0)).cast("int"),
+    }
+    week_start = F.trunc("date", "week").alias("week_start")
+    signed = [(F.col("sign") * terms[name]).alias(name) for name in ["scored", *ERROR_SUMS]]
+    return scored.select("model_tag", week_start, *signed)
+
+
+def weekly_errors(terms: DataFrame) -> DataFrame:
+    """Each model's errors by week and whether they meet the target, beside the sums behind them.
+
+    `terms` are `error_terms` or earlier results.
+    """
+    sums = [F.sum(name).alias(name) for name in ["scored", *ERROR_SUMS]]
+    on_zero_days = F.when(F.col("zero_day_misses") > 0, F.col("zero_day_error") / SMALLEST_DIVISOR)
+    mape = 100 * F.try_divide(F.col("relative_error") + F.zeroifnull(on_zero_days), "scored")
+    measures = {
+        "mae": F.try_divide("error", "scored"),
+        "mape": mape,
+        "wape": 100 * F.try_divide("error", "units"),
+        "on_target": F.round(mape, 6) <= TARGET_MAPE,
+    }
+    return terms.groupBy(*WEEK_KEY).agg(*sums).withColumns(measures)

@@ -1,5 +1,7 @@
 """Validating forecast requests and unfolding them into items, schedules and forecast days."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +16,13 @@ DEFAULT_FORECAST_DAYS = 14
 FORM_DISCOUNT_RANGE = (5, 50)
 FORM_DAYS_RANGE = (7, 30)
 
+# A longer horizon is unfolded in several stretches, which different tasks can take.
+DAYS_PER_STRETCH = 512
+
+# A response is a single row, of which a task holds a few copies while it is put together.
+MAX_RESPONSE_BYTES = 128 << 20
+_BYTES_PER_FORECAST = 96
+
 
 def _forecast_days() -> Column:
     return F.coalesce("forecast_days", F.lit(DEFAULT_FORECAST_DAYS))
@@ -39,18 +48,35 @@ def as_logged(decoded: DataFrame) -> DataFrame:
 
 
 def reject_reason() -> Column:
-    """Why a logged request cannot be answered; null if it can."""
+    """Why a logged request cannot be answered; null if it can.
+
+    A horizon may have any length, but must not run past the last date that can be written.
+    """
+    days_left = F.datediff(F.lit(datetime.date.max), F.to_date("received_at")) + 1
     return (
         F.when(F.isnull("items"), "bad_items")
         .when(F.exists("items", _is_incomplete), "bad_field")
         .when(F.exists("items", _has_bad_date), "bad_date")
+        .when((F.size("items") > 0) & (_forecast_days() > days_left), "bad_horizon")
     )
 
 
-def invalid_requests(log: DataFrame) -> DataFrame:
-    """Each request that cannot be answered, once, as logged and with its `reject_reason`."""
-    from_decoding = [name for name in log.columns if name == "reject_reason"]
-    checked = log.withColumn("reject_reason", F.coalesce(*from_decoding, reject_reason()))
+def fits_one_response() -> Column:
+    """Whether all forecasts of a logged or typed request fit in `MAX_RESPONSE_BYTES`."""
+    skus = F.octet_length(F.array_join("items.sku", ""))
+    per_day = F.size("items") * F.lit(float(_BYTES_PER_FORECAST)) + skus
+    return per_day * _forecast_days() <= MAX_RESPONSE_BYTES
+
+
+def invalid_requests(log: DataFrame, for_responses: bool = False) -> DataFrame:
+    """Each request that cannot be answered, once, as logged and with its `reject_reason`.
+
+    With `for_responses`, that includes those whose forecasts can only be had as a table.
+    """
+    reasons = [*[name for name in log.columns if name == "reject_reason"], reject_reason()]
+    if for_responses:
+        reasons.append(F.when(~fits_one_response(), "response_too_large"))
+    checked = log.withColumn("reject_reason", F.coalesce(*reasons))
     return checked.where("reject_reason IS NOT NULL").dropDuplicates(["request_id"])
 
 
@@ -150,18 +176,26 @@ def schedule_coverage(schedules: DataFrame) -> DataFrame:
     )
 
 
-def horizon_days(schedules: DataFrame, keep_empty: bool = False) -> DataFrame:
+def horizon_days(
+    schedules: DataFrame, keep_empty: bool = False, by_request: bool = False
+) -> DataFrame:
     """One row per schedule and forecast `date`, with the first promotion that covers the date.
 
-    With `keep_empty`, a schedule without forecast days stays as one row with a null date.
+    With `keep_empty`, a schedule without forecast days stays as one row with a null date. The days
+    of a request are spread over tasks, unless they are to stay together `by_request`.
     """
-    last_day = F.date_add("first_day", F.col("forecast_days") - 1)
-    has_days = F.isnotnull("sku") & (F.col("forecast_days") > 0)
-    dates = F.when(has_days, F.sequence("first_day", last_day))
+    unfold = F.explode_outer if keep_empty else F.explode
+    days, skipped = F.col("forecast_days"), F.col("skipped")
+    stretches = F.sequence(F.lit(0), days - 1, F.lit(DAYS_PER_STRETCH))
+    has_days = F.isnotnull("sku") & (days > 0)
+    cut_up = schedules.withColumn("skipped", unfold(F.when(has_days, stretches)))
+    first = F.date_add("first_day", skipped)
+    last = F.date_add(first, F.least(days - skipped, F.lit(DAYS_PER_STRETCH)) - 1)
+    dealt_by = ["request_id"] if by_request else ["request_id", "sku", "skipped"]
     covering = F.filter("promos", lambda p: F.col("date").between(p.promo_start, p.promo_end))
     return (
-        spread(schedules, "request_id", "sku")
-        .withColumn("date", F.explode_outer(dates) if keep_empty else F.explode(dates))
+        spread(cut_up, *dealt_by)
+        .withColumn("date", unfold(F.sequence(first, last)))
         .withColumn("in_force", F.get(covering, 0))
         .withColumns(
             {
@@ -170,7 +204,7 @@ def horizon_days(schedules: DataFrame, keep_empty: bool = False) -> DataFrame:
                 "promo_item_ix": F.col("in_force.item_ix"),
             }
         )
-        .drop("in_force")
+        .drop("in_force", "skipped")
     )
 
 

@@ -1,9 +1,9 @@
 """The values of a SKU's history that its forecasts are made from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.series import array_mean, array_std, count_through, stretch
+from shelfcast.functions.series import array_mean, array_std, count_before, count_through, stretch
 from shelfcast.operators.features import LAGS, LOOKBACK_ROWS, SALES_FEATURES
 from shelfcast.operators.history import daily_history, distinct_reports, has_day_key, sku_series
 from shelfcast.operators.ordering import in_sorted_blocks, running_totals
@@ -44,14 +44,26 @@ def sku_profiles(days: DataFrame) -> DataFrame:
 
 
 def features_as_received(asks: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add to each row the serving features of its `sku` as they stood at its `received_at`.
+    """Add to each row the serving features of its `sku` as they stood at its `received_at`."""
+    return profiles_as_received(asks, reports, F.lit(None)).select(
+        *asks.columns,
+        "history_days",
+        "last_date",
+        F.datediff(F.to_date("received_at"), "last_date").alias("stale_days"),
+        *SALES_FEATURES,
+    )
+
 
-    Most days were complete by then, and their totals are read from the SKU's series. Only days
-    that were still being reported are summed again from their reports.
+def profiles_as_received(asks: DataFrame, reports: DataFrame, also_before: Column) -> DataFrame:
+    """Add to each row the profile of its `sku` as it stood at its `received_at`.
+
+    Its `series` has the latest 28 days known by then, and the last before the date `also_before`.
+    Most days were complete by then, and their totals are read from the SKU's whole series. Only
+    days that were still being reported are summed again from their reports.
     """
     asks = materialize(asks)
     reports = among_keys(reports.where(has_day_key()), asks, "sku")
-    views = materialize(_with_known_days(asks, reports))
+    views = materialize(_with_known_days(asks, reports, also_before))
     moment = F.col("received_at")
     still_open = F.filter("latest", lambda day: day.closed_at > moment)
     open_days = views.select("sku", "received_at", F.explode(still_open.date).alias("date"))
@@ -66,38 +78,42 @@ def features_as_received(asks: DataFrame, reports: DataFrame) -> DataFrame:
     )
     series = F.sort_array(F.concat(complete, F.coalesce("partial", F.array())))
     as_known = lookup_join(views, partial_days, ["sku", "received_at"], "request_id", census=views)
-    return with_serving_features(as_known.withColumn("series", series)).select(
-        *asks.columns,
-        "history_days",
-        "last_date",
-        F.datediff(F.to_date(moment), "last_date").alias("stale_days"),
-        *SALES_FEATURES,
-    )
+    arrays = F.struct(*[F.col(f"series.{name}").alias(name) for name in ("date", "sales")])
+    profiled = with_serving_features(as_known.withColumn("series", series))
+    known_series = F.when(F.col("history_days") > 0, arrays)
+    return profiled.withColumn("series", known_series).drop("latest", "partial")
 
 
-def _with_known_days(asks: DataFrame, reports: DataFrame) -> DataFrame:
+def _with_known_days(asks: DataFrame, reports: DataFrame, also_before: Column) -> DataFrame:
     """Add the number of `history_days` that had a report by `received_at`, and the `latest` 28.
 
-    Each of those has its final sales, and the arrival of its first and last report.
+    The last such day before `also_before` is listed with them. Each has its final sales, and the
+    arrival of its first and last report.
     """
     arrivals = {"opened_at": F.min, "closed_at": F.max}
     days = daily_history(reports.withColumns(dict.fromkeys(arrivals, F.col("loaded_at"))), arrivals)
     openings = F.sort_array("series.opened_at")
     histories = sku_series(days, ["sales", *arrivals]).withColumn("openings", openings)
     # With n days known, the latest 28 of them cannot be among the first n - 28 of the series.
-    tail = F.col("history_days") - LOOKBACK_ROWS, F.size("series.date")
+    # Likewise, the last known before a date lies no further back than there are unknown days.
+    unknown = F.size("series.date") - F.col("history_days")
+    reach = F.when(also_before.isNotNull(), count_before("series.date", also_before) - unknown - 1)
+    tail = F.col("tail_start"), F.size("series.date")
     candidates = F.arrays_zip(
         *[stretch(f"series.{name}", *tail).alias(name) for name in ["date", "sales", *arrivals]]
     )
     known = F.filter("candidates", lambda day: day.opened_at <= F.col("received_at"))
+    latest = F.slice(F.reverse(known), 1, LOOKBACK_ROWS)
+    earlier = F.slice(F.reverse(F.filter(known, lambda day: day.date < also_before)), 1, 1)
     return (
         lookup_join(asks, histories, ["sku"], "request_id", census=asks)
         .withColumn("history_days", count_through("openings", F.col("received_at")))
+        .withColumn("tail_start", F.least(F.col("history_days") - LOOKBACK_ROWS, reach))
         .withColumn("candidates", candidates)
         .select(
             *asks.columns,
             F.col("history_days").cast("long"),
-            F.slice(F.reverse(known), 1, LOOKBACK_ROWS).alias("latest"),
+            F.array_union(latest, earlier).alias("latest"),
         )
     )
 

@@ -27,4 +27,5 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for module in _MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
+        if not name.startswith("_")
     }

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.accuracy import ERROR_SUMS
 from shelfcast.plans.shop import Shop
 from shelfcast.session import new_work_folder
 from shelfcast.sources.schemas import DAY_COLUMNS
 from shelfcast.sources.table import Table
 from shelfcast.streaming import accuracy, history, requests
+from shelfcast.streaming.live_orders import follow_requests_and_reports
 
 
 def stream_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +44,23 @@ def stream_request_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request, answered or rejected exactly once as it arrives."""
     inputs, output = Shop(spark, data_dir).serving_inputs(), new_work_folder(spark)
     requests.follow_requests(spark, **inputs, output=output).awaitTermination()
+    return _orders(spark, output)
+
+
+def stream_live_history_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request, answered or rejected from the sales that had arrived before it."""
+    shop, output = Shop(spark, data_dir), new_work_folder(spark)
+    log, reports = shop.location("forecast_requests"), shop.location("sales_history")
+    follow_requests_and_reports(spark, log, reports, data_dir, output).awaitTermination()
+    return _orders(spark, output, "last_date")
+
+
+def _orders(spark: SparkSession, output: str, *more: str) -> DataFrame:
     answers, quarantine = Table(spark, f"{output}/responses"), Table(spark, f"{output}/quarantine")
     answered = answers.read().selectExpr(
         "request_id",
         "'answered' AS status",
+        *more,
         "CAST(size(forecast) AS BIGINT) AS forecast_rows",
         "total_forecast",
         "actual_stock",
@@ -61,7 +76,7 @@ def stream_forecast_error_monitor(spark: SparkSession, data_dir: str) -> DataFra
     shop, output = Shop(spark, data_dir), new_work_folder(spark)
     archive, reports = shop.location("forecast_archive"), shop.location("sales_history")
     accuracy.follow_forecast_errors(spark, archive, reports, output).awaitTermination()
-    return Table(spark, f"{output}/weekly_errors").read()
+    return Table(spark, f"{output}/weekly_errors").read().drop(*ERROR_SUMS)
 
 
 def stream_request_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

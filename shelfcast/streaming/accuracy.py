@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.operators.accuracy import weekly_errors
+from shelfcast.operators.accuracy import WEEK_KEY, error_terms, weekly_errors
 from shelfcast.operators.history import has_day_key
 from shelfcast.operators.skew import lookup_join
+from shelfcast.session import materialize
 from shelfcast.sources import schemas
 from shelfcast.sources.schemas import DAY_KEY
 from shelfcast.sources.table import Table
@@ -19,12 +20,12 @@ def follow_forecast_errors(
     """Keep each model's errors by week current in `weekly_errors`.
 
     Either side may come first and later reports revise a day's sales, which a join of two streams
-    cannot take back. So both sides are appended to tables, `forecasts` and `sales`, and the weeks
-    that a batch touches are scored afresh from those.
+    cannot take back. So both sides are kept in tables, `forecasts` and `sales`. A batch looks up
+    just the SKU days that it touches, takes their old errors off the weekly sums and adds the new.
     """
-    forecasts, sales, errors = (
-        Table(spark, f"{output}/{name}") for name in ("forecasts", "sales", "weekly_errors")
-    )
+    forecasts = Table(spark, f"{output}/forecasts", lookup_by=DAY_KEY)
+    sales = Table(spark, f"{output}/sales", lookup_by=DAY_KEY)
+    errors = Table(spark, f"{output}/weekly_errors", lookup_by=WEEK_KEY)
     issued = read_stream(spark, archive, schemas.FORECAST_ARCHIVE, pace).selectExpr(
         "true AS is_forecast", "forecast_id AS id", *DAY_KEY, "model_tag", "predicted_sales"
     )
@@ -33,26 +34,35 @@ def follow_forecast_errors(
         .where(has_day_key() & F.isnotnull("sales"))
         .selectExpr("false AS is_forecast", "record_id AS id", *DAY_KEY, "sales")
     )
-    events = drop_copies(issued, "id").unionByName(
-        drop_copies(sold, "id"), allowMissingColumns=True
-    )
-
-    def daily_sales(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*DAY_KEY).agg(F.sum("sales").alias("sales"))
+    events = drop_copies(issued.unionByName(sold, allowMissingColumns=True), "is_forecast", "id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # In date order, Parquet statistics let later batches skip the weeks they don't touch.
         new_forecasts = batch.where("is_forecast").drop("is_forecast", "sales")
-        forecasts.append(new_forecasts.sortWithinPartitions("date"), batch_id)
-        new_sales = daily_sales(batch.where("NOT is_forecast"))
-        sales.append(new_sales.sortWithinPartitions("date"), batch_id)
-
-        week = F.trunc("date", "week")
-        weeks, earliest = batch.agg(F.collect_set(week), F.min(week)).first()
-        touched = (F.col("date") >= earliest) & week.isin(weeks)
-        actuals = daily_sales(sales.read().where(touched))
-        due = forecasts.read().where(touched)
-        scored = lookup_join(due, actuals, DAY_KEY, "id", "inner", census=due)
-        errors.upsert(weekly_errors(scored), ["model_tag", "week_start"], batch_id=batch_id)
+        amounts = batch.select(*DAY_KEY, "sales", F.lit(None).cast("long").alias("old_sales"))
+        due = new_forecasts.withColumn("was_stored", F.lit(False))
+        if sales.exists():
+            amounts = amounts.union(sales.lookup(batch).select(*DAY_KEY, "sales", "sales"))
+        if forecasts.exists():
+            revised = forecasts.lookup(batch.where("NOT is_forecast"))
+            due = due.unionByName(revised.withColumn("was_stored", F.lit(True)))
+        totals = [F.sum(name).alias(name) for name in ("sales", "old_sales")]
+        days = materialize(amounts.groupBy(*DAY_KEY).agg(*totals))
+
+        terms = _error_changes(lookup_join(due, days, DAY_KEY, "id", "inner", census=due))
+        if errors.exists():
+            terms = materialize(weekly_errors(terms))
+            terms = terms.unionByName(errors.lookup(terms))
+        # The sums are written first: a batch that is run again must find the other two unchanged.
+        errors.upsert(weekly_errors(terms), WEEK_KEY, batch_id=batch_id)
+        changed = days.where("NOT sales <=> old_sales").drop("old_sales")
+        sales.upsert(changed, DAY_KEY, batch_id=batch_id)
+        forecasts.append(new_forecasts, batch_id)
 
     return start(events, store, output, pace)
+
+
+def _error_changes(scored: DataFrame) -> DataFrame:
+    """Each forecast's error against `sales`, less that against `old_sales` if it was counted."""
+    signed = "stack(2, 1, sales, -1, if(was_stored, old_sales, NULL)) AS (sign, sales)"
+    both = scored.selectExpr("model_tag", "date", "predicted_sales", signed)
+    return error_terms(both.where("sales IS NOT NULL"))

@@ -89,15 +89,14 @@ def follow_serving_features(
     The table also holds each SKU's latest 28 days. An older day can never move back among them,
     so they and the new reports are all that a batch needs.
     """
-    table = Table(spark, f"{output}/serving_features")
+    table = Table(spark, f"{output}/serving_features", lookup_by=["sku"])
     keyed = read_stream(spark, reports, schemas.SALES_REPORTS, pace).where(has_day_key())
     new_reports = drop_copies(keyed.select("record_id", *DAY_KEY, "sales"), "record_id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         sales = batch.drop("record_id")
         if table.exists():
-            touched = table.read().join(batch.select("sku").distinct(), "sku", "left_semi")
-            sales = sales.unionByName(touched.select("sku", F.inline("series")))
+            sales = sales.unionByName(table.lookup(batch).select("sku", F.inline("series")))
         days = sales.groupBy(*DAY_KEY).agg(F.sum("sales").alias("sales"))
         latest = F.reverse(F.slice(F.reverse(days_in_order(["sales"])), 1, LOOKBACK_ROWS))
         tails = days.groupBy("sku").agg(latest.alias("series"))

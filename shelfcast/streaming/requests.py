@@ -14,7 +14,6 @@ from shelfcast.operators.requests import (
     typed_requests,
 )
 from shelfcast.operators.serving import sku_profiles
-from shelfcast.operators.skew import among_keys
 from shelfcast.session import new_work_folder
 from shelfcast.sources import files, raw_files, schemas
 from shelfcast.sources.table import Table
@@ -22,21 +21,37 @@ from shelfcast.streaming.runner import Pace, drop_copies, paced_reader, read_str
 
 
 def follow_requests(
-    spark: SparkSession, requests: str, history: str, model: str, output: str, pace: Pace = Pace()
+    spark: SparkSession,
+    requests: str,
+    history: str,
+    model: str,
+    output: str,
+    fresh_history: bool = False,
+    metadata: str = "",
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Append the answer to each new request to `responses`; bad requests go to `quarantine`.
 
-    The model is loaded, and the history condensed to a row per SKU, once at the start.
+    The model is loaded, and the history condensed to a row per SKU, once at the start. With
+    `fresh_history`, each batch instead reads the days of its SKUs as they are then.
     """
-    regressor = load_model(spark, model)
+    regressor = load_model(spark, model, metadata)
     log = _new_requests(spark, requests, pace)
-    profiles = Table(spark, new_work_folder(spark)).replace(sku_profiles(load_days(spark, history)))
+    days = load_days(spark, history)
+    at_start = Table(spark, new_work_folder(spark), lookup_by=["sku"])
+    if not fresh_history:
+        at_start.append(sku_profiles(days))
     answers, quarantine = Table(spark, f"{output}/responses"), Table(spark, f"{output}/quarantine")
 
+    def profiles_of(skus: DataFrame) -> DataFrame:
+        if fresh_history:
+            return sku_profiles(load_days(spark, history, skus=skus))
+        return at_start.lookup(skus)
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        needed = among_keys(profiles, named_skus(batch), "sku")
-        quarantine.append(invalid_requests(batch), batch_id)
-        answers.append(responses(typed_requests(batch), needed, regressor), batch_id)
+        profiles = profiles_of(named_skus(batch))
+        quarantine.append(invalid_requests(batch, for_responses=True), batch_id)
+        answers.append(responses(typed_requests(batch), profiles, regressor), batch_id)
 
     return start(log, store, output, pace)
 

@@ -5,8 +5,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
@@ -52,19 +50,9 @@ def read_stream(spark: SparkSession, location: str, schema: str, pace: Pace) ->
     return paced_reader(spark, pace).schema(schema).parquet(location)
 
 
-def drop_copies(rows: DataFrame, identity: str) -> DataFrame:
-    """The first delivery of each `identity` in a stream, however far apart the deliveries are.
-
-    On streams `dropDuplicates` folds nothing before its shuffle, so a flood of copies of one row
-    would crowd one task. They are thinned out where they are read.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[identity].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([identity])
+def drop_copies(rows: DataFrame, *identity: str) -> DataFrame:
+    """The first delivery of each `identity` in a stream, however far apart the deliveries are."""
+    return rows.dropDuplicates(list(identity))
 
 
 def start(

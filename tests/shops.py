@@ -84,6 +84,13 @@ def steady_days(skus: int, days: int, seed: int = 1) -> list[tuple]:
 
 
 @cache
+def long_requests() -> list[tuple]:
+    """An ordinary request, a long one, one past the calendar, a huge one, and one for nothing."""
+    item = {"sku": "A", "promo_start": "2025-01-13", "promo_end": "2027-01-01", "discount": 20.0}
+    sizes = [(7, 1), (100_000, 1), (2**31 - 1, 1), (5000, 300), (2**31 - 1, 0)]
+    return [(ix, at(LAST_DAY), days, [item] * items) for ix, (days, items) in enumerate(sizes, 1)]
+
+
 def odd_tables() -> dict[str, list[tuple]]:
     """The rows of a shop with nulls, copies, ties, gaps, late rows and awkward SKUs."""
     draw = random.Random(7)

@@ -12,12 +12,12 @@ from shelfcast.jobs.forecasting import answer_requests
 from shelfcast.plans import forecasts_sql, streams, streams_sql
 from shelfcast.plans.shop import TABLES, Shop
 from shelfcast.sources.table import Table
-from shelfcast.streaming import accuracy, history, requests
+from shelfcast.streaming import accuracy, history, live_orders, requests
 from shelfcast.streaming.runner import Pace
 from tests import brute_force
 from tests.compare import assert_same_rows, columns_of, records, run_sql
 from tests.faults import stop_at_commit
-from tests.shops import HEADER, odd_tables, read_rows, write_rows
+from tests.shops import HEADER, LAST_DAY, at, long_requests, odd_tables, read_rows, write_rows
 
 DELIVERIES = 3
 
@@ -123,6 +123,58 @@ def test_requests(spark, odd_shop, inbox, out):
     assert Table(spark, f"{out}/quarantine").read().count() == 11
 
 
+def test_an_oversized_request_stops_neither_the_stream_nor_its_restart(spark, odd_shop, inbox, out):
+    inputs = Shop(spark, odd_shop).serving_inputs() | {"requests": str(inbox)}
+    for number, delivery in enumerate([long_requests()[1:4], long_requests()]):
+        write_rows(inbox / f"{number}.parquet", delivery, TABLES["forecast_requests"])
+        requests.follow_requests(spark, **inputs, output=out).awaitTermination()
+    answers = Table(spark, f"{out}/responses").read().selectExpr("request_id", "size(forecast)")
+    assert sorted(answers.collect()) == [(1, 7), (2, 100_000), (5, 0)]
+    rejected = Table(spark, f"{out}/quarantine").read().select("request_id", "reject_reason")
+    assert sorted(rejected.collect()) == [(3, "bad_horizon"), (4, "response_too_large")]
+
+
+@pytest.mark.parametrize(("fresh_history", "stocks"), [(False, [5, 5]), (True, [5, 13])])
+def test_new_sales_reach_later_answers_on_request(spark, odd_shop, inbox, out, fresh_history, stocks):
+    def arrive(table: str, number: int, row: tuple) -> None:
+        write_rows(inbox / table / ".draft", [(number, *row)], TABLES[table])
+        (inbox / table / ".draft").rename(inbox / table / f"{number}.parquet")
+
+    def sell_and_ask(number: int, units: int) -> None:
+        arrive("sales_history", number, (LAST_DAY, "A", units, 0, 0.0, 1.0, at(LAST_DAY)))
+        arrive("forecast_requests", number, long_requests()[0][1:])
+
+    sell_and_ask(1, 5)
+    inputs = f"{inbox}/forecast_requests", f"{inbox}/sales_history", odd_shop, out
+    stream = requests.follow_requests(spark, *inputs, fresh_history, pace=Pace("100 milliseconds"))
+    try:
+        stream.processAllAvailable()
+        sell_and_ask(2, 8)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    answers = Table(spark, f"{out}/responses").read().orderBy("request_id").collect()
+    assert [answer.actual_stock for answer in answers] == stocks
+
+
+def test_requests_and_reports_on_one_clock(spark, odd_shop, inbox, out):
+    clock_of = {"forecast_requests": 1, "sales_history": -1}
+    noon = sorted(row[1] for row in odd_tables()["forecast_requests"])[30]
+    inputs = [f"{inbox}/{table}" for table in clock_of]
+    follow = partial(live_orders.follow_requests_and_reports, spark, *inputs, odd_shop, out)
+    for table, clock in clock_of.items():
+        early = [row for row in odd_tables()[table] if row[clock] <= noon]
+        write_rows(inbox / table / "early.parquet", early, TABLES[table])
+    follow().awaitTermination()
+    for table in clock_of:
+        write_rows(inbox / table / "all.parquet", odd_tables()[table], TABLES[table])
+    with stop_at_commit(1, "/responses/"), pytest.raises(StreamingQueryException, match="Stopped"):
+        follow().awaitTermination()
+    follow().awaitTermination()
+    expected = run_sql(streams_sql.STREAM_LIVE_HISTORY_ORDERS, odd_shop)
+    assert_same_rows(streams._orders(spark, out, "last_date"), expected)
+
+
 def test_json_files_are_answered_alike_in_a_stream_and_in_a_batch(spark, odd_shop, inbox, out):
     item = {"sku": "A", "promo_start": "2000-01-01", "promo_end": "2999-01-01", "discount": 30}
     inbox.mkdir()
@@ -156,3 +208,30 @@ def test_forecast_errors(spark, odd_shop, inbox, out):
     run_with_a_crash(follow, inbox, tables, "weekly_errors")
     expected = run_sql(streams_sql.STREAM_FORECAST_ERROR_MONITOR, odd_shop)
     assert_table(spark, f"{out}/weekly_errors", expected)
+
+
+def test_a_late_report_rescores_only_its_own_day(spark, inbox, out, monkeypatch):
+    def report(number: int, sku: str, units: int) -> tuple:
+        return number, LAST_DAY, sku, units, 0, 0.0, 1.0, at(LAST_DAY)
+
+    def follow() -> None:
+        folders = f"{inbox}/issued", f"{inbox}/sold"
+        accuracy.follow_forecast_errors(spark, *folders, out).awaitTermination()
+
+    issued = [(ix, "m", at(LAST_DAY), str(ix), LAST_DAY, 10.7, False, 0.0) for ix in range(50)]
+    write_rows(inbox / "issued/0.parquet", issued, TABLES["forecast_archive"])
+    sold = [report(ix, str(ix), 10 if ix else 0) for ix in range(50)]
+    write_rows(inbox / "sold/0.parquet", sold, TABLES["sales_history"])
+    follow()
+
+    rescored, error_changes = [], accuracy._error_changes
+
+    def watched(scored):
+        rescored.extend(scored.select("sku", "old_sales", "sales").collect())
+        return error_changes(scored)
+
+    monkeypatch.setattr(accuracy, "_error_changes", watched)
+    write_rows(inbox / "sold/1.parquet", [report(99, "0", 10)], TABLES["sales_history"])
+    follow()
+    assert rescored == [("0", 0, 10)]
+    assert_table(spark, f"{out}/weekly_errors", [{"scored": 50, "mape": 7.0, "on_target": True}])
