@@ -15,6 +15,7 @@ from shelfcast.session import build_session
 from shelfcast.sources.table import Table
 from shelfcast.streaming import accuracy as accuracy_streams
 from shelfcast.streaming import history as history_streams
+from shelfcast.streaming import live_orders
 from shelfcast.streaming import requests as request_streams
 from shelfcast.streaming.runner import Pace
 
@@ -40,6 +41,7 @@ COMMANDS = [
     history.show_history,
     features.build_features,
     features.refresh_features,
+    features.features_from_uploads,
     features.write_training_sets,
     features.assign_date_folds,
     training.train_model,
@@ -59,6 +61,7 @@ COMMANDS = [
     history_streams.follow_corrections,
     history_streams.follow_serving_features,
     request_streams.follow_requests,
+    live_orders.follow_requests_and_reports,
     request_streams.follow_request_traffic,
     accuracy_streams.follow_forecast_errors,
     tables.show_table,
@@ -76,9 +79,11 @@ OPTION_HELP = {
     "data_dir": "folder that holds each input table as NAME.parquet",
     "features": "feature table",
     "forecasts": "stored daily forecasts",
+    "fresh_history": "read the history anew for every batch of requests",
     "history": "sales history: CSV, Parquet or a stored table",
     "learner": "'sharded' or 'spark_ml'",
     "max_trees": "largest number of trees to try",
+    "metadata": "JSON file with the feature_cols and test_mape of your own regressor",
     "model": "model store, folder of supplied models, or your own regressor",
     "output": "where to store the results",
     "reports": "sales rows as they were delivered",

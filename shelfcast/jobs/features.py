@@ -3,16 +3,25 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
+from shelfcast.jobs.ingest import ingest_uploads, of_new_files
 from shelfcast.jobs.loading import load_day_keys, load_days
 from shelfcast.operators import splits
-from shelfcast.operators.corrections import feature_changes, winning_changes
+from shelfcast.operators.corrections import (
+    affected_features,
+    corrected_days,
+    first_changes,
+    winning_changes,
+)
 from shelfcast.operators.features import add_features
-from shelfcast.operators.history import latest_date
+from shelfcast.operators.history import latest_date, newest_per_day
+from shelfcast.operators.uploads import UPLOAD_ORDER
 from shelfcast.session import as_work_table, materialize, run_together
 from shelfcast.sources import schemas
 from shelfcast.sources.inputs import read_input
+from shelfcast.sources.schemas import DAY_KEY
 from shelfcast.sources.table import DELETED, Table
 
 
@@ -24,16 +33,43 @@ def build_features(spark: SparkSession, history: str, output: str) -> DataFrame:
 def refresh_features(
     spark: SparkSession, history: str, corrections: str, features: str
 ) -> DataFrame:
-    """Bring a stored feature table up to date, writing only the rows that corrections affect.
+    """Bring a stored feature table up to date, writing only the rows that change.
 
-    `history` may be from before or after these corrections, but must hold all earlier ones.
+    It takes in the corrections, and the days of the history that it lacks. `history` may be from
+    before or after these corrections, but must hold all earlier ones. A day that is already in the
+    table changes only through a correction.
     """
     table = Table(spark, features)
     if not table.exists():
         raise InputError(f"There is no feature table to refresh at {features}")
     changes = materialize(winning_changes(read_input(spark, corrections, schemas.CORRECTIONS)))
-    rows = feature_changes(load_days(spark, history, skus=changes), changes)
-    table.upsert(rows.withColumnRenamed("is_delete", DELETED), schemas.DAY_KEY)
+    new_days = load_day_keys(spark, history).join(table.read(), DAY_KEY, "left_anti")
+    since = as_work_table(first_changes(new_days.unionByName(changes.select(*DAY_KEY))))
+    rows = affected_features(corrected_days(load_days(spark, history, skus=since), changes), since)
+    deleted = changes.where("is_delete").select(*DAY_KEY, F.col("is_delete").alias(DELETED))
+    table.upsert(rows.unionByName(deleted, allowMissingColumns=True), DAY_KEY)
+    return table.read()
+
+
+def features_from_uploads(
+    spark: SparkSession, uploads: str, history: str, features: str
+) -> DataFrame:
+    """Take new CSV uploads all the way into the feature table.
+
+    `history` is a folder for the tables of `ingest_uploads`, for `days`, with the newest line of
+    each SKU and day, and for `applied`. A file is listed there last, once it has reached the
+    features, so a run that was stopped is made up for by the next.
+    """
+    ingest_uploads(spark, uploads, history)
+    days = Table(spark, f"{history}/days", lookup_by=["sku"])
+    applied, table = Table(spark, f"{history}/applied"), Table(spark, features)
+    pending = as_work_table(of_new_files(Table(spark, f"{history}/history").read(), applied))
+    days.upsert(newest_per_day(pending, UPLOAD_ORDER), DAY_KEY, UPLOAD_ORDER)
+    if table.exists():
+        table.upsert(affected_features(days.lookup(pending), first_changes(pending)), DAY_KEY)
+    else:
+        table.replace(add_features(days.read().select(*schemas.DAY_COLUMNS)))
+    applied.append(pending.select("upload_id").distinct())
     return table.read()
 
 

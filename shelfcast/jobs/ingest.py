@@ -17,9 +17,9 @@ def ingest_uploads(spark: SparkSession, uploads: str, output: str) -> DataFrame:
     """
     history, quarantine = Table(spark, f"{output}/history"), Table(spark, f"{output}/quarantine")
     lines = load_upload_lines(spark, uploads)
-    parsed = materialize(parse_lines(_of_new_files(lines, history)))
+    parsed = materialize(parse_lines(of_new_files(lines, history)))
     # The history is written last, so a file found there is known to be loaded in full.
-    quarantine.append(_of_new_files(rejected_lines(parsed), quarantine))
+    quarantine.append(of_new_files(rejected_lines(parsed), quarantine))
     history.append(accepted_lines(parsed))
     return history.read().unionByName(quarantine.read(), allowMissingColumns=True)
 
@@ -39,7 +39,8 @@ def ingest_requests(spark: SparkSession, bodies: str, output: str) -> DataFrame:
     return requests.read().unionByName(quarantine.read(), allowMissingColumns=True)
 
 
-def _of_new_files(lines: DataFrame, table: Table) -> DataFrame:
+def of_new_files(lines: DataFrame, table: Table) -> DataFrame:
+    """The lines of the uploads that `table` has no row of."""
     if not table.exists():
         return lines
     loaded = table.read().select("upload_id").distinct()

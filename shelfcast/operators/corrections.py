@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.features import add_features
-from shelfcast.operators.history import by_date, has_day_key, newest_per_day
+from shelfcast.operators.history import has_day_key, newest_per_day
 from shelfcast.sources.schemas import DAY_COLUMNS, DAY_KEY
 
 # Of several changes to one day, the last in this order stands.
@@ -25,21 +25,27 @@ def with_actions(changes: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def feature_changes(days: DataFrame, changes: DataFrame) -> DataFrame:
-    """The feature rows that the winning changes affect, and the keys of the rows they delete.
-
-    `days` need only be those of the SKUs with a change. Features look only backwards, so rows
-    before a SKU's first change stay as they are and aren't returned.
-    """
+def corrected_days(days: DataFrame, changes: DataFrame) -> DataFrame:
+    """The days with the winning changes applied."""
     changes_that_day = F.count("is_delete").over(Window.partitionBy(*DAY_KEY))
-    corrected = (
+    return (
         days.unionByName(changes.select(*DAY_COLUMNS, "is_delete"), allowMissingColumns=True)
         .repartition("sku")
         .withColumn("stands", F.coalesce(~F.col("is_delete"), changes_that_day == 0))
-        .withColumn("is_affected", F.count("is_delete").over(by_date()) > 0)
         .where("stands")
-        .drop("stands")
+        .select(*DAY_COLUMNS)
     )
-    affected = add_features(corrected).where("is_affected").drop("is_affected")
-    deleted = changes.where("is_delete").select(*DAY_KEY, "is_delete")
-    return affected.unionByName(deleted, allowMissingColumns=True)
+
+
+def first_changes(changed_days: DataFrame) -> DataFrame:
+    """Each SKU that has changed days, with the date `since` which it has."""
+    return changed_days.groupBy("sku").agg(F.min("date").alias("since"))
+
+
+def affected_features(days: DataFrame, changed_since: DataFrame) -> DataFrame:
+    """The feature rows that `first_changes` affect; `days` need only be those of their SKUs.
+
+    Features look only backwards, so rows before a SKU's first change stay as they are.
+    """
+    touched = days.join(changed_since, "sku").select(*DAY_COLUMNS, "since")
+    return add_features(touched).where("date >= since").drop("since")

@@ -7,16 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError, ModelError
-from shelfcast.jobs import features, forecasting, history
+from shelfcast.jobs import features, forecasting, history, ingest
 from shelfcast.jobs.loading import load_days
 from shelfcast.plans import features_sql, history_sql
 from shelfcast.plans.shop import Shop
 from shelfcast.sources.csv_files import read_export
-from shelfcast.sources.schemas import DAY_COLUMNS
+from shelfcast.sources.schemas import DAY_COLUMNS, DAYS, REQUEST_LOG, UPLOAD_LINES
 from shelfcast.sources.table import Table
-from tests.compare import assert_same_rows, columns_of, run_sql
+from tests.compare import assert_same_rows, columns_of, records, run_sql
 from tests.faults import Stopped, stop_at_commit
-from tests.shops import HEADER, LAST_DAY, write_rows
+from tests.shops import HEADER, LAST_DAY, at, days_ago, long_requests, steady_days, write_rows
 
 
 @pytest.fixture
@@ -118,11 +118,73 @@ def test_refresh_writes_only_changed_skus(spark, odd_shop, reports, corrections,
     assert_same_rows(refreshed, run_sql(features_sql.FEATURE_TABLE_REFRESH, odd_shop))
 
     versions = Table(spark, out).versions
-    written = spark.read.parquet(versions.folder(versions.current()[-1]))
+    written = spark.read.parquet(versions.folder(versions.latest().name))
     changed = {"BUSY", "A", "007", "", "new", "x" * 200}
     assert set(written.agg(F.collect_set("sku")).first()[0]) == changed
 
 
+def test_refresh_takes_in_new_days_of_skus_without_a_correction(spark, corrections, tmp_path, out):
+    days = steady_days(skus=3, days=60)
+    earlier = [day for day in days if day[0] < days_ago(5) and day[1] != days[0][1]]
+    features.build_features(spark, write_rows(tmp_path / "old.parquet", earlier, DAYS), out)
+    grown = write_rows(tmp_path / "new.parquet", days, DAYS)
+    history.merge_corrections(spark, grown, corrections, f"{out}-corrected")
+    afresh = features.build_features(spark, f"{out}-corrected/days", f"{out}-afresh")
+    assert_same_rows(features.refresh_features(spark, grown, corrections, out), records(afresh))
+
+
+def upload(folder: Path, number: int, *days: str) -> str:
+    lines = enumerate([HEADER, *[f"2025-01-{day},0,0,1" for day in days]], start=1)
+    rows = [(number, line_no, at(LAST_DAY, number), line) for line_no, line in lines]
+    write_rows(folder / "uploads" / f"{number}.parquet", rows, UPLOAD_LINES)
+    return f"{folder}/uploads"
+
+
+def test_a_day_uploaded_again_is_restated_and_not_added_up(spark, tmp_path, out):
+    upload(tmp_path, 1, "05,A,5")
+    ingest.ingest_uploads(spark, upload(tmp_path, 2, "05,A,8"), out)
+    for build in (history.build_daily_history, features.build_features):
+        built = build(spark, f"{out}/history", f"{out}-{build.__name__}")
+        assert built.select("sales").collect() == [(8,)]
+
+
+@pytest.mark.parametrize("stopped_at", ["/features/", "/applied/"])
+def test_uploads_reach_the_features_run_after_run_despite_a_stop(spark, tmp_path, out, stopped_at):
+    uploads = upload(tmp_path, 2, "04,A,1", "05,A,5", "06,A,2", "05,B,7", "32,A,1")
+    run = partial(features.features_from_uploads, spark, uploads, f"{out}/kept", f"{out}/features")
+    run()
+    upload(tmp_path, 3, "05,A,8", "06,A,many", "07,A,", "01,C,4")
+    upload(tmp_path, 1, "06,A,99", "01,B,3")
+    with stop_at_commit(1, stopped_at), pytest.raises(Stopped):
+        run()
+    result = run()
+    afresh = features.build_features(spark, f"{out}/kept/history", f"{out}/afresh")
+    assert_same_rows(result, records(afresh))
+    of_a = result.where("sku = 'A'").orderBy("date").select("sales", "lag_1")
+    assert of_a.collect() == [(1, 0), (8, 1), (2, 8), (0, 2)]
+    assert Table(spark, f"{out}/kept/quarantine").read().count() == 2
+
+
+def test_oversized_requests_stop_no_other_and_long_ones_come_back_whole(
+    spark, odd_shop, tmp_path, out
+):
+    log = write_rows(tmp_path / "long.parquet", long_requests(), REQUEST_LOG)
+    inputs = Shop(spark, odd_shop).serving_inputs() | {"requests": log, "output": out}
+
+    def rejected() -> dict:
+        invalid = Table(spark, f"{out}/invalid_requests").read()
+        return dict(invalid.select("request_id", "reject_reason").collect())
+
+    answers = forecasting.answer_requests(spark, **inputs)
+    lengths = answers.select("request_id", F.size(F.array_distinct("forecast.date")))
+    assert dict(lengths.collect()) == {1: 7, 2: 100_000, 5: 0}
+    assert rejected() == {3: "bad_horizon", 4: "response_too_large"}
+
+    rows = forecasting.forecast_requests(spark, **inputs).groupBy("request_id").count()
+    assert dict(rows.collect()) == {1: 7, 2: 100_000, 4: 1_500_000}
+    assert rejected() == {3: "bad_horizon"}
+
+
 def test_training_sets_come_with_their_sku_codes(spark, reports, out):
     matrix = features.write_training_sets(spark, reports, out)
     used = matrix.where("split = 'train'").select("sku", "sku_encoded").distinct()
