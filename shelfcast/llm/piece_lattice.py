@@ -14,6 +14,9 @@ from shelfcast.llm.arrays import GOLDEN, as_strings, flat_bytes, ranges, run_off
 
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 
+# Bounds the lattice that is held at a time, however long a text is.
+_CHUNKS_AT_ONCE = 400_000
+
 
 class Lattice:
     """A trie of `pieces` (id to bytes), the log weight of each id, and the ids of single bytes."""
@@ -45,15 +48,24 @@ class Lattice:
         is_border[1:-1] = ~self.joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
+        origins = seeds - offsets[:-1].astype(np.uint64) * np.uint64(GOLDEN)
+        origins = origins.repeat(np.diff(borders.searchsorted(offsets)))
+        drawn = np.full(len(data), -1, np.int32)
+        for first in range(0, len(origins), _CHUNKS_AT_ONCE):
+            stop = first + _CHUNKS_AT_ONCE
+            self._sample_backward(data, borders[first : stop + 1], origins[first:stop], drawn)
+        starts = np.flatnonzero(drawn >= 0)
+        return drawn.take(starts), starts.searchsorted(offsets)
+
+    def _sample_backward(
+        self, data: np.ndarray, borders: np.ndarray, origin: np.ndarray, drawn: np.ndarray
+    ) -> None:
+        """Draw the pieces of the chunks between `borders`, and note each where it starts."""
         chunks = as_strings(data, borders).dictionary_encode()
         distinct, chunk_offsets = flat_bytes(chunks.dictionary)
         first_edge, pieces, lengths, chance_so_far = self._filter_forward(distinct, chunk_offsets)
-
-        origins = seeds - offsets[:-1].astype(np.uint64) * np.uint64(GOLDEN)
-        origin = origins.repeat(np.diff(borders.searchsorted(offsets)))
         stop, place = borders[:-1], borders[1:]
         to_node = chunk_offsets[chunks.indices.to_numpy()] - stop
-        drawn = np.full(len(data), -1, np.int32)
         while len(place):
             luck = (scramble(origin + place.view(np.uint64) * np.uint64(GOLDEN)) >> 11) / 2**53
             edge = first_edge.take(place + to_node)
@@ -63,10 +75,8 @@ class Lattice:
                 passing = passing[luck.take(passing) >= chance_so_far.take(edge.take(passing))]
             place = place - lengths.take(edge)
             drawn[place] = pieces.take(edge)
-            going_on = np.flatnonzero(place > stop)
-            place, stop, to_node, origin = (x.take(going_on) for x in (place, stop, to_node, origin))
-        starts = np.flatnonzero(drawn >= 0)
-        return drawn.take(starts), starts.searchsorted(offsets)
+            going = np.flatnonzero(place > stop)
+            place, stop, to_node, origin = (x.take(going) for x in (place, stop, to_node, origin))
 
     def _filter_forward(self, data: np.ndarray, offsets: np.ndarray) -> tuple:
         """The first edge that ends at each place; and of each edge its piece, its length, and the
