@@ -105,7 +105,8 @@ def _with_spans(docs: DataFrame, model: SpanModel | None) -> DataFrame:
     )
     found = (
         candidates.where(is_base | (added_kind.isNotNull() & (log_odds > 0)))
-        .withColumns({"kind": F.when(is_base, base_kind).otherwise(added_kind), "reach": base_reach})
+        .withColumn("kind", F.when(is_base, base_kind).otherwise(added_kind))
+        .withColumn("reach", base_reach)
         .where(is_base | (F.col("end") > F.col("reach")))
         .groupBy(*IDENTITY)
         .agg(spans.alias("spans"))

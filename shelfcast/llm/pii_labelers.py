@@ -43,6 +43,7 @@ _PHONE_CUES = "call|cell|fax|mobile|phone|tel|telefon|teléfono|telephone|télé
 _MAIL_CUES = "contact|correo|courriel|e-?mail|mail|write"
 _NAME_CUES = "contact|dear|dr|frau|hello|herr|hi|madame|monsieur|mr|mrs|ms|name|prof|señora?|signed"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
+_AT_MOST_TWO_WORDS = r"(?:\P{L}++\p{L}++){0,2}\P{L}+"
 _AT, _DOT = (rf" ?[\[(]{word}[\])] ?" for word in ("at", "dot"))
 
 
@@ -102,7 +103,7 @@ class Detector:
             return F.lit(False) if pattern is None else value.rlike(pattern)
 
         def follows(cues: str) -> Column:
-            return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{cues})(?:\P{{L}}++\p{{L}}++){{0,2}}\P{{L}}+$")
+            return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{cues}){_AT_MOST_TWO_WORDS}$")
 
         is_glued = before.rlike(r"[\p{L}\p{N}_]\z") | after.rlike(r"^[\p{L}\p{N}_]")
         return F.array(

@@ -81,7 +81,8 @@ def test_finds_copies_of_any_length_at_any_place(spark, monkeypatch, characters_
             place = draw.randrange(2, len(words) - 1)
             words[place : place + draw.randint(0, 1)] = ["edited"]
         passage = draw.choice([" ", ",\n"]).join(words).upper()
-        rows.append((doc_id, f"{prose(doc_id + 500, doc_id % 37)} {passage}. {prose(0, doc_id % 3)}"))
+        before, after = prose(doc_id + 500, doc_id % 37), prose(0, doc_id % 3)
+        rows.append((doc_id, f"{before} {passage}. {after}"))
     items += [(None, None), (1, ""), (2, "too short"), items[4], (99, items[4][1].upper())]
     found = find_contamination(frame(spark, rows), frame(spark, items, ITEMS))
     expected = brute_force(rows, items)

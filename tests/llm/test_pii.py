@@ -42,7 +42,8 @@ def base_spans(text):
 
 def test_base_spans_equal_plain_regular_expressions(spark):
     draw = random.Random(0)
-    parts = "a.b@c.de|@|x.y|_|.|-| |\n|😀|é|+|1.2.3.4|256|00000000001|7|+1 (555) 010-0000|+49".split("|")
+    parts = [*"@_.- \n😀é+7", "a.b@c.de", "x.y", "1.2.3.4", "256", "00000000001", "+49"]
+    parts += ["+1 (555) 010-0000"]
     parts += ["4111 1111 1111 1111", "4111111111111111", "30569309025904", "4111-1111-1111-1112"]
     rows = [(ix, "".join(draw.choices(parts, k=draw.randint(0, 14)))) for ix in range(1500)]
     rows += [(-1, None), (None, "a@b.c_d@e.f"), (-2, "a@b.cd"), (-2, "a@b.cd"), (-2, " 1.1.1.1")]
@@ -54,7 +55,8 @@ def test_base_spans_equal_plain_regular_expressions(spark):
 
 
 def test_very_long_runs_neither_overflow_nor_stall(spark):
-    runs = ["a" * 500_000, "1 " * 200_000, "x@" + "y." * 100_000, "Aa " * 100_000, "1.1.1.1 " * 9999]
+    runs = ["a" * 500_000, "1 " * 200_000, "x@" + "y." * 100_000, "Aa " * 100_000]
+    runs.append("1.1.1.1 " * 9999)
     rows = [(ix, f"{run}, z@example.com") for ix, run in enumerate(runs)]
     found = dict(find_personal_data(frame(spark, rows)).collect())
     for doc_id, text in rows:
@@ -83,7 +85,8 @@ def test_expectation_maximisation_recovers_the_accuracies():
     draw, accuracies = np.random.default_rng(0), [0.95, 0.85, 0.7, 0.6]
     truth = draw.choice([-1, 1], (50_000, 1))
     votes = np.where(draw.random((50_000, 4)) < accuracies, truth, -truth)
-    patterns, counts = np.unique(votes * (draw.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    votes *= draw.random(votes.shape) < 0.7
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     found, _ = estimate_reliabilities(patterns, counts, np.zeros(len(counts), bool))
     assert found == pytest.approx(accuracies, abs=0.02)
 

@@ -1,5 +1,8 @@
 """The stages one after the other, and what their plans may hold."""
 
+import re
+from functools import partial
+
 import pytest
 
 import corpus_pipeline
@@ -19,11 +22,11 @@ def through_the_stages(spark, docs, folder):
 
 
 def test_each_stage_removes_its_own_kind_and_nothing_clean(spark, sample_shop):
-    documents, labels = (queries.table(spark, sample_shop, name) for name in ("documents", "labels"))
-    items = [text for (text,) in tuples(queries.table(spark, sample_shop, "benchmark"), "text")]
-    good = tuples(documents.join(labels, "doc_id").where("quality = 1"), "text")
-    lines = [line for (text,) in good if not any(map(text.count, items)) for line in text.split("\n")]
-    lines = list(dict.fromkeys(line for line in lines if len(line) > 300))
+    table = partial(queries.table, spark, sample_shop)
+    items = [text for (text,) in tuples(table("benchmark"), "text")]
+    good = tuples(table("documents").join(table("labels"), "doc_id").where("quality = 1"), "text")
+    clean = "\n".join(text for (text,) in good if not any(item in text for item in items))
+    lines = list(dict.fromkeys(line for line in clean.split("\n") if len(line) > 300))
     one_line = " ".join(lines[20:40])
     texts = {
         1: "\n".join(lines[:5]),
@@ -72,4 +75,4 @@ def test_run_encodes_most_documents_without_loss(spark, sample_shop):
 def test_built_in_operators_run_no_python_and_no_cross_join(spark, sample_shop, query, capsys):
     query(spark, sample_shop).explain()
     plan = capsys.readouterr().out
-    assert not any(word in plan for word in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)

@@ -35,7 +35,8 @@ def test_keeps_unseen_prose_and_drops_junk(spark, model):
 
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     spoilt = " ".join([prose(1, 20), *map(junk, range(2000, 2003))])
-    rows = [(1, None), (2, ""), (3, prose(3, 200_000)), (4, "x"), (4, "x"), (None, "x"), (5, spoilt)]
+    rows = [(1, None), (2, ""), (3, prose(3, 200_000)), (5, spoilt)]
+    rows += [(4, "x"), (4, "x"), (None, "x")]
     found = tuples(score_quality(frame(spark, rows), model))
     scores = dict(found)
     assert len(found) == len(rows) and all(0 <= score <= 1 for score in scores.values())
@@ -58,7 +59,8 @@ def test_query_is_accurate_on_held_out_labels_and_never_reads_them(spark, sample
     assert all(held_out == (crc32(str(ix).encode()) % 5 == 0) for ix, held_out, _, _ in found)
     assert all(predicted == (score >= 0.3) for _, _, score, predicted in found)
     truth = dict(tuples(labels, "doc_id", "quality"))
-    hits = [truth[ix] == predicted for ix, held_out, _, predicted in found if held_out and ix in truth]
+    unseen = {ix: predicted for ix, held_out, _, predicted in found if held_out and ix in truth}
+    hits = [truth[ix] == predicted for ix, predicted in unseen.items()]
     assert sum(hits) >= 0.93 * len(hits)
 
     (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")

@@ -56,7 +56,8 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(vocabulary, latt
         return found if rest else [()]
 
     text, draws = " thé inn", 100_000
-    weights = {s: math.exp(lattice.log_weights[list(s)].sum()) for s in segmentations(text.encode())}
+    possible = segmentations(text.encode())
+    weights = {ids: math.exp(lattice.log_weights[list(ids)].sum()) for ids in possible}
     drawn = Counter(draw(lattice, [text] * draws))
     assert len(weights) > 20 and drawn.keys() == weights.keys()
     for segmentation, weight in weights.items():

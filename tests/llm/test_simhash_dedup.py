@@ -70,7 +70,8 @@ def test_anchors_lose_no_link(spark, scattered, monkeypatch, distance, block_row
     centres = [draw.getrandbits(64) for _ in range(300)]
 
     def near(centre):
-        return centre ^ sum(1 << bit for bit in draw.sample(range(64), distance + draw.randint(0, 1)))
+        flipped = draw.sample(range(64), distance + draw.randint(0, 1))
+        return centre ^ sum(1 << bit for bit in flipped)
 
     prints = {value - 2**63 for value in [*centres, *map(near, centres + centres[:1] * 150)]}
     nodes = small_frame(spark, [(value,) for value in prints], "node long")

@@ -35,7 +35,8 @@ def deduplicated(spark, rows, **settings):
 def test_equals_brute_force_however_the_corpus_is_cut(spark, scattered, window, sizes):
     rows = overlapping_rows()
     rows += [(50, prose(50, 20))] * 2 + [(50, prose(50, 30)), (None, prose(13, 40))]
-    assert deduplicated(spark, rows, window=window, sizes=sizes) == ordered(brute_force(rows, window))
+    found = deduplicated(spark, rows, window=window, sizes=sizes)
+    assert found == ordered(brute_force(rows, window))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " "), (3, "too short"), (4, "too short")]])
@@ -45,8 +46,8 @@ def test_corpus_without_any_window(spark, rows):
 
 def test_sketch_never_underestimates_and_passes_few_unique_keys(spark):
     numbers = np.random.default_rng(0).integers(0, 100_000, (50, 400))
-    rows = [(ix, " ".join(map(str, row))) for ix, row in enumerate(numbers)]
-    blocks, shards = store_blocks(frame(spark, [(i, t + " ") for i, t in rows]), Sizes(9000, 30_000))
+    rows = [(ix, " ".join(map(str, row)) + " ") for ix, row in enumerate(numbers)]
+    blocks, shards = store_blocks(frame(spark, rows), Sizes(9000, 30_000))
 
     def values(block):
         return np.array(block.data.tobytes().split(), np.uint64)

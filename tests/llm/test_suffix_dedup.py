@@ -52,7 +52,8 @@ def test_equals_brute_force_however_the_corpus_is_cut(
 ):
     monkeypatch.setattr(suffix_dedup, "COMMON_PHRASE", common_phrase)
     rows = overlapping_rows(length + common_phrase) + [(50, prose(50, 40))] * 3
-    assert deduplicated(spark, rows, length=length, sizes=sizes) == ordered(brute_force(rows, length))
+    found = deduplicated(spark, rows, length=length, sizes=sizes)
+    assert found == ordered(brute_force(rows, length))
 
 
 def test_one_of_two_texts_under_one_id_keeps_what_they_share(spark):
