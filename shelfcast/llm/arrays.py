@@ -88,6 +88,13 @@ def marked_runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return np.flatnonzero(marked & ~joined[:-1]), np.flatnonzero(marked & ~joined[1:]) + 1
 
 
+def within(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of `size` places lie in a range. Those that aren't empty are in order and apart."""
+    borders = np.column_stack([starts[starts < ends], ends[starts < ends]]).ravel()
+    lengths = np.diff(borders, prepend=0, append=size)
+    return (np.arange(len(lengths)) % 2 == 1).repeat(lengths)
+
+
 def widen(marked: np.ndarray, width: int) -> np.ndarray:
     """The places covered by windows of `width` that start at the marked places."""
     covered, reach = marked.copy(), 1

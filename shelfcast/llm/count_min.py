@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from shelfcast.llm.arrays import as_strings, flat_bytes, scramble
 from shelfcast.llm.blocks import Block, entries, map_blocks, packets, with_answers
 
-# With these, about one unique key in a hundred is overestimated.
+# With rows at least this wide, about one unique key in a hundred is overestimated.
 DEPTH = 3
-COUNTERS_PER_KEY = 4
+COUNTERS_PER_KEY = 3
 
 
 def with_estimates(
@@ -35,15 +35,18 @@ def with_estimates(
         return packets(block, places >> 32, slots=places.astype(np.uint32), counts=counts)
 
     def merge(parts: pa.Table) -> pa.Array:
-        slots = entries(parts["slots"], np.uint32).astype(np.uint64)
-        counts, borders = flat_bytes(parts["counts"])
-        width = COUNTERS_PER_KEY * len(slots)
-        least = np.full(len(slots), ceiling, counter)
-        for factor in scramble(np.arange(1, DEPTH + 1, dtype=np.uint64)) | 1:
-            columns = ((slots * factor >> 32) * width >> 32).view(np.int64)
-            row = np.bincount(columns, counts.view(counter))
-            least = np.minimum(least, row.take(columns)).astype(counter)
-        return as_strings(least, borders // counter.itemsize)
+        slots = entries(parts["slots"], np.uint32)
+        packed, borders = flat_bytes(parts["counts"])
+        # Small sums of floats are exact, and large ones cannot wrap around.
+        counts = packed.view(counter).astype(np.float32)
+        width_bits = min((COUNTERS_PER_KEY * len(slots)).bit_length(), 32)
+        least, row = np.full_like(counts, ceiling), np.empty(2**width_bits, np.float32)
+        for factor in scramble(np.arange(1, DEPTH + 1, dtype=np.uint64)).astype(np.uint32) | 1:
+            columns = (slots * factor >> (32 - width_bits)).astype(np.intp)
+            row.fill(0)
+            np.add.at(row, columns, counts)
+            np.minimum(least, row.take(columns), out=least)
+        return as_strings(least.astype(counter), borders // counter.itemsize)
 
     sketches = map_blocks(blocks, sketch, "shard long, block long, slots binary, counts binary")
     return with_answers(blocks, sketches, merge, "estimates")

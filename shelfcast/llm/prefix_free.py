@@ -16,12 +16,20 @@ from shelfcast.llm.arrays import GOLDEN, flat_bytes, rolling_hashes, scramble, s
 TRIGGER_BYTES = 16
 TRIGGER_SPACING = 8
 
+# The hashes of this many bytes stay in the processor's cache.
+_BYTES_AT_ONCE = 30_000
+
 
 def find_triggers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where triggers start, about once in `TRIGGER_SPACING` bytes, and their hashes."""
-    hashes = rolling_hashes(data.astype(np.uint32), TRIGGER_BYTES) * np.uint32(GOLDEN >> 32)
-    starts = np.flatnonzero(hashes < 2**32 // TRIGGER_SPACING)
-    return starts, hashes.take(starts)
+    starts, hashes = [], []
+    for first in range(0, len(data) + 1, _BYTES_AT_ONCE):
+        some = data[first : first + _BYTES_AT_ONCE + TRIGGER_BYTES - 1].astype(np.uint32)
+        rolled = rolling_hashes(some, TRIGGER_BYTES) * np.uint32(GOLDEN >> 32)
+        found = np.flatnonzero(rolled < 2**32 // TRIGGER_SPACING)
+        starts.append(found + first)
+        hashes.append(rolled.take(found))
+    return np.concatenate(starts), np.concatenate(hashes)
 
 
 def phrase_hashes(starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -8,10 +8,10 @@
    adjacent there and begin with the same string, all but the earliest are repeats.
 
 A string of nothing but very common phrases, or without any whole phrase, has no anchor that would
-keep its shard small. Such suffixes are merged by their bytes, in aggregations that Spark spreads.
+keep its shard small. Such suffixes are spread over all shards and sorted there likewise, and the
+earliest of each shard are then merged by their bytes.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +29,9 @@ from shelfcast.llm.arrays import (
     ranges,
     removal_report,
     run_offsets,
+    substrings,
     widen,
+    within,
 )
 from shelfcast.llm.blocks import Block, Sizes, entries, map_blocks, packets, store_blocks
 from shelfcast.llm.corpus import SPANS
@@ -106,6 +108,14 @@ def _earliest_by_block(segments: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _runs(segments: pa.Table, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of marked suffixes: its segment, its start within that, and its length."""
+    offsets = offsets_of(segments["suffixes"].to_numpy())
+    starts, ends = marked_runs(marked, offsets)
+    segment = offsets.searchsorted(starts, "right") - 1
+    return segment, starts - offsets[segment], ends - starts
+
+
 @dataclass(frozen=True)
 class _Search:
     """What the tasks do to find repeated strings of `length` bytes."""
@@ -150,28 +160,24 @@ class _Search:
         triggers, trigger_hashes = find_triggers(block.data)
         hashes = phrase_hashes(triggers, trigger_hashes)
         counts = count_min.estimates(block, hashes, self.shards, self.common)
-        reach = self.length - TRIGGER_BYTES
-
-        is_border = np.zeros(len(block.data) + 1, bool)
-        too_late = block.offsets - self.length + 1
-        for changes in (triggers + 1, triggers - reach, block.offsets, too_late):
-            is_border[changes.clip(min=0)] = True
-        borders = np.flatnonzero(is_border)
-        starts, ends = borders[:-1], borders[1:]
+        size, reach = len(block.data), self.length - TRIGGER_BYTES
+
+        # A string is open to doubt if it fits its document and begins in a gap between the starts
+        # of the strings that hold a unique phrase.
+        unique = np.flatnonzero((counts == 1) & (np.diff(triggers) <= reach))
+        gaps = np.append(0, triggers[unique] + 1), np.append(triggers[unique + 1] - reach, size)
+        fitting = block.offsets[:-1], block.offsets[1:] - self.length + 1
+        is_open = within(*gaps, size) & within(*fitting, size)
+        changes = np.concatenate([triggers + 1, (triggers - reach).clip(0, size), block.offsets])
+        starts, ends = marked_runs(is_open, changes)
         first = triggers.searchsorted(starts).clip(max=len(hashes))
         stop = np.maximum(triggers.searchsorted(starts + reach, "right") - 1, first)
-
-        unique_before = offsets_of(counts == 1)
-        chosen = np.flatnonzero(unique_before[stop] == unique_before[first])
-        limits = too_late[block.offsets.searchsorted(starts[chosen], "right")]
-        chosen = chosen[starts[chosen] < limits]
-        first, stop = first[chosen], stop[chosen]
         candidates = np.append(
             counts.astype(np.uint64) << _HASH_BITS | hashes >> (64 - _HASH_BITS), np.uint64(0)
         )
         anchors = np.minimum.reduceat(candidates, np.column_stack([first, stop]).ravel())[::2]
         anchors[first == stop] = _NO_ANCHOR
-        return starts[chosen], ends[chosen], anchors
+        return starts, ends, anchors
 
     def _received(self, shard: pa.Table) -> pa.Table:
         """The packets of a shard as one row per segment."""
@@ -189,43 +195,53 @@ class _Search:
         )
 
     def unanchored(self, shard: pa.Table) -> pa.Table:
-        """The segments of a shard that have no anchor."""
+        """The parts of a shard's segments without an anchor that are no repeats within it."""
         segments = self._received(shard)
-        return segments.filter(~segments["is_anchored"].to_numpy()).select(["text", *_CORPUS_ORDER])
+        segments = segments.filter(~segments["is_anchored"].to_numpy())
+        segment, shifts, suffixes = _runs(segments, self._earliest(segments))
+        data, offsets = flat_bytes(segments["text"])
+        parts = {name: segments[name].to_numpy()[segment] for name in _CORPUS_ORDER}
+        parts["start"] += shifts
+        text = substrings(data, offsets[segment] + shifts, suffixes + self.length - 1)
+        return pa.table({"text": text, **parts})
 
     def doubted_runs(self, shard: pa.Table) -> pa.Table:
         """Per block, the runs of suffixes that begin with a repeat or have no anchor."""
         segments = self._received(shard.sort_by("block"))
+        is_anchored = segments["is_anchored"].to_numpy()
+        is_cleared = is_anchored.repeat(segments["suffixes"].to_numpy())
+        is_cleared[is_cleared.copy()] = self._earliest(segments.filter(is_anchored))
+        segment, shifts, suffixes = _runs(segments, ~is_cleared)
+        runs = np.empty(len(segment), _RUN)
+        runs["start"], runs["length"] = segments["start"].to_numpy()[segment] + shifts, suffixes
+        blocks = segments["block"].to_numpy()[segment]
+        borders = run_offsets(blocks)
+        return pa.table({"block": blocks[borders[:-1]], "runs": as_strings(runs, borders)})
+
+    def _earliest(self, segments: pa.Table) -> np.ndarray:
+        """For each suffix of the segments, whether no earlier one of them begins alike.
+
+        Later copies of a whole segment need no sorting. The rest is sorted some anchors at a time.
+        """
+        texts = segments["text"].combine_chunks()
         suffixes = segments["suffixes"].to_numpy().astype(np.int64)
-        offsets = offsets_of(suffixes)
         order = np.lexsort([segments[name].to_numpy() for name in reversed(_CORPUS_ORDER)])
-        order = order[segments["is_anchored"].to_numpy()[order]]
-        sorts = math.ceil(offsets[-1] / _SUFFIXES_PER_SORT)
-        sort_of = segments["anchor"].to_numpy()[order].astype(np.int64) % sorts
+        codes = texts.dictionary_encode().indices.to_numpy()
+        order = order[np.sort(np.unique(codes[order], return_index=True)[1])]
+        sorts = suffixes[order].sum() // _SUFFIXES_PER_SORT + 1
+        sort_of = segments["anchor"].to_numpy()[order] % sorts
 
-        is_doubted = np.ones(offsets[-1], bool)
+        places = offsets_of(suffixes)
+        is_earliest = np.zeros(places[-1], bool)
         for sort in np.unique(sort_of):
             chosen = order[sort_of == sort]
-            earliest = self._earliest(segments["text"].take(chosen), suffixes[chosen])
-            is_doubted[ranges(offsets[chosen], suffixes[chosen])[earliest]] = False
-
-        starts, ends = marked_runs(is_doubted, offsets)
-        segment = offsets.searchsorted(starts, "right") - 1
-        runs = np.empty(len(starts), _RUN)
-        runs["start"] = segments["start"].to_numpy()[segment] + starts - offsets[segment]
-        runs["length"] = ends - starts
-        blocks = segments["block"].to_numpy()[segment]
-        borders = run_offsets(blocks)
-        return pa.table({"block": blocks[borders[:-1]], "runs": as_strings(runs, borders)})
-
-    def _earliest(self, texts: pa.ChunkedArray, suffixes: np.ndarray) -> np.ndarray:
-        """For the suffixes of segments in corpus order, whether none before begins alike."""
-        data, offsets = flat_bytes(texts)
-        starts = ranges(offsets[:-1], suffixes)
-        suffix_array, equals_previous = sort_suffixes(data, offsets, starts, self.length)
-        is_earliest = np.zeros(len(data), bool)
-        is_earliest[np.minimum.reduceat(suffix_array, np.flatnonzero(~equals_previous))] = True
-        return is_earliest[starts]
+            data, offsets = flat_bytes(texts.take(chosen))
+            starts = ranges(offsets[:-1], suffixes[chosen])
+            suffix_array, equals_previous = sort_suffixes(data, offsets, starts, self.length)
+            is_first = np.zeros(len(data), bool)
+            is_first[np.minimum.reduceat(suffix_array, np.flatnonzero(~equals_previous))] = True
+            is_earliest[ranges(places[chosen], suffixes[chosen])] = is_first[starts]
+        return is_earliest
 
     def remove(self, block: Block) -> dict:
         """The result for the documents of a block."""
