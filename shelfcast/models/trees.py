@@ -27,8 +27,13 @@ def leaf(value: float = 0.0) -> tuple:
 
 def reached_leaves(tree: np.ndarray, inputs: Sequence[np.ndarray]) -> np.ndarray:
     """The leaf that each row ends in, going left where its value is at most the threshold."""
-    nodes = tree.tolist()
-    as_index, as_input = np.min_scalar_type(len(nodes)).type, inputs[0].dtype.type
+    nodes = np.arange(len(tree), dtype=np.min_scalar_type(len(tree)))
+    return _reached(tree, inputs, nodes).astype(np.intp)
+
+
+def _reached(tree: np.ndarray, inputs: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """The label of the node that each row ends in."""
+    nodes, as_input = tree.tolist(), inputs[0].dtype.type
     top_down, pending, endings = [], [0], {}
     while pending:
         top_down.append(pending.pop())
@@ -38,13 +43,13 @@ def reached_leaves(tree: np.ndarray, inputs: Sequence[np.ndarray]) -> np.ndarray
     for node in reversed(top_down):
         feature, threshold, left, right, _ = nodes[node]
         if feature == LEAF:
-            endings[node] = as_index(node)
+            endings[node] = labels[node]
         else:
             on_left, on_right = endings.pop(left), endings.pop(right)
             goes_left = (inputs[feature] <= as_input(threshold)).view(np.uint8)
             # Selecting by bit arithmetic avoids a branch per row, unlike `np.where`.
             endings[node] = on_right ^ ((on_left ^ on_right) * goes_left)
-    return np.broadcast_to(endings[0], len(inputs[0])).astype(np.intp)
+    return np.broadcast_to(endings[0], len(inputs[0]))
 
 
 def total_score(trees: Sequence[np.ndarray], inputs: Sequence[np.ndarray]) -> np.ndarray:
@@ -60,9 +65,9 @@ def leaf_nodes(tree: np.ndarray) -> np.ndarray:
     return np.flatnonzero(tree["feature_ix"] == LEAF)
 
 
-def leaf_numbers(tree: np.ndarray, inputs: Sequence[np.ndarray]) -> np.ndarray:
+def leaf_numbers(tree: np.ndarray, inputs: Sequence[np.ndarray], dtype: np.dtype) -> np.ndarray:
     """Which of the `leaf_nodes` each row ends in."""
-    return (np.cumsum(tree["feature_ix"] == LEAF) - 1).take(reached_leaves(tree, inputs))
+    return _reached(tree, inputs, (np.cumsum(tree["feature_ix"] == LEAF) - 1).astype(dtype))
 
 
 def bin_edges(values: np.ndarray, rows: np.ndarray) -> np.ndarray:

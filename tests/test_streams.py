@@ -135,7 +135,7 @@ def test_an_oversized_request_stops_neither_the_stream_nor_its_restart(spark, od
 
 
 @pytest.mark.parametrize(("fresh_history", "stocks"), [(False, [5, 5]), (True, [5, 13])])
-def test_new_sales_reach_later_answers_on_request(spark, odd_shop, inbox, out, fresh_history, stocks):
+def test_new_sales_can_reach_later_answers(spark, odd_shop, inbox, out, fresh_history, stocks):
     def arrive(table: str, number: int, row: tuple) -> None:
         write_rows(inbox / table / ".draft", [(number, *row)], TABLES[table])
         (inbox / table / ".draft").rename(inbox / table / f"{number}.parquet")
