@@ -104,10 +104,11 @@ def load_request_log(spark: SparkSession, location: str) -> DataFrame:
 
 def load_supplied(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The metadata and the trees of the ready-made models in a folder."""
-    return (
-        read_input(spark, f"{folder}/supplied_models.parquet", schemas.SUPPLIED_MODELS),
-        read_input(spark, f"{folder}/model_trees.parquet", schemas.MODEL_TREES),
-    )
+    listings = read_input(spark, f"{folder}/supplied_models.parquet", schemas.SUPPLIED_MODELS)
+    # Trees are checked node by node when they are loaded, so their schema need not be inferred.
+    trees = f"{folder}/model_trees.parquet"
+    files.require(spark, trees)
+    return listings, spark.read.schema(schemas.MODEL_TREES).parquet(trees)
 
 
 def load_model(spark: SparkSession, location: str, metadata: str = "") -> Model:

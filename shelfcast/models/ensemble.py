@@ -40,15 +40,16 @@ class TreeEnsemble(Model):
 
     @classmethod
     def from_rows(cls, rows: DataFrame, metadata: dict) -> "TreeEnsemble":
-        """Load a model from one row per tree, after checking that it is small enough to ship."""
-        size = rows.agg(F.sum(F.array_size("nodes"))).first()[0]
-        if not size:
+        """Load a model from one row per tree, fetching no more than can be shipped to tasks."""
+        nodes = rows.select("tree_id", F.posexplode_outer("nodes").alias("place", "node"))
+        fetched = nodes.limit(MAX_NODES + 1).toArrow()
+        if not len(fetched):
             raise ModelError("The model has no trees")
-        if size > MAX_NODES:
-            raise ModelError(f"The model has {size} nodes; at most {MAX_NODES} are supported")
-        listed = rows.select("tree_id", "nodes").toArrow().sort_by("tree_id")["nodes"]
+        if len(fetched) > MAX_NODES:
+            raise ModelError(f"The model has too many nodes; at most {MAX_NODES} are supported")
+        ordered = fetched.sort_by([("tree_id", "ascending"), ("place", "ascending")])
         feature_cols = metadata["feature_cols"]
-        return cls(feature_cols, _as_trees(listed.combine_chunks(), len(feature_cols)), metadata)
+        return cls(feature_cols, _as_trees(ordered, len(feature_cols)), metadata)
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
         """One row per tree, in the form that `from_rows` takes."""
@@ -107,9 +108,9 @@ def _as_sql(tree: np.ndarray, inputs: list[str], node: int = 0) -> str:
     return f"if({inputs[feature]} <= {threshold}D, {on_left}, {on_right})"
 
 
-def _as_trees(listed: pa.ListArray, features: int) -> list[np.ndarray]:
+def _as_trees(listed: pa.Table, features: int) -> list[np.ndarray]:
     """The trees as arrays, refusing anything that scoring could not walk down to a leaf."""
-    fields = dict(zip(NODE.names, listed.flatten().flatten()))
+    fields = dict(zip(NODE.names, listed["node"].combine_chunks().flatten()))
     is_split = fields["feature_ix"].is_valid().to_numpy(zero_copy_only=False)
     nodes = np.array([leaf()], NODE).repeat(len(is_split))
     for name, field in fields.items():
@@ -122,7 +123,7 @@ def _as_trees(listed: pa.ListArray, features: int) -> list[np.ndarray]:
     if not np.isin(nodes["feature_ix"][is_split], range(features)).all():
         raise ModelError(f"A tree splits on an input beyond the model's {features}")
 
-    trees = np.split(nodes, np.cumsum(listed.value_lengths().to_numpy())[:-1])
+    trees = np.split(nodes, np.flatnonzero(np.diff(listed["tree_id"].to_numpy())) + 1)
     for tree in trees:
         splits = tree[tree["feature_ix"] != LEAF]
         children = [*splits["left_ix"].tolist(), *splits["right_ix"].tolist()]
