@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import count_min
 from shelfcast.llm.arrays import (
+    GOLDEN,
     as_strings,
     flat_bytes,
     marked_runs,
@@ -45,7 +46,6 @@ _SUFFIXES_PER_SORT = 100_000
 
 # An anchor is a phrase's count above 48 bits of its hash, so that the rarest is the lowest.
 _HASH_BITS = 48
-_NO_ANCHOR = 2**64 - 1
 
 _SEGMENT_FIELDS = {
     "rank": np.int64,
@@ -128,7 +128,8 @@ class _Search:
         """A block's segments as packets. Those without an anchor may go to any shard."""
         starts, suffixes, anchors = self._segments(block)
         is_anchored = anchors >> _HASH_BITS < self.common
-        shards = ((anchors >> 16).astype(np.int64) + block.number * ~is_anchored) % self.shards
+        anywhere = block.number * GOLDEN % 2**64 >> 32
+        shards = ((anchors >> 16).astype(np.int64) + anywhere * ~is_anchored) % self.shards
         doc = block.offsets.searchsorted(starts, "right") - 1
         values = block.ranks[doc], block.variants[doc], starts, suffixes, anchors, is_anchored
         order = shards.argsort(kind="stable")
@@ -176,8 +177,8 @@ class _Search:
             counts.astype(np.uint64) << _HASH_BITS | hashes >> (64 - _HASH_BITS), np.uint64(0)
         )
         anchors = np.minimum.reduceat(candidates, np.column_stack([first, stop]).ravel())[::2]
-        anchors[first == stop] = _NO_ANCHOR
-        return starts, ends, anchors
+        # Stretches without a whole phrase count as common, under hashes that keep them apart.
+        return starts, ends, np.where(first < stop, anchors, ~first.astype(np.uint64))
 
     def _received(self, shard: pa.Table) -> pa.Table:
         """The packets of a shard as one row per segment."""
