@@ -5,6 +5,8 @@ Only these first occurrences go back to their documents: any other window must b
 window that is everywhere is merged before the shuffle and never joined.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,60 +26,63 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     and get the same result, and rows without an id come after all others. Other columns are
     ignored; no rows give no rows.
     """
-    return _judged(texts(docs), window).select(
-        "row.doc_id",
-        F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size("kept")).cast("long").alias("n_removed"),
-        "removed_spans",
-        "kept_text",
-    )
+    return _judged(texts(docs), window).select("row.doc_id", "outcome.*")
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """The documents with the texts of `remove_repeated_lines`, less those that lose every line."""
-    remaining = _judged(docs, window).where(~F.col("is_emptied"))
-    changed = F.col("row").withField("text", F.col("kept_text"))
-    return remaining.select(changed.alias("row")).select("row.*")
+    stays = _once(F.col("outcome"), lambda own: (own.n_removed < own.n_lines) | (own.n_lines == 0))
+    changed = F.col("row").withField("text", F.col("outcome.kept_text"))
+    return _judged(docs, window).where(stays).select(changed.alias("row")).select("row.*")
 
 
 def _judged(docs: DataFrame, window: int) -> DataFrame:
-    """Each `row` with its `lines`, the spans that go, and the positions and text of the rest."""
+    """Each `row` with its `outcome`."""
     rows = identified(docs)
-    lines, later, spans = F.col("lines"), F.col("later"), F.col("spans")
-    split_text = F.coalesce(F.split("row.text", "\n"), F.array())
-    starts = positions(F.size(lines) - window + 1)
-
-    def lines_from(start: Column) -> list[Column]:
-        return [F.get(lines, start + step) for step in range(window)]
-
-    # Two hashes, as a corpus of a trillion windows would have collisions in one.
-    hashes = [F.xxhash64(F.lit(seed), *lines_from(F.col("start"))) for seed in (1, 2)]
+    lines = F.coalesce(F.split("row.text", "\n"), F.array())
+    in_window = _lines_from(F.col("lines"), F.col("start"), window)
     firsts = (
-        rows.select(*IDENTITY, split_text.alias("lines"))
-        .withColumn("start", F.explode(starts))
-        .groupBy(*hashes)
+        rows.select(*IDENTITY, lines.alias("lines"))
+        .withColumn("start", F.explode(positions(F.size("lines") - window + 1)))
+        # Two hashes, as a corpus of a trillion windows would have collisions in one.
+        .groupBy(*[F.xxhash64(F.lit(seed), *in_window) for seed in (1, 2)])
         .agg(F.min(F.struct(*IDENTITY, "start")).alias("first"))
         .select("first.*")
         .groupBy(*IDENTITY)
         .agg(F.collect_list("start").alias("firsts"))
     )
-    not_first = F.array_except(starts, F.coalesce("firsts", F.array()))
-    removed = F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end - 1)))
-    kept_text = F.array_join(F.transform("kept", lambda place: F.get(lines, place)), "\n")
-    return (
-        rows.join(firsts, IDENTITY, "left")
-        .withColumn("lines", split_text)
-        .withColumn("later", F.filter(not_first, lambda s: F.concat(*lines_from(s)).rlike(r"\S")))
-        .withColumn("spans", _merged(later, window))
-        .withColumn("kept", F.array_except(positions(F.size(lines)), removed))
-        .withColumns(
-            {
-                "removed_spans": spans.cast(SPANS),
-                "kept_text": F.when(F.size(spans) > 0, kept_text).otherwise(F.col("row.text")),
-                "is_emptied": (F.size("kept") == 0) & F.col("row.text").isNotNull(),
-            }
+    outcome = _once(lines, lambda own: _outcome(own, F.coalesce("firsts", F.array()), window))
+    return rows.join(firsts, IDENTITY, "left").select("row", outcome.alias("outcome"))
+
+
+def _outcome(lines: Column, firsts: Column, window: int) -> Column:
+    """What becomes of a document's lines, given the starts of its first occurrences."""
+    not_first = F.array_except(positions(F.size(lines) - window + 1), firsts)
+    later = F.filter(not_first, lambda at: F.concat(*_lines_from(lines, at, window)).rlike(r"\S"))
+
+    def without(spans: Column) -> Column:
+        removed = F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end - 1)))
+        kept = F.transform(F.array_except(positions(F.size(lines)), removed), lambda at: lines[at])
+        return F.struct(
+            F.size(lines).cast("long").alias("n_lines"),
+            F.size(removed).cast("long").alias("n_removed"),
+            spans.cast(SPANS).alias("removed_spans"),
+            F.when(F.size(lines) > 0, F.array_join(kept, "\n")).alias("kept_text"),
         )
-    )
+
+    return _once(_once(later, lambda starts: _merged(starts, window)), without)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once.
+
+    As a column of its own, the optimizer could move it into a lambda and so into every element.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
+def _lines_from(lines: Column, start: Column, window: int) -> list[Column]:
+    return [F.get(lines, start + step) for step in range(window)]
 
 
 def _merged(starts: Column, window: int) -> Column:

@@ -52,6 +52,12 @@ def test_dropping_keeps_the_columns_and_only_loses_emptied_documents(spark):
     assert set(tuples(kept, "lines", "row")) == {("own lines", "own row")}
 
 
+def test_filtering_a_text_of_very_many_lines_does_not_stall(spark):
+    docs = frame(spark, [(1, "\n".join(str(ix % 50_000) for ix in range(100_000)))])
+    assert drop_repeated_lines(docs).first().text.count("\n") == 49_999
+    assert remove_repeated_lines(docs).where("n_removed = 50000").count() == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_lines(frame(spark, [])).collect() == []
 
