@@ -10,7 +10,7 @@ from shelfcast.errors import InputError
 from shelfcast.models import trees
 from shelfcast.models.boosting import ShardedLearner
 from shelfcast.models.learner import Settings
-from shelfcast.models.spark_ml import as_ensemble
+from shelfcast.models.spark_ml import SparkMlLearner, as_ensemble
 from shelfcast.models.training import evaluate, learner_for
 from shelfcast.operators import splits
 from shelfcast.operators.features import MODEL_INPUTS, add_features
@@ -120,3 +120,21 @@ def test_the_spark_ml_learner_beats_last_weeks_sales(train_and_test):
     settings = Settings(trees=3, max_depth=6, learner="spark_ml")
     errors = evaluate(learner_for(train, settings).fit(settings).predict(test))
     assert errors.mae < errors.baseline_mae
+
+
+def test_the_spark_ml_learner_fits_later_stages_only_when_asked(train_and_test, monkeypatch):
+    fitted_sizes = []
+
+    def recorded(spark, fitted):
+        fitted_sizes.append(fitted.getNumTrees)
+        return as_ensemble(spark, fitted)
+
+    monkeypatch.setattr("shelfcast.models.spark_ml.STAGE_TREES", 1)
+    monkeypatch.setattr("shelfcast.models.spark_ml.as_ensemble", recorded)
+    learner, settings = SparkMlLearner(train_and_test[0]), Settings(trees=5, max_depth=2)
+    stages = learner.stages(settings)
+    assert len(next(stages).trees) == 1 and fitted_sizes == [1]
+    later = list(stages)
+    assert [len(model.trees) for model in later] == [2, 3, 4, 5] and fitted_sizes == [1, 4, 5]
+    for staged, whole in zip(later[-1].trees, learner.fit(settings).trees, strict=True):
+        assert staged["leaf_value"] == pytest.approx(whole["leaf_value"])
