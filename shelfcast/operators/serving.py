@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.series import array_mean, array_std, count_before, count_through, stretch
 from shelfcast.operators.features import LAGS, LOOKBACK_ROWS, SALES_FEATURES
-from shelfcast.operators.history import daily_history, distinct_reports, has_day_key, sku_series
+from shelfcast.operators.history import (
+    by_date,
+    daily_history,
+    distinct_reports,
+    has_day_key,
+    sku_series,
+)
 from shelfcast.operators.ordering import in_sorted_blocks, running_totals
 from shelfcast.operators.skew import among_keys, lookup_join
 from shelfcast.session import materialize
@@ -43,6 +49,20 @@ def sku_profiles(days: DataFrame) -> DataFrame:
     return with_serving_features(sku_series(days, ["sales"]).withColumn("history_days", length))
 
 
+def latest_features(days: DataFrame) -> DataFrame:
+    """`sku_profiles` without the series, for which only a SKU's last 28 days are gathered.
+
+    They are picked in date order, so the sort that built the days serves here too.
+    """
+    places = {
+        "day_number": F.row_number().over(by_date()).cast("long"),
+        "is_recent": F.lead("date", LOOKBACK_ROWS).over(by_date()).isNull(),
+    }
+    tails = sku_series(days.withColumns(places).where("is_recent"), ["sales", "day_number"])
+    counted = tails.withColumn("history_days", F.array_max("series.day_number"))
+    return with_serving_features(counted).drop("series")
+
+
 def features_as_received(asks: DataFrame, reports: DataFrame) -> DataFrame:
     """Add to each row the serving features of its `sku` as they stood at its `received_at`."""
     return profiles_as_received(asks, reports, F.lit(None)).select(

@@ -38,7 +38,7 @@ def approx_top_requested_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_features_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lag and rolling values that each SKU's forecasts are made from."""
-    return Shop(spark, data_dir).profiles().drop("series")
+    return serving.latest_features(Shop(spark, data_dir).days())
 
 
 def stock_before_promo(spark: SparkSession, data_dir: str) -> DataFrame:

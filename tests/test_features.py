@@ -7,7 +7,7 @@ import pytest
 from shelfcast.operators import splits
 from shelfcast.operators.features import add_features
 from shelfcast.operators.history import complete_days, daily_history
-from shelfcast.operators.serving import sku_profiles
+from shelfcast.operators.serving import latest_features, sku_profiles
 from shelfcast.plans.shop import Shop
 from shelfcast.session import small_frame
 from shelfcast.sources import schemas
@@ -93,6 +93,7 @@ def test_gaps_are_filled_at_the_last_regular_price(spark):
 def test_serving_averages_need_28_days_and_cover_the_oldest_of_them(spark):
     days = small_frame(spark, counting_up("long", 30) + counting_up("short", 27), schemas.DAYS)
     long, short = sorted(sku_profiles(days).drop("series").collect())
+    assert sorted(latest_features(days).collect()) == [long, short]
     assert long[1:-1] == (30, LAST_DAY, 30, 24, 17, 3, 6, 9.5)
     assert short[1:] == (27, LAST_DAY, 27, 21, 14, 0, 0, 0, 0)
 
