@@ -90,8 +90,13 @@ def _grant(license_id: str) -> str:
     return "under_" + license_id.lower().replace("-", "_").replace(".", "_")
 
 
+def _granting(name: str) -> str:
+    """A grant of the named licence, or its mention after "or" or "and" shortly behind a grant."""
+    return rf"{_UNDER}{name}|(?:or|and)(?: under)?(?: the| an?)? {name}(?<={_UNDER}.{{1,200}})"
+
+
 # Sentence identifiers and their patterns. Of those that match at the same place, the first holds.
-SENTENCES = {_grant(license_id): _UNDER + name for license_id, _, name in _NAMED} | {
+SENTENCES = {_grant(license_id): _granting(name) for license_id, _, name in _NAMED} | {
     "copyright": r"copyright (?:c )?[0-9]{4}",
     "rights_reserved": r"all rights reserved",
     "public_domain": r"(?<!not )(?:released|placed|dedicated) (?:in|into|to) the public domain",

@@ -28,7 +28,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Returns `doc_id`, `licenses` (sorted SPDX identifiers), `category` (the strictest of
     `CATEGORIES` among them, "unknown" if licence sentences match no rule, else "none") and
     `sentence_ids` (in the order of the text, "unknown" for one about licences that isn't known).
-    Case, punctuation, comment marks and line wrapping don't matter.
+    Case, punctuation, comment marks and line wrapping don't matter. A sentence that joins several
+    licences by "or" or "and" states them all.
 
     Null and empty texts have no licence, and texts of any length are read whole. Each row is judged
     by its own text, whether ids are missing or rows repeated. Other columns are ignored; no rows
