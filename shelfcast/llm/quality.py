@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +39,12 @@ _RIDGE = 1e-4
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries and the coefficients of the calibration."""
+    """The two dictionaries, the coefficients of the calibration and its share of good texts."""
 
     good: bytes
     bad: bytes
     coefficients: Sequence[float] = ()
+    good_share: float = 0.5
 
     def measures(self, strings: pa.Array) -> np.ndarray:
         """The inputs of the calibration, one row per whole text. Null is the empty text."""
@@ -61,11 +63,12 @@ class QualityModel:
         return np.column_stack([np.ones(len(raw)), *columns])
 
     def score(self, text: Column) -> Column:
-        """The probability that a text is good."""
+        """The probability that a text is good. With nothing to compress, it is `good_share`."""
 
         @F.arrow_udf("double")
         def probability(strings: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(self.measures(strings) @ self.coefficients))
+            calibrated = sigmoid(self.measures(strings) @ self.coefficients)
+            return pc.if_else(pc.equal(strings.fill_null(""), ""), self.good_share, calibrated)
 
         return probability(text)
 
@@ -107,18 +110,18 @@ def train_quality_model(
     cases = measured.orderBy(F.xxhash64("measures"), "label").limit(sample_rows).toArrow()
     width = uncalibrated.measures(pa.array([""])).shape[1]
     inputs = np.reshape(cases["measures"].to_pylist(), (-1, width))
-    coefficients = fit_logistic(
-        inputs, cases["label"].to_numpy(), np.ones(len(cases)), np.zeros(width), _RIDGE
-    )
-    return QualityModel(good, bad, tuple(coefficients.tolist()))
+    is_good = cases["label"].to_numpy()
+    coefficients = fit_logistic(inputs, is_good, np.ones(len(cases)), np.zeros(width), _RIDGE)
+    good_share = (int(is_good.sum()) + 1) / (len(cases) + 2)
+    return QualityModel(good, bad, tuple(coefficients.tolist()), good_share)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """`doc_id` and `score`, the probability that the text is good.
 
-    A null text scores as the empty one, and texts of any length are compressed whole. Each row is
-    scored by its text alone, whether ids are missing or rows repeated. Other columns are ignored;
-    no rows give no rows.
+    Null and empty texts hold no evidence, and score the share of good texts in the calibration.
+    Texts of any length are compressed whole. Each row is scored by its text alone, whether ids are
+    missing or rows repeated. Other columns are ignored; no rows give no rows.
     """
     return texts(docs).select("doc_id", model.score(F.col("text")).alias("score"))
 

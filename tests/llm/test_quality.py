@@ -41,6 +41,7 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     scores = dict(found)
     assert len(found) == len(rows) and all(0 <= score <= 1 for score in scores.values())
     assert scores[1] == scores[2] and scores[4] == scores[None] and scores[5] < 0.3
+    assert scores[2] == model.good_share == pytest.approx(0.75, abs=0.1)
     assert score_quality(frame(spark, []), model).collect() == []
 
 
