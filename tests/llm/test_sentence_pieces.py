@@ -2,6 +2,7 @@
 
 import math
 import os
+import struct
 from collections import Counter
 
 import numpy as np
@@ -65,6 +66,31 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(vocabulary, latt
         assert abs(drawn[segmentation] - expected) < 4 * math.sqrt(expected)
 
 
+def unigram_model_file(chances):
+    """A unigram model made up for the test, spelt out in the protocol buffer wire format."""
+
+    def nested(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, kind, score=0.0):
+        return nested(1, nested(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    normal, unknown, byte = 1, 2, 6
+    byte_fallback, no_dummy_prefix = b"\x98\x02\x01", b"\x18\x00"
+    pieces = [piece("<unk>", unknown), *[piece(f"<0x{value:02X}>", byte) for value in range(256)]]
+    pieces += [piece(text, normal, math.log(chance)) for text, chance in chances.items()]
+    return b"".join(pieces) + nested(2, byte_fallback) + nested(3, no_dummy_prefix)
+
+
+def test_a_unigram_model_is_sampled_by_its_own_probabilities(spark):
+    unigram, draws = Vocabulary(unigram_model_file({"a": 0.5, "b": 0.4, "ab": 0.1})), 6000
+    docs = frame(spark, [(doc_id, "ab") for doc_id in range(draws)])
+    found = encode(docs, unigram, smoothing=1).collect()
+    assert all(row.lossless for row in found)
+    in_one_piece = sum(row.n_pieces == 1 for row in found) / draws
+    assert in_one_piece == pytest.approx(0.1 / (0.1 + 0.5 * 0.4), abs=0.025)
+
+
 @given(st.lists(st.text() | st.text(" aeinthé\n"), max_size=5))
 @settings(deadline=None, database=None)
 def test_pieces_spell_any_text(vocabulary, lattice, texts):
