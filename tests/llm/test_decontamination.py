@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 import xxhash
@@ -90,6 +91,47 @@ def test_finds_copies_of_any_length_at_any_place(spark, monkeypatch, characters_
     assert similarities(found) == pytest.approx(expected)
 
 
+def at_every_alignment(copies):
+    texts = [f"{prose(-1, lead)} {' '.join(copy)} end" for copy in copies for lead in range(16)]
+    return list(enumerate(texts))
+
+
+def test_finds_trimmed_and_edited_copies_at_every_alignment(spark):
+    items = [(size, prose(size, size)) for size in (*range(9, 31), 38, 59, 120)]
+    copies = []
+    # The damage to these copies is made up for the test.
+    for size, text in items:
+        words, half = text.split(), size // 2
+        for head, tail in product(range(4), repeat=2):
+            kept = words[head : size - tail]
+            copies += [kept, ["edited"] * head + kept + ["edited"] * tail]
+        copies += [words[: half + doubled] + words[half:] for doubled in range(1, 5)]
+        copies.append(words[half:] + words[:half])
+    rows = at_every_alignment(copies)
+    found = similarities(find_contamination(frame(spark, rows), frame(spark, items, ITEMS)))
+    expected = brute_force(rows, items)
+    assert 0 < len(found) == len(expected) < len(rows)
+    assert found == pytest.approx(expected)
+
+
+def test_finds_a_question_without_most_of_its_shared_prompt(spark):
+    items = [(ix, f"{prose(0, 60)} {prose(ix, 10)}") for ix in range(1, 41)]
+    rows = at_every_alignment([items[6][1].split()[-kept:] for kept in range(10, 20)])
+    found = similarities(find_contamination(frame(spark, rows), frame(spark, items, ITEMS)))
+    expected = brute_force(rows, items)
+    assert len(found) == len(expected) and 0 < len(expected) < len(rows)
+    assert found == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("shingle_words", [3, 5, 13])
+def test_finds_every_excerpt_right_at_the_similarity(spark, shingle_words):
+    item = prose(2, 14 + shingle_words)
+    rows = at_every_alignment([item.split()[cut : cut + 11 + shingle_words] for cut in range(4)])
+    docs, benchmark = frame(spark, rows), frame(spark, [(1, item)], ITEMS)
+    found = find_contamination(docs, benchmark, Matching(shingle_words=shingle_words))
+    assert similarities(found) == {doc_id: 12 / 15 for doc_id, _ in rows}
+
+
 def test_shared_prompt_alone_is_no_contamination(spark):
     prompt = prose(0, 60)
     items = [(ix, f"{prompt} {prose(ix, 10)}") for ix in range(1, 21)]
