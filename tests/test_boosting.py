@@ -7,7 +7,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
-from shelfcast.models import trees
+from shelfcast.models import boosting, shards, trees
 from shelfcast.models.boosting import ShardedLearner
 from shelfcast.models.learner import Settings
 from shelfcast.models.spark_ml import SparkMlLearner, as_ensemble
@@ -69,6 +69,39 @@ def test_every_leaf_is_the_rate_times_the_mean_residual_of_the_trees_before(
         residual, start = residual - tree["leaf_value"][reached], 0
 
 
+def test_a_split_has_only_its_smaller_side_counted(train_and_test, monkeypatch):
+    learner, passes = ShardedLearner(train_and_test[0], shard_rows=3000), []
+
+    def watched(*arguments):
+        passes.append(shards.summed(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(boosting, "summed", watched)
+    model = learner.fit(Settings(trees=4, max_depth=2, inputs_per_level=16))
+    root, (inputs, _) = model.trees[0][0], as_arrays(train_and_test[0])
+    left = (inputs[root["feature_ix"]] <= root["threshold"]).sum()
+    counted = [total.reshape(2, -1)[0].sum() for totals in passes[:-1] for total in totals]
+    varying = (learner.widths > 1).sum()
+    assert counted == [varying * learner.rows, varying * min(left, learner.rows - left)]
+
+
+def test_leaf_overlaps_equal_a_count_of_every_row():
+    draw, sizes = np.random.default_rng(0), [3, 1, 31, 300, 2]
+    reached = [(draw.zipf(2, 5000) % size).astype(np.min_scalar_type(size)) for size in sizes]
+    residual, earlier = draw.normal(size=5000), np.ones((5000, 1))
+    found = trees.leaf_overlaps(reached, sizes, residual)
+    for leaves, size, (sums, table) in zip(reached, sizes, found, strict=True):
+        member = np.eye(size)[leaves]
+        assert sums == pytest.approx(residual @ member)
+        assert np.array_equal(table, member.T @ earlier)
+        earlier = np.hstack([earlier, member])
+
+
+def test_training_tasks_come_in_whole_waves(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert shards.task_count(spark.range(1), cores * shards.MAX_SHARDS_PER_TASK + 1) == 2 * cores
+
+
 def test_a_signal_that_lies_in_few_of_many_shards_is_learnt(spark):
     rare = F.col("id") < 20
     blank = dict.fromkeys(MODEL_INPUTS, F.lit(0.0)) | {"date": F.lit(LAST_DAY), "sku": F.col("id")}
