@@ -1,12 +1,12 @@
 """Finding benchmark items in documents, with built-in functions only.
 
-1. So many of an item's shingles are indexed, by the SimHash of their windows, that no passage can
-   match it without one of them. The documents are read in windows of the same size. However such a
-   shingle is placed in a document, one window lies wholly inside it.
+1. So many of an item's shingles are indexed, by the ordered SimHash of their windows, that no
+   passage can match it without one of them. The documents are read in windows of the same size.
+   However such a shingle is placed in a document, one window lies wholly inside it.
 2. Fingerprints are cut into `radius + 1` blocks and joined on each. Two that differ in at most
    `radius` bits agree in a whole block, so none of these is missed.
-3. Short windows often agree by chance, so a hit counts if its words are the indexed ones. The
-   passage around it is compared with the item by exact weighted shingles.
+3. Every window within the radius is a hit, whatever its words. The passage around it is compared
+   with the item by exact weighted shingles.
 
 Windows fit a shingle because no longer run is sure to survive in a copy: a few doubled words break
 the item at the cost of no shingle at all. Only candidates are shuffled, never the texts.
@@ -169,31 +169,25 @@ def _block_keys(radius: int) -> Column:
 
 
 def _candidates(words: DataFrame, weights: DataFrame, matching: Matching) -> DataFrame:
-    """The `passage` around each window that is indexed for an item."""
+    """The `passage` around each window within the radius of one that is indexed for an item."""
     item_windows = _item_windows(weights, matching)
     shape = fitting_shape(F.lit(matching.shingle_words))
     shapes = [tuple(words.sparkSession.range(1).select(shape).first()[0])]
     key = F.explode(_block_keys(matching.radius)).alias("key")
-    index = shaped_fingerprints(item_windows, shapes).select(
-        key,
-        F.col("fingerprint").alias("wanted"),
-        F.col("words").alias("indexed"),
-        "item",
-        "length",
-        "offset",
+    index = shaped_fingerprints(item_windows, shapes, ordered=True).select(
+        key, F.col("fingerprint").alias("wanted"), "item", "length", "offset"
     )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted")))
-    same_words = F.slice("words", F.col("at") + 1, F.size("indexed")) == F.col("indexed")
     # Inserted words push both ends of a copy outwards, and the hit may have moved anywhere in it.
     margin = F.col("length") + 2 * _spare_shingles(F.col("length"), matching)
     start = F.col("at") - F.col("offset")
     first = F.greatest(start - margin, F.lit(0))
     passage = F.slice("words", first + 1, start + F.col("length") + margin - first)
     return (
-        sliding_fingerprints(words, shapes)
+        sliding_fingerprints(words, shapes, ordered=True)
         .select("*", key)
         .join(F.broadcast(index), "key")
-        .where((distance <= matching.radius) & same_words)
+        .where(distance <= matching.radius)
         .select(*IDENTITY, "item", start.alias("start"), passage.alias("passage"))
         .distinct()
     )

@@ -3,6 +3,9 @@
 Adding up 60 bit counts for each word of each window would be far too slow. Instead, many counters
 share one long, and the counts of 2, 4, 8, ... words are summed once into a pyramid of cells. A
 window is a few neighbouring cells of one level and moves on by one cell at a time.
+
+In an `ordered` fingerprint the word hashes are rotated by their cell's place in the window. Without
+that, short windows agree if they have the same words in any order, or one word in most places.
 """
 
 from collections.abc import Sequence
@@ -32,15 +35,19 @@ def window_words(shape: Column) -> Column:
     return shape.cells * _stride(shape)
 
 
-def sliding_fingerprints(rows: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
+def sliding_fingerprints(
+    rows: DataFrame, shapes: Sequence[tuple[int, int]], ordered: bool = False
+) -> DataFrame:
     """One row per window of `words` in each of the shapes, with `shape`, `at` and `fingerprint`."""
     every_shape = F.explode(_listed(shapes))
-    return _windows(_with_pyramids(rows, shapes).withColumn("shape", every_shape), shapes)
+    return _windows(_with_pyramids(rows, shapes).withColumn("shape", every_shape), shapes, ordered)
 
 
-def shaped_fingerprints(rows: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
+def shaped_fingerprints(
+    rows: DataFrame, shapes: Sequence[tuple[int, int]], ordered: bool = False
+) -> DataFrame:
     """Like `sliding_fingerprints`, for rows that each have their own `shape` among `shapes`."""
-    return _windows(_with_pyramids(rows, shapes), shapes)
+    return _windows(_with_pyramids(rows, shapes), shapes, ordered)
 
 
 def _listed(shapes: Sequence[tuple[int, int]]) -> Column:
@@ -87,17 +94,22 @@ def _with_pyramids(rows: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFr
     )
 
 
-def _windows(rows: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
+def _windows(rows: DataFrame, shapes: Sequence[tuple[int, int]], ordered: bool) -> DataFrame:
     shape, first = F.col("shape"), F.col("first_cell")
     count = F.call_function("shiftright", F.size("words"), shape.level) - shape.cells + 1
     return (
         rows.withColumn("first_cell", F.explode(positions(count)))
         .withColumn("at", first * _stride(shape))
-        .withColumn("fingerprint", _majority(first, shape, _counter_bits(shapes)))
+        .withColumn("fingerprint", _majority(first, shape, _counter_bits(shapes), ordered))
     )
 
 
-def _majority(first: Column, shape: Column, width: int) -> Column:
+def _rotated(bits: Column, by: int) -> Column:
+    wrapped = F.shiftleft(bits, by).bitwiseOR(F.shiftright(bits, BITS - by))
+    return wrapped.bitwiseAND(2**BITS - 1) if by else bits
+
+
+def _majority(first: Column, shape: Column, width: int, ordered: bool) -> Column:
     """The bits that are set in over half the word hashes of the window from the cell `first`."""
     # Sums get twice the width by taking every other counter. The bias carries a majority into one
     # known bit of each.
@@ -110,6 +122,8 @@ def _majority(first: Column, shape: Column, width: int) -> Column:
             F.coalesce(F.when(shape.cells > ix, F.get(level, first + ix)), F.lit(0))
             for ix in range(_MAX_CELLS)
         ]
+        if ordered:
+            cells = [_rotated(cell, ix * width) for ix, cell in enumerate(cells)]
         even = reduce(add, [cell.bitwiseAND(spaced * (2**width - 1)) for cell in cells])
         odd = F.shiftright(reduce(add, cells) - even, width)
         for sums, place in ((even, lane), (odd, lane + width)):

@@ -91,6 +91,31 @@ def test_finds_copies_of_any_length_at_any_place(spark, monkeypatch, characters_
     assert similarities(found) == pytest.approx(expected)
 
 
+def ordered_simhash(words):
+    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) % 2**BITS for word in words]
+    turned = [h << 4 * place | h >> BITS - 4 * place for place, h in enumerate(hashes)]
+    return sum((2 * sum(h >> bit & 1 for h in turned) > len(turned)) << bit for bit in range(BITS))
+
+
+def test_the_radius_decides_which_passages_are_verified(spark, monkeypatch):
+    # The item and its edited copies are made up for the test.
+    item = "which planet has most moons".split()
+    copies = [item, item[::-1], *[[*item[:4], f"ring{number}"] for number in range(600)]]
+    distances = [(ordered_simhash(copy) ^ ordered_simhash(item)).bit_count() for copy in copies]
+    docs = frame(spark, [(doc_id, " ".join(copy)) for doc_id, copy in enumerate(copies)])
+    checked, verified = [], decontamination._verified
+
+    def watched(passages, *others):
+        checked.append(sorted(row.passage for row in passages.collect()))
+        return verified(passages, *others)
+
+    monkeypatch.setattr(decontamination, "_verified", watched)
+    for radius in (0, 4, 7):
+        find_contamination(docs, frame(spark, [(1, " ".join(item))], ITEMS), Matching(radius))
+        assert checked[-1] == sorted(c for c, bits in zip(copies, distances) if bits <= radius)
+    assert 0 < len(checked[0]) < len(checked[1]) < len(checked[2]) and item[::-1] not in checked[2]
+
+
 def at_every_alignment(copies):
     texts = [f"{prose(-1, lead)} {' '.join(copy)} end" for copy in copies for lead in range(16)]
     return list(enumerate(texts))
