@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.operators.skew import has_hot_key
+from shelfcast.operators.skew import has_hot_key, lookup_join
 from shelfcast.sources.schemas import DAY_KEY, DAY_VALUES
 
 # One task sorts this many reports in a moment, so a SKU with fewer is never treated as hot.
@@ -55,6 +55,15 @@ def distinct_reports(reports: DataFrame, picks: Mapping[str, Callable]) -> DataF
     return reports.groupBy("record_id", *DAY_KEY).agg(*values)
 
 
+def reports_of_days(reports: DataFrame, days: DataFrame) -> DataFrame:
+    """The reports, copies included, whose SKU and date occur in `days`, which should be stored."""
+    near = reports.where(F.col("date").between(*days.agg(F.min("date"), F.max("date")).first()))
+    # A busy day is split by report, and a flood of copies of one report by where they lie.
+    dealt = near.withColumn("_delivery", F.xxhash64("record_id", F.spark_partition_id()))
+    keys = days.select(*DAY_KEY).distinct()
+    return lookup_join(dealt, keys, DAY_KEY, "_delivery", "left_semi", near).drop("_delivery")
+
+
 def day_totals(picks: Mapping[str, Callable] = LARGEST_STANDS) -> list[Column]:
     """How the reports of one day combine: sales add up, and `picks` settle the other values."""
     return [

@@ -10,6 +10,7 @@ from shelfcast.operators.history import (
     daily_history,
     distinct_reports,
     has_day_key,
+    reports_of_days,
     sku_series,
 )
 from shelfcast.operators.ordering import in_sorted_blocks, running_totals
@@ -88,7 +89,7 @@ def profiles_as_received(asks: DataFrame, reports: DataFrame, also_before: Colum
     still_open = F.filter("latest", lambda day: day.closed_at > moment)
     open_days = views.select("sku", "received_at", F.explode(still_open.date).alias("date"))
     partial_days = (
-        _sales_loaded_by(open_days.distinct(), reports)
+        _sales_loaded_by(materialize(open_days), reports)
         .groupBy("sku", "received_at")
         .agg(F.collect_list(F.struct("date", "sales")).alias("partial"))
     )
@@ -141,12 +142,11 @@ def _with_known_days(asks: DataFrame, reports: DataFrame, also_before: Column) -
 def _sales_loaded_by(moments: DataFrame, reports: DataFrame) -> DataFrame:
     """For each `sku`, `date` and `received_at`, the day's `sales` that were loaded by then.
 
-    One day may hold a large share of all reports, so its running total is taken in blocks.
+    Copies are folded only for these days, since that takes memory for every report. One day may
+    hold a large share of all reports, so its running total is taken in blocks.
     """
-    open_days = moments.select(*DAY_KEY).distinct()
-    recent = reports.where(F.col("date") >= moments.agg(F.min("date")).first()[0])
-    distinct = distinct_reports(recent, {"loaded_at": F.min})
-    wanted = lookup_join(distinct, open_days, DAY_KEY, "record_id", "left_semi", census=recent)
+    deliveries = reports.select("record_id", *DAY_KEY, "sales", "loaded_at")
+    wanted = distinct_reports(reports_of_days(deliveries, moments), {"loaded_at": F.min})
     arrivals = wanted.select(*DAY_KEY, F.col("loaded_at").alias("at"), "sales")
     probes = moments.select(*DAY_KEY, F.col("received_at").alias("at"), F.lit(True).alias("asked"))
     timeline = (
