@@ -61,7 +61,7 @@ def export_csv_by_sku(rows: DataFrame, location: str) -> None:
     )
     notes = {"schema": rows.schema.jsonValue(), "sku_buckets": buckets}
     with Versions(rows.sparkSession, location).writing(notes) as folder:
-        arranged.write.options(**_DIALECT).partitionBy("sku_bucket").csv(folder)
+        _writer(arranged).partitionBy("sku_bucket").csv(folder)
 
 
 def read_export(spark: SparkSession, location: str, sku: str | None = None) -> DataFrame:

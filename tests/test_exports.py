@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shelfcast.sources.csv_files import export_csv, read_export
+from shelfcast.sources.csv_files import export_csv, export_csv_by_sku, read_export
 
 
 def assert_whole_in_small_files(spark, location: str, rows: int) -> None:
@@ -19,3 +19,9 @@ def one_partition(spark, rows: int):
 def test_a_large_partition_is_exported_as_several_files(spark, out):
     export_csv(one_partition(spark, 260_000), out)
     assert_whole_in_small_files(spark, out, 260_000)
+
+
+def test_a_busy_sku_is_exported_as_several_files(spark, out):
+    export_csv_by_sku(one_partition(spark, 260_000), out)
+    assert_whole_in_small_files(spark, out, 260_000)
+    assert read_export(spark, out, "a\nb").count() == 260_000
