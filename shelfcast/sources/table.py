@@ -55,14 +55,18 @@ class Table:
         notes = self._notes()
         return _visible(self._merged(notes["layers"], notes))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that equal one of `wanted` in `lookup_by`, read from their buckets alone."""
+    def lookup(self, wanted: DataFrame, whole_buckets: bool = False) -> DataFrame:
+        """The rows that equal one of `wanted` in `lookup_by`, read from their buckets alone.
+
+        With `whole_buckets` the other rows there are left in, which saves a join.
+        """
         notes, keys = self._notes(), wanted.select(*self.lookup_by).distinct()
         most = max(layer["buckets"] for layer in notes["layers"])
         buckets = None
         if most > 1:
             buckets = [row[0] for row in keys.select(self._bucket(most)).distinct().collect()]
-        return _visible(self._merged(notes["layers"], notes, keys, buckets))
+        only = None if whole_buckets else keys
+        return _visible(self._merged(notes["layers"], notes, only, buckets))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table, and return them as stored.

@@ -8,7 +8,14 @@ from shelfcast.jobs.history import upsert_changes
 from shelfcast.jobs.loading import load_days
 from shelfcast.operators.corrections import winning_changes
 from shelfcast.operators.features import LOOKBACK_ROWS
-from shelfcast.operators.history import day_totals, days_in_order, has_day_key, newest_per_day
+from shelfcast.operators.history import (
+    LARGEST_STANDS,
+    daily_history,
+    days_in_order,
+    has_day_key,
+    newest_per_day,
+    reports_of_days,
+)
 from shelfcast.operators.serving import with_serving_features
 from shelfcast.operators.uploads import UPLOAD_ORDER, accepted_lines, parse_lines, rejected_lines
 from shelfcast.sources import files, raw_files, schemas
@@ -20,22 +27,27 @@ from shelfcast.streaming.runner import Pace, drop_copies, paced_reader, read_str
 def follow_reports(
     spark: SparkSession, reports: str, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Keep the table `days` current as sales reports arrive; keyless ones go to `quarantine`."""
+    """Keep the table `days` current as sales reports arrive; keyless ones go to `quarantine`.
+
+    A copy may come at any time, so every delivery is kept, in the table `reports`. A batch merges
+    the days that it touches afresh, which costs far less than stream state for each report and day.
+    """
     days, quarantine = Table(spark, f"{output}/days"), Table(spark, f"{output}/quarantine")
-    # A report without a key forms a group of its own, so one query serves both tables.
-    keyless_id = F.when(~has_day_key(), F.col("record_id")).alias("record_id")
-    changed = (
-        drop_copies(read_stream(spark, reports, schemas.SALES_REPORTS, pace), "record_id")
-        .groupBy(keyless_id, "date", "sku")
-        .agg(*day_totals(), F.max("loaded_at").alias("last_loaded_at"))
-    )
+    known = Table(spark, f"{output}/reports", lookup_by=["date"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        keyless = batch.where(~has_day_key()).withColumnRenamed("last_loaded_at", "loaded_at")
-        quarantine.append(keyless.drop("reports"), batch_id)
-        days.upsert(batch.where(has_day_key()).drop("record_id"), DAY_KEY, batch_id=batch_id)
-
-    return start(changed, store, output, pace, mode="update")
+        keyless = drop_copies(batch.where(~has_day_key()), "record_id")
+        quarantine.upsert(keyless, ["record_id"], batch_id=batch_id)
+        due = keyed = batch.where(has_day_key())
+        if known.exists():
+            due = due.unionByName(reports_of_days(known.lookup(keyed, whole_buckets=True), keyed))
+        changed = daily_history(due, LARGEST_STANDS | {"loaded_at": F.max}).select(
+            *schemas.DAY_COLUMNS, "reports", F.col("loaded_at").alias("last_loaded_at")
+        )
+        days.upsert(changed, DAY_KEY, batch_id=batch_id)
+        known.append(keyed, batch_id)
+
+    return start(read_stream(spark, reports, schemas.SALES_REPORTS, pace), store, output, pace)
 
 
 def follow_uploads(

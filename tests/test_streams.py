@@ -70,6 +70,21 @@ def test_reports(spark, odd_shop, inbox, out):
     assert_table(spark, f"{out}/quarantine", run_sql(keyless, odd_shop))
 
 
+def state_rows_written(stream) -> int:
+    stream.awaitTermination()
+    batches = stream.recentProgress
+    assert sum(batch.numInputRows for batch in batches) > 0
+    return sum(state.numRowsUpdated for batch in batches for state in batch.stateOperators)
+
+
+def test_redelivered_reports_count_once_without_stream_state(spark, odd_shop, inbox, out):
+    for name in ("first.parquet", "again.parquet"):
+        write_rows(inbox / name, odd_tables()["sales_history"], TABLES["sales_history"])
+        assert state_rows_written(history.follow_reports(spark, str(inbox), out)) == 0
+    assert_table(spark, f"{out}/days", run_sql(streams_sql.STREAM_DAILY_HISTORY, odd_shop))
+    assert Table(spark, f"{out}/quarantine").read().count() == 4
+
+
 def test_uploads(spark, odd_shop, inbox, out):
     follow = partial(history.follow_uploads, spark, f"{inbox}/upload_lines", out)
     run_with_a_crash(follow, inbox, ["upload_lines"], "days")
