@@ -10,6 +10,7 @@ from shelfcast.jobs.loading import load_model
 from shelfcast.operators.history import has_day_key
 from shelfcast.operators.orders import responses_as_received
 from shelfcast.operators.requests import invalid_requests, named_skus, typed_requests
+from shelfcast.session import materialize
 from shelfcast.sources import schemas
 from shelfcast.sources.table import Table
 from shelfcast.streaming.runner import Pace, drop_copies, read_stream, start
@@ -29,6 +30,9 @@ def follow_requests_and_reports(
     Answers go to `responses`, bad requests to `quarantine` and the reports to `reports`. Every
     batch takes in all report files that are there, whatever the `pace`. So batches and restarts
     change no answer, provided that a report is delivered no later than the requests after it.
+
+    Only requests are remembered as stream state. Reports are stored as delivered, and their copies
+    count once when they are merged into days.
     """
     regressor = load_model(spark, model, metadata)
     asked = read_stream(spark, requests, schemas.REQUEST_LOG, pace)
@@ -38,17 +42,17 @@ def follow_requests_and_reports(
         .select("record_id", *schemas.DAY_KEY, "sales", "loaded_at")
     )
     # Requests are listed first, so that a batch misses no report file that came before them.
-    events = asked.unionByName(sold, allowMissingColumns=True)
+    events = drop_copies(asked, "request_id").unionByName(sold, allowMissingColumns=True)
     known = Table(spark, f"{output}/reports", lookup_by=["sku"])
     answers, quarantine = Table(spark, f"{output}/responses"), Table(spark, f"{output}/quarantine")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         known.append(batch.where(F.isnotnull("record_id")).select(*sold.columns), batch_id)
-        log = batch.where(F.isnotnull("request_id")).select(*asked.columns)
+        log = materialize(batch.where(F.isnotnull("request_id")).select(*asked.columns))
         if answers.exists() and log.isEmpty():
             return
         quarantine.append(invalid_requests(log, for_responses=True), batch_id)
-        needed = known.lookup(named_skus(log))
+        needed = known.lookup(named_skus(log), whole_buckets=True)
         answers.append(responses_as_received(typed_requests(log), needed, regressor), batch_id)
 
-    return start(drop_copies(events, "request_id", "record_id"), store, output, pace)
+    return start(events, store, output, pace)

@@ -190,6 +190,12 @@ def test_requests_and_reports_on_one_clock(spark, odd_shop, inbox, out):
     assert_same_rows(streams._orders(spark, out, "last_date"), expected)
 
 
+def test_live_orders_keep_stream_state_only_for_requests(spark, odd_shop, out):
+    inputs = [f"{odd_shop}/{table}.parquet" for table in ("forecast_requests", "sales_history")]
+    stream = live_orders.follow_requests_and_reports(spark, *inputs, odd_shop, out)
+    assert state_rows_written(stream) == len({row[0] for row in odd_tables()["forecast_requests"]})
+
+
 def test_json_files_are_answered_alike_in_a_stream_and_in_a_batch(spark, odd_shop, inbox, out):
     item = {"sku": "A", "promo_start": "2000-01-01", "promo_end": "2999-01-01", "discount": 30}
     inbox.mkdir()
