@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.operators.accuracy import WEEK_KEY, error_terms, weekly_errors
-from shelfcast.operators.history import has_day_key
+from shelfcast.operators.history import distinct_reports, has_day_key, reports_of_days
 from shelfcast.operators.skew import lookup_join
 from shelfcast.session import materialize
 from shelfcast.sources import schemas
@@ -22,6 +22,7 @@ def follow_forecast_errors(
     Either side may come first and later reports revise a day's sales, which a join of two streams
     cannot take back. So both sides are kept in tables, `forecasts` and `sales`. A batch looks up
     just the SKU days that it touches, takes their old errors off the weekly sums and adds the new.
+    The tables also tell copies from new rows, and only days that have a forecast are added up.
     """
     forecasts = Table(spark, f"{output}/forecasts", lookup_by=DAY_KEY)
     sales = Table(spark, f"{output}/sales", lookup_by=DAY_KEY)
@@ -34,31 +35,46 @@ def follow_forecast_errors(
         .where(has_day_key() & F.isnotnull("sales"))
         .selectExpr("false AS is_forecast", "record_id AS id", *DAY_KEY, "sales")
     )
-    events = drop_copies(issued.unionByName(sold, allowMissingColumns=True), "is_forecast", "id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        new_forecasts = batch.where("is_forecast").drop("is_forecast", "sales")
-        amounts = batch.select(*DAY_KEY, "sales", F.lit(None).cast("long").alias("old_sales"))
-        due = new_forecasts.withColumn("was_stored", F.lit(False))
-        if sales.exists():
-            amounts = amounts.union(sales.lookup(batch).select(*DAY_KEY, "sales", "sales"))
-        if forecasts.exists():
-            revised = forecasts.lookup(batch.where("NOT is_forecast"))
-            due = due.unionByName(revised.withColumn("was_stored", F.lit(True)))
-        totals = [F.sum(name).alias(name) for name in ("sales", "old_sales")]
-        days = materialize(amounts.groupBy(*DAY_KEY).agg(*totals))
+        delivered = batch.where("is_forecast").drop("is_forecast", "sales")
+        reported = batch.where("NOT is_forecast").selectExpr("id AS record_id", *DAY_KEY, "sales")
+        due = materialize(_forecasts_due(delivered, reported, forecasts))
+        days = _sales_then_and_now(due, reported, sales)
+        scored = lookup_join(due, days, DAY_KEY, "id", "inner", census=due)
 
-        terms = _error_changes(lookup_join(due, days, DAY_KEY, "id", "inner", census=due))
+        terms = _error_changes(scored.where("NOT (was_stored AND sales <=> old_sales)"))
         if errors.exists():
             terms = materialize(weekly_errors(terms))
             terms = terms.unionByName(errors.lookup(terms))
         # The sums are written first: a batch that is run again must find the other two unchanged.
         errors.upsert(weekly_errors(terms), WEEK_KEY, batch_id=batch_id)
-        changed = days.where("NOT sales <=> old_sales").drop("old_sales")
-        sales.upsert(changed, DAY_KEY, batch_id=batch_id)
-        forecasts.append(new_forecasts, batch_id)
+        sales.append(reported, batch_id)
+        forecasts.append(due.where("NOT was_stored").select(*delivered.columns), batch_id)
 
-    return start(events, store, output, pace)
+    return start(issued.unionByName(sold, allowMissingColumns=True), store, output, pace)
+
+
+def _forecasts_due(delivered: DataFrame, reported: DataFrame, stored: Table) -> DataFrame:
+    """Each new forecast once, and each that `was_stored` for a day that is now `reported`."""
+    new = drop_copies(delivered, "id").withColumn("was_stored", F.lit(False))
+    if not stored.exists():
+        return new
+    revised = stored.lookup(reported).withColumn("was_stored", F.lit(True))
+    return new.join(stored.lookup(delivered), "id", "left_anti").unionByName(revised)
+
+
+def _sales_then_and_now(days: DataFrame, reported: DataFrame, stored: Table) -> DataFrame:
+    """The `sales` of these days, and their `old_sales` by the `stored` reports alone."""
+    deliveries = reported.withColumn("is_old", F.lit(False))
+    if stored.exists():
+        earlier = stored.lookup(days, whole_buckets=True)
+        deliveries = deliveries.unionByName(earlier.withColumn("is_old", F.lit(True)))
+    return (
+        distinct_reports(reports_of_days(deliveries, days), {"is_old": F.max})
+        .groupBy(*DAY_KEY)
+        .agg(F.sum("sales").alias("sales"), F.expr("sum(sales) FILTER (WHERE is_old) AS old_sales"))
+    )
 
 
 def _error_changes(scored: DataFrame) -> DataFrame:

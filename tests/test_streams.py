@@ -231,6 +231,17 @@ def test_forecast_errors(spark, odd_shop, inbox, out):
     assert_table(spark, f"{out}/weekly_errors", expected)
 
 
+def test_redelivered_rows_are_scored_once_without_stream_state(spark, odd_shop, inbox, out):
+    tables = ["forecast_archive", "sales_history"]
+    follow = partial(accuracy.follow_forecast_errors, spark, *[f"{inbox}/{t}" for t in tables], out)
+    for name in ("first.parquet", "again.parquet"):
+        for table in tables:
+            write_rows(inbox / table / name, odd_tables()[table], TABLES[table])
+        assert state_rows_written(follow()) == 0
+    expected = run_sql(streams_sql.STREAM_FORECAST_ERROR_MONITOR, odd_shop)
+    assert_table(spark, f"{out}/weekly_errors", expected)
+
+
 def test_a_late_report_rescores_only_its_own_day(spark, inbox, out, monkeypatch):
     def report(number: int, sku: str, units: int) -> tuple:
         return number, LAST_DAY, sku, units, 0, 0.0, 1.0, at(LAST_DAY)
