@@ -100,7 +100,7 @@ def ordered_simhash(words):
 def test_the_radius_decides_which_passages_are_verified(spark, monkeypatch):
     # The item and its edited copies are made up for the test.
     item = "which planet has most moons".split()
-    copies = [item, item[::-1], *[[*item[:4], f"ring{number}"] for number in range(600)]]
+    copies = [item, item[::-1], *[[*item[:4], f"ring{number}"] for number in range(4000)]]
     distances = [(ordered_simhash(copy) ^ ordered_simhash(item)).bit_count() for copy in copies]
     docs = frame(spark, [(doc_id, " ".join(copy)) for doc_id, copy in enumerate(copies)])
     checked, verified = [], decontamination._verified
