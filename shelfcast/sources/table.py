@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.errors import InputError
+from shelfcast.operators.skew import without_keys
 from shelfcast.sources import files
 from shelfcast.sources.versions import Versions
 
@@ -22,6 +23,9 @@ DELETED = "_deleted"
 # What a lookup reads of a large layer for each key, at most and roughly.
 BUCKET_BYTES = 64 << 20
 
+# Spark broadcasts the keys of changes up to this size. For larger ones it may shuffle the base.
+SMALL_CHANGE_BYTES = 1 << 20
+
 _VERSION, _BUCKET = "_version", "_bucket"
 _LAYERS_PER_MERGE = 8
 
@@ -187,6 +191,8 @@ class Table:
         newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, notes["newest_by"]))
         ranked = rivals.withColumn("_rank", F.row_number().over(newest_first))
         newest = ranked.where("_rank = 1").drop("_rank")
+        if len(keys) > 1 and sum(layer["bytes"] for layer in layers[1:]) > SMALL_CHANGE_BYTES:
+            return newest.unionByName(without_keys(base, changes, keys))
         return newest.unionByName(base.join(changes, keys, "left_anti"))
 
 

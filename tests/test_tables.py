@@ -1,5 +1,6 @@
 """Stored tables and CSV exports, also when a write is repeated or stopped."""
 
+from collections import Counter
 from pathlib import Path
 from unittest import mock
 
@@ -12,7 +13,7 @@ from shelfcast.sources import files
 from shelfcast.sources.csv_files import export_csv_by_sku, read_export
 from shelfcast.sources.inputs import read_input
 from shelfcast.sources.table import DELETED, Table
-from tests.faults import Stopped, stop_at_commit
+from tests.faults import Stopped, settings, stop_at_commit
 from tests.shops import SPANS
 
 
@@ -115,6 +116,32 @@ def test_small_batches_on_a_large_base_read_a_bounded_part_of_it(spark, rows, ou
     assert dict(table.read().groupBy("value").count().collect()) == {0: 199_988, 2: 12}
 
 
+def shuffled_rows(frame) -> int:
+    frame.collect()
+    pending, total = [frame._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while pending:
+        step = pending.pop()
+        if step.nodeName() == "Exchange":
+            total += step.metrics().apply("shuffleRecordsWritten").value()
+        if step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        pending += [step.children().apply(ix) for ix in range(step.children().size())]
+    return total
+
+
+def test_large_changes_are_read_without_shuffling_the_rest_of_the_base(spark, out, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.table.SMALL_CHANGE_BYTES", 0, raising=False)
+    keys = "string(nullif(id % 10, 9)) AS sku", "nullif(id DIV 10, 0) AS day"
+    base, stored = spark.range(5000).selectExpr(*keys, "id AS units"), Table(spark, out)
+    is_changed = "sku < '3' AND day > 480 AND day % 2 = 0"
+    expected = base.selectExpr("sku", "day", f"if({is_changed}, -1, units) AS units")
+    stored.replace(base)
+    stored.upsert(expected.where(is_changed), ["sku", "day"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert Counter(stored.read().collect()) == Counter(expected.collect())
+        assert 0 < shuffled_rows(stored.read()) < 200
+
+
 def test_one_sku_is_fetched_from_an_export_without_reading_the_other_folders(spark, out):
     skus = [*SPANS, "#comment", "tab\t", "return\r\nfeed", '"', '""', "\\", "\ufeffmark"]
     export_csv_by_sku(small_frame(spark, list(zip(skus, range(99))), "sku string, units int"), out)
