@@ -7,7 +7,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
-from shelfcast.models import boosting, shards, trees
+from shelfcast.models import boosting, regions, shards, trees
 from shelfcast.models.boosting import ShardedLearner
 from shelfcast.models.learner import Settings
 from shelfcast.models.spark_ml import SparkMlLearner, as_ensemble
@@ -97,6 +97,27 @@ def test_leaf_overlaps_equal_a_count_of_every_row():
         earlier = np.hstack([earlier, member])
 
 
+def test_similar_regions_are_counted_by_the_rows_in_which_they_differ(monkeypatch):
+    draw, visited = np.random.default_rng(0), []
+    bins, residual = draw.integers(0, 255, (3, 20_001), np.uint8), draw.normal(0, 50, 20_001)
+    spans = [(low, 100 - low // 2) for low in range(20)] + [(200, 201), (7, 7)]
+    asked = {frozenset({(0, low, False), (0, top, True)}): {2: 255, 0: 255} for low, top in spans}
+
+    def watched(bits):
+        visited.append(regions.row_numbers(bits))
+        return visited[-1]
+
+    monkeypatch.setattr(boosting, "row_numbers", watched)
+    found = boosting._histograms(asked, 2**-36, bins, residual)
+    for (low, top), (rows, sums) in zip(spans, found, strict=True):
+        inside = (low < bins[0]) & (bins[0] <= top)
+        cells = np.append(bins[2, inside], bins[0, inside].astype(int) + 255)
+        expected = np.bincount(cells, np.tile(residual[inside], 2), 510)
+        assert np.array_equal(rows, np.bincount(cells, minlength=510))
+        assert sums * 2**-36 == pytest.approx(expected, abs=1e-6)
+    assert sum(map(len, visited)) < len(residual) / 2
+
+
 def test_training_tasks_come_in_whole_waves(spark):
     cores = spark.sparkContext.defaultParallelism
     assert shards.task_count(spark.range(1), cores * shards.MAX_SHARDS_PER_TASK + 1) == 2 * cores
