@@ -1,5 +1,7 @@
 """The learners: what they fit, and that the fit depends on nothing but the rows."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
@@ -118,6 +120,17 @@ def test_similar_regions_are_counted_by_the_rows_in_which_they_differ(monkeypatc
     assert sum(map(len, visited)) < len(residual) / 2
 
 
+def test_leaf_overlaps_take_fewer_counts_than_there_are_pairs_of_trees(monkeypatch):
+    reached = list(np.random.default_rng(0).integers(0, 4, (40, 3000), np.uint8))
+    member = np.hstack([np.ones((3000, 1)), *[np.eye(4)[leaves] for leaves in reached]])
+    shared, count = member.T @ member, Mock(wraps=np.bincount)
+    monkeypatch.setattr(np, "bincount", count)
+    found = trees.leaf_overlaps(reached, [4] * 40, np.ones(3000))
+    for first, (_, table) in zip(range(1, 161, 4), found, strict=True):
+        assert np.array_equal(table, shared[first : first + 4, :first])
+    assert count.call_count < 40 * 39 / 2 / 4
+
+
 def test_training_tasks_come_in_whole_waves(spark):
     cores = spark.sparkContext.defaultParallelism
     assert shards.task_count(spark.range(1), cores * shards.MAX_SHARDS_PER_TASK + 1) == 2 * cores
