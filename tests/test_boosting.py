@@ -131,6 +131,17 @@ def test_leaf_overlaps_take_fewer_counts_than_there_are_pairs_of_trees(monkeypat
     assert count.call_count < 40 * 39 / 2 / 4
 
 
+def test_fits_that_differ_only_in_rate_grow_their_first_trees_once(train_and_test, monkeypatch):
+    slow, fast = (Settings(trees=6, max_depth=2, learning_rate=rate) for rate in (0.05, 0.1))
+    train, _ = train_and_test
+    learner, expected = ShardedLearner(train), ShardedLearner(train).fit(fast)
+    first, passes = learner.fit(slow), Mock(wraps=shards.summed)
+    monkeypatch.setattr(boosting, "summed", passes)
+    assert learner.fit(fast).scores_like(expected) and passes.call_count == 1
+    assert learner.fit(slow).scores_like(first)
+    assert {depth(tree) for tree in learner.fit(Settings(trees=6, max_depth=1)).trees} == {1}
+
+
 def test_training_tasks_come_in_whole_waves(spark):
     cores = spark.sparkContext.defaultParallelism
     assert shards.task_count(spark.range(1), cores * shards.MAX_SHARDS_PER_TASK + 1) == 2 * cores
