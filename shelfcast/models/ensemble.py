@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import ModelError
 from shelfcast.models.base import Model
-from shelfcast.models.trees import LEAF, NODE, leaf, total_score
+from shelfcast.models.trees import LEAF, NODE, as_inputs, leaf, total_score
 from shelfcast.sources.schemas import TREE_NODES
 
 # Every task gets the whole model. This many nodes take 56 MB; a trained model has under 100,000.
@@ -81,11 +81,10 @@ class TreeEnsemble(Model):
         @F.arrow_udf("double")
         def tree_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             while joined := list(islice(batches, _BATCHES_AT_ONCE)):
-                columns = pa.concat_arrays(joined).flatten()
-                yield pa.array(total_score(trees, [column.to_numpy() for column in columns]))
+                yield pa.array(total_score(trees, as_inputs(joined)))
 
         inputs = self.inputs().values() or [F.lit(0.0)]
-        return rows.withColumn("predicted_sales", tree_score(F.struct(*inputs)))
+        return rows.withColumn("predicted_sales", tree_score(F.array(*inputs)))
 
     def scores_like(self, other: "TreeEnsemble") -> bool:
         """Whether the other model has the same inputs, in the same order, and the same trees."""

@@ -6,6 +6,7 @@ A tree is an array of `NODE`s with the root first. `inputs` has one line per fea
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 LEAF = -1
 NODE = np.dtype(
@@ -28,6 +29,12 @@ def leaf(value: float = 0.0) -> tuple:
     return LEAF, 0.0, LEAF, LEAF, value
 
 
+def as_inputs(batches: Sequence[pa.ListArray]) -> np.ndarray:
+    """`inputs` from an array of doubles per row, which Spark converts faster than many columns."""
+    parts = [np.asarray(rows.flatten()).reshape(len(rows), -1).T for rows in batches if len(rows)]
+    return np.concatenate(parts, axis=1, out=np.empty((len(parts[0]), sum(map(len, batches)))))
+
+
 def reached_leaves(tree: np.ndarray, inputs: Sequence[np.ndarray]) -> np.ndarray:
     """The leaf that each row ends in, going left where its value is at most the threshold."""
     nodes = np.arange(len(tree), dtype=np.min_scalar_type(len(tree)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import InputError
 from shelfcast.models import boosting, regions, shards, trees
 from shelfcast.models.boosting import ShardedLearner
+from shelfcast.models.ensemble import TreeEnsemble
 from shelfcast.models.learner import Settings
 from shelfcast.models.spark_ml import SparkMlLearner, as_ensemble
 from shelfcast.models.training import evaluate, learner_for
@@ -131,6 +132,23 @@ def test_leaf_overlaps_take_fewer_counts_than_there_are_pairs_of_trees(monkeypat
     assert count.call_count < 40 * 39 / 2 / 4
 
 
+def stumps(cuts: list[tuple[int, float]]) -> list[np.ndarray]:
+    return [
+        np.array([(*cut, 1, 2, 0.0), trees.leaf(number), trees.leaf(-1 / number)], trees.NODE)
+        for number, cut in enumerate(cuts, 1)
+    ]
+
+
+def test_a_large_model_gets_the_inputs_of_a_row_as_one_array(spark, capsys):
+    model = TreeEnsemble(["lag_1", "month"], stumps([(cut % 2, cut) for cut in range(70)]))
+    rows = spark.range(25_000, numPartitions=1).selectExpr("id % 90 lag_1", "nullif(id, 5) month")
+    scored, numbers = model.score(rows), np.arange(25_000.0)
+    expected = trees.total_score(model.trees, [numbers % 90, numbers * (numbers != 5)])
+    assert np.array_equal(scored.toPandas()["predicted_sales"], expected)
+    scored.explain()
+    assert "tree_score(array(" in capsys.readouterr().out
+
+
 def test_fits_that_differ_only_in_rate_grow_their_first_trees_once(train_and_test, monkeypatch):
     slow, fast = (Settings(trees=6, max_depth=2, learning_rate=rate) for rate in (0.05, 0.1))
     train, _ = train_and_test
