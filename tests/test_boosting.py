@@ -1,5 +1,6 @@
 """The learners: what they fit, and that the fit depends on nothing but the rows."""
 
+import re
 from unittest.mock import Mock
 
 import numpy as np
@@ -132,6 +133,17 @@ def test_leaf_overlaps_take_fewer_counts_than_there_are_pairs_of_trees(monkeypat
     assert count.call_count < 40 * 39 / 2 / 4
 
 
+def test_rows_are_binned_before_they_travel_to_their_shards(train_and_test, capsys):
+    train, _ = train_and_test
+    (inputs, sales), edges = as_arrays(train), shards.input_edges(train)
+    packed, found = shards.pack(train, 7, edges, 0.5), []
+    for bins, residual in packed.collect():
+        found += zip(*np.frombuffer(bins, np.uint8).reshape(16, -1), np.frombuffer(residual))
+    assert sorted(found) == sorted(zip(*map(np.searchsorted, edges, inputs), sales - 0.5))
+    packed.explain("formatted")
+    assert set(re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)) == {"2"}
+
+
 def stumps(cuts: list[tuple[int, float]]) -> list[np.ndarray]:
     return [
         np.array([(*cut, 1, 2, 0.0), trees.leaf(number), trees.leaf(-1 / number)], trees.NODE)
