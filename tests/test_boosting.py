@@ -144,6 +144,12 @@ def test_rows_are_binned_before_they_travel_to_their_shards(train_and_test, caps
     assert set(re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)) == {"2"}
 
 
+def test_a_shard_keeps_rows_with_like_sales_together(train_and_test):
+    stored = ShardedLearner(train_and_test[0], shard_rows=3000).shards.collect()
+    assert len(stored) == 3
+    assert all((np.diff(np.frombuffer(shard.residual)) >= 0).all() for shard in stored)
+
+
 def stumps(cuts: list[tuple[int, float]]) -> list[np.ndarray]:
     return [
         np.array([(*cut, 1, 2, 0.0), trees.leaf(number), trees.leaf(-1 / number)], trees.NODE)
