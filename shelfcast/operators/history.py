@@ -55,13 +55,14 @@ def distinct_reports(reports: DataFrame, picks: Mapping[str, Callable]) -> DataF
     return reports.groupBy("record_id", *DAY_KEY).agg(*values)
 
 
-def reports_of_days(reports: DataFrame, days: DataFrame) -> DataFrame:
+def reports_of_days(reports: DataFrame, days: DataFrame, tasks: int | None = None) -> DataFrame:
     """The reports, copies included, whose SKU and date occur in `days`, which should be stored."""
     near = reports.where(F.col("date").between(*days.agg(F.min("date"), F.max("date")).first()))
     # A busy day is split by report, and a flood of copies of one report by where they lie.
     dealt = near.withColumn("_delivery", F.xxhash64("record_id", F.spark_partition_id()))
     keys = days.select(*DAY_KEY).distinct()
-    return lookup_join(dealt, keys, DAY_KEY, "_delivery", "left_semi", near).drop("_delivery")
+    found = lookup_join(dealt, keys, DAY_KEY, "_delivery", "left_semi", near, tasks)
+    return found.drop("_delivery")
 
 
 def day_totals(picks: Mapping[str, Callable] = LARGEST_STANDS) -> list[Column]:
@@ -78,23 +79,28 @@ def merge_days(rows: DataFrame, picks: Mapping[str, Callable] = LARGEST_STANDS)
     return rows.where(has_day_key()).groupBy("date", "sku").agg(*day_totals(picks))
 
 
-def daily_history(reports: DataFrame, picks: Mapping[str, Callable] = LARGEST_STANDS) -> DataFrame:
+def daily_history(
+    reports: DataFrame, picks: Mapping[str, Callable] = LARGEST_STANDS, tasks: int | None = None
+) -> DataFrame:
     """The days that raw reports add up to, whatever their order, lateness or redelivery.
 
     Reports are shuffled once, by SKU, and sorted once, which brings copies and days together.
     Later windows and aggregates per SKU reuse both. Hot SKUs are merged beforehand by spread-out
-    aggregates, and so enter that shuffle with one row per day.
+    aggregates, and so enter that shuffle with one row per day. Spark chooses the number of its
+    `tasks` unless that is given.
     """
     keyed = reports.where(has_day_key()).select("record_id", *DAY_KEY, "sales", *picks)
     is_hot = has_hot_key(keyed, ["sku"], HOT_SKU_REPORTS)
     hot_days = merge_days(distinct_reports(keyed.where(is_hot), picks), picks)
     day = Window.partitionBy(*DAY_KEY)
     is_new = F.expr("(previous_id = record_id) IS NOT TRUE")
-    return (
+    rows = (
         keyed.where(~is_hot)
         .withColumn("reports", F.lit(1))
         .unionByName(hot_days, allowMissingColumns=True)
-        .repartition("sku")
+    )
+    return (
+        (rows.repartition(tasks, "sku") if tasks else rows.repartition("sku"))
         .withColumn("previous_id", F.lag("record_id").over(day.orderBy("record_id")))
         .withColumns(
             {name: F.sum(F.when(is_new, F.col(name))).over(day) for name in ("sales", "reports")}

@@ -14,7 +14,7 @@ from shelfcast.operators.history import (
     sku_series,
 )
 from shelfcast.operators.ordering import in_sorted_blocks, running_totals
-from shelfcast.operators.skew import among_keys, lookup_join
+from shelfcast.operators.skew import among_keys, lookup_join, tasks_for
 from shelfcast.session import materialize
 from shelfcast.sources.schemas import DAY_KEY
 
@@ -81,15 +81,19 @@ def profiles_as_received(asks: DataFrame, reports: DataFrame, also_before: Colum
     Its `series` has the latest 28 days known by then, and the last before the date `also_before`.
     Most days were complete by then, and their totals are read from the SKU's whole series. Only
     days that were still being reported are summed again from their reports.
+
+    Sorts and joins get more tasks as the reports and the days listed for `asks` grow, so that the
+    memory of each stays the same.
     """
     asks = materialize(asks)
+    tasks = tasks_for(asks.sparkSession, max(reports.count(), asks.count() * LOOKBACK_ROWS))
     reports = among_keys(reports.where(has_day_key()), asks, "sku")
-    views = materialize(_with_known_days(asks, reports, also_before))
+    views = materialize(_with_known_days(asks, reports, also_before, tasks))
     moment = F.col("received_at")
     still_open = F.filter("latest", lambda day: day.closed_at > moment)
     open_days = views.select("sku", "received_at", F.explode(still_open.date).alias("date"))
     partial_days = (
-        _sales_loaded_by(materialize(open_days), reports)
+        _sales_loaded_by(materialize(open_days), reports, tasks)
         .groupBy("sku", "received_at")
         .agg(F.collect_list(F.struct("date", "sales")).alias("partial"))
     )
@@ -98,21 +102,26 @@ def profiles_as_received(asks: DataFrame, reports: DataFrame, also_before: Colum
         lambda day: F.struct(day.date, day.sales),
     )
     series = F.sort_array(F.concat(complete, F.coalesce("partial", F.array())))
-    as_known = lookup_join(views, partial_days, ["sku", "received_at"], "request_id", census=views)
+    as_known = lookup_join(
+        views, partial_days, ["sku", "received_at"], "request_id", census=views, tasks=tasks
+    )
     arrays = F.struct(*[F.col(f"series.{name}").alias(name) for name in ("date", "sales")])
     profiled = with_serving_features(as_known.withColumn("series", series))
     known_series = F.when(F.col("history_days") > 0, arrays)
     return profiled.withColumn("series", known_series).drop("latest", "partial")
 
 
-def _with_known_days(asks: DataFrame, reports: DataFrame, also_before: Column) -> DataFrame:
+def _with_known_days(
+    asks: DataFrame, reports: DataFrame, also_before: Column, tasks: int
+) -> DataFrame:
     """Add the number of `history_days` that had a report by `received_at`, and the `latest` 28.
 
     The last such day before `also_before` is listed with them. Each has its final sales, and the
     arrival of its first and last report.
     """
     arrivals = {"opened_at": F.min, "closed_at": F.max}
-    days = daily_history(reports.withColumns(dict.fromkeys(arrivals, F.col("loaded_at"))), arrivals)
+    timed = reports.withColumns(dict.fromkeys(arrivals, F.col("loaded_at")))
+    days = daily_history(timed, arrivals, tasks)
     openings = F.sort_array("series.opened_at")
     histories = sku_series(days, ["sales", *arrivals]).withColumn("openings", openings)
     # With n days known, the latest 28 of them cannot be among the first n - 28 of the series.
@@ -127,7 +136,7 @@ def _with_known_days(asks: DataFrame, reports: DataFrame, also_before: Column) -
     latest = F.slice(F.reverse(known), 1, LOOKBACK_ROWS)
     earlier = F.slice(F.reverse(F.filter(known, lambda day: day.date < also_before)), 1, 1)
     return (
-        lookup_join(asks, histories, ["sku"], "request_id", census=asks)
+        lookup_join(asks, histories, ["sku"], "request_id", census=asks, tasks=tasks)
         .withColumn("history_days", count_through("openings", F.col("received_at")))
         .withColumn("tail_start", F.least(F.col("history_days") - LOOKBACK_ROWS, reach))
         .withColumn("candidates", candidates)
@@ -139,14 +148,14 @@ def _with_known_days(asks: DataFrame, reports: DataFrame, also_before: Column) -
     )
 
 
-def _sales_loaded_by(moments: DataFrame, reports: DataFrame) -> DataFrame:
+def _sales_loaded_by(moments: DataFrame, reports: DataFrame, tasks: int) -> DataFrame:
     """For each `sku`, `date` and `received_at`, the day's `sales` that were loaded by then.
 
     Copies are folded only for these days, since that takes memory for every report. One day may
     hold a large share of all reports, so its running total is taken in blocks.
     """
     deliveries = reports.select("record_id", *DAY_KEY, "sales", "loaded_at")
-    wanted = distinct_reports(reports_of_days(deliveries, moments), {"loaded_at": F.min})
+    wanted = distinct_reports(reports_of_days(deliveries, moments, tasks), {"loaded_at": F.min})
     arrivals = wanted.select(*DAY_KEY, F.col("loaded_at").alias("at"), "sales")
     probes = moments.select(*DAY_KEY, F.col("received_at").alias("at"), F.lit(True).alias("asked"))
     timeline = (
