@@ -23,6 +23,9 @@ BINS = 255
 # A count for each pair of this many codes fits in a core's cache.
 _MAX_BUNDLE_CODES = 320
 
+# Ranking the inputs takes about as long as it saves on this many trees.
+_MIN_RANKED_TREES = 50
+
 
 def leaf(value: float = 0.0) -> tuple:
     """A node that doesn't split."""
@@ -65,11 +68,27 @@ def _reached(tree: np.ndarray, inputs: Sequence[np.ndarray], labels: np.ndarray)
 def total_score(trees: Sequence[np.ndarray], inputs: Sequence[np.ndarray]) -> np.ndarray:
     """The sum of the leaf values that each row reaches."""
     total = np.zeros(len(inputs[0]))
+    if len(trees) >= _MIN_RANKED_TREES:
+        trees, inputs = _as_ranks(trees, inputs)
     for tree in trees:
         total += tree["leaf_value"].take(reached_leaves(tree, inputs))
     return total
 
 
+def _as_ranks(trees: Sequence[np.ndarray], inputs: Sequence[np.ndarray]) -> tuple:
+    """The trees and inputs with each value replaced by the number of thresholds below it.
+
+    Every row takes the same way as before, but a split mostly compares one byte instead of eight.
+    """
+    nodes, ranks = np.concatenate(trees, dtype=NODE), []
+    for feature, values in enumerate(inputs):
+        splits = nodes["feature_ix"] == feature
+        cuts, places = np.unique(nodes["threshold"][splits], return_inverse=True)
+        nodes["threshold"][splits] = places
+        ranks.append(cuts.searchsorted(values).astype(np.min_scalar_type(len(cuts))))
+    return np.split(nodes, np.cumsum([len(tree) for tree in trees[:-1]])), np.array(ranks)
+
+
 def leaf_nodes(tree: np.ndarray) -> np.ndarray:
     """The nodes that are leaves."""
     return np.flatnonzero(tree["feature_ix"] == LEAF)

@@ -157,6 +157,18 @@ def stumps(cuts: list[tuple[int, float]]) -> list[np.ndarray]:
     ]
 
 
+@pytest.mark.parametrize(("thresholds", "width"), [(60, 1), (300, 2)])
+def test_many_trees_compare_ranks_and_score_the_same(monkeypatch, thresholds, width):
+    model = stumps([(feature, cut / 2) for cut in range(thresholds) for feature in (0, 2)])
+    values = np.append(np.arange(-2, 700) / 4, [np.nan, np.inf, -np.inf, -0.0])
+    inputs = np.array([values, values, values[::-1]])
+    expected = sum(tree["leaf_value"][trees.reached_leaves(tree, inputs)] for tree in model)
+    walk = Mock(wraps=trees.reached_leaves)
+    monkeypatch.setattr(trees, "reached_leaves", walk)
+    assert np.array_equal(trees.total_score(model, inputs), expected)
+    assert {call.args[1].itemsize for call in walk.call_args_list} == {width}
+
+
 def test_a_large_model_gets_the_inputs_of_a_row_as_one_array(spark, capsys):
     model = TreeEnsemble(["lag_1", "month"], stumps([(cut % 2, cut) for cut in range(70)]))
     rows = spark.range(25_000, numPartitions=1).selectExpr("id % 90 lag_1", "nullif(id, 5) month")
