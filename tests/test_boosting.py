@@ -4,6 +4,7 @@ import re
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -18,7 +19,7 @@ from shelfcast.models.spark_ml import SparkMlLearner, as_ensemble
 from shelfcast.models.training import evaluate, learner_for
 from shelfcast.operators import splits
 from shelfcast.operators.features import MODEL_INPUTS, add_features
-from shelfcast.session import as_work_table, small_frame
+from shelfcast.session import as_work_table, small_batches, small_frame
 from shelfcast.sources import schemas
 from tests.shops import LAST_DAY, steady_days
 
@@ -150,6 +151,72 @@ def test_a_shard_keeps_rows_with_like_sales_together(train_and_test):
     assert all((np.diff(np.frombuffer(shard.residual)) >= 0).all() for shard in stored)
 
 
+def test_shards_hold_rows_of_like_demand_and_fill_evenly(spark):
+    blank = dict.fromkeys(MODEL_INPUTS, F.lit(0.0)) | {"date": F.lit(LAST_DAY), "sku": F.col("id")}
+    level = F.when(F.col("id") < 4000, 0.0).otherwise(F.pow(F.lit(1.5), F.col("id") % 20))
+    rows = spark.range(8000).withColumns(blank | {"rolling_mean_14": level, "sales": F.lit(1)})
+    levels = [
+        np.frombuffer(shard.bins, np.uint8).reshape(16, -1)[MODEL_INPUTS.index("rolling_mean_14")]
+        for shard in ShardedLearner(rows, shard_rows=1000).shards.collect()
+    ]
+    assert sum(map(len, levels)) == 8000
+    assert list(map(len, levels)) == pytest.approx([1000] * 8, rel=0.1)
+    assert max(map(np.ptp, levels)) < 6
+
+
+def test_cuts_beyond_the_rows_of_a_shard_are_not_compared(monkeypatch):
+    bins = np.random.default_rng(0).integers(100, 110, (1, 1000), np.uint8)
+    asked = {frozenset({(0, cut, side)}): {0: 255} for cut in range(255) for side in (True, False)}
+    compared = Mock(wraps=np.packbits)
+    monkeypatch.setattr(np, "packbits", compared)
+    found = boosting._histograms(asked, 1.0, bins, np.full(1000, 3.0))
+    for [(_, cut, is_left)], (rows, sums) in zip(asked, found, strict=True):
+        expected = np.bincount(bins[(bins <= cut) == is_left], minlength=255)
+        assert np.array_equal(rows, expected) and np.array_equal(sums, 3 * expected)
+    assert compared.call_count <= 10
+
+
+def test_the_trees_do_not_depend_on_which_rows_share_a_shard(train_and_test):
+    train, _ = train_and_test
+    whole, cut_up = (
+        np.concatenate(ShardedLearner(train, rows).fit(Settings(trees=30, trees_at_once=30)).trees)
+        for rows in (train.count(), 300)
+    )
+    for name in ("feature_ix", "threshold", "left_ix", "right_ix"):
+        assert np.array_equal(cut_up[name], whole[name])
+    assert cut_up["leaf_value"] == pytest.approx(whole["leaf_value"], abs=1e-9)
+
+
+def test_large_rows_reach_python_singly_for_as_long_as_any_job_asks(spark):
+    blobs = spark.range(3, numPartitions=1).select(F.repeat(F.col("id").cast("string"), 6_000_000))
+
+    def count_rows(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    def batch_sizes() -> list[int]:
+        return [batch.rows for batch in blobs.mapInArrow(count_rows, "rows long").collect()]
+
+    with small_batches(spark):
+        with small_batches(spark):
+            assert batch_sizes() == [1, 1, 1]
+        assert batch_sizes() == [1, 1, 1]
+    assert batch_sizes() == [3]
+
+
+def test_a_fit_uses_small_batches_and_leaves_the_session_as_it_was(
+    spark, train_and_test, monkeypatch
+):
+    setting, limits = "spark.sql.execution.arrow.maxBytesPerBatch", set()
+
+    def watched(*arguments):
+        limits.add(spark.conf.get(setting, None))
+        return shards.summed(*arguments)
+
+    monkeypatch.setattr(boosting, "summed", watched)
+    ShardedLearner(train_and_test[0]).fit(Settings(trees=1, max_depth=1))
+    assert limits == {"4m"} and spark.conf.get(setting, None) is None
+
+
 def stumps(cuts: list[tuple[int, float]]) -> list[np.ndarray]:
     return [
         np.array([(*cut, 1, 2, 0.0), trees.leaf(number), trees.leaf(-1 / number)], trees.NODE)
